@@ -30,16 +30,16 @@ def standard_reports(store: Store, as_of: date | None = None) -> dict[str, DataF
 
 def report_digest(store: Store, as_of: date | None = None) -> DataFrame:
     """All standard reports in one table: each row's first column as key, its second as value."""
+    # The hint tells the optimizer that no order is needed, so it drops each report's sort.
     parts = [
-        report.select(
+        report.hint("rebalance").select(
             F.lit(name).alias("report_name"),
             report[0].cast("string").alias("item_key"),
             (report[1] if report.columns[1:] else F.lit(None)).cast("double").alias("item_value"),
         )
         for name, report in standard_reports(store, as_of).items()
     ]
-    # Rebalancing tells the optimizer that the order is not needed, so it drops the seven sorts.
-    return reduce(DataFrame.unionByName, [part.hint("rebalance") for part in parts])
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_reports(store: Store, output_folder: str, as_of: date | None = None) -> None:

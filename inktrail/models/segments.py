@@ -25,11 +25,10 @@ def segment_users(events: DataFrame, segments: int = 5, attempts: int = 3) -> Da
         return users.withColumn("segment", F.lit(0))
 
     points = users.withColumn("features", array_to_vector(F.array(*map(F.log1p, ACTIONS))))
+    # The block solver fails when there are fewer distinct points than segments.
+    k_means = partial(KMeans, k=segments, maxIter=60, solver="row", predictionCol="segment")
     with cached(points.select("features")) as training:
-        fits = [
-            partial(KMeans(k=segments, seed=seed, maxIter=60, predictionCol="segment").fit, training)
-            for seed in range(attempts)
-        ]
+        fits = [partial(k_means(seed=seed).fit, training) for seed in range(attempts)]
         models = concurrently(events.sparkSession, *fits)
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).drop("features")

@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the named queries return. The tests compare the two.
 
-Each file is named after its query and reads the tables of an export as views. `{{name}}` stands
-for the shared subquery in `parts/name.sql`.
+Each file is named after its query, reads the tables of an export as views, and expects the time
+zone UTC. `{{name}}` stands for another query, or for a shared subquery in `parts/`.
 """
 
 import re
@@ -11,10 +11,11 @@ FOLDER = Path(__file__).parent
 
 
 def _expand(path: Path) -> str:
-    def part(match: re.Match[str]) -> str:
-        return "(\n" + _expand(FOLDER / "parts" / f"{match[1]}.sql") + ")"
+    def subquery(match: re.Match[str]) -> str:
+        (included,) = FOLDER.rglob(f"{match[1]}.sql")
+        return f"(\n{_expand(included)})"
 
-    return re.sub(r"\{\{(\w+)\}\}", part, path.read_text(encoding="utf-8"))
+    return re.sub(r"\{\{(\w+)\}\}", subquery, path.read_text(encoding="utf-8"))
 
 
 def statements(folder: Path = FOLDER) -> dict[str, str]:
