@@ -1,4 +1,4 @@
-"""The command line: `python -m inktrail <command>`, or this file under spark-submit."""
+"""The command line: `python -m inktrail <command>`."""
 
 import argparse
 import logging
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from inktrail.jobs import refresh, reporting, summaries
 from inktrail.jobs.load import Load, TaskOrderError
 from inktrail.plans.catalog import named_queries
-from inktrail.schemas import CORE_TABLES, INGESTED_FILES
+from inktrail.schemas import CORE_TABLES, INGESTED_FILES, STORED_TABLES
 from inktrail.session import build_session
 from inktrail.sources.exports import adopt_export
 from inktrail.sources.progress import FileCheckpoint
@@ -53,7 +53,8 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Load new event files, update all tables in one commit, and print the totals."""
-    _load(spark, args).run().show()
+    load = _load(spark, args)
+    load.totals(load.run()).show()
 
 
 def discover(spark: SparkSession, args: Namespace) -> None:
@@ -107,6 +108,16 @@ def summarize(spark: SparkSession, args: Namespace) -> None:
     summaries.publish_activity_rollup(store)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge small segments, and print the folders that the current tables no longer use."""
+    store = Store(spark, args.store)
+    with store.transaction() as transaction:
+        for table in STORED_TABLES:
+            transaction.compact(table)
+    for folder in store.snapshot().unused_folders():
+        print(folder)
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Answer the seven standard reports."""
     store = Store(spark, args.store)
@@ -140,6 +151,7 @@ COMMANDS: dict[Command, Sequence[str]] = {
     rebuild: ["--store", "--strict"],
     repair: ["--store"],
     summarize: ["--store"],
+    compact: ["--store"],
     report: ["--store", "--as-of", "--output"],
     sql: ["statement", "--store", "--param", "--output"],
     query: ["name", "--export", "--output"],
@@ -171,7 +183,3 @@ def main(argv: Sequence[str] | None = None) -> int:
             _deliver(refusal.offenders, None)
         return 1
     return 0
-
-
-if __name__ == "__main__":
-    sys.exit(main())

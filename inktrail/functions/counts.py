@@ -1,4 +1,4 @@
-"""Aggregates over event types."""
+"""Aggregates and values that depend on the type of an event."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +21,8 @@ def action_counts() -> list[Column]:
 def only_for(event_type: str, column: str) -> Column:
     """A column's value on events of one type, and null on all others, which aggregates skip."""
     return F.when(F.col("event_type") == event_type, F.col(column))
+
+
+def share_recipient() -> Column:
+    """The recipient of a share; null if it is empty or the event is no share."""
+    return F.nullif(only_for(SHARE, "shared_with_user_id"), F.lit(""))

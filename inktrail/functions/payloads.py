@@ -1,25 +1,34 @@
-"""Strict JSON parsing, and the fields of an event's payload."""
+"""Strict JSON parsing, and the fields of an event's payload.
+
+Whole records are parsed to variants. Where only some keys matter, a *payload* is parsed instead: a
+struct with one variant for each of those keys.
+"""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from inktrail.functions.text import cleaned, whole_number
+from inktrail.functions.text import whole_number
 
-# The keys under which clients send each field, by priority. A dot steps into an object.
-TIME_KEYS = ("timestamp", "event_timestamp", "ts", "time")
-USER_KEYS = ("user_id", "userId", "uid")
-DOCUMENT_KEYS = ("document_id", "documentId", "doc_id")
-SESSION_KEYS = ("session_id", "sessionId")
+# The paths under which clients send each field, by priority. A dot steps into an object.
 TITLE_PATHS = ("document.title", "title")
 OWNER_PATHS = ("document.owner_user_id", "owner_user_id", "ownerUserId")
 COMMENT_PATHS = ("comment.text", "comment_text")
 RECIPIENT_PATHS = ("shared_with_user_id", "sharedWithUserId")
 CHARS_DELTA_PATHS = ("edit.chars_delta", "edit_chars_delta")
 
-# How the placeholders that clients send for "no value" read once they are cast to text.
-_PLACEHOLDERS = ["", "0", "0.0", "-0.0", "false", "[]", "{}"]
+DETAIL_PATHS = (*COMMENT_PATHS, *RECIPIENT_PATHS, *CHARS_DELTA_PATHS)
+METADATA_PATHS = (*TITLE_PATHS, *OWNER_PATHS)
+
+# The JSON names of Spark's types. All others are numbers.
+_KINDS = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -33,93 +42,88 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def parse_array(text: Column) -> Column:
-    """The elements of a JSON array as variants, or null unless `text` is exactly one array.
+def _seal(text: Column) -> Column:
+    """A number to place after `text`, in an array around both.
 
-    Spark stops reading after the first value and ignores what follows. The text is therefore
-    wrapped together with a seal derived from it, which is only found in its place if the text
-    ended where its value did.
+    Spark stops reading after the first JSON value and ignores whatever follows. The seal is only
+    found in its place if the text ended where its value did.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(",["), seal, F.lit("]]"))
-    return _once(
-        F.from_json(sealed, "array<array<variant>>", _STRICT_JSON),
-        lambda parts: F.when(F.get(F.get(parts, 1), 0).try_cast("string") == seal, F.get(parts, 0)),
-    )
+    return F.xxhash64(text).cast("string")
+
+
+def parse_array(text: Column) -> Column:
+    """The elements of a JSON array as variants; null unless `text` is exactly one array."""
+    sealed = F.concat(F.lit("["), text, F.lit(",["), _seal(text), F.lit("]]"))
+
+    def unseal(parts: Column) -> Column:
+        intact = F.get(F.get(parts, 1), 0).try_cast("string") == _seal(text)
+        return F.when(intact, F.get(parts, 0))
+
+    return _once(F.from_json(sealed, "array<array<variant>>", _STRICT_JSON), unseal)
 
 
 def parse_lone_value(text: Column) -> Column:
-    """A one-element array of variants, or null unless `text` is exactly one JSON value."""
+    """Like `parse_array` with one element; null unless `text` is exactly one JSON value."""
     return _once(
         parse_array(F.concat(F.lit("["), text, F.lit("]"))),
         lambda values: F.when(F.size(values) == 1, values),
     )
 
 
+def parse_fields(text: Column, paths: Sequence[str]) -> Column:
+    """A payload with only what `paths` need; null unless `text` is exactly one JSON object.
+
+    All other keys are checked but skipped, which is much cheaper than reading them.
+    """
+    keys = dict.fromkeys(path.partition(".")[0] for path in paths)
+    fields = "".join(f"`{key}`: variant, " for key in keys)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), _seal(text), F.lit("}]"))
+    return _once(
+        F.from_json(sealed, f"array<struct<{fields}_seal: string>>", _STRICT_JSON),
+        lambda parts: F.when(F.get(parts, 1)["_seal"] == _seal(text), F.get(parts, 0)),
+    )
+
+
 def is_object(value: Column) -> Column:
     """Whether a variant is a JSON object; false for null."""
     return F.try_variant_get(value, "$", "struct<>").isNotNull()
 
 
+def members(value: Column) -> Column:
+    """The keys and values of a variant as a map; null if it is no JSON object."""
+    return value.try_cast("map<string, variant>")
+
+
 def value_kind(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
-    spark_type = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return _once(
-        spark_type,
-        lambda name: F.when(name.isin("string", "boolean", "object", "array"), name)
-        .when(name == "void", "null")
-        .when(name.isNotNull(), "number"),
-    )
+    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+    return F.coalesce(kinds[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))
 
 
 def text_at(payload: Column, path: str) -> Column:
     """The value at `path` as text, whatever its type; null if it is missing or null."""
-    return F.try_variant_get(payload, f"$.{path}", "string")
-
+    key, dot, rest = path.partition(".")
+    return F.try_variant_get(payload[key], f"${dot}{rest}", "string")
 
-def _has_type(payload: Column, path: str, spark_type: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(payload, f"$.{path}", "variant")) == spark_type
 
+def _is_string_at(payload: Column, key: str) -> Column:
+    return F.schema_of_variant(payload[key]) == "STRING"
 
-def string_at(payload: Column, path: str) -> Column:
-    """The value at `path` if it is a JSON string, else null."""
-    return F.when(_has_type(payload, path, "STRING"), text_at(payload, path))
 
+def string_at(payload: Column, key: str) -> Column:
+    """The value at `key` if it is a JSON string, else null."""
+    return F.when(_is_string_at(payload, key), text_at(payload, key))
 
-def is_false_at(payload: Column, path: str) -> Column:
-    """Whether the value at `path` is the JSON boolean false, as opposed to the string or zero."""
-    return (text_at(payload, path) == "false") & _has_type(payload, path, "BOOLEAN")
 
-
-def _filled(payload: Column, key: str) -> Column:
-    """The text at `key`, or null for a placeholder. The strings "0" and "false" are values."""
-    text = text_at(payload, key)
-    placeholder = text.isin(_PLACEHOLDERS) & ((text == "") | ~_has_type(payload, key, "STRING"))
-    return F.when(~placeholder, text)
-
-
-def _aliased_id(payload: Column, keys: Sequence[str]) -> Column:
-    """The first filled alias, or else the last alias whatever it holds."""
-    preferred = [_filled(payload, key) for key in keys[:-1]]
-    return cleaned(F.coalesce(*preferred, text_at(payload, keys[-1])))
+def is_false_at(payload: Column, key: str) -> Column:
+    """Whether the value at `key` is the JSON boolean false, as opposed to the string or zero."""
+    return (text_at(payload, key) == "false") & ~_is_string_at(payload, key)
 
 
 def _first_present(payload: Column, paths: Sequence[str]) -> Column:
     return F.coalesce(*[text_at(payload, path) for path in paths])
 
 
-def envelope(payload: Column) -> dict[str, Column]:
-    """The six fields that every event has in common, cleaned and under one name each."""
-    return {
-        "event_id": cleaned(text_at(payload, "event_id")),
-        "event_type": F.lower(cleaned(text_at(payload, "event_type"))),
-        "event_ts_raw": F.coalesce(*[_filled(payload, key) for key in TIME_KEYS]),
-        "user_id": _aliased_id(payload, USER_KEYS),
-        "document_id": _aliased_id(payload, DOCUMENT_KEYS),
-        "session_id": _aliased_id(payload, SESSION_KEYS),
-    }
-
-
 def details(payload: Column) -> dict[str, Column]:
     """The comment, share recipient and edit size of an event of any type, untrimmed."""
     return {

@@ -20,7 +20,8 @@ def instant(text: Column) -> Column:
     """
     sign = F.substring(text, -6, 1)
     has_offset = (F.length(text) > len("YYYY-MM-DD")) & sign.isin("+", "-")
-    offset = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
+    hours, minutes = (F.substring(text, start, 2).try_cast("int") for start in (-5, -2))
+    offset = hours * 60 + minutes
     local = F.left(text, F.length(text) - len("+HH:MM")).try_cast("timestamp")
     shifted = F.timestamp_add("MINUTE", F.when(sign == "-", offset).otherwise(-offset), local)
     in_utc = F.rtrim(text, F.lit("Z")).try_cast("timestamp")

@@ -34,6 +34,12 @@ def with_previous(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
     )
 
 
+def with_appended_flag(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
+    """An insert-only table's rows after a run, each with whether it `is_new`."""
+    appended = after.read(table, after=before.version).withColumn("is_new", F.lit(True))
+    return before.read(table).withColumn("is_new", F.lit(False)).unionByName(appended)
+
+
 def refresh_summary(before: Snapshot, after: Snapshot) -> DataFrame:
     """The rows that a refresh inserted into and updated in users, documents and facts."""
     summaries = [

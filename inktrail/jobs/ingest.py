@@ -23,7 +23,7 @@ def ingest_files(transaction: Transaction, files: DataFrame, order: Sequence[Col
     The files are parsed once. Rejected records go to the quarantine table and each file's counts
     to `file_stats`; no content stops the load.
     """
-    with cached(records.file_entries(files).drop("payload")) as entries:
+    with cached(records.file_entries(files).drop("record")) as entries:
         transaction.append(FILE_STATS, records.file_stats(entries))
         stored = transaction.read(RAW_EVENTS)
         unseen = not_stored(records.audit_rows(entries, order), stored, RAW_EVENTS.key)

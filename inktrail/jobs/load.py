@@ -45,10 +45,10 @@ class Load:
         self.progress = FileCheckpoint(spark, checkpoint_root)
         self.strict = strict
 
-    def run(self, transform: bool = True) -> DataFrame:
+    def run(self, transform: bool = True) -> str:
         """Ingest and transform in one commit, or only ingest. Without new files nothing changes.
 
-        Returns the run's `totals`.
+        Returns the run's file list.
         """
         file_list = self.discover()
         listing = read_list(self.spark, file_list)
@@ -58,7 +58,7 @@ class Load:
                 if transform:
                     apply_new_audit_rows(transaction, self.strict)
             self.progress.mark_done(file_list)
-        return self.totals(file_list)
+        return file_list
 
     def discover(self) -> str:
         """Task 1: find the event files that are not in the checkpoint, and hand on their list."""
@@ -78,17 +78,19 @@ class Load:
 
     def checkpoint(self, file_list: str) -> None:
         """Task 4: mark the listed files as done, broken ones included."""
+        if self.progress.is_done(file_list):
+            return
         stored = self.store.snapshot()
-        if stored.marks.get(_LAST_LIST) != file_list or stored.has_new(RAW_EVENTS, REFRESH):
+        if stored.marks.get(_LAST_LIST) != file_list or stored.unconsumed(RAW_EVENTS, REFRESH):
             raise TaskOrderError(f"{file_list} has not been ingested and transformed")
         self.progress.mark_done(file_list)
 
-    def run_tasks(self) -> DataFrame:
-        """Run the four tasks in order, each with its own commit. Returns the run's `totals`."""
+    def run_tasks(self) -> str:
+        """Run the four tasks in order, each with its own commit. Returns the run's file list."""
         file_list = self.ingest(self.discover())
         self.transform()
         self.checkpoint(file_list)
-        return self.totals(file_list)
+        return file_list
 
     def totals(self, file_list: str) -> DataFrame:
         """One row with the files of a run, broken ones included, and the rows now in each table."""

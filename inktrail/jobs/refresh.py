@@ -41,7 +41,7 @@ def append_facts(transaction: Transaction, audit: DataFrame) -> None:
 
 def _check_owners(transaction: Transaction, offenders: DataFrame, strict: bool) -> None:
     transaction.append(UNKNOWN_OWNERS, offenders.hint("rebalance"))
-    found = transaction.read(UNKNOWN_OWNERS, after=transaction.before.version)
+    found = transaction.staged(UNKNOWN_OWNERS)
     count = found.count()
     if count and strict:
         raise UnknownOwnersError(materialize(found), count)

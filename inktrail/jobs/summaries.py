@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.operators import engagement, sketches
-from inktrail.operators.filters import user_activity
-from inktrail.operators.keyed import not_stored
-from inktrail.schemas import ACTIVITY_ROLLUP, DAILY_USER_SKETCHES, DAILY_USERS, EVENTS, USER_DAYS
+from inktrail.operators.filters import skip_other_days, user_activity
+from inktrail.schemas import (
+    ACTIVITY_ROLLUP,
+    DAILY_USER_SKETCHES,
+    DAILY_USERS,
+    EVENTS,
+    USER_DAYS,
+    Table,
+)
 from inktrail.session import cached
 from inktrail.sources.store import Store, Transaction
 
@@ -18,8 +24,9 @@ def count_into_daily_users(transaction: Transaction, events: DataFrame) -> None:
     """
     visits = user_activity(events).groupBy(*USER_DAYS.key).agg(F.count("*").alias("n_events"))
     with cached(visits):
-        transaction.append(USER_DAYS, not_stored(visits, transaction.read(USER_DAYS), USER_DAYS.key))
-        first_visits = transaction.read(USER_DAYS, after=transaction.before.version)
+        seen = skip_other_days(transaction.read(USER_DAYS), visits)
+        transaction.append(USER_DAYS, visits.join(seen, list(USER_DAYS.key), "left_anti"))
+        first_visits = transaction.staged(USER_DAYS)
         daily = (
             transaction.read(DAILY_USERS)
             .unionByName(first_visits.withColumn("dau", F.lit(1)), allowMissingColumns=True)
@@ -30,28 +37,34 @@ def count_into_daily_users(transaction: Transaction, events: DataFrame) -> None:
         transaction.replace(DAILY_USERS, daily)
 
 
+def _uncounted_facts(transaction: Transaction, summary: Table, *helpers: Table) -> DataFrame | None:
+    """The facts that a summary lacks. If the facts were rebuilt, the summary starts afresh."""
+    if transaction.unconsumed(EVENTS, summary.name) == transaction.segments(EVENTS):
+        for table in (summary, *helpers):
+            transaction.truncate(table)
+    return transaction.take_new(EVENTS, summary.name)
+
+
 def restate_daily_users(store: Store) -> None:
     """Bring `daily_users` up to date with the facts stored since it was last restated."""
     with store.transaction() as transaction:
-        if transaction.is_all_new(EVENTS, DAILY_USERS.name):
-            transaction.truncate(USER_DAYS)
-            transaction.truncate(DAILY_USERS)
-        events = transaction.take_new(EVENTS, DAILY_USERS.name)
+        events = _uncounted_facts(transaction, DAILY_USERS, USER_DAYS)
         if events is not None:
             count_into_daily_users(transaction, events)
 
 
 def update_user_sketches(store: Store) -> None:
     """Merge the users of newly stored facts into one sketch of bounded size per day."""
-    table = DAILY_USER_SKETCHES
     with store.transaction() as transaction:
-        if transaction.is_all_new(EVENTS, table.name):
-            transaction.truncate(table)
-        events = transaction.take_new(EVENTS, table.name)
+        events = _uncounted_facts(transaction, DAILY_USER_SKETCHES)
         if events is not None:
-            both = transaction.read(table).unionByName(sketches.daily_user_sketches(events))
-            merged = F.hll_union_agg("user_sketch").alias("user_sketch")
-            transaction.replace(table, both.groupBy("event_date").agg(merged))
+            merged = (
+                transaction.read(DAILY_USER_SKETCHES)
+                .unionByName(sketches.daily_user_sketches(events))
+                .groupBy("event_date")
+                .agg(F.hll_union_agg("user_sketch").alias("user_sketch"))
+            )
+            transaction.replace(DAILY_USER_SKETCHES, merged)
 
 
 def publish_activity_rollup(store: Store) -> None:

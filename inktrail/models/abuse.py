@@ -20,7 +20,8 @@ def account_labels(reviews: DataFrame) -> DataFrame:
     """Each account's `training_label`: 1 if any dated, closed check found abuse, else 0."""
     verdict = F.col("verdict")
     return (
-        reviews.where(F.col("reviewed_at").isNotNull() & verdict.isin(CLEAN_VERDICT, *ABUSE_VERDICTS))
+        reviews.where(F.col("reviewed_at").isNotNull())
+        .where(verdict.isin(CLEAN_VERDICT, *ABUSE_VERDICTS))
         .groupBy("user_id")
         .agg(F.max((verdict != CLEAN_VERDICT).cast("int")).alias("training_label"))
     )

@@ -1,5 +1,7 @@
 """How unusual each user's days are, learned without labels."""
 
+from itertools import combinations_with_replacement
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,17 +34,25 @@ def _user_days(events: DataFrame) -> DataFrame:
     )
 
 
-def _fit_surprises(days: DataFrame) -> Column:
-    """An array with each signal's distance from normal, after removing what the others explain."""
-    logs = [F.log1p(name) for name in SIGNALS]
-    covariances = [F.array(*[F.covar_pop(a, b) for b in logs]) for a in logs]
-    means, covariance = days.agg(F.array(*map(F.avg, logs)), F.array(*covariances)).first()
-    means, covariance = (np.nan_to_num(np.array(x, dtype=float)) for x in (means, covariance))
+def _fit_normal(days: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The means and the covariance matrix of the logarithms of the signals, from one pass."""
+    logs = days.select([F.log1p(name).alias(name) for name in SIGNALS])
+    products = [f"{a} * {b}" for a, b in combinations_with_replacement(SIGNALS, 2)]
+    moments = logs.selectExpr([f"nvl(avg({term}), 0)" for term in (*SIGNALS, *products)]).first()
+    means, upper = np.array(moments[: len(SIGNALS)]), np.zeros((len(SIGNALS), len(SIGNALS)))
+    upper[np.triu_indices_from(upper)] = moments[len(SIGNALS) :]
+    return means, upper + np.triu(upper, 1).T - np.outer(means, means)
+
 
+def _surprises(means: np.ndarray, covariance: np.ndarray) -> Column:
+    """Each signal's squared distance from normal, after removing what the others explain."""
     variances, axes = np.linalg.eigh(covariance)
     whitening = axes @ np.diag((variances + _VARIANCE_FLOOR) ** -0.5) @ axes.T
-    centred = [log - mean for log, mean in zip(logs, means.tolist())]
-    return F.array(*[sum(w * value for w, value in zip(row, centred)) for row in whitening.tolist()])
+    distances = [
+        " + ".join(f"{weight}D * log1p({name})" for weight, name in zip(row, SIGNALS))
+        for row in whitening
+    ]
+    return F.array(*[(F.expr(d) - usual) ** 2 for d, usual in zip(distances, whitening @ means)])
 
 
 def score_unusual_user_days(events: DataFrame, unusual_share: float = 0.01) -> DataFrame:
@@ -55,7 +65,7 @@ def score_unusual_user_days(events: DataFrame, unusual_share: float = 0.01) -> D
     days = materialize(_user_days(events))
     sizes = F.col("surprises")
     strongest = F.array_position(sizes, F.array_max(sizes)).cast("int")
-    scored = days.withColumn("surprises", F.transform(_fit_surprises(days), lambda x: x * x)).select(
+    scored = days.withColumn("surprises", _surprises(*_fit_normal(days))).select(
         *days.columns,
         F.sqrt(F.aggregate(sizes, F.lit(0.0), lambda total, x: total + x)).alias("anomaly_score"),
         F.element_at(F.lit(list(SIGNALS)), strongest).alias("main_signal"),

@@ -24,6 +24,6 @@ def fit_probability(
         array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
         F.col(label).cast("double").alias("label"),
     )
-    model = LogisticRegression(regParam=penalty, maxIter=50).fit(training)
+    model = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-4).fit(training)
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -19,13 +19,13 @@ from inktrail.sources.scratch import materialize
 HALF_LIFE_DAYS = 14
 
 _PAIR = ["user_id", "document_id"]
-_EVERYONE = "everyone"
+_EVERYONE = 0
 _WEIGHT_UNITS = 1_000_000
 _POSITIONS_PER_BLOCK = 10_000
 
 
 def _node(column: str) -> Column:
-    return F.concat(F.lit(f"{column[0]}:"), column)
+    return F.xxhash64(F.lit(column), column)
 
 
 def _teams(history: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def _teams(history: DataFrame) -> DataFrame:
     """
     users = history.groupBy("user_id").agg(F.count("*").alias("n_used"))
     documents = history.groupBy("document_id").agg(F.count("*").alias("n_users"))
-    links = join_lookup(join_lookup(history, users, ["user_id"]), documents, ["document_id"]).select(
+    counted = join_lookup(join_lookup(history, users, ["user_id"]), documents, ["document_id"])
+    links = counted.select(
         _node("user_id").alias("user"),
         _node("document_id").alias("document"),
         F.ceil(_WEIGHT_UNITS / (F.sqrt("n_used") * F.sqrt("n_users"))).alias("weight"),
@@ -87,8 +88,8 @@ def recommend_documents(events: DataFrame, cutoff: date, k: int = 10) -> DataFra
     )
     unused = (
         offers.groupBy(_PAIR)
-        .agg(F.min(F.struct(F.col("team") == _EVERYONE, "position")).alias("preference"))
+        .agg(F.min(F.struct(F.col("team") == _EVERYONE, "position")).alias("priority"))
         .join(history, _PAIR, "left_anti")
     )
-    best = top_per_key(unused, ["user_id"], ["preference"], k, "suggestion_rank")
+    best = top_per_key(unused, ["user_id"], ["priority"], k, "suggestion_rank")
     return best.select("user_id", "suggestion_rank", "document_id")

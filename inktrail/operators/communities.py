@@ -99,18 +99,22 @@ def sharing_communities(events: DataFrame, resolution: float = 1.0) -> DataFrame
     A community takes its smallest member's id. `inside_share` is the part of the person's sent and
     received shares that stays within it.
     """
-    links = share_steps(events).groupBy("sender", "recipient").count()
+    links = materialize(share_steps(events).groupBy("sender", "recipient").count())
     edges = both_directions(links)
-    members = materialize(find_communities(edges, resolution=resolution))
+    # The search shuffles its nodes many times, so it runs on their hashes instead of their ids.
+    hashed = edges.withColumns({end: F.xxhash64(end) for end in ("node", "neighbour")})
+    found = find_communities(hashed, resolution=resolution)
+    people = edges.select("node", F.xxhash64("node").alias("community")).distinct()
+    members = materialize(_relabel(people, "community", found))
     teams = members.groupBy("community").agg(
         F.min("node").alias("community_id"), F.count("*").alias("community_size")
     )
     inside = F.when(F.col("neighbour") == F.col("community"), F.col("weight")).otherwise(0)
-    people = (
+    loyalties = (
         join_lookup(_relabel(edges, "neighbour", members), members, ["node"])
         .groupBy(F.col("node").alias("user_id"), "community")
         .agg((F.sum(inside) / F.sum("weight")).alias("inside_share"))
     )
-    return join_lookup(people, teams, ["community"]).select(
+    return join_lookup(loyalties, teams, ["community"]).select(
         "user_id", "community_id", "community_size", "inside_share"
     )

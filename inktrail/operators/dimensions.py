@@ -18,14 +18,15 @@ def _earliest_first() -> Column:
 
 def with_metadata(rows: DataFrame) -> DataFrame:
     """Replace `raw_json` by the title and owner that it states."""
-    stated = with_payload(rows).withColumns(payloads.metadata(F.col("payload")))
-    return stated.drop("payload", "raw_json")
+    parsed = with_payload(rows, payloads.METADATA_PATHS)
+    return parsed.withColumns(payloads.metadata(F.col("payload"))).drop("payload", "raw_json")
 
 
 def stated_metadata(rows: DataFrame) -> DataFrame:
     """The events that state a title or an owner for their document."""
     # Every metadata key contains one of these words unless it is escaped. Few payloads do.
-    may_state = F.col("raw_json").rlike(r"title|owner|\\u00")
+    text = F.col("raw_json")
+    may_state = text.contains("title") | text.contains("owner") | text.contains(r"\u00")
     candidates = rows.where(F.col("document_id").isNotNull() & may_state)
     return with_metadata(candidates).dropna("all", subset=list(_METADATA))
 
@@ -104,11 +105,12 @@ def repair_metadata(documents: DataFrame, events: DataFrame, audit: DataFrame) -
     evidence = stated_metadata(events.select(columns)).unionByName(
         from_audit.join(events, "event_id", "left_anti")
     )
-    found = evidence.groupBy("document_id").agg(
-        *[
-            F.min_by(name, F.when(F.col(name).isNotNull(), _earliest_first())).alias(f"found_{name}")
-            for name in _METADATA
-        ]
+    first_stated = [
+        F.min_by(name, F.when(F.col(name).isNotNull(), _earliest_first())).alias(f"found_{name}")
+        for name in _METADATA
+    ]
+    return (
+        documents.join(evidence.groupBy("document_id").agg(*first_stated), "document_id", "left")
+        .withColumns({name: F.coalesce(name, f"found_{name}") for name in _METADATA})
+        .select(documents.columns)
     )
-    filled = {name: F.coalesce(name, f"found_{name}") for name in _METADATA}
-    return documents.join(found, "document_id", "left").withColumns(filled).select(documents.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.event_types import COMMENT, CREATE, EDIT, SHARE
-from inktrail.functions.counts import count_of, only_for
+from inktrail.functions.counts import count_of, only_for, share_recipient
 from inktrail.functions.times import MICROS_PER_SECOND, time_cell, week_start
 from inktrail.operators.filters import filter_events
 from inktrail.operators.keyed import join_lookup, top_per_key
@@ -28,7 +28,7 @@ def document_activity_profile(documents: DataFrame, events: DataFrame) -> DataFr
         "comments": count_of(COMMENT),
         "shares": count_of(SHARE),
         "n_editors": F.countDistinct(only_for(EDIT, "user_id")),
-        "n_recipients": F.countDistinct(F.nullif(only_for(SHARE, "shared_with_user_id"), F.lit(""))),
+        "n_recipients": F.countDistinct(share_recipient()),
     }
     activity = (
         filter_events(events, not_null=["document_id"])
@@ -60,7 +60,8 @@ def weekly_top_edited_documents(events: DataFrame, documents: DataFrame, k: int
         )
         .where(F.col("edit_events") > 0)
     )
-    top = top_per_key(weekly, ["week_start"], [F.desc("edit_events"), "document_id"], k, "edit_rank")
+    order = [F.desc("edit_events"), "document_id"]
+    top = top_per_key(weekly, ["week_start"], order, k, "edit_rank")
     return top.join(documents, "document_id", "left").select(
         "week_start", "edit_rank", "document_id", "title", "edit_events", "previous_edit_events"
     )
@@ -133,24 +134,20 @@ def edit_collisions(events: DataFrame, within_seconds: int = 60) -> DataFrame:
         .withColumn("cell", cell + F.col("cells_later") * F.lit(width).cast("bigint"))
     )
     length = F.least("until", cell + width) - F.greatest("since", cell)
-    longest = (
-        top_per_key(shadows, [*place, "cells_later"], [length.desc()], 2, "position")
-        .groupBy(place)
-        .agg(F.collect_list(F.struct("user_id", "since", "until")).alias("shadows"))
-    )
-    collides = F.exists(
-        "shadows",
-        lambda shadow: (shadow["user_id"] != F.col("user_id"))
-        & F.col("micros").between(shadow["since"], shadow["until"]),
-    )
-    return (
-        join_lookup(edits, longest, place)
-        .select("document_id", F.when(collides, F.col("user_id")).alias("colliding_user"))
+    longest = top_per_key(shadows, [*place, "cells_later"], [length.desc()], 2, "position")
+    shadowed = [
+        *[F.col(f"edit.{name}") == F.col(f"shadow.{name}") for name in place],
+        F.col("edit.user_id") != F.col("shadow.user_id"),
+        F.col("micros").between(F.col("since"), F.col("until")),
+    ]
+    collisions = (
+        edits.alias("edit")
+        .join(longest.alias("shadow"), shadowed, "left_semi")
         .groupBy("document_id")
         .agg(
-            F.count("*").alias("edit_events"),
-            F.count("colliding_user").alias("colliding_edits"),
-            F.countDistinct("colliding_user").alias("colliding_users"),
+            F.count("*").alias("colliding_edits"),
+            F.countDistinct("user_id").alias("colliding_users"),
         )
-        .where(F.col("colliding_edits") > 0)
     )
+    totals = edits.groupBy("document_id").agg(F.count("*").alias("edit_events"))
+    return totals.join(collisions, "document_id")

@@ -176,7 +176,7 @@ def activity_rollup(events: DataFrame) -> DataFrame:
 
 
 def trailing_windows(daily: DataFrame, days: int) -> DataFrame:
-    """Repeat each daily row under every `event_date` whose trailing window holds it, with its `age`."""
+    """Repeat each daily row, with its `age`, under every `event_date` whose window holds it."""
     return (
         daily.withColumnRenamed("event_date", "day")
         .select("*", F.posexplode(days_from("day", days)).alias("age", "event_date"))

@@ -1,12 +1,14 @@
 """From audit rows to the fact table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.functions import payloads
 from inktrail.functions.times import instant, weekday_name
-from inktrail.operators.keyed import not_stored
 from inktrail.operators.records import path_order
+from inktrail.sources.scratch import materialize
 
 
 def with_instants(audit: DataFrame) -> DataFrame:
@@ -14,18 +16,20 @@ def with_instants(audit: DataFrame) -> DataFrame:
     return audit.withColumn("event_ts", instant(F.col("event_ts")))
 
 
-def with_payload(rows: DataFrame) -> DataFrame:
-    """Add `payload`, the parsed `raw_json`; null if that is not exactly one JSON value.
+def with_payload(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Add `payload`: the given paths of `raw_json`, or null if that is no JSON object.
 
     Coming out of a generator, the payload is parsed once. As a plain column, the parsing would be
     copied into every later filter that mentions it.
     """
-    return rows.withColumn("payload", F.explode_outer(payloads.parse_lone_value(F.col("raw_json"))))
+    parsed = payloads.parse_fields(F.col("raw_json"), paths)
+    return rows.withColumn("payload", F.explode_outer(F.array(parsed)))
 
 
 def with_details(rows: DataFrame) -> DataFrame:
     """Add the comment, share recipient and edit size found in `raw_json`."""
-    return with_payload(rows).withColumns(payloads.details(F.col("payload"))).drop("payload")
+    parsed = with_payload(rows, payloads.DETAIL_PATHS)
+    return parsed.withColumns(payloads.details(F.col("payload"))).drop("payload")
 
 
 def with_weekday(audit: DataFrame) -> DataFrame:
@@ -50,17 +54,20 @@ def assign_event_keys(audit: DataFrame, last_key: int) -> DataFrame:
     return in_order.withColumn("event_pk", F.monotonically_increasing_id() + (last_key + 1))
 
 
-def last_event_key(events: DataFrame) -> int:
-    """The number that all further keys of a fact table must exceed."""
-    return max(events.agg(F.max("event_pk")).first()[0] or 0, 0)
-
-
-def pending_audit_rows(audit: DataFrame, events: DataFrame) -> DataFrame:
-    """The audit rows that belong in the fact table and are not there yet."""
-    return not_stored(audit.where(F.col("event_type").isNotNull()), events, ["event_id"])
+def last_event_key(events: DataFrame) -> int | None:
+    """The highest key in a fact table, or None if the table is empty."""
+    return events.agg(F.max("event_pk")).first()[0]
 
 
 def new_facts(audit: DataFrame, events: DataFrame) -> DataFrame:
-    """The keyed fact rows to append to `events`. An id that is stored keeps its stored row."""
-    pending = pending_audit_rows(audit, events)
-    return flatten_events(assign_event_keys(pending, last_event_key(events)))
+    """The keyed fact rows to append to `events`. An id that is stored keeps its stored row.
+
+    Few audit ids are normally stored already. Finding those first, on the id columns alone, lets
+    Spark see that they are few and drop them without shuffling the payloads.
+    """
+    pending = audit.where(F.col("event_type").isNotNull())
+    last_key = last_event_key(events)
+    if last_key is not None:
+        repeated = materialize(events.select("event_id").join(pending, "event_id", "left_semi"))
+        pending = pending.join(repeated, "event_id", "left_anti")
+    return flatten_events(assign_event_keys(pending, max(last_key or 0, 0)))

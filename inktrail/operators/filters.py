@@ -6,8 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inktrail.functions.times import days_from
 from inktrail.schemas import MONTH
 
+_MAX_LISTED_DAYS = 1000
+
 
 def filter_events(
     events: DataFrame, event_type: str | None = None, not_null: Sequence[str] = ()
@@ -36,6 +39,21 @@ def before(events: DataFrame, cutoff: date) -> DataFrame:
     return events.where(keep)
 
 
+def skip_other_days(history: DataFrame, batch: DataFrame, margin_days: int = 0) -> DataFrame:
+    """Narrow `history` to the values of `event_date` within `margin_days` of one in `batch`.
+
+    Spelled out as a list, the days let Parquet skip everything else. This only saves work: if
+    there are too many days to list, all of `history` is returned.
+    """
+    near = days_from(F.date_sub("event_date", margin_days), 2 * margin_days + 1)
+    distinct = batch.select(F.explode(near).alias("day")).distinct()
+    days = distinct.select(F.unix_date("day")).take(_MAX_LISTED_DAYS + 1)
+    if len(days) > _MAX_LISTED_DAYS:
+        return history
+    literals = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
+    return history.where(f"event_date IN ({literals})" if days else "false")
+
+
 def user_activity(events: DataFrame) -> DataFrame:
     """The events that have a user and a time, with their UTC day as `event_date`."""
     timed = filter_events(events, not_null=["user_id", "event_ts"])

@@ -13,8 +13,8 @@ from inktrail.sources.scratch import materialize, scratch_folder
 
 ITERATIONS_PER_WRITE = 5
 
-# Stands for everyone without outgoing links. No person has an empty id.
-_POOL = ""
+# The node that stands for everyone without outgoing links. People are numbered from zero.
+_POOL = -1
 
 
 def share_steps(events: DataFrame) -> DataFrame:
@@ -65,29 +65,30 @@ def sharing_components(events: DataFrame) -> DataFrame:
 
 
 def _score_flows(links: DataFrame, people: DataFrame, n_people: int, damping: float) -> DataFrame:
-    """PageRank as one linear step: a `recipient` gets `weight` of a `sender`'s score plus `bonus`.
+    """PageRank as one linear step: a `target` gets `weight` of a `source`'s score plus `bonus`.
 
     The summed score of the people without outgoing links is a node of its own, which receives a
     copy of whatever they receive and links to everyone. No iteration then needs a global sum.
     """
-    senders = people.select(F.col("user_id").alias("sender"), "n_recipients")
-    along_links = join_lookup(links, senders, ["sender"]).select(
-        "sender", "recipient", (damping / F.col("n_recipients")).alias("weight"), F.lit(0.0)
+    is_dead_end = (F.col("n_recipients") == 0).cast("int").alias("is_dead_end")
+    senders = people.select(
+        F.col("user_id").alias("sender"),
+        F.col("node").alias("source"),
+        F.try_divide(F.lit(damping), "n_recipients").alias("weight"),
     )
-    from_pool = people.select(
-        F.lit(_POOL), "user_id", F.lit(damping / n_people), F.lit((1 - damping) / n_people)
+    recipients = people.select(
+        F.col("user_id").alias("recipient"), F.col("node").alias("target"), is_dead_end
     )
-    to_people = along_links.union(from_pool).toDF("sender", "recipient", "weight", "bonus")
-
-    is_dead_end = (F.col("n_recipients") == 0).cast("int")
-    recipients = people.select(F.col("user_id").alias("recipient"), "n_recipients")
-    to_pool = (
-        join_lookup(to_people, recipients, ["recipient"])
-        .groupBy("sender")
-        .agg(*[F.sum(F.col(name) * is_dead_end).alias(name) for name in ("weight", "bonus")])
-        .withColumn("recipient", F.lit(_POOL))
+    along_links = join_lookup(join_lookup(links, senders, ["sender"]), recipients, ["recipient"])
+    from_pool = [F.lit(_POOL), F.lit(damping / n_people), F.lit((1 - damping) / n_people)]
+    to_people = along_links.select(
+        "target", "is_dead_end", "source", "weight", F.lit(0.0).alias("bonus")
+    ).union(recipients.select("target", "is_dead_end", *from_pool))
+    to_pool = to_people.groupBy("source").agg(
+        F.lit(_POOL).alias("target"),
+        *[F.sum(F.col(name) * F.col("is_dead_end")).alias(name) for name in ("weight", "bonus")],
     )
-    return to_people.unionByName(to_pool)
+    return to_people.drop("is_dead_end").unionByName(to_pool)
 
 
 def sharing_influence(events: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
@@ -100,23 +101,24 @@ def sharing_influence(events: DataFrame, damping: float = 0.85, iterations: int
             F.count_if(F.col("end") == 0).alias("n_recipients"),
             F.count_if(F.col("end") == 1).alias("n_senders"),
         )
+        .withColumn("node", F.monotonically_increasing_id())
     )
     n_people = max(people.count(), 1)
     flows = materialize(_score_flows(links, people, n_people, damping))
 
-    scores = people.select(F.col("user_id").alias("sender"), F.lit(1 / n_people).alias("score"))
+    scores = people.select(F.col("node").alias("source"), F.lit(1 / n_people).alias("score"))
     dead_ends = F.count_if(F.col("n_recipients") == 0)
     scores = scores.union(people.select(F.lit(_POOL), dead_ends / n_people))
     for iteration in range(1, iterations + 1):
         scores = (
-            join_lookup(flows, scores, ["sender"])
-            .groupBy("recipient")
+            join_lookup(flows, scores, ["source"])
+            .groupBy("target")
             .agg(F.sum(F.col("weight") * F.col("score") + F.col("bonus")))
-            .toDF("sender", "score")
+            .toDF("source", "score")
         )
         if iteration % ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
-    return scores.toDF("user_id", "score").join(people.drop("n_recipients"), "user_id")
+    return scores.toDF("node", "score").join(people, "node").select("user_id", "score", "n_senders")
 
 
 def share_chain_depth(events: DataFrame, documents: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Running totals and carried values along each key's timeline, however long it is.
 
-A window partitioned by user or document sends that key's whole history to one task. Here the
-sorted rows are cut into slices of similar size, wherever the keys and times happen to crowd. Each
-slice is windowed on its own, and then receives one summary of the slices before it.
+A window partitioned by user or document sends that key's whole history to one task. Here long
+timelines are cut into slices of similar size, wherever their rows happen to crowd. Each slice is
+windowed on its own, and then receives one summary of the slices before it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,30 +16,24 @@ from inktrail.sources.scratch import materialize
 SLICES_PER_TASK = 8
 
 
-def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's `_slice`, and whether its key `_continues` in the next slice.
+def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the number of each row's `_slice` within its key, and whether the key `_is_cut` at all.
 
-    The cut points are randomly chosen rows, a few per task whatever the size of the input. They
-    only balance the work: any choice gives the same result.
+    The cut points are randomly chosen rows, a few per task whatever the size of the input, so they
+    can be broadcast. They only balance the work: any choice gives the same result.
     """
     slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    position = F.struct(*keys, *order)
+    position, passed = F.struct(*order), F.col("_slice")
     chosen = rows.sample(fraction=slices / max(rows.count(), slices), seed=0)
-    cuts = materialize(chosen.agg(F.sort_array(F.collect_set(position)).alias("cuts"))).scalar()
+    in_order = F.sort_array(F.collect_set(position)).alias("_cuts")
+    cuts = materialize(chosen.groupBy(*keys).agg(in_order))
 
     # A binary search for the number of cut points at or before the row, one bit per step.
-    sliced = rows.withColumn("_slice", F.lit(0))
-    for bit in reversed(range(slices.bit_length() + 1)):
-        further = F.col("_slice") + 2**bit
-        passed = F.get(cuts, further - 1) <= position
-        sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-
-    next_cut = F.get(cuts, F.col("_slice"))
-    continues = F.lit(True)
-    for key in keys:
-        continues &= next_cut[key] == F.col(key)
-    # The generator keeps filters from being pushed into the search, which would unroll it.
-    return sliced.withColumn("_continues", F.explode(F.array(continues)))
+    sliced = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_slice", F.lit(0))
+    for bit in reversed(range(slices.bit_length())):
+        reaches = F.get("_cuts", passed + (2**bit - 1)) <= position
+        sliced = sliced.withColumn("_slice", passed + F.when(reaches, 2**bit).otherwise(0))
+    return sliced.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
 
 
 def scan_in_order(
@@ -52,14 +46,14 @@ def scan_in_order(
     """Walk each key's rows by ascending `order` and add the named columns.
 
     `totals` are sums of a non-null value up to and including the row. `previous` are the last
-    non-null value on an earlier row. Keys must not be null; without keys, all rows form one
-    timeline. `rows` is evaluated several times, so materialize it if it is costly.
+    non-null value on an earlier row. Keys must not be null. `rows` is evaluated several times, so
+    materialize it if it is costly.
     """
     totals, previous = totals or {}, previous or {}
-    sliced = _with_slices(rows, keys, order)
+    sliced = with_slices(rows, keys, order)
 
     summaries = (
-        sliced.where("_continues")
+        sliced.where("_is_cut")
         .groupBy(*keys, "_slice")
         .agg(
             *[F.sum(value).alias(name) for name, value in totals.items()],
@@ -69,16 +63,16 @@ def scan_in_order(
             ],
         )
     )
-    # Only a slice's last key can continue, so there is at most one summary per slice.
+    # There are at most two summaries per cut point, so they can be broadcast as well.
     so_far = Window.partitionBy(*keys).orderBy("_slice")
     carried = summaries.select(
         *keys,
-        (F.col("_slice") + 1).alias("_next"),
+        (F.col("_slice") + 1).alias("_slice"),
         F.struct(
             *[F.sum(name).over(so_far).alias(name) for name in totals],
             *[F.last(name, ignorenulls=True).over(so_far).alias(name) for name in previous],
         ).alias("_carried"),
-    ).withColumnRenamed("_next", "_slice")
+    )
 
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     through_row = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -91,4 +85,4 @@ def scan_in_order(
         for name, value in previous.items()
     }
     joined = sliced.join(F.broadcast(carried), [*keys, "_slice"], "left")
-    return joined.withColumns(results).drop("_slice", "_continues", "_carried")
+    return joined.withColumns(results).drop("_slice", "_is_cut", "_carried")

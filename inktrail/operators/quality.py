@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from inktrail.functions import payloads
 from inktrail.functions.times import MICROS_PER_SECOND, instant
-from inktrail.operators.facts import with_instants, with_payload
+from inktrail.operators.facts import with_instants
 from inktrail.operators.filters import filter_events
 from inktrail.operators.keyed import join_lookup
 from inktrail.operators.records import accepted_records, all_records, only_event_files
@@ -57,7 +57,7 @@ def missing_keys(name: str, rows: DataFrame, column: str, parent_keys: DataFrame
 
 
 def check_foreign_keys(events: DataFrame, users: DataFrame, documents: DataFrame) -> DataFrame:
-    """Owners, acting users and documents that are named but not stored. Recipients may be anyone."""
+    """Owners, acting users and documents that are named but not stored."""
     user_ids, document_ids = users.select("user_id"), documents.select("document_id")
     return _stack(
         [
@@ -68,7 +68,9 @@ def check_foreign_keys(events: DataFrame, users: DataFrame, documents: DataFrame
     )
 
 
-def key_violations(name: str, rows: DataFrame, unique: str, not_null: Iterable[str] = ()) -> DataFrame:
+def key_violations(
+    name: str, rows: DataFrame, unique: str, not_null: Iterable[str] = ()
+) -> DataFrame:
     """One row per rule of a table, with the number of rows that break it."""
     rules = [(unique, "unique", F.count(unique) - F.countDistinct(unique))]
     rules += [(column, "not_null", F.count_if(F.col(column).isNull())) for column in not_null]
@@ -87,7 +89,7 @@ def key_violations(name: str, rows: DataFrame, unique: str, not_null: Iterable[s
 def check_keys(
     entries: DataFrame, audit: DataFrame, events: DataFrame, users: DataFrame, documents: DataFrame
 ) -> DataFrame:
-    """The key violations that each table would have if its waiting input were appended unchecked."""
+    """The key violations that appending its waiting input unchecked would leave in each table."""
 
     def with_waiting_ids(stored: DataFrame, key: str) -> DataFrame:
         return stored.select(key).union(audit.select(key).distinct())
@@ -143,9 +145,10 @@ def late_arrival_profile(entries: DataFrame) -> DataFrame:
 
 def payload_key_census(audit: DataFrame) -> DataFrame:
     """Which top-level keys and kinds of value each event type sends, how often, and since when."""
-    fields = F.explode(F.col("payload").try_cast("map<string, variant>")).alias("key_name", "value")
+    record = payloads.parse_lone_value(F.col("raw_json"))[0]
+    fields = F.explode(payloads.members(record)).alias("key_name", "value")
     return (
-        with_payload(with_instants(filter_events(audit, not_null=["event_type"])))
+        with_instants(filter_events(audit, not_null=["event_type"]))
         .select("event_type", "event_ts", fields)
         .withColumn("value_kind", payloads.value_kind(F.col("value")))
         .groupBy("event_type", "key_name", "value_kind")
@@ -167,7 +170,7 @@ def field_completeness(audit: DataFrame) -> DataFrame:
 
 
 def reconcile_raw_and_facts(audit: DataFrame, events: DataFrame) -> DataFrame:
-    """The audit rows that the fact table lacks (`pending`, `untyped`) or contradicts (`differs`)."""
+    """The audit rows that the facts lack (`pending`, `untyped`) or contradict (`differs`)."""
     compared = ["event_type", "event_ts", "user_id", "document_id", "session_id"]
     differing = F.concat_ws(
         ",",

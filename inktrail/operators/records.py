@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from inktrail.functions import payloads
 from inktrail.functions.text import decoded, path_sort_key, trimmed
 from inktrail.functions.times import instant, weekday_name
+from inktrail.operators.envelope import with_envelope
 from inktrail.operators.keyed import first_per_key
 from inktrail.schemas import RAW_EVENTS
 
@@ -65,15 +66,10 @@ def file_entries(files: DataFrame) -> DataFrame:
     `raw_json`, and the `reason` why they cannot be stored, if there is one.
     """
     entries = parse_files(files).select(
-        *_FILE_COLUMNS, "status", F.posexplode_outer("values").alias("source_pos", "payload")
+        *_FILE_COLUMNS, "status", F.posexplode_outer("values").alias("source_pos", "record")
     )
-    payload = F.col("payload")
-    normalized = entries.withColumns(
-        {
-            "is_record": payloads.is_object(payload),
-            **payloads.envelope(payload),
-            "raw_json": F.to_json(payload),
-        }
+    normalized = with_envelope(entries).withColumns(
+        {"is_record": payloads.is_object(F.col("record")), "raw_json": F.to_json("record")}
     )
     reason = F.when(F.col("event_id").isNull(), MISSING_ID).when(
         F.col("event_type").isNull(), MISSING_TYPE
@@ -98,7 +94,7 @@ def rejected_records(entries: DataFrame) -> DataFrame:
 
 def with_key_count(records: DataFrame) -> DataFrame:
     """Add `n_keys`, the number of distinct top-level keys of each record."""
-    return records.withColumn("n_keys", F.size(F.col("payload").try_cast("map<string, variant>")))
+    return records.withColumn("n_keys", F.size(payloads.members(F.col("record"))))
 
 
 def with_event_time(records: DataFrame) -> DataFrame:

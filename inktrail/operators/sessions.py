@@ -20,6 +20,10 @@ def _session_events(events: DataFrame) -> DataFrame:
     return filter_events(events, not_null=[*SESSION_KEY, "event_ts"])
 
 
+def _timed_logins(events: DataFrame) -> DataFrame:
+    return filter_events(events, LOGIN, ["user_id", "event_ts"])
+
+
 def logged_sessions(events: DataFrame) -> DataFrame:
     """The bounds, whole seconds and size of each (user, session id). Nothing splits a session."""
     start, end = F.min("event_ts"), F.max("event_ts")
@@ -85,9 +89,9 @@ def failed_login_bursts(
 ) -> DataFrame:
     """Runs of failed logins on one account, with the number of addresses they came from."""
     payload = F.col("payload")
-    logins = filter_events(events, LOGIN, ["user_id", "event_ts"])
+    suspects = _timed_logins(events).where(F.col("raw_json").contains("false"))
     failures = materialize(
-        with_payload(logins.where(F.col("raw_json").contains("false")))
+        with_payload(suspects, ["success", "ip"])
         .where(payloads.is_false_at(payload, "success"))
         .select("user_id", "event_ts", payloads.string_at(payload, "ip").alias("ip"))
     )
@@ -136,8 +140,9 @@ def peak_concurrent_sessions(events: DataFrame) -> DataFrame:
         .select(F.inline(F.array(opening, closing)))
         .groupBy("micros")
         .agg(F.count_if(F.col("change") > 0).alias("starts"), F.sum("change").alias("net_change"))
+        .withColumn("timeline", F.lit(0))
     )
-    levels = scan_in_order(changes, [], ["micros"], totals={"n_open": F.col("net_change")})
+    levels = scan_in_order(changes, ["timeline"], ["micros"], {"n_open": F.col("net_change")})
     time = F.timestamp_micros("micros")
     return (
         levels.where(F.col("starts") > 0)
@@ -153,7 +158,7 @@ def peak_concurrent_sessions(events: DataFrame) -> DataFrame:
 def session_duration_by_device(events: DataFrame) -> DataFrame:
     """Session counts and mean length per device, taken from the user's latest login by then."""
     device = F.lower(payloads.string_at(F.col("payload"), "device"))
-    logins = with_payload(filter_events(events, LOGIN, ["user_id", "event_ts"])).select(
+    logins = with_payload(_timed_logins(events), ["device"]).select(
         "user_id",
         "event_ts",
         F.lit(False).alias("is_session"),

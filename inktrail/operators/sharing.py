@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.event_types import EDIT, SHARE
+from inktrail.functions.counts import only_for, share_recipient
 from inktrail.functions.times import MICROS_PER_SECOND, seconds_between, time_cell
 from inktrail.operators.filters import filter_events
 from inktrail.operators.ordered import scan_in_order
@@ -20,31 +21,33 @@ def share_response_time(events: DataFrame) -> DataFrame:
     Shares and actions are merged into one timeline per document and person, which is walked from
     the future to the past. The last action passed on the way to a share is its response.
     """
-    timed = filter_events(events, not_null=["document_id", "event_ts"]).withColumns(
-        {"time_left": -F.unix_micros("event_ts"), "keys_left": F.bitwise_not("event_pk")}
-    )
-    common = ["document_id", "time_left", "keys_left"]
-    shares = addressed_shares(timed).select(
-        *common, "shared_with_user_id", F.lit(False).alias("is_action"), "event_id", "event_ts"
-    )
-    actions = filter_events(timed, not_null=["user_id"]).select(
-        *common,
-        F.col("user_id").alias("shared_with_user_id"),
-        F.lit(True).alias("is_action"),
-        F.struct("event_type", "event_ts").alias("action"),
+    is_action = F.col("role") == 1
+    entries = (
+        filter_events(events, not_null=["document_id", "event_ts"])
+        .select("*", F.posexplode(F.array(share_recipient(), "user_id")).alias("role", "person"))
+        .where(F.col("person").isNotNull())
+        .select(
+            "document_id",
+            "person",
+            "role",
+            (-F.unix_micros("event_ts")).alias("time_left"),
+            F.bitwise_not("event_pk").alias("keys_left"),
+            F.when(~is_action, F.struct("event_id", "event_ts")).alias("share"),
+            F.when(is_action, F.struct("event_type", "event_ts")).alias("action"),
+        )
     )
     timeline = scan_in_order(
-        shares.unionByName(actions, allowMissingColumns=True),
-        ["document_id", "shared_with_user_id"],
-        ["time_left", "is_action", "keys_left"],
+        entries,
+        ["document_id", "person"],
+        ["time_left", "role", "keys_left"],
         previous={"response": F.col("action")},
     )
-    return timeline.where(~F.col("is_action")).select(
-        "event_id",
+    return timeline.where(~is_action).select(
+        "share.event_id",
         "document_id",
-        "shared_with_user_id",
+        F.col("person").alias("shared_with_user_id"),
         F.col("response.event_type").alias("response_type"),
-        seconds_between("event_ts", "response.event_ts").alias("wait_seconds"),
+        seconds_between("share.event_ts", "response.event_ts").alias("wait_seconds"),
     )
 
 
@@ -77,37 +80,35 @@ def share_bursts(
     )
 
 
-def share_edit_matches(events: DataFrame, within_seconds: int = 3600, salts: int = 4) -> DataFrame:
-    """Each share paired with the recipient's edits of that document in the time that follows.
+def document_contacts(events: DataFrame) -> DataFrame:
+    """Timed shares and edits, each under the `person` whom it brings to the document."""
+    person = F.coalesce(only_for(SHARE, "shared_with_user_id"), only_for(EDIT, "user_id"))
+    return (
+        filter_events(events, not_null=["document_id", "event_ts"])
+        .select("event_id", "event_type", "event_ts", "document_id", person.alias("person"))
+        .where(F.col("person").isNotNull())
+        .withColumn("event_date", F.to_date("event_ts"))
+    )
 
-    Works on a stream too. The join key includes a time cell and a salt, so the edits of one busy
-    account and document are spread out; each share is sent to the places that could match it.
+
+def share_edit_matches(shared: DataFrame, edited: DataFrame, within_seconds: int) -> DataFrame:
+    """Pair the shares of some contacts with those edits of others that follow them in time.
+
+    The join key includes a time cell, so a share only meets the edits of two cells instead of the
+    whole history of a busy account and document.
     """
     width = within_seconds * MICROS_PER_SECOND
     cell = time_cell("event_ts", within_seconds)
-    shares = filter_events(events, SHARE, ["document_id", "shared_with_user_id", "event_ts"]).select(
-        "document_id",
-        F.col("shared_with_user_id").alias("user_id"),
-        F.col("event_id").alias("share_event_id"),
-        F.col("event_ts").alias("share_ts"),
-        F.explode(F.array(cell, cell + width)).alias("cell"),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
-    )
-    edits = filter_events(events, EDIT, ["document_id", "user_id", "event_ts"]).select(
-        "document_id",
-        "user_id",
-        F.col("event_id").alias("edit_event_id"),
-        F.col("event_ts").alias("edit_ts"),
-        cell.alias("cell"),
-        F.pmod(F.hash("event_id"), F.lit(salts)).alias("salt"),
-    )
+    shares = filter_events(shared, SHARE).withColumn("cell", F.explode(F.array(cell, cell + width)))
+    edits = filter_events(edited, EDIT).withColumn("cell", cell)
     return (
-        shares.join(edits, ["document_id", "user_id", "cell", "salt"])
-        .where((F.unix_micros("edit_ts") - F.unix_micros("share_ts")).between(0, width))
+        shares.alias("share")
+        .join(edits.alias("edit"), ["document_id", "person", "cell"])
+        .where((F.unix_micros("edit.event_ts") - F.unix_micros("share.event_ts")).between(0, width))
         .select(
-            "share_event_id",
-            "edit_event_id",
+            F.col("share.event_id").alias("share_event_id"),
+            F.col("edit.event_id").alias("edit_event_id"),
             "document_id",
-            seconds_between("share_ts", "edit_ts").alias("wait_seconds"),
+            seconds_between("share.event_ts", "edit.event_ts").alias("wait_seconds"),
         )
     )

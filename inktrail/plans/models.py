@@ -14,7 +14,9 @@ EVENT_CUTOFF = date(2024, 4, 17)
 VERDICT_CUTOFF = date(2024, 5, 22)
 
 
-def predict_user_churn(spark: SparkSession, data_dir: str, cutoff: date = EVENT_CUTOFF) -> DataFrame:
+def predict_user_churn(
+    spark: SparkSession, data_dir: str, cutoff: date = EVENT_CUTOFF
+) -> DataFrame:
     """The chance that each recently active user stays away for the next two weeks."""
     return churn.predict_user_churn(read_export(spark, data_dir, EVENTS), cutoff)
 

@@ -22,8 +22,8 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unique-key and not-null violations that appending the waiting data would leave."""
     entries = records.file_entries(read_export_for_parsing(spark, data_dir, EVENT_FILES))
-    stored = [read_export(spark, data_dir, table) for table in (RAW_EVENTS, EVENTS, USERS, DOCUMENTS)]
-    return quality.check_keys(entries, *stored)
+    audit, users, documents, events = (read_export(spark, data_dir, t) for t in CORE_TABLES)
+    return quality.check_keys(entries, audit, events, users, documents)
 
 
 def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
-WITH RECURSIVE reached (document_id, user_id, hops, via_user_id) USING KEY (document_id, user_id) AS (
+WITH RECURSIVE reached (document_id, user_id, hops, via_user_id)
+USING KEY (document_id, user_id) AS (
     SELECT document_id, owner_user_id, 0, NULL::VARCHAR FROM app_documents
     UNION ALL
     SELECT step.document_id, recipient, hops + 1, min(sender)

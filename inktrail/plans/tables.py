@@ -15,12 +15,14 @@ logger = logging.getLogger(__name__)
 
 def build_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit rows flattened into facts, with parsed time, weekday and details from the payload."""
-    return facts.flatten_events(read_export_for_parsing(spark, data_dir, RAW_EVENTS)).drop("raw_json")
+    audit = read_export_for_parsing(spark, data_dir, RAW_EVENTS)
+    return facts.flatten_events(audit).drop("raw_json")
 
 
 def build_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every acting user in the audit table, with their first and last activity."""
-    return dimensions.summarize_users(read_export(spark, data_dir, RAW_EVENTS)).select(USERS.columns)
+    summary = dimensions.summarize_users(read_export(spark, data_dir, RAW_EVENTS))
+    return summary.select(USERS.columns)
 
 
 def build_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +42,8 @@ def append_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     store = working_copy(spark, data_dir, EVENTS)
     with store.transaction() as transaction:
         refresh.append_facts(transaction, read_export(spark, data_dir, RAW_EVENTS))
-    is_new = F.col("event_pk") > facts.last_event_key(transaction.before.read(EVENTS))
-    return store.read(EVENTS).select(
-        "event_pk", "event_id", "event_type", "event_ts", "user_id", is_new.alias("is_new")
-    )
+    stored = changes.with_appended_flag(transaction.before, store.snapshot(), EVENTS)
+    return stored.select("event_pk", "event_id", "event_type", "event_ts", "user_id", "is_new")
 
 
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:

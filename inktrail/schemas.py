@@ -142,6 +142,13 @@ SHARE_BURSTS = Table(
     "user_id string, window_start timestamp, share_events bigint",
     key=("user_id", "window_start"),
 )
+DOCUMENT_CONTACTS = Table(
+    "document_contacts",
+    "event_id string, event_type string, event_ts timestamp, event_date date, document_id string, "
+    "person string",
+    key=("event_id",),
+    sort_by=("event_type", "event_date"),
+)
 SHARE_EDIT_MATCHES = Table(
     "share_edit_matches",
     "share_event_id string, edit_event_id string, document_id string, wait_seconds bigint",
@@ -163,5 +170,6 @@ STORED_TABLES = (
     EDIT_BOARD,
     NEVER_EDITED,
     SHARE_BURSTS,
+    DOCUMENT_CONTACTS,
     SHARE_EDIT_MATCHES,
 )

@@ -1,4 +1,4 @@
-"""Session settings, and two helpers for running several Spark actions over shared input."""
+"""Session settings, and helpers for running several Spark actions over shared input."""
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -18,13 +18,19 @@ REQUIRED_SETTINGS = {
     # Lookup joins count on adaptive execution to split their hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Otherwise, a small cached summary is written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM never compiles a longer method, and parsing a whole envelope can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # Only take effect when the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
+    # Recording the Python call site of every column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default cache holds, and streams repeat them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -41,6 +47,22 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a large shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -34,6 +34,8 @@ def adopt_export(store: Store, data_dir: str, *tables: Table) -> None:
     """Start a store from exported tables. Their files are shared, and never written to."""
     with store.transaction() as transaction:
         for table in tables:
+            if transaction.segments(table):
+                raise ValueError(f"{store.root} already has the table {table.name}")
             transaction.adopt(table, export_path(data_dir, table))
 
 

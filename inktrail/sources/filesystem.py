@@ -25,8 +25,16 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def matches(self) -> list[str]:
+        """The paths that this path matches as a glob pattern."""
+        return [match.getPath().toString() for match in self._fs.globStatus(self._path) or []]
+
     def last_match(self) -> "Location | None":
-        """The last path, by name, that this path matches as a glob pattern."""
+        """The last of `matches` by name, without fetching the others from the JVM."""
         matches = self._fs.globStatus(self._path)
         if not matches:
             return None
@@ -59,6 +67,10 @@ class OwnFolder(Location):
         self.name = prefix + uuid.uuid4().hex
         super().__init__(spark, f"{parent}/{self.name}")
 
+    def rename(self, name: str) -> None:
+        if not self._fs.rename(self._path, self._path.getParent().suffix(f"/{name}")):
+            raise OSError(f"Could not rename {self} to {name}")
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 

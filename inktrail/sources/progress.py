@@ -25,6 +25,10 @@ class FileCheckpoint(Store):
         listing.hint("rebalance").write.parquet(location)
         return location
 
+    def is_done(self, file_list: str) -> bool:
+        """Whether a list has been added to the checkpoint."""
+        return any(added.folder == file_list for added in self.snapshot().segments(INGESTED_FILES))
+
     def mark_done(self, file_list: str) -> None:
         """Add every path of a list to the checkpoint. Doing so twice changes nothing."""
         with self.transaction() as transaction:

@@ -11,6 +11,7 @@ import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
+from posixpath import basename
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from inktrail.session import configure
 from inktrail.sources.filesystem import Location, OwnFolder
 
 MAX_UPSERT_SEGMENTS = 16
+SMALL_SEGMENT_BYTES = 2**30
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -36,8 +38,8 @@ class Segment(NamedTuple):
     kind: str
 
 
-def _read_mark(table: Table, consumer: str) -> str:
-    return f"{consumer} has read {table.name} up to"
+def _segment_prefix(version: int) -> str:
+    return f"segment={version:010d}-"
 
 
 class Snapshot:
@@ -65,14 +67,23 @@ class Snapshot:
             rows = last_per_key(rows, table.key, ["segment"])
         return rows.drop("segment")
 
-    def has_new(self, table: Table, consumer: str) -> bool:
-        """Whether the table was written to since `consumer` last took its new rows."""
-        return bool(self.segments(table, after=self.marks.get(_read_mark(table, consumer), 0)))
+    def consumers(self, table: Table) -> dict[str, int]:
+        """The version up to which each incremental job has taken the table's rows."""
+        return self.marks.get(f"consumers of {table.name}", {})
 
-    def is_all_new(self, table: Table, consumer: str) -> bool:
-        """Whether nothing is left of what `consumer` took before, as after a rebuild."""
-        seen = self.marks.get(_read_mark(table, consumer), 0)
-        return self.segments(table, after=seen) == self.segments(table)
+    def unconsumed(self, table: Table, consumer: str) -> list[Segment]:
+        """The segments written since `consumer` last took the table's new rows."""
+        return self.segments(table, after=self.consumers(table).get(consumer, 0))
+
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced segments and of killed runs, which only older snapshots can need."""
+        used = {segment.folder for found in self._segments.values() for segment in found}
+        in_progress = _segment_prefix(self.version + 1)
+        names = {path: basename(path) for path in self._location("*/segment=*").matches()}
+        return [path for path, name in names.items() if name not in used and name < in_progress]
+
+    def _location(self, relative: str) -> Location:
+        return Location(self.spark, f"{self.root}/{relative}")
 
     def _scan(self, table: Table, segments: list[Segment]) -> DataFrame:
         home = f"{self.root}/{table.name}"
@@ -120,7 +131,7 @@ class Transaction(Snapshot):
         """Insert or overwrite rows by key. Only these rows are written; readers take the newest."""
         self._segments[table.name] = [*self.segments(table), self._write(table, rows, "upsert")]
         if len(self.segments(table)) > MAX_UPSERT_SEGMENTS:
-            self.replace(table, self.read(table))
+            self.compact(table)
 
     def adopt(self, table: Table, path: str) -> None:
         """Add existing Parquet data to the table without copying it. It must not change later."""
@@ -129,17 +140,42 @@ class Transaction(Snapshot):
             adopted = Segment(folder, self.version, "adopted")
             self._segments[table.name] = [*self.segments(table), adopted]
 
+    def staged(self, table: Table) -> DataFrame:
+        """The rows that this transaction has written to the table so far."""
+        return self.read(table, after=self.before.version)
+
     def take_new(self, table: Table, consumer: str) -> DataFrame | None:
-        """The rows added to `table` since `consumer` last committed, or None if nothing was."""
-        if not self.has_new(table, consumer):
+        """The rows added to `table` since `consumer` last committed, or None if nothing was.
+
+        Rows staged by this transaction are included, so write to the table first.
+        """
+        segments = self.unconsumed(table, consumer)
+        if not segments:
             return None
-        mark = _read_mark(table, consumer)
-        rows = self.read(table, after=self.marks.get(mark, 0))
-        self.marks[mark] = self.version
-        return rows
+        self.marks[f"consumers of {table.name}"] = self.consumers(table) | {consumer: self.version}
+        return self._scan(table, segments).drop("segment")
+
+    def compact(self, table: Table) -> None:
+        """Merge the table's small segments, except those that a consumer has yet to take."""
+        segments = self.segments(table)
+        if any(segment.kind == "upsert" for segment in segments):
+            self.replace(table, self.read(table))
+            return
+        consumed = min(self.consumers(table).values(), default=self.version)
+        small = [
+            segment
+            for segment in segments
+            if segment.kind == "rows"
+            and segment.version <= consumed
+            and self._location(f"{table.name}/{segment.folder}").size() < SMALL_SEGMENT_BYTES
+        ]
+        if len(small) > 1:
+            merged = self._write(table, self._scan(table, small), "rows")
+            kept = [segment for segment in segments if segment not in small]
+            self._segments[table.name] = [merged._replace(version=small[-1].version), *kept]
 
     def _write(self, table: Table, rows: DataFrame, kind: str) -> Segment:
-        prefix = f"segment={self.version:010d}-{len(self._written):04d}-"
+        prefix = f"{_segment_prefix(self.version)}{len(self._written):04d}-"
         folder = OwnFolder(self.spark, f"{self.root}/{table.name}", prefix)
         self._written.append(folder)
         rows = rows.select(table.columns)
@@ -159,7 +195,7 @@ class Transaction(Snapshot):
         tables = {name: [s._asdict() for s in found] for name, found in self._segments.items()}
         text = json.dumps({"version": self.version, "tables": tables, "marks": self.marks})
         try:
-            Location(self.spark, f"{self.root}/commits/{self.version:010d}.json").publish_text(text)
+            self._location(f"commits/{self.version:010d}.json").publish_text(text)
         except FileExistsError as taken:
             self.roll_back()
             raise ConcurrentWriteError(f"{taken} was committed by another writer") from taken

@@ -4,14 +4,18 @@ None of them sets a watermark. Client clocks can be years ahead, and a single su
 every honest one look late. Order, batch sizes and restarts therefore never change a result.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from inktrail.jobs.summaries import count_into_daily_users
 from inktrail.operators import reports, sessions, sharing
+from inktrail.operators.filters import skip_other_days
 from inktrail.schemas import (
     DAILY_USERS,
+    DOCUMENT_CONTACTS,
     DOCUMENTS,
     EDIT_BOARD,
     NEVER_EDITED,
@@ -67,7 +71,8 @@ def top_edited_documents(events: DataFrame, sink: StoreSink, k: int = 10) -> Str
         )
         with cached(leaders):
             titles = transaction.read(DOCUMENTS).join(F.broadcast(leaders), "document_id", "semi")
-            transaction.replace(EDIT_BOARD, leaders.join(F.broadcast(titles), "document_id", "left"))
+            board = leaders.join(F.broadcast(titles), "document_id", "left")
+            transaction.replace(EDIT_BOARD, board)
 
     return sink.start(EDIT_BOARD.name, reports.edits_per_document(events), apply, "update")
 
@@ -91,10 +96,22 @@ def shared_never_edited(events: DataFrame, sink: StoreSink) -> StreamingQuery:
     return sink.start(NEVER_EDITED.name, counts, apply, "update")
 
 
-def share_edit_matches(events: DataFrame, sink: StoreSink) -> StreamingQuery:
-    """Append each pair of a share and a prompt edit by its recipient, whichever arrives first."""
-    return sink.start(
-        SHARE_EDIT_MATCHES.name,
-        sharing.share_edit_matches(events),
-        lambda transaction, pairs: transaction.append(SHARE_EDIT_MATCHES, pairs),
-    )
+def share_edit_matches(
+    events: DataFrame, sink: StoreSink, within_seconds: int = 3600
+) -> StreamingQuery:
+    """Append each pair of a share and a prompt edit by its recipient, whichever arrives first.
+
+    A stream-stream join would have to keep every edit in its state store for ever. Past shares and
+    edits are kept in a narrow table instead, and a pair is found by the batch that completes it.
+    """
+
+    def apply(transaction: Transaction, contacts: DataFrame) -> None:
+        transaction.append(DOCUMENT_CONTACTS, contacts)
+        arrived = transaction.staged(DOCUMENT_CONTACTS)
+        margin_days = timedelta(seconds=within_seconds).days + 1
+        earlier = skip_other_days(transaction.before.read(DOCUMENT_CONTACTS), arrived, margin_days)
+        of_new_shares = sharing.share_edit_matches(arrived, earlier.union(arrived), within_seconds)
+        of_old_shares = sharing.share_edit_matches(earlier, arrived, within_seconds)
+        transaction.append(SHARE_EDIT_MATCHES, of_new_shares.union(of_old_shares))
+
+    return sink.start(SHARE_EDIT_MATCHES.name, sharing.document_contacts(events), apply)

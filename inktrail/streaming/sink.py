@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from inktrail.session import shuffle_partitions, temporary_settings
 from inktrail.sources.store import Store, Transaction
 
 # No event is ever too late, so state never expires and has to live on disk rather than the heap.
@@ -26,12 +27,14 @@ class StoreSink:
     """Where a stream writes and keeps its progress.
 
     With an `interval` such as "1 minute", the stream runs until it is stopped. Without one, it
-    works through what has arrived and then ends.
+    works through what has arrived and then ends. `partitions` is the number of state partitions,
+    which is fixed for the life of the checkpoint; it defaults to the session's shuffle partitions.
     """
 
     store: Store
     checkpoint: str
     interval: str | None = None
+    partitions: int | None = None
 
     def start(
         self,
@@ -63,14 +66,14 @@ class StoreSink:
                     # The batch still has to run, so that Spark's own state catches up.
                     batch.write.format("noop").mode("append").save()
 
-        for name, value in STATE_SETTINGS.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
+        chosen = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        chosen["spark.sql.shuffle.partitions"] = str(self.partitions or shuffle_partitions(spark))
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            rows.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-            .foreachBatch(commit_batch)
-            .start()
-        )
+        with temporary_settings(spark, chosen):
+            return (
+                rows.writeStream.outputMode(output_mode)
+                .option("checkpointLocation", self.checkpoint)
+                .trigger(**trigger)
+                .foreachBatch(commit_batch)
+                .start()
+            )

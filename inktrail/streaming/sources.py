@@ -1,4 +1,10 @@
-"""Folders read as streams."""
+"""Folders read as streams.
+
+Event files can be streamed in two ways. `stream_event_files` lets Spark watch the folder, which
+keeps every path in one process and suits up to some tens of thousands of files. Beyond that,
+`announce_new_files` lists the folder on the executors and `stream_announced_files` follows those
+listings, so that Spark only has to track one entry per listing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +13,8 @@ from pyspark.sql.streaming import DataStreamReader
 from inktrail.operators.records import EVENT_FILE_SUFFIX
 from inktrail.schemas import Table
 from inktrail.session import configure
-from inktrail.sources.filesystem import Location
+from inktrail.sources.filesystem import Location, OwnFolder
+from inktrail.sources.landing import LISTING_SCHEMA, list_event_files, read_listed_files
 
 # By default, Spark ignores a new file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
@@ -48,3 +55,20 @@ def stream_event_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modificationTime").alias("landed_at"),
         F.col("content").alias("file_bytes"),
     )
+
+
+def announce_new_files(spark: SparkSession, folder: str, announcements: str) -> None:
+    """Add one listing to `announcements` with the event files that no earlier one names."""
+    listing = list_event_files(spark, folder)
+    if Location(spark, announcements).exists():
+        known = spark.read.schema(LISTING_SCHEMA).parquet(announcements, recursiveFileLookup=True)
+        listing = listing.join(known, "source_file", "left_anti")
+    # Streams ignore the folder until it loses its underscore, so they never see half a listing.
+    draft = OwnFolder(spark, announcements, "_")
+    listing.write.parquet(str(draft))
+    draft.rename(draft.name.removeprefix("_"))
+
+
+def stream_announced_files(spark: SparkSession, folder: str, announcements: str) -> DataFrame:
+    """The event files of `folder`, whole, as they are announced and however old they are."""
+    return read_listed_files(_reader(spark, LISTING_SCHEMA).parquet(announcements), folder)

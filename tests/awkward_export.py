@@ -151,8 +151,8 @@ def _files(rng: random.Random) -> list[dict]:
     landings = ["2024-06-01", "2024-06-15T06:00", "2024-06-21", "2024-06-29T05:59:59", "2024-07-09"]
     names = [f"{rng.choice(folders)}{n}.json" for n in range(len(contents))]
     return [
-        {"source_file": name, "landed_at": at(rng.choice(landings)), "file_bytes": as_bytes(content)}
-        for name, content in [*zip(names, contents), ("x.JSON", lost), ("a/x.json.tmp", lost)]
+        {"source_file": name, "landed_at": at(rng.choice(landings)), "file_bytes": as_bytes(sent)}
+        for name, sent in [*zip(names, contents), ("x.JSON", lost), ("a/x.json.tmp", lost)]
     ]
 
 

@@ -1,8 +1,7 @@
 """Building small tables, and comparing results."""
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -100,12 +99,15 @@ def ask_duckdb(data_dir: str, statement: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame, expected: Iterable[Mapping]) -> None:
     """Compare in any order, on the columns of `actual`. JSON is compared by value."""
 
+    def exact_part(row: Mapping) -> list[str]:
+        return [repr(value) for value in row.values() if type(value) is not float]
+
     def comparable(rows: Iterable[Mapping]) -> list[dict]:
         picked = [{name: row[name] for name in actual.columns} for row in rows]
         for row in picked:
             if "raw_json" in row:
                 row["raw_json"] = json.dumps(json.loads(row["raw_json"]), sort_keys=True)
-        return sorted(picked, key=lambda row: [repr(v) for v in row.values() if type(v) is not float])
+        return sorted(picked, key=exact_part)
 
     def tolerant(value):
         return pytest.approx(value, rel=1e-9, abs=1e-9) if type(value) is float else value
@@ -126,15 +128,3 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan after adaptive execution has run it."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    previous = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            spark.conf.set(name, value)

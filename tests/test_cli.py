@@ -34,6 +34,10 @@ def test_load_then_report_and_ask(command, tmp_path):
     assert top == [{"document_id": "d", "edit_events": 2}]
 
     command("summarize")
+    assert command("compact") == ""
+    command("repair")
+    command("rebuild")
+    assert "/documents/segment=" in command("compact")
     statement = "SELECT dau * 21 FROM daily_users WHERE event_date = :day"
     assert "|42|" in command("sql", statement, "--param", "day=2024-06-01")
 

@@ -4,9 +4,10 @@ from inktrail.jobs import refresh
 from inktrail.operators import facts
 from inktrail.plans import tables
 from inktrail.schemas import EVENTS, RAW_EVENTS
+from inktrail.session import temporary_settings
 from inktrail.sources.exports import read_export, working_copy
 from tests import by_hand
-from tests.helpers import assert_same_rows, exported, settings, tuples
+from tests.helpers import assert_same_rows, exported, tuples
 
 
 def test_unseen_events_are_appended_above_all_stored_keys(spark, data_dir):
@@ -43,7 +44,7 @@ def test_keys_rise_in_path_order_across_many_tasks(spark):
         F.when(number % 3 == 0, "a/z.json").otherwise("a-b/c.json").alias("source_file"),
         (5000 - number).cast("int").alias("source_pos"),
     )
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         keyed = sorted(tuples(facts.assign_event_keys(audit, 41), "event_pk", *audit.columns[1:]))
     assert keyed[0][0] == 42 and len({key for key, _, _ in keyed}) == 5000
     assert keyed == sorted(keyed, key=lambda row: (row[1].split("/"), row[2]))

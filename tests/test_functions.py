@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from inktrail.functions import baselines, payloads, text, times
+from inktrail.operators.envelope import with_envelope
 from tests import by_hand
-from tests.helpers import at, dicts
+from tests.helpers import at, dicts, tuples
 
 
 @pytest.fixture
@@ -21,10 +22,6 @@ def evaluate(spark):
     return apply
 
 
-def field(group, name):
-    return lambda raw_json: group(payloads.parse_lone_value(raw_json)[0])[name]
-
-
 def test_white_space_is_what_unicode_and_python_call_it():
     assert set(text.WHITE_SPACE) == set(filter(str.isspace, map(chr, range(sys.maxunicode))))
 
@@ -62,7 +59,21 @@ def test_only_exactly_one_json_value_parses(evaluate):
     assert evaluate(lambda c: payloads.parse_array(c).isNotNull(), arrays) == expected
 
 
-def test_aliases_skip_placeholders_but_not_strings_that_look_like_them(evaluate):
+def test_fields_are_only_read_from_exactly_one_object(evaluate):
+    rng = random.Random(4)
+    tokens = [*'[]{},:"\' \t1\\', '"a"', "{}", "01", "NaN"]
+    tokens += [',"a":2', ',"a":null', ',"b":', ',"b":"']
+
+    def noise():
+        return "".join(rng.choices(tokens, k=rng.choice([0, 0, 0, 1, 2, 3])))
+
+    texts = [noise() + '{"a":1' + noise() + "}" + noise() for _ in range(40_000)]
+    values = [v.get("a") if type(v) is dict else None for v in map(by_hand.json_value, texts)]
+    found = evaluate(lambda c: payloads.text_at(payloads.parse_fields(c, ["a"]), "a"), texts)
+    assert list(zip(texts, found)) == [(text, v and str(v)) for text, v in zip(texts, values)]
+
+
+def test_aliases_skip_placeholders_but_not_strings_that_look_like_them(spark):
     cases = {
         '{"user_id": "", "userId": "a"}': "a",
         '{"user_id": " ", "userId": "a"}': None,
@@ -75,20 +86,28 @@ def test_aliases_skip_placeholders_but_not_strings_that_look_like_them(evaluate)
         '{"User_ID": "a", "context": {"user_id": "b"}}': None,
         '{"user_id": "first", "user_id": "last"}': "last",
     }
-    assert evaluate(field(payloads.envelope, "user_id"), cases) == list(cases.values())
+    sent = spark.createDataFrame([(case,) for case in cases], "sent string")
+    parsed = sent.withColumn("record", payloads.parse_lone_value(F.col("sent"))[0])
+    assert dict(tuples(with_envelope(parsed), "sent", "user_id")) == cases
 
 
 def test_edit_size_is_a_64_bit_integer_or_nothing(evaluate):
     sent = [0, -3, "54", 2**63 - 1, 2**63, 1.5, "many", " 5", "", True]
+
+    def edit_size(text):
+        payload = payloads.parse_fields(text, payloads.DETAIL_PATHS)
+        return payloads.details(payload)["edit_chars_delta"]
+
     found = evaluate(
-        field(payloads.details, "edit_chars_delta"),
+        edit_size,
         [json.dumps({"edit": {"chars_delta": value}, "edit_chars_delta": 9}) for value in sent],
     )
     assert found == [0, -3, 54, 2**63 - 1, *[None] * 6]
 
 
 def test_instants_agree_with_python_on_every_shape(evaluate):
-    days = ["2024-02-29", "2023-02-29", "1969-12-31", "1582-10-10", "0000-01-01", "2024-3-3", "2024"]
+    days = ["2024-02-29", "1969-12-31", "1582-10-10"]
+    days += ["2023-02-29", "0000-01-01", "2024-3-3", "2024"]
     clocks = ["", "T23:30", " 00:00:59", "T23:59:59.99999999", "T24:00", "T10:00:60", "T10", "T"]
     zones = ["", "Z", "z", "+05:30", "-23:59", "+24:00", "+0530", " UTC", "\n"]
     texts = [day + clock + zone for day in days for clock in clocks for zone in zones]
@@ -105,15 +124,19 @@ def test_weekday_is_that_of_the_utc_instant(evaluate):
 def test_durations_cut_the_exact_difference(evaluate):
     start = F.lit(at("2024-01-01", 0.9))
     ends = [at("2024-01-01", seconds) for seconds in (0.9, 1.899999, 1.9, 2.1)]
-    assert evaluate(lambda end: times.seconds_between(start, end), ends, "timestamp") == [0, 0, 1, 1]
+    found = evaluate(lambda end: times.seconds_between(start, end), ends, "timestamp")
+    assert found == [0, 0, 1, 1]
 
 
 def test_a_count_exactly_on_the_threshold_is_no_spike(spark):
-    """With four equal days and a fifth above them, the fifth is always exactly two deviations up."""
+    """A day above four equal ones is always exactly two deviations up; above five, it is more."""
     rng = random.Random(3)
     series = [(rng.randrange(10**9), rng.randrange(1, 10**9), 4 + n % 2) for n in range(200)]
-    days = [(n, low + rise * (day == 0)) for n, (low, rise, flat) in enumerate(series)
-            for day in range(flat + 1)]
+    days = [
+        (n, low + rise * (day == 0))
+        for n, (low, rise, equal_days) in enumerate(series)
+        for day in range(equal_days + 1)
+    ]
     flagged = (
         spark.createDataFrame(days, "series int, dau bigint")
         .groupBy("series")

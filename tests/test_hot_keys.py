@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from inktrail.operators import ordered
 from inktrail.operators.keyed import join_lookup, top_per_key
-from tests.helpers import final_plan, settings, tuples
+from inktrail.session import temporary_settings
+from tests.helpers import final_plan, tuples
 
 N_ROWS = 30_000
 
@@ -25,6 +26,7 @@ def skewed(spark):
     number = F.col("id")
     return spark.range(N_ROWS, numPartitions=8).select(
         "id",
+        F.lit(0).alias("everything"),
         F.when(number % 2 == 0, "hot").otherwise((number % 301).cast("string")).alias("key"),
         F.when(number % 2 == 0, 0).otherwise(F.hash(number) % 50).alias("time"),
         (number % 13 - 6).alias("amount"),
@@ -32,7 +34,7 @@ def skewed(spark):
     )
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
+@pytest.mark.parametrize("keys", [["key"], ["everything"], ["key", "amount"]])
 def test_a_sliced_scan_equals_a_plain_window(skewed, keys):
     timeline = Window.partitionBy(*keys).orderBy("time", "id")
     earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
@@ -44,12 +46,12 @@ def test_a_sliced_scan_equals_a_plain_window(skewed, keys):
 
 
 def test_no_slice_holds_much_of_a_hot_key_even_at_one_instant(skewed):
-    sizes = ordered._with_slices(skewed, ["key"], ["time", "id"]).groupBy("_slice").count()
-    assert max(size for _, size in tuples(sizes)) < N_ROWS / 6
+    sizes = ordered.with_slices(skewed, ["key"], ["time", "id"]).groupBy("key", "_slice").count()
+    assert max(size for _, _, size in tuples(sizes)) < N_ROWS / 6
 
 
 def test_a_lookup_join_splits_its_hot_key_between_two_aggregations(spark, skewed):
-    with settings(spark, LARGE_TABLE_SETTINGS):
+    with temporary_settings(spark, LARGE_TABLE_SETTINGS):
         lowest = skewed.groupBy("key").agg(F.min("id").alias("lowest"))
         joined = join_lookup(skewed, lowest, ["key"])
         others = joined.groupBy("key").agg(F.count_if(F.col("id") > F.col("lowest")))

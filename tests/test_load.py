@@ -8,14 +8,12 @@ from inktrail.jobs import refresh, reporting
 from inktrail.jobs.load import Load, TaskOrderError
 from inktrail.schemas import (
     CORE_TABLES,
-    DOCUMENTS,
     EVENTS,
     FILE_STATS,
     INGESTED_FILES,
     QUARANTINE,
     RAW_EVENTS,
     UNKNOWN_OWNERS,
-    USERS,
 )
 from inktrail.sources.progress import FileCheckpoint
 from inktrail.sources.store import Transaction
@@ -34,7 +32,8 @@ FIRST_DELIVERY = {
         {"event_id": "untyped", "note": "kept for resending"},
     ],
     "a-b/c.json": event("edit", "comment_added", "2024-06-01T00:00:00Z", "impostor"),
-    "share.json": event("share", "document_shared", "2024-06-04", "bo", doc_id="memo", title="Memo"),
+    "share.json": event("share", "document_shared", "2024-06-04", "bo")
+    | {"doc_id": "memo", "title": "Memo"},
     "cut-off.json": '{"event_id": "lost", "event_type": "user_login"',
     "empty.json": "",
 }
@@ -64,12 +63,17 @@ def contents(load):
     return {table.name: sorted(tuples(load.store.read(table)), key=repr) for table in CORE_TABLES}
 
 
+def totals(load, file_list):
+    """The new files of a run, and the audit, user, document and fact rows after it."""
+    return tuple(load.totals(file_list).first())
+
+
 def stop(*_):
     raise InterruptedError
 
 
 def test_a_first_run_fills_every_table_and_feeds_the_reports(load):
-    assert tuples(load.run()) == [(5, 3, 2, 2, 3)]
+    assert totals(load, load.run()) == (5, 3, 2, 2, 3)
 
     stored = load.store.snapshot()
     edited, shared = at("2024-06-03T09:05:30"), at("2024-06-04")
@@ -79,7 +83,10 @@ def test_a_first_run_fills_every_table_and_feeds_the_reports(load):
         ("edit", "document_edit", "Monday", 12),
         ("share", "document_shared", "Tuesday", None),
     ]
-    assert contents(load)["users"] == [("ada", at("2024-06-03T09:00"), edited), ("bo", shared, shared)]
+    assert contents(load)["users"] == [
+        ("ada", at("2024-06-03T09:00"), edited),
+        ("bo", shared, shared),
+    ]
     assert contents(load)["documents"] == [
         ("memo", "Memo", None, shared, shared),
         ("plan", None, None, edited, edited),
@@ -109,14 +116,14 @@ def test_a_first_run_fills_every_table_and_feeds_the_reports(load):
 
 def test_a_missing_folder_is_no_input(spark, tmp_path):
     load = Load(spark, *(str(tmp_path / name) for name in ("missing", "store", "checkpoint")))
-    assert tuples(load.run()) == tuples(load.run_tasks()) == [(0, 0, 0, 0, 0)]
+    assert totals(load, load.run()) == totals(load, load.run_tasks()) == (0, 0, 0, 0, 0)
 
 
 def test_a_loaded_path_is_not_read_again_even_if_it_changed(load, landing):
     load.run()
     version = load.store.snapshot().version
     write_files(landing, {"cut-off.json": event("mended", "user_login", None, "ada")})
-    assert tuples(load.run()) == [(0, 3, 2, 2, 3)]
+    assert totals(load, load.run()) == (0, 3, 2, 2, 3)
     assert load.store.snapshot().version == version
 
 
@@ -124,7 +131,7 @@ def test_late_events_widen_users_but_leave_stored_facts_and_metadata_alone(load,
     load.run()
     stored_facts = set(contents(load)["events"])
     write_files(landing, SECOND_DELIVERY)
-    assert tuples(load.run()) == [(1, 5, 3, 2, 5)]
+    assert totals(load, load.run()) == (1, 5, 3, 2, 5)
 
     created, edited, commented = at("2024-06-02T08"), at("2024-06-03T09:05:30"), at("2024-06-05T08")
     after = contents(load)
@@ -157,7 +164,7 @@ def test_a_run_that_fails_at_any_write_changes_nothing_and_can_be_repeated(
             patch.setattr(Transaction, "_write", write_then_stop)
             load.run()
         assert contents(load) == before
-    assert tuples(load.run()) == [(1, 5, 3, 2, 5)]
+    assert totals(load, load.run()) == (1, 5, 3, 2, 5)
 
 
 def test_a_stop_between_data_and_checkpoint_doubles_nothing(load, monkeypatch):
@@ -167,7 +174,7 @@ def test_a_stop_between_data_and_checkpoint_doubles_nothing(load, monkeypatch):
     committed = contents(load)
     assert load.progress.read(INGESTED_FILES).isEmpty()
 
-    assert tuples(load.run()) == [(5, 3, 2, 2, 3)]
+    assert totals(load, load.run()) == (5, 3, 2, 2, 3)
     assert contents(load) == committed
     assert [load.store.read(table).count() for table in (FILE_STATS, QUARANTINE)] == [5, 1]
     assert load.progress.read(INGESTED_FILES).count() == 5
@@ -186,17 +193,18 @@ def test_each_task_can_be_retried_and_the_checkpoint_waits_for_the_others(load):
     load.checkpoint(file_list)
     load.checkpoint(file_list)
     assert load.progress.read(INGESTED_FILES).count() == 5
-    assert tuples(load.run_tasks()) == [(0, 3, 2, 2, 3)]
+    assert totals(load, load.run_tasks()) == (0, 3, 2, 2, 3)
+    load.checkpoint(file_list)
 
 
 def test_ingesting_alone_leaves_the_transform_for_later(load):
-    assert tuples(load.run(transform=False)) == [(5, 3, 0, 0, 0)]
-    assert tuples(load.run_tasks()) == [(0, 3, 2, 2, 3)]
+    assert totals(load, load.run(transform=False)) == (5, 3, 0, 0, 0)
+    assert totals(load, load.run_tasks()) == (0, 3, 2, 2, 3)
 
 
 def test_an_unknown_owner_is_reported_and_stops_nothing(load, landing):
     write_files(landing, ORPHAN)
-    assert tuples(load.run()) == [(6, 4, 2, 3, 4)]
+    assert totals(load, load.run()) == (6, 4, 2, 3, 4)
     assert tuples(load.store.read(UNKNOWN_OWNERS)) == [("x", "zed", "o")]
 
 
@@ -209,4 +217,4 @@ def test_a_strict_run_is_refused_until_the_owner_acts(load, landing):
     assert load.store.read(RAW_EVENTS).isEmpty() and load.progress.read(INGESTED_FILES).isEmpty()
 
     write_files(landing, {"zed.json": event("z", "user_login", None, "zed")})
-    assert tuples(load.run()) == [(7, 5, 3, 3, 5)]
+    assert totals(load, load.run()) == (7, 5, 3, 3, 5)

@@ -51,7 +51,8 @@ def verdict_labels(data_dir, later):
 
 def documents_by_user(data_dir, later):
     rows = [row for row in activity(data_dir) if (row["event_ts"] >= CUTOFF) == later]
-    used = {user: set(grouped(own, "document_id")) for user, own in grouped(rows, "user_id").items()}
+    by_user = grouped(rows, "user_id")
+    used = {user: set(grouped(own, "document_id")) for user, own in by_user.items()}
     return {user: documents for user, documents in used.items() if documents}
 
 
@@ -100,7 +101,8 @@ def test_abuse_predicts_later_verdicts_without_seeing_them(spark, exports):
 
 
 def test_with_one_kind_of_verdict_everyone_gets_one_score(spark, exports):
-    events, verdicts = (read_export(spark, exports["awkward"], t) for t in (EVENTS, ACCOUNT_REVIEWS))
+    events = read_export(spark, exports["awkward"], EVENTS)
+    verdicts = read_export(spark, exports["awkward"], ACCOUNT_REVIEWS)
     only_spam = verdicts.where(F.col("verdict") == "spam")
     scored = abuse.classify_abusive_accounts(events, only_spam, VERDICT_CUTOFF.date())
     assert len(set(tuples(scored, "abuse_score"))) == 1
@@ -135,7 +137,9 @@ def test_forecast_equals_a_least_squares_fit(spark, data_dir):
     design = np.array([[n, *np.eye(7)[day.weekday()]] for n, day in enumerate(days)])
     counts = [len(grouped(by_day.get(day, []), "user_id")) for day in days[:90]]
     fitted = design[90:] @ np.linalg.lstsq(design[:90], counts)[0]
-    expected = [(day, pytest.approx(max(value, 0), abs=1e-8)) for day, value in zip(days[90:], fitted)]
+    expected = [
+        (day, pytest.approx(max(value, 0), abs=1e-8)) for day, value in zip(days[90:], fitted)
+    ]
     assert tuples(models.forecast_daily_active_users(spark, data_dir)) == expected
 
 
@@ -160,7 +164,11 @@ def test_suggestions_beat_popularity_without_seeing_the_future(spark, exports):
     def users_hit(offers):
         return len({user for user, document in offers if document in future.get(user, ())})
 
-    popular = [(u, d) for u, used in history.items() for d in [c for c in chart if c not in used][:10]]
+    popular = [
+        (user, document)
+        for user, used in history.items()
+        for document in [entry for entry in chart if entry not in used][:10]
+    ]
     learned = [(row["user_id"], row["document_id"]) for row in suggestions]
     assert users_hit(learned) > 1.5 * users_hit(popular)
 

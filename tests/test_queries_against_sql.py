@@ -4,9 +4,10 @@ import pytest
 
 from inktrail.plans import sql
 from inktrail.plans.catalog import named_queries
-from tests.helpers import ask_duckdb, assert_matches_sql, tuples
+from tests.helpers import ask_duckdb, assert_matches_sql, final_plan, tuples
 
 STATEMENTS = sql.statements()
+UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"]
 SORTED_REPORTS = [
     "daily_active_users",
     "avg_session_duration",
@@ -20,8 +21,11 @@ SORTED_REPORTS = [
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_returns_what_its_sql_does(spark, exports, data_dir, name):
-    n_rows = assert_matches_sql(named_queries()[name](spark, data_dir), data_dir, STATEMENTS[name])
+    result = named_queries()[name](spark, data_dir)
+    n_rows = assert_matches_sql(result, data_dir, STATEMENTS[name])
     assert n_rows > 0 or data_dir == exports["empty"]
+    plan = final_plan(result)
+    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
 
 
 @pytest.mark.parametrize("name", SORTED_REPORTS)

@@ -30,7 +30,7 @@ def distinct(rows, column):
 
 def test_daily_estimates(spark, data_dir):
     expected = [
-        (day, len(rows), close_to(distinct(rows, "user_id")), close_to(distinct(rows, "document_id")))
+        (day, len(rows), *[close_to(distinct(rows, key)) for key in ("user_id", "document_id")])
         for day, rows in sorted(activity_by_day(data_dir).items())
         if day >= date(2024, 4, 1)
     ]
@@ -61,7 +61,8 @@ def test_session_quantiles(spark, data_dir):
     found = dicts(sessions.approx_session_quantiles(spark, data_dir))
     assert sorted(row["week_start"] for row in found) == sorted(weeks)
     for row in found:
-        lengths = sorted(session["session_duration_seconds"] for session in weeks[row["week_start"]])
+        started = weeks[row["week_start"]]
+        lengths = sorted(session["session_duration_seconds"] for session in started)
         n = len(lengths)
         assert row["session_count"] == n
         for name, quantile in sketches.QUANTILES.items():

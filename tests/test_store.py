@@ -2,7 +2,7 @@ import pytest
 
 from inktrail import Store
 from inktrail.schemas import CORE_TABLES, EVENTS, MONTH, USERS
-from inktrail.sources.exports import working_copy
+from inktrail.sources.exports import adopt_export, working_copy
 from inktrail.sources.store import MAX_UPSERT_SEGMENTS, ConcurrentWriteError
 from tests.helpers import at, exported, facts, frame, tuples
 
@@ -82,6 +82,28 @@ def test_each_consumer_takes_new_rows_once(spark, store):
     assert [take("first"), take("second")] == [1, 3]
 
 
+def test_compaction_keeps_the_rows_and_what_is_new_to_a_consumer(spark, store):
+    for user in "abcd":
+        with store.transaction() as transaction:
+            transaction.append(USERS, users(spark, user))
+            if user == "c":
+                transaction.take_new(USERS, "job")
+    with store.transaction() as transaction:
+        transaction.compact(USERS)
+        assert store.snapshot().unused_folders() == []
+
+    assert user_ids(store) == list("abcd")
+    assert len(store.snapshot().segments(USERS)) == 2
+    assert len(store.snapshot().unused_folders()) == 3
+    with store.transaction() as transaction:
+        assert tuples(transaction.take_new(USERS, "job"), "user_id") == [("d",)]
+
+
+def test_an_export_is_only_adopted_into_empty_tables(spark, exports):
+    with pytest.raises(ValueError, match="already has the table users"):
+        adopt_export(working_copy(spark, exports["awkward"], USERS), exports["empty"], USERS)
+
+
 def test_facts_of_any_date_or_none_come_back_unchanged(spark, store):
     times = [None, at("0001-01-01"), at("1969-12-31", 0.000001), at("9999-12-31")]
     written = facts(spark, [{"event_ts": time} for time in times])

@@ -13,7 +13,12 @@ from inktrail.schemas import DOCUMENTS, EVENTS, RAW_EVENTS, USERS
 from inktrail.sources.store import Transaction
 from inktrail.streaming import loads, reports
 from inktrail.streaming.sink import StoreSink
-from inktrail.streaming.sources import stream_event_files, stream_table
+from inktrail.streaming.sources import (
+    announce_new_files,
+    stream_announced_files,
+    stream_event_files,
+    stream_table,
+)
 from tests.helpers import arrow_table, at, frame, numbered, tuples, write_files
 
 NOON = "2024-04-01T12:00"
@@ -41,7 +46,7 @@ class Feed:
 
 def act(event_type, seconds, user="ada", document="d", **more):
     time = None if seconds is None else at(NOON, seconds)
-    return {"event_type": event_type, "event_ts": time, "user_id": user, "document_id": document} | more
+    return dict(event_type=event_type, event_ts=time, user_id=user, document_id=document, **more)
 
 
 def test_a_late_event_corrects_its_day_even_after_a_future_one(spark, tmp_path):
@@ -141,7 +146,13 @@ def test_document_metadata_is_frozen_by_the_first_batch_that_names_it(spark, tmp
     assert feed.stored(schemas.STREAMED_DOCUMENTS) == [("d", 4)]
 
 
-def test_files_are_ingested_by_arrival_however_old_they_look(spark, tmp_path):
+def announced(spark, folder):
+    announce_new_files(spark, folder, f"{folder} announcements")
+    return stream_announced_files(spark, folder, f"{folder} announcements")
+
+
+@pytest.mark.parametrize("source", [stream_event_files, announced])
+def test_files_are_ingested_by_arrival_however_old_they_look(spark, tmp_path, source):
     landing = tmp_path / "landing zone"
     sink = StoreSink(Store(spark, str(tmp_path / "store")), str(tmp_path / "checkpoint"))
 
@@ -149,11 +160,11 @@ def test_files_are_ingested_by_arrival_however_old_they_look(spark, tmp_path):
         for name, (day, ids) in files.items():
             write_files(landing, {name: [{"event_id": id_, "event_type": EDIT} for id_ in ids]})
             os.utime(landing / name, (at(day).timestamp(),) * 2)
-        files = stream_event_files(spark, str(landing))
-        loads.ingest_files(files, sink, transform=True).awaitTermination()
+        loads.ingest_files(source(spark, str(landing)), sink, transform=True).awaitTermination()
 
     land({"a.json": ("2024-06-02", "12"), "b/c d.json": ("2024-06-01", "1")})
     land({"old.json": ("2001-01-01", "23"), "skipped.txt": ("2024-06-03", "4")})
     stored = tuples(sink.store.read(RAW_EVENTS), "event_id", "source_file")
     assert sorted(stored) == [("1", "b/c d.json"), ("2", "a.json"), ("3", "old.json")]
     assert sink.store.read(EVENTS).count() == 3
+    assert sink.store.read(schemas.FILE_STATS).count() == 3
