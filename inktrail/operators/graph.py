@@ -1,4 +1,4 @@
-"""The graph of who shares with whom: circles, influence and how far documents travel.
+"""The graph of who shares with whom: its circles, and who has influence in it.
 
 Every iteration is a join and an aggregation over edges. Neighbours are never gathered into a list,
 and intermediate results are written to shared scratch space to keep the lineage short.
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from inktrail.operators.keyed import join_lookup
 from inktrail.operators.sharing import addressed_shares
-from inktrail.sources.scratch import materialize, scratch_folder
+from inktrail.sources.scratch import materialize
 
 ITERATIONS_PER_WRITE = 5
 
@@ -119,35 +119,3 @@ def sharing_influence(events: DataFrame, damping: float = 0.85, iterations: int
         if iteration % ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
     return scores.toDF("node", "score").join(people, "node").select("user_id", "score", "n_senders")
-
-
-def share_chain_depth(events: DataFrame, documents: DataFrame) -> DataFrame:
-    """Everyone whom a document reached from its owner, with the fewest `hops` and the last sender.
-
-    One breadth-first search runs over all documents at once, until no chain grows any more.
-    """
-    spark = events.sparkSession
-    holder = ["document_id", "user_id"]
-    steps = materialize(share_steps(events).withColumnRenamed("sender", "user_id").distinct())
-    frontier = documents.where(F.col("owner_user_id").isNotNull()).select(
-        "document_id",
-        F.col("owner_user_id").alias("user_id"),
-        F.lit(0).alias("hops"),
-        F.lit(None).cast("string").alias("via_user_id"),
-    )
-    # Each level is appended to one table, so the plans stay the same size at any depth.
-    table, schema, hops = scratch_folder(spark), frontier.schema, 0
-    while True:
-        frontier.write.mode("append").parquet(table)
-        reached = spark.read.schema(schema).parquet(table)
-        newest = reached.where(F.col("hops") == hops).select(holder)
-        if newest.isEmpty():
-            return reached.where(F.col("hops") > 0)
-        hops += 1
-        frontier = (
-            join_lookup(steps, newest, holder, "left_semi")
-            .groupBy("document_id", "recipient")
-            .agg(F.lit(hops).alias("hops"), F.min("user_id").alias("via_user_id"))
-            .withColumnRenamed("recipient", "user_id")
-            .join(reached, holder, "left_anti")
-        )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inktrail.operators import communities, graph, sharing
+from inktrail.operators import chains, communities, graph, sharing
 from inktrail.schemas import DOCUMENTS, EVENTS, USERS
 from inktrail.sources.exports import read_export
 
@@ -31,7 +31,7 @@ def sharing_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_chain_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each document spreads from its owner through shares and reshares."""
-    return graph.share_chain_depth(
+    return chains.share_chain_depth(
         read_export(spark, data_dir, EVENTS), read_export(spark, data_dir, DOCUMENTS)
     )
 

@@ -5,10 +5,19 @@ from itertools import combinations, pairwise
 import pytest
 
 from inktrail.event_types import SHARE
-from inktrail.operators import communities, graph, similarity
-from inktrail.plans import sharing
+from inktrail.operators import chains, communities, graph, similarity
+from inktrail.plans import sharing, sql
 from inktrail.schemas import DOCUMENTS, EVENTS
-from tests.helpers import assert_same_rows, dicts, exported, facts, frame, tuples
+from inktrail.sources.exports import read_export
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    dicts,
+    exported,
+    facts,
+    frame,
+    tuples,
+)
 
 
 def shares(spark, links, document="d"):
@@ -60,13 +69,27 @@ def test_a_chain_takes_the_shortest_way_and_stays_with_its_document(spark):
     links = [("own", "b"), ("own", "a"), ("b", "c"), ("a", "c"), ("c", "own"), ("x", "y")]
     events = shares(spark, links).union(shares(spark, [("c", "z")], document="other"))
     documents = frame(spark, DOCUMENTS, [{"document_id": "d", "owner_user_id": "own"}])
-    assert sorted(tuples(graph.share_chain_depth(events, documents))) == [
+    assert sorted(tuples(chains.share_chain_depth(events, documents))) == [
         ("d", "a", 1, "own"),
         ("d", "b", 1, "own"),
         ("d", "c", 2, "a"),
     ]
 
 
+def test_a_chain_is_followed_to_any_depth(spark):
+    links = list(pairwise(f"p{n}" for n in range(3000)))
+    documents = frame(spark, DOCUMENTS, [{"document_id": "d", "owner_user_id": "p0"}])
+    found = chains.share_chain_depth(shares(spark, links), documents).orderBy("hops")
+    assert tuples(found) == [("d", b, hops, a) for hops, (a, b) in enumerate(links, start=1)]
+
+
+@pytest.mark.parametrize("export, limit", [("sf0.01", 4), ("awkward", 0)])
+def test_documents_too_large_for_a_task_give_the_same_chains(spark, exports, export, limit):
+    events, documents = (read_export(spark, exports[export], t) for t in (EVENTS, DOCUMENTS))
+    found = chains.share_chain_depth(events, documents, max_steps_in_task=limit)
+    assert_matches_sql(found, exports[export], sql.statements()["share_chain_depth"])
+
+
 def test_planted_teams_are_found_despite_a_service_account(spark):
     rng = random.Random(2)
     people = [f"p{n:03}" for n in range(120)]
