@@ -34,6 +34,9 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
+    "maxNumLen": "10000",
+    # Spark walks variants recursively. At its own limit of 1000, one file could end an executor.
+    "maxNestingDepth": "300",
 }
 
 

@@ -5,16 +5,19 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.event_types import SHARE
-from inktrail.functions.counts import ACTIONS, action_counts, only_for
-from inktrail.functions.times import time_cell
+from inktrail.functions.counts import ACTIONS, action_counts, share_recipient
+from inktrail.functions.times import seconds_between
 from inktrail.models.classifier import fit_probability
-from inktrail.operators.filters import filter_events
+from inktrail.operators.filters import filter_events, user_activity
+from inktrail.operators.ordered import scan_in_order
 from inktrail.sources.scratch import materialize
 
 CLEAN_VERDICT = "ok"
 ABUSE_VERDICTS = ("spam", "automation")
 
+QUICK_SECONDS = 10
+BREAK_SECONDS = 1800
+
 
 def account_labels(reviews: DataFrame) -> DataFrame:
     """Each account's `training_label`: 1 if any dated, closed check found abuse, else 0."""
@@ -27,6 +30,27 @@ def account_labels(reviews: DataFrame) -> DataFrame:
     )
 
 
+def _rhythm(events: DataFrame) -> DataFrame:
+    """The pauses between each user's events while at work. Scripts are quick, or very regular."""
+    order = ["event_ts", "event_pk"]
+    timed = user_activity(events).select("user_id", *order)
+    pause, times = F.col("pause"), F.col("count")
+    return (
+        scan_in_order(timed, ["user_id"], order, previous={"previous_ts": F.col("event_ts")})
+        .withColumn("pause", seconds_between("previous_ts", "event_ts"))
+        .where(pause <= BREAK_SECONDS)
+        .groupBy("user_id", "pause")
+        .count()
+        .groupBy("user_id")
+        .agg(
+            F.sum(times).alias("pauses"),
+            F.sum(F.when(pause < QUICK_SECONDS, times)).alias("quick_pauses"),
+            (F.max(times) - 1).alias("repeats_of_usual_pause"),
+            (F.sum(times * F.log1p(pause)) / F.sum(times)).alias("mean_log_pause"),
+        )
+    )
+
+
 def _behaviour(events: DataFrame) -> DataFrame:
     return (
         filter_events(events, not_null=["user_id"])
@@ -34,25 +58,28 @@ def _behaviour(events: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_events"),
             *action_counts(),
-            F.countDistinct(only_for(SHARE, "shared_with_user_id")).alias("recipients"),
-            F.countDistinct(F.to_date("event_ts")).alias("active_days"),
-            F.countDistinct(time_cell("event_ts", 60)).alias("active_minutes"),
+            F.countDistinct(share_recipient()).alias("recipients"),
         )
+        .join(_rhythm(events), "user_id", "left")
+        .fillna(0)
     )
 
 
 def _features() -> list[Column]:
-    """How much an account does, its mix of actions, its pace and how widely it shares."""
+    """How much an account does, its mix of actions, how widely it shares, and its rhythm."""
 
     def per(count: str, base: str) -> Column:
         return F.col(count) / (F.col(base) + 1)
 
     return [
-        *map(F.log1p, ["n_events", *ACTIONS, "recipients", "active_days"]),
+        F.log1p("n_events"),
+        1 / F.col("n_events"),
         *[per(action, "n_events") for action in ACTIONS],
-        F.log1p(per("n_events", "active_minutes")),
-        F.log1p(per("n_events", "active_days")),
         F.log1p(per("recipients", "edits")),
+        per("quick_pauses", "pauses"),
+        per("repeats_of_usual_pause", "pauses"),
+        F.col("mean_log_pause"),
+        (F.col("pauses") == 0).cast("int"),
     ]
 
 

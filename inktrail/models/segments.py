@@ -16,7 +16,8 @@ from inktrail.sources.scratch import materialize
 def segment_users(events: DataFrame, segments: int = 5, attempts: int = 3) -> DataFrame:
     """Cluster users with k-means on the logarithms of their logins, edits, comments and shares.
 
-    K-means can settle in a poor optimum, so several seeds are fitted and the tightest is kept.
+    Users with equal counts are fitted as one weighted point. K-means can settle in a poor optimum,
+    so several seeds are tried and the tightest result is kept.
     """
     users = materialize(
         filter_events(events, not_null=["user_id"]).groupBy("user_id").agg(*action_counts())
@@ -24,11 +25,11 @@ def segment_users(events: DataFrame, segments: int = 5, attempts: int = 3) -> Da
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
 
-    points = users.withColumn("features", array_to_vector(F.array(*map(F.log1p, ACTIONS))))
+    point = array_to_vector(F.array(*map(F.log1p, ACTIONS))).alias("features")
     # The block solver fails when there are fewer distinct points than segments.
-    k_means = partial(KMeans, k=segments, maxIter=60, solver="row", predictionCol="segment")
-    with cached(points.select("features")) as training:
-        fits = [partial(k_means(seed=seed).fit, training) for seed in range(attempts)]
+    options = dict(k=segments, maxIter=60, solver="row", weightCol="count", predictionCol="segment")
+    with cached(users.groupBy(*ACTIONS).count().select(point, "count")) as points:
+        fits = [partial(KMeans(seed=seed, **options).fit, points) for seed in range(attempts)]
         models = concurrently(events.sparkSession, *fits)
     tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("features")
+    return tightest.transform(users.select("*", point)).drop("features")

@@ -20,9 +20,13 @@ class Table:
     month_of: str | None = None
     sort_by: tuple[str, ...] = ()
 
+    @property
+    def types(self) -> dict[str, str]:
+        return dict(field.split() for field in self.ddl.split(","))
+
     @property
     def columns(self) -> list[str]:
-        return [field.split()[0] for field in self.ddl.split(",")]
+        return list(self.types)
 
 
 # Inputs

@@ -59,10 +59,12 @@ class Snapshot:
         """The table's segments that were committed after version `after`."""
         return [s for s in self._segments.get(table.name, []) if s.version > after]
 
-    def read(self, table: Table, after: int = 0) -> DataFrame:
-        """The table's rows, or only those written after version `after`."""
+    def read(self, table: Table, after: int = 0, matching: DataFrame | None = None) -> DataFrame:
+        """The table's rows: all, those written `after` a version, or those `matching` some keys."""
         segments = self.segments(table, after)
         rows = self._scan(table, segments)
+        if matching is not None:
+            rows = rows.join(matching, list(table.key), "left_semi")
         if len(segments) > 1 and any(segment.kind == "upsert" for segment in segments):
             rows = last_per_key(rows, table.key, ["segment"])
         return rows.drop("segment")
@@ -178,7 +180,7 @@ class Transaction(Snapshot):
         prefix = f"{_segment_prefix(self.version)}{len(self._written):04d}-"
         folder = OwnFolder(self.spark, f"{self.root}/{table.name}", prefix)
         self._written.append(folder)
-        rows = rows.select(table.columns)
+        rows = rows.selectExpr([f"CAST({name} AS {to})" for name, to in table.types.items()])
         partitions = [MONTH] if table.month_of else []
         if partitions:
             rows = rows.withColumn(MONTH, F.trunc(table.month_of, "month"))

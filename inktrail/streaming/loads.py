@@ -40,10 +40,12 @@ def _upsert_dimension(audit: DataFrame, sink: StoreSink, table: Table) -> Stream
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         with cached(summarize(batch)) as summary:
-            merged = merge(transaction.read(table).join(summary, key, "left_semi"), summary)
+            # Counting fills the cache, and its size tells Spark whether to broadcast the keys.
+            if not summary.count():
+                return
+            merged = merge(transaction.read(table, matching=summary), summary)
             counts = (
-                transaction.read(tally)
-                .join(summary, key, "left_semi")
+                transaction.read(tally, matching=summary)
                 .union(summary.select(*key, "n_events"))
                 .groupBy(key)
                 .agg(F.sum("streamed_events").alias("streamed_events"))

@@ -38,8 +38,7 @@ def at(time: str, seconds: float = 0) -> datetime:
 
 
 def arrow_table(table: Table, rows: Iterable[Mapping]) -> pa.Table:
-    fields = [field.split() for field in table.ddl.split(",")]
-    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in fields})
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.types.items()})
     return pa.Table.from_pylist(list(rows), schema)
 
 

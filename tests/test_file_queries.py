@@ -4,16 +4,36 @@ from bisect import bisect_right
 from collections import Counter
 from datetime import timedelta
 
+from inktrail.operators import records
 from inktrail.plans import files, quality
-from inktrail.schemas import DOCUMENTS, EVENTS, RAW_EVENTS, USERS
+from inktrail.schemas import DOCUMENTS, EVENT_FILES, EVENTS, RAW_EVENTS, USERS
 from tests import by_hand
-from tests.helpers import assert_same_rows, exported, tuples
+from tests.helpers import assert_same_rows, exported, frame, tuples
 
 
 def test_classify_payloads(spark, data_dir):
     assert_same_rows(files.classify_payloads(spark, data_dir), by_hand.files(data_dir))
 
 
+def test_no_content_stops_the_job(spark):
+    # Made-up hostile files.
+    record = '{"event_id": "e", "event_type": "t", "x": %s}'
+    statuses = {
+        record % ('{"a":' * 250 + "1" + "}" * 250): "ok",
+        record % ('{"a":' * 990 + "1" + "}" * 990): "invalid_json",
+        record % ("1" * 2000): "ok",
+        record % f'"{"long " * 4_100_000}"': "ok",
+        "[" * 200_000: "invalid_json",
+        "\0" * 10: "invalid_json",
+    }
+    landed = [
+        {"source_file": f"{n}.json", "file_bytes": text.encode()} for n, text in enumerate(statuses)
+    ]
+    entries = records.file_entries(frame(spark, EVENT_FILES, landed)).drop("record")
+    found = sorted(tuples(entries, "source_file", "status"))
+    assert [status for _, status in found] == list(statuses.values())
+
+
 def test_queries_with_one_row_per_record(spark, data_dir):
     for query in (files.parse_event_payloads, files.normalize_records, files.resolve_event_time):
         assert_same_rows(query(spark, data_dir), by_hand.records(by_hand.files(data_dir)))
