@@ -39,31 +39,34 @@ def append_facts(transaction: Transaction, audit: DataFrame) -> None:
     transaction.append(EVENTS, facts.new_facts(audit, transaction.read(EVENTS)))
 
 
-def _check_owners(transaction: Transaction, offenders: DataFrame, strict: bool) -> None:
-    transaction.append(UNKNOWN_OWNERS, offenders.hint("rebalance"))
-    found = transaction.staged(UNKNOWN_OWNERS)
-    count = found.count()
-    if count and strict:
-        raise UnknownOwnersError(materialize(found), count)
-    if count:
-        logger.warning("%d new documents name an owner who never acted; see unknown_owners", count)
-
-
-def _apply(transaction: Transaction, audit: DataFrame, strict: bool) -> None:
-    spark = transaction.spark
+def _upsert_dimensions(transaction: Transaction, audit: DataFrame) -> int:
+    """Merge audit rows into users and documents. Returns the number of unknown owners recorded."""
     known_documents = transaction.read(DOCUMENTS)
+    with cached(dimensions.summarize_documents(audit)) as summary:
+        concurrently(
+            transaction.spark,
+            lambda: upsert_users(transaction, audit),
+            lambda: upsert_documents(transaction, summary),
+        )
+        offenders = dimensions.unknown_owners(summary, known_documents, transaction.read(USERS))
+        transaction.append(UNKNOWN_OWNERS, offenders.hint("rebalance"))
+    return transaction.staged(UNKNOWN_OWNERS).count()
 
-    def update_dimensions() -> None:
-        with cached(dimensions.summarize_documents(audit)) as summary:
-            concurrently(
-                spark,
-                lambda: upsert_users(transaction, audit),
-                lambda: upsert_documents(transaction, summary),
-            )
-            offenders = dimensions.unknown_owners(summary, known_documents, transaction.read(USERS))
-            _check_owners(transaction, offenders, strict)
 
-    concurrently(spark, update_dimensions, lambda: append_facts(transaction, audit))
+def _apply(transaction: Transaction, audit: DataFrame, strict: bool) -> None:
+    if strict:
+        # The facts are by far the largest write, so they wait for the verdict.
+        if offending := _upsert_dimensions(transaction, audit):
+            raise UnknownOwnersError(materialize(transaction.staged(UNKNOWN_OWNERS)), offending)
+        append_facts(transaction, audit)
+        return
+    offending, _ = concurrently(
+        transaction.spark,
+        lambda: _upsert_dimensions(transaction, audit),
+        lambda: append_facts(transaction, audit),
+    )
+    if offending:
+        logger.warning("%d new documents are listed in %s", offending, UNKNOWN_OWNERS.name)
 
 
 def apply_new_audit_rows(transaction: Transaction, strict: bool = False) -> None:
@@ -85,7 +88,10 @@ def refresh_tables(store: Store, strict: bool = False) -> None:
 
 
 def rebuild_tables(store: Store, strict: bool = False) -> None:
-    """Replace users, documents and facts by what the audit table alone says. Keys start afresh."""
+    """Replace users, documents and facts by what the audit table alone says.
+
+    Fact keys start afresh, and rows whose audit rows have been archived are not kept.
+    """
     with store.transaction() as transaction:
         for table in (*DERIVED_TABLES, UNKNOWN_OWNERS):
             transaction.truncate(table)

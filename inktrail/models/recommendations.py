@@ -83,9 +83,10 @@ def recommend_documents(events: DataFrame, cutoff: date, k: int = 10) -> DataFra
     memberships = materialize(
         _teams(history).withColumn("team", F.explode(F.array("team", F.lit(_EVERYONE))))
     )
-    offers = join_lookup(
-        _positions_to_try(memberships, k), _charts(history, memberships), ["team", "position"]
-    )
+    # Spark underestimates generated rows. Broadcasting them would leave the top of the global
+    # chart, which every user asks for, to a single task.
+    charts = _charts(history, memberships).hint("merge")
+    offers = join_lookup(_positions_to_try(memberships, k), charts, ["team", "position"])
     unused = (
         offers.groupBy(_PAIR)
         .agg(F.min(F.struct(F.col("team") == _EVERYONE, "position")).alias("priority"))

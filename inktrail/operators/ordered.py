@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from inktrail.session import shuffle_partitions
 from inktrail.sources.scratch import materialize
 
-SLICES_PER_TASK = 8
+SLICES_PER_TASK = 32
 
 
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the number of each row's `_slice` within its key, and whether the key `_is_cut` at all.
 
-    The cut points are randomly chosen rows, a few per task whatever the size of the input, so they
-    can be broadcast. They only balance the work: any choice gives the same result.
+    The cut points are randomly chosen rows, a fixed number per task whatever the size of the input,
+    so they can be broadcast. They only balance the work: any choice gives the same result.
     """
     slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
     position, passed = F.struct(*order), F.col("_slice")

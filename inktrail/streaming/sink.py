@@ -6,9 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from inktrail.schemas import STORED_TABLES
 from inktrail.session import shuffle_partitions, temporary_settings
 from inktrail.sources.store import Store, Transaction
 
+BATCHES_PER_COMPACTION = 100
+
 # No event is ever too late, so state never expires and has to live on disk rather than the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -51,20 +54,15 @@ class StoreSink:
         spark = rows.sparkSession
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
-            stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with self.store.transaction() as transaction:
-                mark = f"stream {job}"
-                last = transaction.marks.get(mark, {"stream": stream_id, "batch": -1})
-                if last["stream"] != stream_id or batch_id > last["batch"] + 1:
-                    raise CheckpointMismatchError(
-                        f"{self.checkpoint} is not the checkpoint of {job} in {self.store.root}"
-                    )
-                if batch_id > last["batch"]:
-                    apply(transaction, batch)
-                    transaction.marks[mark] = {"stream": stream_id, "batch": batch_id}
-                else:
-                    # The batch still has to run, so that Spark's own state catches up.
+                if not self._claim(transaction, job, batch_id):
+                    # A stored batch still has to run, so that Spark's own state catches up.
                     batch.write.format("noop").mode("append").save()
+                    return
+                apply(transaction, batch)
+                if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+                    for table in STORED_TABLES:
+                        transaction.compact(table)
 
         chosen = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
         chosen["spark.sql.shuffle.partitions"] = str(self.partitions or shuffle_partitions(spark))
@@ -77,3 +75,17 @@ class StoreSink:
                 .foreachBatch(commit_batch)
                 .start()
             )
+
+    def _claim(self, transaction: Transaction, job: str, batch_id: int) -> bool:
+        """Mark the batch as stored by this transaction, unless an earlier one stored it."""
+        stream_id = self.store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        mark = f"stream {job}"
+        last = transaction.marks.get(mark, {"stream": stream_id, "batch": -1})
+        if last["stream"] != stream_id or batch_id > last["batch"] + 1:
+            raise CheckpointMismatchError(
+                f"{self.checkpoint} is not the checkpoint of {job} in {self.store.root}"
+            )
+        if batch_id <= last["batch"]:
+            return False
+        transaction.marks[mark] = {"stream": stream_id, "batch": batch_id}
+        return True

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from inktrail.jobs import refresh, reporting
+from inktrail.jobs import refresh, reporting, summaries
 from inktrail.jobs.load import Load, TaskOrderError
 from inktrail.schemas import (
     CORE_TABLES,
@@ -114,6 +114,16 @@ def test_a_first_run_fills_every_table_and_feeds_the_reports(load):
     }
 
 
+def test_clocks_at_the_ends_of_the_calendar_leave_the_store_readable(load, landing):
+    times = ["0001-01-01T00:00+23:59", "9999-12-31T23:59-23:59", "1582-10-10"]
+    write_files(landing, {"clocks.json": [event(t, "user_login", t, "cy") for t in times]})
+    assert totals(load, load.run()) == (6, 6, 3, 2, 6)
+    summaries.restate_daily_users(load.store)
+    years = reporting.run_sql(load.store, "SELECT year(event_date) FROM daily_users ORDER BY 1")
+    assert tuples(years) == [(0,), (1582,), (2024,), (2024,), (10000,)]
+    assert reporting.standard_reports(load.store, date(2030, 1, 1))["dau"].count() == 1
+
+
 def test_a_missing_folder_is_no_input(spark, tmp_path):
     load = Load(spark, *(str(tmp_path / name) for name in ("missing", "store", "checkpoint")))
     assert totals(load, load.run()) == totals(load, load.run_tasks()) == (0, 0, 0, 0, 0)

@@ -19,7 +19,7 @@ from inktrail.streaming.sources import (
     stream_event_files,
     stream_table,
 )
-from tests.helpers import arrow_table, at, frame, numbered, tuples, write_files
+from tests.helpers import arrow_table, at, facts, frame, numbered, tuples, write_files
 
 NOON = "2024-04-01T12:00"
 
@@ -127,6 +127,32 @@ def test_a_share_meets_edits_that_arrive_before_and_after_it(spark, tmp_path):
     assert feed.stored(schemas.SHARE_EDIT_MATCHES) == expected
 
 
+def test_a_running_stream_merges_its_small_segments(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("inktrail.streaming.sink.BATCHES_PER_COMPACTION", 3)
+    feed = Feed(spark, tmp_path, reports.daily_active_users)
+    feed.deliver(*[[act(EDIT, 0, user=user)] for user in "abca"])
+    assert feed.stored(schemas.DAILY_USERS) == [(date(2024, 4, 1), 3, 4)]
+    assert len(feed.sink.store.snapshot().segments(schemas.USER_DAYS)) == 2
+
+
+def test_a_stream_with_an_interval_keeps_running_with_its_state_on_disk(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    store = Store(spark, str(tmp_path / "store"))
+    sink = StoreSink(store, str(tmp_path / "checkpoint"), "100 milliseconds", partitions=2)
+    running = reports.session_durations(stream_table(spark, str(inbox), EVENTS), sink)
+    try:
+        for seconds in (0, 7):
+            facts(spark, [act(EDIT, seconds, session_id="s")]).write.parquet(f"{inbox}/{seconds}")
+            running.processAllAvailable()
+        (state,) = next(p.stateOperators for p in running.recentProgress if p.numInputRows)
+    finally:
+        running.stop()
+    assert tuples(store.read(schemas.SESSIONS), "session_duration_seconds") == [(7,)]
+    assert state.numShufflePartitions == 2 and "rocksdbPutCount" in state.customMetrics
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_user_bounds_widen_across_batches(spark, tmp_path):
     feed = Feed(spark, tmp_path, loads.upsert_users, RAW_EVENTS)
     feed.deliver([{"user_id": "ada", "event_ts": "2024-05-02"}, {"user_id": "bo"}, {}])
