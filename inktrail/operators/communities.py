@@ -68,15 +68,22 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.col("label")).select(rows.columns)
 
 
+def _degrees(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.sum("weight").alias("degree"))
+
+
 def find_communities(
-    edges: DataFrame, moves_per_level: Sequence[int] = (3, 3, 2), resolution: float = 1.0
+    edges: DataFrame, moves_per_level: Sequence[int] = (3, 3, 2), horizon: int = 400
 ) -> DataFrame:
     """The `community` of every `node` of a weighted graph whose edges come in both directions.
 
-    A higher `resolution` gives smaller communities.
+    Plain modularity compares each link with chance in the whole graph, so in a huge one a single
+    link would merge two teams. Here chance is reckoned among at most `horizon` nodes, which keeps
+    the size of a community independent of the size of the graph.
     """
     edges = materialize(edges)
-    crowding = resolution / (edges.agg(F.sum("weight")).first()[0] or 1)
+    nearby_volume = F.sum("degree") / F.greatest(F.count("*") / horizon, F.lit(1))
+    crowding = 1 / (_degrees(edges).agg(nearby_volume).first()[0] or 1)
     membership = labels = None
     for moves in moves_per_level:
         if labels is not None:
@@ -84,8 +91,7 @@ def find_communities(
             edges = materialize(
                 merged.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
             )
-        nodes = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
-        nodes = nodes.withColumns({"community": F.col("node"), "volume": F.col("degree")})
+        nodes = _degrees(edges).withColumns({"community": F.col("node"), "volume": F.col("degree")})
         for move in range(moves):
             nodes = _move(edges, nodes, crowding, upward=move % 2 == 0)
         labels = nodes.select("node", "community")
@@ -93,7 +99,7 @@ def find_communities(
     return membership
 
 
-def sharing_communities(events: DataFrame, resolution: float = 1.0) -> DataFrame:
+def sharing_communities(events: DataFrame) -> DataFrame:
     """Working teams: each person's community in the sharing graph, weighted by share events.
 
     A community takes its smallest member's id. `inside_share` is the part of the person's sent and
@@ -103,7 +109,7 @@ def sharing_communities(events: DataFrame, resolution: float = 1.0) -> DataFrame
     edges = both_directions(links)
     # The search shuffles its nodes many times, so it runs on their hashes instead of their ids.
     hashed = edges.withColumns({end: F.xxhash64(end) for end in ("node", "neighbour")})
-    found = find_communities(hashed, resolution=resolution)
+    found = find_communities(hashed)
     people = edges.select("node", F.xxhash64("node").alias("community")).distinct()
     members = materialize(_relabel(people, "community", found))
     teams = members.groupBy("community").agg(

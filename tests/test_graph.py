@@ -105,6 +105,14 @@ def test_planted_teams_are_found_despite_a_service_account(spark):
     assert len(set.union(*labels)) == len(teams)
 
 
+def test_small_teams_stay_apart_in_a_large_graph(spark):
+    teams = [[f"p{team}-{n}" for n in range(6)] for team in range(1500)]
+    links = [pair for team in teams for pair in combinations(team, 2)] * 3
+    links += [(one[0], other[1]) for one, other in pairwise(teams)]
+    found = tuples(communities.sharing_communities(shares(spark, links)), "user_id", "community_id")
+    assert dict(found) == {person: team[0] for team in teams for person in team}
+
+
 def test_communities_describe_themselves_correctly(spark, exports, data_dir):
     found = dicts(sharing.sharing_communities(spark, data_dir))
     community_of = {row["user_id"]: row["community_id"] for row in found}
