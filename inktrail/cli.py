@@ -19,7 +19,11 @@ from inktrail.sources.progress import FileCheckpoint
 from inktrail.sources.store import ConcurrentWriteError, Store
 from inktrail.streaming import loads
 from inktrail.streaming.sink import StoreSink
-from inktrail.streaming.sources import stream_event_files
+from inktrail.streaming.sources import (
+    announce_new_files,
+    stream_announced_files,
+    stream_event_files,
+)
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -32,6 +36,7 @@ ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "refuse the run if a new owner never acted"},
     "--as-of": {"type": date.fromisoformat, "help": "last day of the 30 reported (default: today)"},
     "--interval": {"help": 'time between batches, such as "1 minute" (default: catch up and end)'},
+    "--announced": {"action": "store_true", "help": "follow `announce` instead of the folder"},
     "--output": {"help": "write Parquet to this new folder instead of printing a preview"},
     "--param": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "binds :NAME"},
     "statement": {"help": "a Spark SQL statement"},
@@ -44,6 +49,10 @@ def _load(spark: SparkSession, args: Namespace) -> Load:
     return Load(spark, args.input, args.store, args.checkpoint, getattr(args, "strict", False))
 
 
+def _announcements(args: Namespace) -> str:
+    return f"{args.checkpoint}/announcements"
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -77,10 +86,18 @@ def checkpoint(spark: SparkSession, args: Namespace) -> None:
     _load(spark, args).checkpoint(args.file_list)
 
 
+def announce(spark: SparkSession, args: Namespace) -> None:
+    """List a large landing folder on the executors, for `stream --announced`."""
+    announce_new_files(spark, args.input, _announcements(args))
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Load event files continuously as they land."""
-    sink = StoreSink(Store(spark, args.store), args.checkpoint, args.interval)
-    files = stream_event_files(spark, args.input)
+    if args.announced:
+        files = stream_announced_files(spark, args.input, _announcements(args))
+    else:
+        files = stream_event_files(spark, args.input)
+    sink = StoreSink(Store(spark, args.store), f"{args.checkpoint}/stream", args.interval)
     loads.ingest_files(files, sink, transform=True).awaitTermination()
 
 
@@ -146,7 +163,8 @@ COMMANDS: dict[Command, Sequence[str]] = {
     ingest: [*LOCATIONS, "--file-list"],
     transform: ["--store", "--strict"],
     checkpoint: [*LOCATIONS, "--file-list"],
-    stream: [*LOCATIONS, "--interval"],
+    announce: LOCATIONS,
+    stream: [*LOCATIONS, "--interval", "--announced"],
     adopt: ["--export", "--store", "--checkpoint"],
     rebuild: ["--store", "--strict"],
     repair: ["--store"],

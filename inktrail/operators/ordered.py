@@ -15,6 +15,9 @@ from inktrail.sources.scratch import materialize
 
 SLICES_PER_TASK = 32
 
+# Bounds both broadcasts, and keeps the search short enough to be compiled as one stage.
+MAX_SLICES = 60_000
+
 
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the number of each row's `_slice` within its key, and whether the key `_is_cut` at all.
@@ -22,7 +25,7 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     The cut points are randomly chosen rows, a fixed number per task whatever the size of the input,
     so they can be broadcast. They only balance the work: any choice gives the same result.
     """
-    slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
     position, passed = F.struct(*order), F.col("_slice")
     chosen = rows.sample(fraction=slices / max(rows.count(), slices), seed=0)
     in_order = F.sort_array(F.collect_set(position)).alias("_cuts")

@@ -50,8 +50,10 @@ def test_the_four_tasks_hand_on_a_file_list(command):
     assert "|0|2|2|1|2|" in command("run")
 
 
-def test_a_stream_fills_the_same_tables(command):
-    command("stream")
+@pytest.mark.parametrize("options", [[], ["--announced"]])
+def test_a_stream_fills_the_same_tables(command, options):
+    command("announce")
+    command("stream", *options)
     assert "|2|" in command("sql", "SELECT count(*) FROM events JOIN users USING (user_id)")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from inktrail.operators import ordered
 from inktrail.operators.keyed import join_lookup, top_per_key
+from inktrail.plans import sharing
 from inktrail.session import temporary_settings
 from tests.helpers import final_plan, tuples
 
@@ -50,6 +51,14 @@ def test_no_slice_holds_much_of_a_hot_key_even_at_one_instant(skewed):
     assert max(size for _, _, size in tuples(sizes)) < N_ROWS / 6
 
 
+def test_the_search_stays_compiled_on_the_largest_cluster(spark, exports):
+    """Outside a compiled stage, every row would carry its own copy of the cut points."""
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "30000"}):
+        plan = final_plan(sharing.share_response_time(spark, exports["sf0.001"]))
+    searching = [line for line in plan.splitlines() if "Project" in line and "_cuts" in line]
+    assert searching and all("*(" in line for line in searching)
+
+
 def test_a_lookup_join_splits_its_hot_key_between_two_aggregations(spark, skewed):
     with temporary_settings(spark, LARGE_TABLE_SETTINGS):
         lowest = skewed.groupBy("key").agg(F.min("id").alias("lowest"))
