@@ -34,21 +34,21 @@ def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every person points at one root, and every root only at itself."""
-    pointers = edges.select(F.explode(F.array("high", "low")).alias("person"), "low")
-    undecided = pointers.groupBy("person").agg((F.min("low") != F.max("low")).alias("undecided"))
+    """Whether every node points at one root, and every root only at itself."""
+    pointers = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
+    undecided = pointers.groupBy("node").agg((F.min("low") != F.max("low")).alias("undecided"))
     return undecided.where("undecided").isEmpty()
 
 
-def sharing_components(events: DataFrame) -> DataFrame:
-    """Each person's circle: everyone connected to them by shares in either direction.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each `node` in the two columns of `links`, with the smallest node it reaches: `component_id`.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), so the number of
-    iterations grows with the logarithm of a chain's length. A circle takes its smallest id.
+    iterations grows with the logarithm of a chain's length. Links to oneself are ignored.
     """
-    ends = ["sender", "recipient"]
-    links = share_steps(events).select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(links.distinct())
+    ends = links.columns
+    ordered = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    edges = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(edges):
         large = _with_lowest_neighbour(edges, "low").select("high", F.col("lowest").alias("low"))
         moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
@@ -57,9 +57,18 @@ def sharing_components(events: DataFrame) -> DataFrame:
                 moved.alias("high"), F.col("lowest").alias("low")
             )
         )
-    members = edges.select(
-        F.explode(F.array("high", "low")).alias("user_id"), F.col("low").alias("component_id")
+    return edges.select(
+        F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component_id")
     ).distinct()
+
+
+def sharing_components(events: DataFrame) -> DataFrame:
+    """Each person's circle: everyone connected to them by shares in either direction.
+
+    A circle takes its smallest id.
+    """
+    links = share_steps(events).select("sender", "recipient")
+    members = connected_components(links).withColumnRenamed("node", "user_id")
     sizes = members.groupBy("component_id").agg(F.count("*").alias("component_size"))
     return join_lookup(members, sizes, ["component_id"]).select(*members.columns, "component_size")
 

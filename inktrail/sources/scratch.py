@@ -25,12 +25,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return str(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write `rows` to scratch space and read them back.
 
     This cuts lineage in a way that survives the loss of executors, fixes the outcome of anything
     non-deterministic, and tells the optimizer the real size.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
