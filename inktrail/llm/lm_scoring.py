@@ -42,11 +42,16 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     """Every distinct `word` and the end, with its `count`."""
 
     def count(batches: Batches) -> Batches:
-        for batch in bounded(batches):
-            words = spaced_words(batch["text"])
-            counts = np.bincount(words.codes, minlength=len(words.vocabulary))
-            yield pa.record_batch({"word": words.vocabulary, "count": counts}).filter(counts > 0)
-            yield pa.record_batch({"word": [END], "count": [len(batch)]})
+        for batch in batches:
+            tallies = [pa.table({"word": [END], "count": [len(batch)]})]
+            for piece in bounded([batch]):
+                words = spaced_words(piece["text"])
+                counts = np.bincount(words.codes, minlength=len(words.vocabulary))
+                tally = pa.table({"word": words.vocabulary, "count": counts})
+                tallies.append(tally.filter(counts > 0))
+            by_word = pa.concat_tables(tallies).group_by("word", use_threads=False)
+            summed = by_word.aggregate([("count", "sum")])
+            yield from summed.rename_columns({"count_sum": "count"}).to_batches()
 
     partial = texts.mapInArrow(count, "word string, count bigint")
     return materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))

@@ -16,15 +16,15 @@ import pyarrow.compute as pc
 
 from inktrail.llm.words import GOLDEN, Words
 
-BRANCHES = 16
+BRANCHES = 8
 
-# The distances back of the words that make each feature: two n-grams, then two skip-grams.
-FEATURES = ((1,), (1, 2), (2,), (3,))
+# The distances back of the words that make each feature: bigram, trigram and skip-gram.
+FEATURES = ((1,), (1, 2), (2,))
 _HISTORY = max(map(max, FEATURES))
 
 # A row that has been used n times moves by STEP / (PATIENCE + n) times its gradient.
-STEP = 6.0
-PATIENCE = 30.0
+STEP = 4.0
+PATIENCE = 25.0
 
 _TOKENS_PER_STEP = 4096
 
@@ -126,9 +126,10 @@ class MaxEntModel:
 
             keyed = tokens.features.take(token, axis=1) + parent.view(np.uint64)
             rows = (keyed * GOLDEN >> shift).view(np.int64)
-            scores = self.weights.take(rows, axis=0).sum(axis=0).clip(-30, 30)
-            scores += classes.priors.take(parent - first_class, axis=0)
-            np.exp(scores, out=scores)
+            scores = classes.priors.take(parent - first_class, axis=0)
+            for row in rows:
+                scores += self.weights.take(row, axis=0)
+            np.exp(scores.clip(-50, 30, out=scores), out=scores)
             scores /= (scores @ np.ones(BRANCHES, np.float32))[:, None]
             yield Choices(token, rows, scores, (np.arange(len(token)), branch))
 
@@ -142,11 +143,13 @@ class MaxEntModel:
 
     def learn(self, tokens: Tokens, uses: np.ndarray) -> None:
         """Follow the gradient of the likelihood in small batches, counting each row's `uses`."""
-        options = np.arange(BRANCHES)
+        # Scattered additions take most of the time. As complex numbers, weights go two at once.
+        paired = self.weights.view(np.complex64)
         for _, rows, gradient, taken in self._choices(tokens):
             gradient[taken] -= 1
             np.add.at(uses, rows.ravel(), 1)
             for row in rows:
-                step = (-STEP / (PATIENCE + uses[row])).astype(np.float32)
-                cells = (row * BRANCHES)[:, None] + options
-                np.add.at(self.weights.ravel(), cells.ravel(), (gradient * step[:, None]).ravel())
+                step = -STEP / (PATIENCE + uses.take(row).astype(np.float32))
+                changes = (gradient * step[:, None]).view(np.complex64)
+                for column, change in zip(paired.T, changes.T):
+                    np.add.at(column, row, change)
