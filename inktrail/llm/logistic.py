@@ -36,24 +36,29 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    features: SparseMatrix, labels: np.ndarray, used: np.ndarray, scales: np.ndarray
+    features: SparseMatrix,
+    labels: np.ndarray,
+    used: np.ndarray,
+    scales: np.ndarray,
+    centres: np.ndarray | float = 0.0,
 ) -> np.ndarray:
     """The most probable weights, given the 0/1 `labels` of the `used` rows.
 
-    Each weight has a normal prior whose standard deviation is its entry of `scales`; zero leaves
-    the feature out. The search is Newton's method, with conjugate gradients for each step.
+    The weights have normal priors with the means `centres` and the standard deviations `scales`.
+    The search is Newton's method, with conjugate gradients for each step.
     """
     counted = used[features.rows] & (scales[features.columns] > 0)
     rows, columns = features.rows[counted], features.columns[counted]
     design = SparseMatrix(rows, columns, features.values[counted] * scales[columns], features.shape)
+    offsets = features.times(np.broadcast_to(centres, scales.shape))
 
     def loss(weights: np.ndarray) -> float:
-        margins = design.times(weights)
+        margins = offsets + design.times(weights)
         return (np.logaddexp(0, margins) - labels * margins).sum() + weights @ weights / 2
 
     weights = np.zeros(design.shape[1])
     while True:
-        predicted = sigmoid(design.times(weights))
+        predicted = sigmoid(offsets + design.times(weights))
         gradient = design.transposed_times(predicted - labels) + weights
         step = _newton_step(design, predicted * (1 - predicted), gradient)
         current = loss(weights)
@@ -61,7 +66,7 @@ def fit_logistic(
             step /= 2
         weights -= step
         if current - loss(weights) < 1e-3:
-            return weights * scales
+            return centres + weights * scales
 
 
 def _newton_step(design: SparseMatrix, curvature: np.ndarray, gradient: np.ndarray) -> np.ndarray:

@@ -27,6 +27,8 @@ SIGNIFICANT = 15.1
 # The prior standard deviation of the intercept, and of the weight of an earlier category.
 _LOOSE_PRIOR = 5.0
 
+_NEARLY_ALWAYS = 0.85
+
 
 @dataclass(frozen=True)
 class ClassifierChain:
@@ -155,7 +157,8 @@ def _fit_link(
 ) -> np.ndarray:
     """One model of the chain. Only the `used` rows have a say, also in the choice of words.
 
-    A word may weigh more the more lopsided its counts are (Wang and Manning, 2012).
+    A word may weigh more the more lopsided its counts are (Wang and Manning, 2012). One that nearly
+    always marks the category is expected to, even if it has only been seen in company of others.
     """
     positives, total = labels[used].sum(), used.sum()
     hits = features.transposed_times(labels * used)[:n_words]
@@ -164,7 +167,9 @@ def _fit_link(
     telling = _g_statistic(hits, seen, positives, total, np.log) >= SIGNIFICANT
     scales = np.full(features.shape[1], _LOOSE_PRIOR)
     scales[:n_words] = np.where(telling, np.maximum(lift, 0), 0)
-    return fit_logistic(features, labels, used, scales)
+    centres = np.zeros_like(scales)
+    centres[:n_words] = np.where(hits >= _NEARLY_ALWAYS * (seen + 1), scales[:n_words], 0)
+    return fit_logistic(features, labels, used, scales, centres)
 
 
 def fit_chain(
