@@ -1,6 +1,7 @@
 """A Bloom filter that Spark builds and NumPy probes."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +33,17 @@ def possible_members(blocks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     for at in _FIELDS:
         places = places[found[places] >> (hashes[places] >> np.uint64(at) & np.uint64(63)) & 1 == 1]
     return places
+
+
+def join_few(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """An inner join that drops most of the unwanted `rows` before they are shuffled."""
+    hashed = F.xxhash64(key).alias("hashed")
+    blocks = rows.sparkSession.sparkContext.broadcast(bloom_filter(wanted.select(hashed), "hashed"))
+
+    @F.arrow_udf("boolean")
+    def may_be_wanted(hashes: pa.Array) -> pa.Array:
+        passes = np.zeros(len(hashes), bool)
+        passes[possible_members(blocks.value, hashes.to_numpy().view(np.uint64))] = True
+        return pa.array(passes)
+
+    return rows.where(may_be_wanted(hashed)).join(wanted, key)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.llm.batches import Batches, as_lists, bounded, whole_text
+from inktrail.llm.bloom import join_few
 from inktrail.llm.links import SUMMARY_SCHEMA, assign_classes, summarize_links
 from inktrail.llm.token_groups import (
     GROUP_SCHEMA,
@@ -31,16 +32,17 @@ from inktrail.llm.token_groups import (
 )
 from inktrail.llm.words import spaced_words, window_hashes
 from inktrail.operators.keyed import join_lookup
+from inktrail.session import temporary_settings
 from inktrail.sources.scratch import materialize
 
-# The screen looks at so many of each set's lowest tokens that similar sets share this many of them.
-SCREEN_OVERLAP = 16
-
 # Sets are brought together by their lowest tokens, which similar sets are likely to share.
 _SORTED_TOKENS = 4
 
 _GROUPS_PER_BATCH = 64
 
+# Every step writes its result, so its shuffle files can go as soon as it ends.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     """Each text's distinct hashed runs of `n` words, ascending. Fewer words make a single run."""
@@ -55,28 +57,43 @@ def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
         yield ascending[is_new]
 
 
-def _describe_sets(texts: DataFrame, n: int, screen_for: Fraction | None = None) -> DataFrame:
-    """The `size`, `fingerprint` and `tokens` of each set: all, or those that the screen needs."""
+def _sketch(texts: DataFrame, n: int, threshold: Fraction) -> DataFrame:
+    """Each set's `size`, `fingerprint` and `lowest` tokens, of which it can `spare` so many.
+
+    A set can do without `size - least_overlap` of its tokens. If two similar sets each show k of
+    their lowest tokens beyond that number, they show at least k common ones (Wang et al., 2012).
+    Here k grows with the set, as does what it shares with others by chance.
+    """
+
+    def beyond(sizes: np.ndarray) -> np.ndarray:
+        return 8 + sizes // 16
 
-    def describe(batches: Batches) -> Batches:
+    def sketch(batches: Batches) -> Batches:
         for batch in bounded(batches):
             sets = list(shingle_sets(batch["text"], n))
-            lengths = sizes = np.array([len(tokens) for tokens in sets], np.int64)
-            if screen_for:
-                lengths = np.minimum(sizes - least_overlap(sizes, screen_for) + SCREEN_OVERLAP, sizes)
-            kept = np.concatenate([tokens[:length] for tokens, length in zip(sets, lengths)])
-            fingerprints = pa.array([xxhash.xxh3_128_digest(tokens) for tokens in sets])
-            columns = [batch["id"], sizes, fingerprints, as_lists(kept, lengths)]
-            yield pa.record_batch(columns, ["id", "size", "fingerprint", "tokens"])
+            sizes = np.array([len(tokens) for tokens in sets], np.int64)
+            needed = least_overlap(sizes, threshold)
+            shown = np.minimum(sizes - needed + beyond(sizes), sizes)
+            lowest = np.concatenate([tokens[:count] for tokens, count in zip(sets, shown)])
+            yield pa.record_batch(
+                {
+                    "id": batch["id"],
+                    "size": sizes,
+                    "fingerprint": [xxhash.xxh3_128_digest(tokens) for tokens in sets],
+                    "spare": shown - np.minimum(beyond(needed), needed),
+                    "lowest": as_lists(lowest, shown),
+                }
+            )
 
-    schema = "id bigint, size bigint, fingerprint binary, tokens array<bigint>"
-    return texts.mapInArrow(describe, schema)
+    schema = "id bigint, size bigint, fingerprint binary, spare bigint, lowest array<bigint>"
+    return materialize(texts.mapInArrow(sketch, schema))
 
 
-def _collapse_copies(sets: DataFrame) -> DataFrame:
+def _collapse_copies(sketches: DataFrame) -> DataFrame:
     """Each id once, with the `representative` and number of `copies` of its set, if not empty."""
-    own = sets.groupBy("id").agg(F.max(F.struct("size", "fingerprint")).alias("set"))
-    own = own.select("id", "set.*")
+    leading = F.slice("lowest", 1, _SORTED_TOKENS).alias("leading")
+    own = sketches.groupBy("id").agg(F.max(F.struct("size", "fingerprint", "spare", leading)))
+    own = own.toDF("id", "set").select("id", "set.*")
     distinct = (
         own.where(F.col("size") > 0)
         .groupBy("fingerprint")
@@ -85,39 +102,35 @@ def _collapse_copies(sets: DataFrame) -> DataFrame:
     return materialize(join_lookup(own, distinct, ["fingerprint"], "left"))
 
 
-def _screen(lowest: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFrame:
-    """The `distinct` sets that may be similar to another.
+def _screen(sketches: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The `distinct` sets that hold no more of their lowest tokens alone than they can spare.
 
-    If two sets are similar, their `SCREEN_OVERLAP` lowest common tokens are among the `lowest` of
-    both (Wang et al., 2012). So a set needs that many tokens there that it does not hold alone.
-    Finding the lone tokens takes two aggregations and no join, however common a token is.
+    Counting the tokens that a set holds alone takes no join on tokens, however common some are.
     """
     alone = (
-        lowest.join(distinct, ["id", "fingerprint"], "left_semi")
-        .select("id", F.explode("tokens").alias("token"))
+        sketches.join(distinct, ["id", "fingerprint"], "left_semi")
+        .select("id", F.explode("lowest").alias("token"))
         .groupBy("token")
         .agg(F.min("id").alias("id"), F.count("*").alias("holders"))
         .where(F.col("holders") == 1)
         .groupBy("id")
         .agg(F.count("*").alias("n_alone"))
     )
-    needed = F.ceil(F.col("size") * threshold.numerator / threshold.denominator)
-    seen = F.least(F.col("size") - needed + SCREEN_OVERLAP, F.col("size"))
-    shared = seen - F.coalesce("n_alone", F.lit(0))
-    counted = distinct.join(alone, "id", "left")
-    return counted.where(shared >= F.least(needed, F.lit(SCREEN_OVERLAP))).select("id")
+    may_link = F.coalesce("n_alone", F.lit(0)) <= F.col("spare")
+    return materialize(distinct.join(alone, "id", "left").where(may_link))
 
 
-def _partition(sets: DataFrame) -> DataFrame:
+def _partition(suspects: DataFrame, n: int) -> DataFrame:
     """Groups of similar sets: their `group_id`, `smallest` and `largest` size, and the `group`."""
 
     def unpack(batches: Batches) -> Iterator[TokenSet]:
-        previous = None
-        for batch in batches:
-            for number, copies, tokens in zip(batch["id"], batch["copies"], batch["tokens"]):
-                if number != previous:
-                    yield TokenSet(number.as_py(), copies.as_py(), tokens.values.to_numpy())
-                previous = number
+        taken = None
+        for batch in bounded(batches):
+            rows = batch.drop_columns("text").to_pylist()
+            for row, tokens in zip(rows, shingle_sets(batch["text"], n)):
+                if row["id"] != taken and row["fingerprint"] == xxhash.xxh3_128_digest(tokens):
+                    taken = row["id"]
+                    yield TokenSet(row["id"], row["copies"], tokens)
 
     def gather(batches: Batches) -> Batches:
         groups = form_groups(unpack(batches))
@@ -132,9 +145,9 @@ def _partition(sets: DataFrame) -> DataFrame:
                 }
             )
 
-    order = [F.slice("tokens", 1, _SORTED_TOKENS), "id"]
+    in_order = suspects.orderBy("leading", "id").select("id", "copies", "fingerprint", "text")
     schema = f"group_id bigint, smallest bigint, largest bigint, weight bigint, group {GROUP_SCHEMA}"
-    return sets.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(gather, schema)
+    return materialize(in_order.mapInArrow(gather, schema))
 
 
 def _groups_in_reach(groups: DataFrame, threshold: Fraction) -> DataFrame:
@@ -229,16 +242,14 @@ def jaccard_classes(
     texts = docs.select(F.col(key).cast("long").alias("id"), whole_text(text).alias("text"))
     texts = texts.where(F.col("id").isNotNull())
 
-    lowest = materialize(_describe_sets(texts, shingle_words, screen_for=ratio))
-    members = _collapse_copies(lowest)
-    distinct = members.where(F.col("id") == F.col("representative"))
-    suspects = materialize(_screen(lowest, distinct, ratio))
-
-    whole = _describe_sets(texts.join(suspects, "id", "left_semi"), shingle_words)
-    sets = whole.join(distinct.select("id", "fingerprint", "copies"), ["id", "fingerprint"])
-    groups = materialize(_partition(sets.select("id", "copies", "tokens")))
-    summaries = _compare(groups, _groups_in_reach(groups, ratio), ratio)
-    return assign_classes(members.drop("fingerprint"), summaries).select(
+    with temporary_settings(docs.sparkSession, _FREE_SHUFFLES):
+        sketches = _sketch(texts, shingle_words, ratio)
+        members = _collapse_copies(sketches)
+        suspects = _screen(sketches, members.where(F.col("id") == F.col("representative")))
+        groups = _partition(join_few(texts, suspects, "id"), shingle_words)
+        summaries = _compare(groups, _groups_in_reach(groups, ratio), ratio)
+        classes = assign_classes(members, summaries)
+    return classes.select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
 
