@@ -1,10 +1,11 @@
-"""Strict JSON parsing, and the fields of an event's payload.
+"""The fields of a stored record.
 
-Whole records are parsed to variants. Where only some keys matter, a *payload* is parsed instead: a
-struct with one variant for each of those keys.
+A *payload* is a struct with one variant for each top-level key that is needed. All other keys are
+checked but skipped, which is much cheaper than reading them, and works at any size and depth.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,14 @@ CHARS_DELTA_PATHS = ("edit.chars_delta", "edit_chars_delta")
 DETAIL_PATHS = (*COMMENT_PATHS, *RECIPIENT_PATHS, *CHARS_DELTA_PATHS)
 METADATA_PATHS = (*TITLE_PATHS, *OWNER_PATHS)
 
+# The types that a payload field can be read as, with the variant types that count as each.
+FIELD_TYPES = {
+    "string": "^STRING",
+    "boolean": "^BOOLEAN",
+    "bigint": "^BIGINT",
+    "double": "^(BIGINT|DECIMAL|DOUBLE)",
+}
+
 # The JSON names of Spark's types. All others are numbers.
 _KINDS = {
     "STRING": "string",
@@ -30,14 +39,22 @@ _KINDS = {
     "ARRAY": "array",
 }
 
-_STRICT_JSON = {
+_NO_LIMIT = str(2**31 - 1)
+_ANY_DEPTH = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
-    "maxNumLen": "10000",
-    # Spark walks variants recursively. At its own limit of 1000, one file could end an executor.
-    "maxNestingDepth": "300",
+    "maxStringLen": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+    "maxNestingDepth": _NO_LIMIT,
 }
+# Spark builds variants recursively, so deeper records have their values read as text instead.
+_VARIANT_DEPTH = _ANY_DEPTH | {"maxNestingDepth": "300"}
+
+# Spark refuses longer keys, and rounds integers with more digits.
+_LONGEST_KEY = 50_000
+_EXACT_DIGITS = 38
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -45,82 +62,121 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _seal(text: Column) -> Column:
-    """A number to place after `text`, in an array around both.
+def _blank_long_keys(text: Column) -> Column:
+    """The same JSON with overlong keys made empty.
 
-    Spark stops reading after the first JSON value and ignores whatever follows. The seal is only
-    found in its place if the text ended where its value did.
+    The pattern runs from the end of its last match over whole strings, so it never starts in one.
     """
-    return F.xxhash64(text).cast("string")
-
+    short_string = rf'"(?:[^"\\]|\\.){{0,{_LONGEST_KEY // 4}}}+"'
+    long_key = rf'\G((?:[^"]++|{short_string}|{_STRING}(?!\s*+:))*+){_STRING}'
+    blanked = F.regexp_replace(text, long_key, '$1""')
+    return F.when(F.octet_length(text) > _LONGEST_KEY, blanked).otherwise(text)
 
-def parse_array(text: Column) -> Column:
-    """The elements of a JSON array as variants; null unless `text` is exactly one array."""
-    sealed = F.concat(F.lit("["), text, F.lit(",["), _seal(text), F.lit("]]"))
 
-    def unseal(parts: Column) -> Column:
-        intact = F.get(F.get(parts, 1), 0).try_cast("string") == _seal(text)
-        return F.when(intact, F.get(parts, 0))
+def _quote_long_integers(text: Column) -> Column:
+    """The same JSON with overlong integers as strings of their digits."""
+    other_number = rf"-?\d{{1,{_EXACT_DIGITS}}}+(?![\d.eE])|-?\d++[.eE][-+\deE]++"
+    long_integer = rf'\G((?:[^-"\d]++|{_STRING}|{other_number})*+)(-?[1-9]\d++)'
+    quoted = F.regexp_replace(text, long_integer, '$1"$2"')
+    return F.when(text.rlike(rf":\s*+-?\d{{{_EXACT_DIGITS + 1}}}"), quoted).otherwise(text)
 
-    return _once(F.from_json(sealed, "array<array<variant>>", _STRICT_JSON), unseal)
-
-
-def parse_lone_value(text: Column) -> Column:
-    """Like `parse_array` with one element; null unless `text` is exactly one JSON value."""
-    return _once(
-        parse_array(F.concat(F.lit("["), text, F.lit("]"))),
-        lambda values: F.when(F.size(values) == 1, values),
-    )
 
+def _parse_object(text: Column, schema: str, options: dict[str, str]) -> Column:
+    """`text` as a struct or map that can hold `_seal`; null unless it is exactly one JSON object.
 
-def parse_fields(text: Column, paths: Sequence[str]) -> Column:
-    """A payload with only what `paths` need; null unless `text` is exactly one JSON object.
-
-    All other keys are checked but skipped, which is much cheaper than reading them.
+    Spark stops reading after the first JSON value and ignores whatever follows. So a seal is put
+    behind the text, in an array around both. It is only in its place if the text ended properly.
     """
-    keys = dict.fromkeys(path.partition(".")[0] for path in paths)
-    fields = "".join(f"`{key}`: variant, " for key in keys)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), _seal(text), F.lit("}]"))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), _blank_long_keys(text), F.lit(',{"_seal":'), seal, F.lit("}]"))
     return _once(
-        F.from_json(sealed, f"array<struct<{fields}_seal: string>>", _STRICT_JSON),
-        lambda parts: F.when(F.get(parts, 1)["_seal"] == _seal(text), F.get(parts, 0)),
+        F.from_json(sealed, f"array<{schema}>", options),
+        lambda parts: F.when(F.get(parts, 1)["_seal"].try_cast("string") == seal, F.get(parts, 0)),
     )
 
 
-def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object; false for null."""
-    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+def _from_text(value: Column) -> Column:
+    """A value that was read as text, as a variant. What spells a boolean or integer is one."""
+    is_literal = value.rlike(r"\A(true|false|0|-?[1-9]\d{0,18})\z")
+    return F.when(is_literal, F.try_parse_json(value)).otherwise(value.cast("variant"))
 
 
-def members(value: Column) -> Column:
-    """The keys and values of a variant as a map; null if it is no JSON object."""
-    return value.try_cast("map<string, variant>")
+def parse_fields(text: Column, paths: Sequence[str]) -> Column:
+    """A payload with only what `paths` need; null unless `text` is exactly one JSON object."""
+    wanted: dict[str, dict] = {"_seal": {}}
+    for path in paths:
+        reduce(lambda keys, key: keys.setdefault(key, {}), path.split("."), wanted)
+
+    def text_schema(keys: dict) -> str:
+        fields = ", ".join(f"`{key}`: {text_schema(inner)}" for key, inner in keys.items())
+        return f"struct<{fields}>" if keys else "string"
+
+    def as_variants(found: Column, keys: dict) -> Column:
+        values = [
+            F.to_variant_object(as_variants(found[key], inner)) if inner else _from_text(found[key])
+            for key, inner in keys.items()
+        ]
+        return F.when(found.isNotNull(), F.struct(*[v.alias(k) for v, k in zip(values, keys)]))
+
+    def parse(exact: Column) -> Column:
+        fields = ", ".join(f"`{key}`: variant" for key in wanted)
+        shallow = _parse_object(exact, f"struct<{fields}>", _VARIANT_DEPTH)
+        deep = _parse_object(exact, text_schema(wanted), _ANY_DEPTH)
+        return F.coalesce(shallow, _once(deep, lambda found: as_variants(found, wanted)))
+
+    return _once(_quote_long_integers(text), parse)
+
+
+def key_kinds(text: Column) -> Column:
+    """The JSON type under each top-level key; null unless `text` is exactly one JSON object."""
+
+    def kind_of_text(_: Column, value: Column) -> Column:
+        return (
+            F.when(value.isNull(), "null")
+            .when(value.startswith("{"), "object")
+            .when(value.startswith("["), "array")
+            .when(value.rlike(r"\A-?\d+(\.\d+(E-?\d+)?)?\z"), "number")
+            .otherwise(_value_kind(_from_text(value)))
+        )
+
+    shallow = _parse_object(text, "map<string, variant>", _VARIANT_DEPTH)
+    deep = _parse_object(text, "map<string, string>", _ANY_DEPTH)
+    return F.coalesce(
+        F.transform_values(shallow, lambda _, value: _value_kind(value)),
+        F.transform_values(deep, kind_of_text),
+    )
 
 
-def value_kind(value: Column) -> Column:
+def _value_kind(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
     kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
     return F.coalesce(kinds[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))
 
 
+def _value_at(payload: Column, path: str, as_type: str) -> Column:
+    key, dot, rest = path.partition(".")
+    return F.try_variant_get(payload[key], f"${dot}{rest}", as_type)
+
+
 def text_at(payload: Column, path: str) -> Column:
     """The value at `path` as text, whatever its type; null if it is missing or null."""
-    key, dot, rest = path.partition(".")
-    return F.try_variant_get(payload[key], f"${dot}{rest}", "string")
+    return _value_at(payload, path, "string")
 
 
-def _is_string_at(payload: Column, key: str) -> Column:
-    return F.schema_of_variant(payload[key]) == "STRING"
+def typed_at(payload: Column, path: str, as_type: str) -> Column:
+    """The value at `path` if it was sent as one of `FIELD_TYPES`, else null. Nothing is coerced."""
+    sent_as = F.schema_of_variant(_value_at(payload, path, "variant"))
+    return F.when(sent_as.rlike(FIELD_TYPES[as_type]), _value_at(payload, path, as_type))
 
 
 def string_at(payload: Column, key: str) -> Column:
     """The value at `key` if it is a JSON string, else null."""
-    return F.when(_is_string_at(payload, key), text_at(payload, key))
+    return typed_at(payload, key, "string")
 
 
 def is_false_at(payload: Column, key: str) -> Column:
     """Whether the value at `key` is the JSON boolean false, as opposed to the string or zero."""
-    return (text_at(payload, key) == "false") & ~_is_string_at(payload, key)
+    return ~typed_at(payload, key, "boolean")
 
 
 def _first_present(payload: Column, paths: Sequence[str]) -> Column:

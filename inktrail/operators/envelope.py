@@ -17,48 +17,38 @@ ID_KEYS = {
     "session_id": ("session_id", "sessionId"),
 }
 TIME_KEYS = ("timestamp", "event_timestamp", "ts", "time")
+ENVELOPE_KEYS = [key for keys in (*ID_KEYS.values(), TIME_KEYS) for key in keys]
 
-# What clients send for "no value", other than null and the empty string, as it reads in text.
-_PLACEHOLDERS = ["0", "0.0", "-0.0", "false", "[]", "{}"]
-
-
-def _value(key: str, as_type: str) -> Column:
-    return F.try_variant_get("record", f"$.{key}", as_type)
-
-
-def _text_column(key: str) -> str:
-    return f"_text_of_{key}"
+# What clients send for "no value", other than null and the empty string: zero, false, [] and {}.
+_PLACEHOLDER = r"^(-?0(\.0+)?([eE].*)?|false|\[\]|\{\})$"
 
 
 def _filled(key: str) -> Column:
     """The text at `key`, or null for a placeholder. The strings "0" and "false" are values."""
-    text = F.col(_text_column(key))
-    is_value = ~text.isin(_PLACEHOLDERS) | (F.schema_of_variant(_value(key, "variant")) == "STRING")
-    return F.when((text != "") & is_value, text)
+    text = F.col("texts")[key]
+    return F.when((text != "") & (F.col("quoted")[key] | ~text.rlike(_PLACEHOLDER)), text)
 
 
 def _chosen_id(keys: Sequence[str]) -> Column:
     """The first filled alias, or else the last alias whatever it holds."""
-    return F.coalesce(*map(_filled, keys[:-1]), _text_column(keys[-1]))
+    return F.coalesce(*map(_filled, keys[:-1]), F.col("texts")[keys[-1]])
 
 
 @cache
 def _steps() -> tuple[dict[str, Column], ...]:
-    """Reading, choosing and cleaning, as separate projections so that each key is read once."""
-    all_keys = [key for keys in (*ID_KEYS.values(), TIME_KEYS) for key in keys]
-    read = {_text_column(key): _value(key, "string") for key in all_keys}
+    """Choosing and cleaning, as separate projections so that each choice is made once."""
     choose = {field: _chosen_id(keys) for field, keys in ID_KEYS.items()}
     choose["event_ts_raw"] = F.coalesce(*map(_filled, TIME_KEYS))
     clean = {field: cleaned(F.col(field)) for field in ID_KEYS}
     clean["event_type"] = F.lower(clean["event_type"])
-    return read, choose, clean
+    return choose, clean
 
 
 def with_envelope(rows: DataFrame) -> DataFrame:
-    """Add the envelope of each `record`, a variant.
+    """Replace the `texts` and `quoted` flags of the envelope keys by the envelope.
 
     Ids and the type become trimmed text, or null if blank, and only the type is lower-cased. The
     time stays as it was sent, in `event_ts_raw`.
     """
-    read, choose, clean = _steps()
-    return rows.withColumns(read).withColumns(choose).withColumns(clean).drop(*read)
+    choose, clean = _steps()
+    return rows.withColumns(choose).withColumns(clean).drop("texts", "quoted")

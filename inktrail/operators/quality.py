@@ -86,6 +86,21 @@ def key_violations(
     return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
+def check_stored_keys(
+    audit: DataFrame, users: DataFrame, documents: DataFrame, events: DataFrame
+) -> DataFrame:
+    """The unique-key and not-null violations in the four tables as they are."""
+    return _stack(
+        [
+            key_violations("raw_events", audit, "event_id", ["event_id", "raw_json"]),
+            key_violations("users", users, "user_id", ["user_id"]),
+            key_violations("documents", documents, "document_id", ["document_id"]),
+            key_violations("events", events, "event_id", ["event_id", "event_type", "raw_json"]),
+            key_violations("events", events, "event_pk", ["event_pk"]),
+        ]
+    )
+
+
 def check_keys(
     entries: DataFrame, audit: DataFrame, events: DataFrame, users: DataFrame, documents: DataFrame
 ) -> DataFrame:
@@ -145,12 +160,10 @@ def late_arrival_profile(entries: DataFrame) -> DataFrame:
 
 def payload_key_census(audit: DataFrame) -> DataFrame:
     """Which top-level keys and kinds of value each event type sends, how often, and since when."""
-    record = payloads.parse_lone_value(F.col("raw_json"))[0]
-    fields = F.explode(payloads.members(record)).alias("key_name", "value")
+    fields = F.explode(payloads.key_kinds(F.col("raw_json"))).alias("key_name", "value_kind")
     return (
         with_instants(filter_events(audit, not_null=["event_type"]))
         .select("event_type", "event_ts", fields)
-        .withColumn("value_kind", payloads.value_kind(F.col("value")))
         .groupBy("event_type", "key_name", "value_kind")
         .agg(F.count("*").alias("n_rows"), F.min("event_ts").alias("first_event_ts"))
     )

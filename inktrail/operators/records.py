@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.functions import payloads
+from inktrail.functions.splitting import TOO_DEEP, split_files
 from inktrail.functions.text import decoded, path_sort_key, trimmed
 from inktrail.functions.times import instant, weekday_name
-from inktrail.operators.envelope import with_envelope
+from inktrail.operators.envelope import ENVELOPE_KEYS, with_envelope
 from inktrail.operators.keyed import first_per_key
 from inktrail.schemas import RAW_EVENTS
 
@@ -39,42 +39,27 @@ def file_texts(files: DataFrame) -> DataFrame:
     return decode_files(files).where(F.col("file_text") != "").drop("landed_at")
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Each event file's JSON `values`, and a `status` that says whether it can be loaded.
+def file_entries(files: DataFrame) -> DataFrame:
+    """One row per record of each event file, and one for a file without any (not `is_record`).
 
-    The values are the elements of an array, or the file's lone value. A file that is not exactly
-    one JSON value, such as a cut-off or line-delimited one, has none.
+    The `status` says whether the file can be loaded: it must be exactly one JSON object or array.
+    Records carry their envelope, their source text as `raw_json`, and the `reason` why they cannot
+    be stored, if there is one. A file that nests thousands of levels deep, beyond what the decoder
+    can follow, has such a reason too, and its whole text as `raw_json`.
     """
-    text = F.col("file_text")
-    values = F.when(text.startswith("["), payloads.parse_array(text)).otherwise(
-        payloads.parse_lone_value(text)
-    )
-    status = (
-        F.when(text == "", "empty")
-        .when(F.col("values").isNull(), "invalid_json")
-        .when(text.startswith("[") | text.startswith("{"), "ok")
-        .otherwise("not_object_or_array")
+    entries = with_envelope(split_files(decode_files(files), ENVELOPE_KEYS))
+    is_record = F.col("source_pos").isNotNull()
+    reason = (
+        F.when(F.col("status") == TOO_DEEP, TOO_DEEP)
+        .when(is_record & F.col("event_id").isNull(), MISSING_ID)
+        .when(is_record & F.col("event_type").isNull(), MISSING_TYPE)
     )
-    parsed = decode_files(files).withColumn("values", values)
-    return parsed.select(*_FILE_COLUMNS, status.alias("status"), "values")
+    return entries.withColumns({"is_record": is_record, "reason": reason})
 
 
-def file_entries(files: DataFrame) -> DataFrame:
-    """One row per JSON value of each event file, and one empty row for a file without any.
-
-    Objects are records (`is_record`). They carry their envelope, their whole payload as
-    `raw_json`, and the `reason` why they cannot be stored, if there is one.
-    """
-    entries = parse_files(files).select(
-        *_FILE_COLUMNS, "status", F.posexplode_outer("values").alias("source_pos", "record")
-    )
-    normalized = with_envelope(entries).withColumns(
-        {"is_record": payloads.is_object(F.col("record")), "raw_json": F.to_json("record")}
-    )
-    reason = F.when(F.col("event_id").isNull(), MISSING_ID).when(
-        F.col("event_type").isNull(), MISSING_TYPE
-    )
-    return normalized.withColumn("reason", F.when(F.col("is_record"), reason))
+def file_statuses(entries: DataFrame) -> DataFrame:
+    """Each event file's path and status."""
+    return entries.where("opens_file").select("source_file", "status")
 
 
 def all_records(entries: DataFrame) -> DataFrame:
@@ -88,15 +73,10 @@ def accepted_records(entries: DataFrame) -> DataFrame:
 
 
 def rejected_records(entries: DataFrame) -> DataFrame:
-    """The records that lack an event id or a type."""
+    """The records that lack an event id or a type, and the files too deep to be read."""
     return entries.where(F.col("reason").isNotNull())
 
 
-def with_key_count(records: DataFrame) -> DataFrame:
-    """Add `n_keys`, the number of distinct top-level keys of each record."""
-    return records.withColumn("n_keys", F.size(payloads.members(F.col("record"))))
-
-
 def with_event_time(records: DataFrame) -> DataFrame:
     """Add the instant, UTC day and weekday of each record's time text; null if it has none."""
     return records.withColumn("event_ts", instant(F.col("event_ts_raw"))).withColumns(

@@ -23,14 +23,12 @@ def file_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each event file can be loaded, and if not, why."""
-    parsed = records.parse_files(read_export_for_parsing(spark, data_dir, EVENT_FILES))
-    return parsed.select("source_file", "status")
+    return records.file_statuses(_entries(spark, data_dir))
 
 
 def parse_event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON record, whole, with its file, position and number of keys."""
-    found = records.with_key_count(records.all_records(_entries(spark, data_dir)))
-    return found.select(*_PLACE, "n_keys", "raw_json")
+    return records.all_records(_entries(spark, data_dir)).select(*_PLACE, "n_keys", "raw_json")
 
 
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,16 +20,17 @@ def test_no_content_stops_the_job(spark):
     record = '{"event_id": "e", "event_type": "t", "x": %s}'
     statuses = {
         record % ('{"a":' * 250 + "1" + "}" * 250): "ok",
-        record % ('{"a":' * 990 + "1" + "}" * 990): "invalid_json",
+        record % ('{"a":' * 990 + "1" + "}" * 990): "ok",
         record % ("1" * 2000): "ok",
         record % f'"{"long " * 4_100_000}"': "ok",
+        record % ("[" * 100_000 + "]" * 100_000): "too_deep",
         "[" * 200_000: "invalid_json",
         "\0" * 10: "invalid_json",
     }
     landed = [
         {"source_file": f"{n}.json", "file_bytes": text.encode()} for n, text in enumerate(statuses)
     ]
-    entries = records.file_entries(frame(spark, EVENT_FILES, landed)).drop("record")
+    entries = records.file_entries(frame(spark, EVENT_FILES, landed))
     found = sorted(tuples(entries, "source_file", "status"))
     assert [status for _, status in found] == list(statuses.values())
 

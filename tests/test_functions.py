@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from inktrail.functions import baselines, payloads, text, times
-from inktrail.operators.envelope import with_envelope
+from inktrail.operators.records import file_entries
+from inktrail.schemas import EVENT_FILES
 from tests import by_hand
-from tests.helpers import at, dicts, tuples
+from tests.helpers import at, dicts, frame, tuples
 
 
 @pytest.fixture
@@ -22,6 +23,12 @@ def evaluate(spark):
     return apply
 
 
+def entries_of(spark, texts):
+    """The first entry of each text, taken as a file."""
+    files = [{"source_file": f"{n:06}.json", "file_bytes": t.encode()} for n, t in enumerate(texts)]
+    return file_entries(frame(spark, EVENT_FILES, files)).where("opens_file").orderBy("source_file")
+
+
 def test_white_space_is_what_unicode_and_python_call_it():
     assert set(text.WHITE_SPACE) == set(filter(str.isspace, map(chr, range(sys.maxunicode))))
 
@@ -46,17 +53,15 @@ def test_paths_sort_name_by_name(evaluate):
     assert keys == sorted(keys)
 
 
-def test_only_exactly_one_json_value_parses(evaluate):
+def test_only_exactly_one_json_value_parses(spark):
     rng = random.Random(2)
     tokens = [*'[]{},:"\' \n1-.e\\', '"a"', '{"a":1}', "[2]", "null", "NaN", "tru", "/**/", "01"]
     texts = ["".join(rng.choices(tokens, k=rng.randint(0, 5))) for _ in range(30_000)]
-    expected = [by_hand.json_value(text) is not by_hand.UNPARSED for text in texts]
-    assert 500 < sum(expected)
-    assert evaluate(lambda c: payloads.parse_lone_value(c).isNotNull(), texts) == expected
-
-    arrays = [f"[{text}]" for text in texts]
-    expected = [by_hand.json_value(text) is not by_hand.UNPARSED for text in arrays]
-    assert evaluate(lambda c: payloads.parse_array(c).isNotNull(), arrays) == expected
+    for tried in (texts, [f"[{text}]" for text in texts]):
+        expected = [by_hand.json_value(text) is not by_hand.UNPARSED for text in tried]
+        assert 500 < sum(expected)
+        statuses = tuples(entries_of(spark, tried), "status")
+        assert [status in ("ok", "not_object_or_array") for (status,) in statuses] == expected
 
 
 def test_fields_are_only_read_from_exactly_one_object(evaluate):
@@ -86,9 +91,38 @@ def test_aliases_skip_placeholders_but_not_strings_that_look_like_them(spark):
         '{"User_ID": "a", "context": {"user_id": "b"}}': None,
         '{"user_id": "first", "user_id": "last"}': "last",
     }
-    sent = spark.createDataFrame([(case,) for case in cases], "sent string")
-    parsed = sent.withColumn("record", payloads.parse_lone_value(F.col("sent"))[0])
-    assert dict(tuples(with_envelope(parsed), "sent", "user_id")) == cases
+    assert dict(tuples(entries_of(spark, cases), "raw_json", "user_id")) == cases
+
+
+EXTREME_MEMBERS = [
+    '"x": ' + "[" * 310 + "]" * 310,
+    '"x": ' + '{"a":' * 990 + "1" + "}" * 990,
+    '"x": ' + "7" * 10_010,
+    f'"x": {{"{"k" * 50_001}": 1}}',
+]
+
+
+def test_fields_are_read_beside_values_of_any_size_and_depth(evaluate):
+    members = [*EXTREME_MEMBERS, '"x": ' + "[" * 100_000 + "]" * 100_000]
+    members += [f'"document": {{{member}}}' for member in members] + ['"document": "flat"']
+    title = '": ' + "1" * 40 + ', \\"' + "long " * 20_000
+    records = [f'{{{m}, "title": {json.dumps(title)}, "ownerUserId": {"9" * 40}}}' for m in members]
+    records += [f'{{"document": {{"title": "", {m}, "owner_user_id": 7}}}}' for m in members[:5]]
+
+    def stated(record):
+        payload = payloads.parse_fields(record, payloads.METADATA_PATHS)
+        return F.array(*payloads.metadata(payload).values())
+
+    assert evaluate(stated, records) == [[title, "9" * 40]] * len(members) + [["", "7"]] * 5
+
+
+def test_kinds_are_told_beside_values_of_any_size_and_depth(evaluate):
+    records = [f'{{{m}, "s": "a", "n": 1.5, "b": false, "z": null}}' for m in EXTREME_MEMBERS]
+    others = {"s": "string", "n": "number", "b": "boolean", "z": "null"}
+    expected = [others | {"x": kind} for kind in ("array", "object", "number", "object")]
+    assert list(map(dict, evaluate(payloads.key_kinds, records))) == expected
+    failed = evaluate(lambda c: payloads.is_false_at(payloads.parse_fields(c, ["b"]), "b"), records)
+    assert failed == [True] * 4
 
 
 def test_edit_size_is_a_64_bit_integer_or_nothing(evaluate):

@@ -39,4 +39,4 @@ def test_the_digest_does_not_pay_for_the_order_of_its_reports(spark, exports):
 )
 def test_json_is_parsed_in_one_place(spark, exports, query):
     steps = final_plan(query(spark, exports["sf0.001"])).split("+- ")
-    assert sum("from_json" in step for step in steps) == 1
+    assert sum("from_json" in step or "MapInArrow" in step for step in steps) == 1
