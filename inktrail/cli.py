@@ -10,23 +10,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from inktrail.jobs import refresh, reporting, summaries
+from inktrail.jobs.analyses import ANALYSES, run_analysis
+from inktrail.jobs.fields import add_event_fields
+from inktrail.jobs.ids import index_new_ids
 from inktrail.jobs.load import Load, TaskOrderError
+from inktrail.operators.facts import PayloadField
 from inktrail.plans.catalog import named_queries
-from inktrail.schemas import CORE_TABLES, INGESTED_FILES, STORED_TABLES
+from inktrail.schemas import ACCOUNT_REVIEWS, CORE_TABLES, INGESTED_FILES, STORED_TABLES
 from inktrail.session import build_session
 from inktrail.sources.exports import adopt_export
 from inktrail.sources.progress import FileCheckpoint
-from inktrail.sources.store import ConcurrentWriteError, Store
-from inktrail.streaming import loads
-from inktrail.streaming.sink import StoreSink
-from inktrail.streaming.sources import (
-    announce_new_files,
-    stream_announced_files,
-    stream_event_files,
-)
+from inktrail.sources.store import ConcurrentWriteError, NoStoreError, Store
+from inktrail.streaming.loads import follow_folder
 
 Command = Callable[[SparkSession, Namespace], None]
 
+
+def payload_field(text: str) -> PayloadField:
+    """NAME:TYPE for the top-level key of that name, or NAME:TYPE:PATH."""
+    name, kind, *path = text.split(":", 2)
+    return PayloadField(name, path[0] if path else name, kind)
+
+
 ARGUMENTS = {
     "--input": {"required": True, "help": "landing folder of JSON event files"},
     "--store": {"required": True, "help": "root folder of the stored tables"},
@@ -34,23 +39,26 @@ ARGUMENTS = {
     "--export": {"required": True, "help": "folder with one Parquet dataset per table"},
     "--file-list": {"required": True, "help": "the location that `discover` printed"},
     "--strict": {"action": "store_true", "help": "refuse the run if a new owner never acted"},
-    "--as-of": {"type": date.fromisoformat, "help": "last day of the 30 reported (default: today)"},
-    "--interval": {"help": 'time between batches, such as "1 minute" (default: catch up and end)'},
-    "--announced": {"action": "store_true", "help": "follow `announce` instead of the folder"},
+    "--as-of": {"type": date.fromisoformat, "help": "the last day to look back from"},
+    "--pause": {"type": float, "help": "seconds between batches (default: catch up and end)"},
     "--output": {"help": "write Parquet to this new folder instead of printing a preview"},
     "--param": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "binds :NAME"},
     "statement": {"help": "a Spark SQL statement"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "analysis": {"choices": sorted(ANALYSES), "metavar": "name", "help": "one of: %(choices)s"},
+    "fields": {"type": payload_field, "nargs": "+", "metavar": "NAME:TYPE[:PATH]"},
+    "reviews": {"help": "Parquet data with user_id, reviewed_at and verdict"},
 }
 LOCATIONS = ("--input", "--store", "--checkpoint")
+REFUSALS = (refresh.UnknownOwnersError, TaskOrderError, ConcurrentWriteError, NoStoreError)
 
 
 def _load(spark: SparkSession, args: Namespace) -> Load:
     return Load(spark, args.input, args.store, args.checkpoint, getattr(args, "strict", False))
 
 
-def _announcements(args: Namespace) -> str:
-    return f"{args.checkpoint}/announcements"
+def _store(spark: SparkSession, args: Namespace) -> Store:
+    return Store.existing(spark, args.store)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -61,9 +69,13 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
-    """Load new event files, update all tables in one commit, and print the totals."""
-    load = _load(spark, args)
-    load.totals(load.run()).show()
+    """Load new event files, update all tables in one commit, and say what was done."""
+    done = _load(spark, args).run()
+    for skipped in done.skipped_files().toLocalIterator():
+        print(f"Skipped {skipped.source_file}: {skipped.reason}")
+    _deliver(done.files().drop("n_bytes", "landed_at"), args.output)
+    done.summary().show(vertical=True)
+    done.totals().show()
 
 
 def discover(spark: SparkSession, args: Namespace) -> None:
@@ -86,40 +98,44 @@ def checkpoint(spark: SparkSession, args: Namespace) -> None:
     _load(spark, args).checkpoint(args.file_list)
 
 
-def announce(spark: SparkSession, args: Namespace) -> None:
-    """List a large landing folder on the executors, for `stream --announced`."""
-    announce_new_files(spark, args.input, _announcements(args))
-
-
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Load event files continuously as they land."""
-    if args.announced:
-        files = stream_announced_files(spark, args.input, _announcements(args))
-    else:
-        files = stream_event_files(spark, args.input)
-    sink = StoreSink(Store(spark, args.store), f"{args.checkpoint}/stream", args.interval)
-    loads.ingest_files(files, sink, transform=True).awaitTermination()
+    follow_folder(Store(spark, args.store), args.input, args.checkpoint, args.pause)
 
 
 def adopt(spark: SparkSession, args: Namespace) -> None:
     """Start a store and a checkpoint from exported tables, without copying them."""
-    adopt_export(Store(spark, args.store), args.export, *CORE_TABLES)
+    store = Store(spark, args.store)
+    adopt_export(store, args.export, *CORE_TABLES)
+    with store.transaction() as transaction:
+        index_new_ids(transaction)
     adopt_export(FileCheckpoint(spark, args.checkpoint), args.export, INGESTED_FILES)
 
 
+def extend(spark: SparkSession, args: Namespace) -> None:
+    """Add payload fields to the facts, for all history and all later loads."""
+    add_event_fields(_store(spark, args), args.fields)
+
+
+def label(spark: SparkSession, args: Namespace) -> None:
+    """Store manual account reviews, from which the abuse model learns."""
+    with _store(spark, args).transaction() as transaction:
+        transaction.append(ACCOUNT_REVIEWS, spark.read.parquet(args.reviews))
+
+
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Rebuild users, documents and facts from the audit table alone."""
-    refresh.rebuild_tables(Store(spark, args.store), args.strict)
+    refresh.rebuild_tables(_store(spark, args), args.strict)
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Fill in the document titles and owners that stayed null."""
-    refresh.repair_document_metadata(Store(spark, args.store))
+    refresh.repair_document_metadata(_store(spark, args))
 
 
 def summarize(spark: SparkSession, args: Namespace) -> None:
     """Update the daily users, the daily sketches and the activity roll-up."""
-    store = Store(spark, args.store)
+    store = _store(spark, args)
     summaries.restate_daily_users(store)
     summaries.update_user_sketches(store)
     summaries.publish_activity_rollup(store)
@@ -127,7 +143,7 @@ def summarize(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge small segments, and print the folders that the current tables no longer use."""
-    store = Store(spark, args.store)
+    store = _store(spark, args)
     with store.transaction() as transaction:
         for table in STORED_TABLES:
             transaction.compact(table)
@@ -136,8 +152,8 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
-    """Answer the seven standard reports."""
-    store = Store(spark, args.store)
+    """Answer the seven standard reports, as of today unless told otherwise."""
+    store = _store(spark, args)
     if args.output:
         reporting.write_reports(store, args.output, args.as_of)
         return
@@ -149,30 +165,37 @@ def report(spark: SparkSession, args: Namespace) -> None:
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement over the stored tables."""
     parameters = dict(binding.split("=", 1) for binding in args.param)
-    _deliver(reporting.run_sql(Store(spark, args.store), args.statement, parameters), args.output)
+    _deliver(reporting.run_sql(_store(spark, args), args.statement, parameters), args.output)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query over an export."""
+    """Run a named analysis over the stored tables, as of today unless told otherwise."""
+    _deliver(run_analysis(args.analysis, _store(spark, args), args.as_of), args.output)
+
+
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query or load step over an export, which is left as it is."""
     _deliver(named_queries()[args.name](spark, args.export), args.output)
 
 
 COMMANDS: dict[Command, Sequence[str]] = {
-    run: [*LOCATIONS, "--strict"],
+    run: [*LOCATIONS, "--strict", "--output"],
     discover: LOCATIONS,
     ingest: [*LOCATIONS, "--file-list"],
     transform: ["--store", "--strict"],
     checkpoint: [*LOCATIONS, "--file-list"],
-    announce: LOCATIONS,
-    stream: [*LOCATIONS, "--interval", "--announced"],
+    stream: [*LOCATIONS, "--pause"],
     adopt: ["--export", "--store", "--checkpoint"],
+    extend: ["fields", "--store"],
+    label: ["reviews", "--store"],
     rebuild: ["--store", "--strict"],
     repair: ["--store"],
     summarize: ["--store"],
     compact: ["--store"],
     report: ["--store", "--as-of", "--output"],
     sql: ["statement", "--store", "--param", "--output"],
-    query: ["name", "--export", "--output"],
+    query: ["analysis", "--store", "--as-of", "--output"],
+    replay: ["name", "--export", "--output"],
 }
 
 
@@ -195,7 +218,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         args.command(build_session(), args)
-    except (refresh.UnknownOwnersError, TaskOrderError, ConcurrentWriteError) as refusal:
+    except REFUSALS as refusal:
         print(refusal, file=sys.stderr)
         if isinstance(refusal, refresh.UnknownOwnersError):
             _deliver(refusal.offenders, None)

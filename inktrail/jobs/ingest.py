@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from inktrail.jobs.ids import possible_repeats
 from inktrail.operators import records
 from inktrail.operators.keyed import not_stored
 from inktrail.schemas import FILE_STATS, QUARANTINE, RAW_EVENTS
@@ -13,7 +14,7 @@ from inktrail.sources.store import Transaction
 
 
 def quarantine_rejects(transaction: Transaction, entries: DataFrame) -> None:
-    """Store the records that lack an id or a type, whole, so that they can be fixed and resent."""
+    """Store what cannot be loaded as it is, whole, so that it can be fixed and resent."""
     transaction.append(QUARANTINE, records.rejected_records(entries).hint("rebalance"))
 
 
@@ -23,9 +24,9 @@ def ingest_files(transaction: Transaction, files: DataFrame, order: Sequence[Col
     The files are parsed once. Rejected records go to the quarantine table and each file's counts
     to `file_stats`; no content stops the load.
     """
-    with cached(records.file_entries(files).drop("record")) as entries:
+    with cached(records.file_entries(files)) as entries:
         transaction.append(FILE_STATS, records.file_stats(entries))
-        stored = transaction.read(RAW_EVENTS)
+        stored = possible_repeats(transaction, RAW_EVENTS, entries)
         unseen = not_stored(records.audit_rows(entries, order), stored, RAW_EVENTS.key)
         concurrently(
             transaction.spark,

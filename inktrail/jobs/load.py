@@ -1,22 +1,24 @@
 """The incremental load, as one run or as four tasks for a scheduler."""
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from inktrail.jobs.ids import index_new_ids
 from inktrail.jobs.ingest import ingest_listed_files
+from inktrail.jobs.load_report import LOADED, MISSING_FOLDER, NO_NEW_FILES, LoadReport
 from inktrail.jobs.refresh import REFRESH, apply_new_audit_rows, refresh_tables
-from inktrail.schemas import DOCUMENTS, EVENTS, RAW_EVENTS, USERS
+from inktrail.schemas import RAW_EVENTS
+from inktrail.sources.filesystem import Location
 from inktrail.sources.landing import list_event_files
 from inktrail.sources.progress import FileCheckpoint, read_list
+from inktrail.sources.scratch import scratch_scope
 from inktrail.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
 _LAST_LIST = "last ingested file list"
-_TOTALS = {
-    "raw_rows": RAW_EVENTS,
-    "user_rows": USERS,
-    "document_rows": DOCUMENTS,
-    "event_rows": EVENTS,
-}
 
 
 class TaskOrderError(RuntimeError):
@@ -45,30 +47,32 @@ class Load:
         self.progress = FileCheckpoint(spark, checkpoint_root)
         self.strict = strict
 
-    def run(self, transform: bool = True) -> str:
-        """Ingest and transform in one commit, or only ingest. Without new files nothing changes.
+    def run(self, transform: bool = True) -> LoadReport:
+        """Ingest and transform in one commit, or only ingest. Without new files nothing changes."""
 
-        Returns the run's file list.
-        """
-        file_list = self.discover()
-        listing = read_list(self.spark, file_list)
-        if not listing.isEmpty():
+        def load(file_list: str, status: str) -> None:
+            if status != LOADED:
+                return
             with self.store.transaction() as transaction:
+                listing = read_list(self.spark, file_list)
                 ingest_listed_files(transaction, listing, self.input_folder)
                 if transform:
                     apply_new_audit_rows(transaction, self.strict)
+                index_new_ids(transaction)
             self.progress.mark_done(file_list)
-        return file_list
 
+        return self._reported(load)
+
+    @scratch_scope()
     def discover(self) -> str:
         """Task 1: find the event files that are not in the checkpoint, and hand on their list."""
-        listing = list_event_files(self.spark, self.input_folder)
-        return self.progress.write_list(self.progress.unseen(listing))
+        return self.progress.write_list(self.progress.unseen(self._listing()))
 
     def ingest(self, file_list: str) -> str:
         """Task 2: commit the audit rows of the listed files, and hand on the list of those read."""
         with self.store.transaction() as transaction:
             ingest_listed_files(transaction, read_list(self.spark, file_list), self.input_folder)
+            index_new_ids(transaction)
             transaction.marks[_LAST_LIST] = file_list
         return file_list
 
@@ -85,18 +89,31 @@ class Load:
             raise TaskOrderError(f"{file_list} has not been ingested and transformed")
         self.progress.mark_done(file_list)
 
-    def run_tasks(self) -> str:
-        """Run the four tasks in order, each with its own commit. Returns the run's file list."""
-        file_list = self.ingest(self.discover())
-        self.transform()
-        self.checkpoint(file_list)
-        return file_list
-
-    def totals(self, file_list: str) -> DataFrame:
-        """One row with the files of a run, broken ones included, and the rows now in each table."""
-        stored = self.store.snapshot()
-        sizes = [
-            stored.read(table).agg(F.count("*")).scalar().alias(name)
-            for name, table in _TOTALS.items()
-        ]
-        return read_list(self.spark, file_list).select(F.count("*").alias("new_files"), *sizes)
+    def run_tasks(self) -> LoadReport:
+        """Run the four tasks in order, each with its own commit."""
+
+        def load(file_list: str, _: str) -> None:
+            self.ingest(file_list)
+            self.transform()
+            self.checkpoint(file_list)
+
+        return self._reported(load)
+
+    def _has_input(self) -> bool:
+        return Location(self.spark, self.input_folder).exists()
+
+    def _listing(self) -> DataFrame:
+        if not self._has_input():
+            logger.warning("The input folder %s does not exist", self.input_folder)
+        return list_event_files(self.spark, self.input_folder)
+
+    @scratch_scope()
+    def _reported(self, load: Callable[[str, str], None]) -> LoadReport:
+        """Discover the new files, call `load` with their list and the status, and report."""
+        before, listing = self.store.snapshot(), self._listing()
+        file_list = self.progress.write_list(self.progress.unseen(listing))
+        status = NO_NEW_FILES if self._has_input() else MISSING_FOLDER
+        if not read_list(self.spark, file_list).isEmpty():
+            status = LOADED
+        load(file_list, status)
+        return LoadReport(status, listing.count(), file_list, before, self.store.snapshot())

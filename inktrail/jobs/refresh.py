@@ -3,11 +3,15 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from inktrail.jobs import ids
+from inktrail.jobs.fields import added_fields
 from inktrail.operators import dimensions, facts
-from inktrail.schemas import DERIVED_TABLES, DOCUMENTS, EVENTS, RAW_EVENTS, UNKNOWN_OWNERS, USERS
+from inktrail.schemas import DOCUMENTS, EVENTS, RAW_EVENTS, UNKNOWN_OWNERS, USERS
 from inktrail.session import cached, concurrently
-from inktrail.sources.scratch import materialize
+from inktrail.sources.filesystem import OwnFolder
+from inktrail.sources.scratch import materialize, scratch_scope
 from inktrail.sources.store import Store, Transaction
 
 logger = logging.getLogger(__name__)
@@ -16,27 +20,53 @@ REFRESH = "refresh"
 
 
 class UnknownOwnersError(RuntimeError):
-    """A strict run was refused, and changed nothing. `offenders` lists the documents at fault."""
+    """A strict run was refused, and changed no table.
 
-    def __init__(self, offenders: DataFrame, count: int):
-        super().__init__(f"Run refused: {count} new documents name an owner who never acted")
+    `offenders` lists every document at fault. It is read from `folder`, which outlasts the run.
+    """
+
+    def __init__(self, offenders: DataFrame, count: int, folder: str):
+        super().__init__(
+            f"Run refused: {count} new documents name an owner who never acted. "
+            f"They are listed in {folder}"
+        )
         self.offenders = offenders
+        self.folder = folder
+
+
+def _refusal(transaction: Transaction, count: int) -> UnknownOwnersError:
+    folder = str(OwnFolder(transaction.spark, f"{transaction.root}/refusals", "unknown-owners-"))
+    transaction.staged(UNKNOWN_OWNERS).write.parquet(folder)
+    return UnknownOwnersError(transaction.spark.read.parquet(folder), count, folder)
 
 
 def upsert_users(transaction: Transaction, audit: DataFrame) -> None:
-    """Merge audit rows into the user table."""
+    """Merge audit rows into the user table, writing only the users that they name."""
     summary = dimensions.summarize_users(audit)
-    transaction.replace(USERS, dimensions.merge_users(transaction.read(USERS), summary))
+    stored = transaction.read(USERS, matching=summary)
+    transaction.upsert(USERS, dimensions.merge_users(stored, summary))
 
 
 def upsert_documents(transaction: Transaction, summary: DataFrame) -> None:
-    """Merge the document summary of some audit rows into the document table."""
-    transaction.replace(DOCUMENTS, dimensions.merge_documents(transaction.read(DOCUMENTS), summary))
+    """Merge the document summary of some audit rows into the table, writing only its documents."""
+    stored = transaction.read(DOCUMENTS, matching=summary)
+    transaction.upsert(DOCUMENTS, dimensions.merge_documents(stored, summary))
 
 
+@scratch_scope()
 def append_facts(transaction: Transaction, audit: DataFrame) -> None:
-    """Append a flattened, keyed fact for each typed audit row whose id is not stored."""
-    transaction.append(EVENTS, facts.new_facts(audit, transaction.read(EVENTS)))
+    """Append a flattened, keyed fact for each typed audit row whose id is not stored.
+
+    Few audit ids are normally stored already. Finding those first, on the id columns alone, lets
+    Spark see that they are few and drop them without shuffling the payloads.
+    """
+    pending = audit.where(F.col("event_type").isNotNull())
+    if transaction.segments(EVENTS):
+        known = ids.possible_repeats(transaction, EVENTS, pending)
+        repeated = materialize(known.join(pending, "event_id", "left_semi"))
+        pending = pending.join(repeated, "event_id", "left_anti")
+    keyed = facts.assign_event_keys(pending, ids.highest_event_key(transaction))
+    transaction.append(EVENTS, facts.flatten_events(keyed, added_fields(transaction)))
 
 
 def _upsert_dimensions(transaction: Transaction, audit: DataFrame) -> int:
@@ -57,7 +87,7 @@ def _apply(transaction: Transaction, audit: DataFrame, strict: bool) -> None:
     if strict:
         # The facts are by far the largest write, so they wait for the verdict.
         if offending := _upsert_dimensions(transaction, audit):
-            raise UnknownOwnersError(materialize(transaction.staged(UNKNOWN_OWNERS)), offending)
+            raise _refusal(transaction, offending)
         append_facts(transaction, audit)
         return
     offending, _ = concurrently(
@@ -85,6 +115,7 @@ def refresh_tables(store: Store, strict: bool = False) -> None:
     """Update users, documents and facts together or not at all. Needs no new files."""
     with store.transaction() as transaction:
         apply_new_audit_rows(transaction, strict)
+        ids.index_new_ids(transaction)
 
 
 def rebuild_tables(store: Store, strict: bool = False) -> None:
@@ -93,10 +124,12 @@ def rebuild_tables(store: Store, strict: bool = False) -> None:
     Fact keys start afresh, and rows whose audit rows have been archived are not kept.
     """
     with store.transaction() as transaction:
-        for table in (*DERIVED_TABLES, UNKNOWN_OWNERS):
+        for table in (USERS, DOCUMENTS, UNKNOWN_OWNERS):
             transaction.truncate(table)
+        ids.forget_facts(transaction)
         transaction.take_new(RAW_EVENTS, REFRESH)
         _apply(transaction, transaction.read(RAW_EVENTS), strict)
+        ids.index_new_ids(transaction)
 
 
 def repair_document_metadata(store: Store) -> None:

@@ -1,14 +1,23 @@
 """From audit rows to the fact table."""
 
 from collections.abc import Sequence
+from functools import cache
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.functions import payloads
 from inktrail.functions.times import instant, weekday_name
 from inktrail.operators.records import path_order
-from inktrail.sources.scratch import materialize
+
+
+class PayloadField(NamedTuple):
+    """A fact column `name` that takes the value at a dotted `path`, if it is of that `type`."""
+
+    name: str
+    path: str
+    type: str
 
 
 def with_instants(audit: DataFrame) -> DataFrame:
@@ -16,20 +25,34 @@ def with_instants(audit: DataFrame) -> DataFrame:
     return audit.withColumn("event_ts", instant(F.col("event_ts")))
 
 
+@cache
+def _payload(paths: tuple[str, ...]) -> Column:
+    return F.explode_outer(F.array(payloads.parse_fields(F.col("raw_json"), paths)))
+
+
 def with_payload(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Add `payload`: the given paths of `raw_json`, or null if that is no JSON object.
 
     Coming out of a generator, the payload is parsed once. As a plain column, the parsing would be
     copied into every later filter that mentions it.
     """
-    parsed = payloads.parse_fields(F.col("raw_json"), paths)
-    return rows.withColumn("payload", F.explode_outer(F.array(parsed)))
+    return rows.withColumn("payload", _payload(tuple(paths)))
+
+
+def _values(fields: Sequence[PayloadField]) -> dict[str, Column]:
+    return {name: payloads.typed_at(F.col("payload"), path, kind) for name, path, kind in fields}
+
 
+def with_fields(rows: DataFrame, fields: Sequence[PayloadField]) -> DataFrame:
+    """Add these fields of `raw_json`. A missing value, or one of another type, gives null."""
+    parsed = with_payload(rows, [field.path for field in fields])
+    return parsed.withColumns(_values(fields)).drop("payload")
 
-def with_details(rows: DataFrame) -> DataFrame:
-    """Add the comment, share recipient and edit size found in `raw_json`."""
-    parsed = with_payload(rows, payloads.DETAIL_PATHS)
-    return parsed.withColumns(payloads.details(F.col("payload"))).drop("payload")
+
+def with_details(rows: DataFrame, fields: Sequence[PayloadField] = ()) -> DataFrame:
+    """Add the comment, share recipient and edit size found in `raw_json`, and further `fields`."""
+    parsed = with_payload(rows, [*payloads.DETAIL_PATHS, *(field.path for field in fields)])
+    return parsed.withColumns(payloads.details(F.col("payload")) | _values(fields)).drop("payload")
 
 
 def with_weekday(audit: DataFrame) -> DataFrame:
@@ -37,10 +60,10 @@ def with_weekday(audit: DataFrame) -> DataFrame:
     return with_instants(audit).withColumn("day_of_week", weekday_name("event_ts"))
 
 
-def flatten_events(audit: DataFrame) -> DataFrame:
+def flatten_events(audit: DataFrame, fields: Sequence[PayloadField] = ()) -> DataFrame:
     """A fact row for each audit row that has a type: parsed time, weekday, details and payload."""
     typed = audit.where(F.col("event_type").isNotNull()).drop("source_file", "source_pos")
-    return with_details(with_weekday(typed))
+    return with_details(with_weekday(typed), fields)
 
 
 def assign_event_keys(audit: DataFrame, last_key: int) -> DataFrame:
@@ -52,22 +75,3 @@ def assign_event_keys(audit: DataFrame, last_key: int) -> DataFrame:
     """
     in_order = audit.orderBy(*path_order(), "event_id")
     return in_order.withColumn("event_pk", F.monotonically_increasing_id() + (last_key + 1))
-
-
-def last_event_key(events: DataFrame) -> int | None:
-    """The highest key in a fact table, or None if the table is empty."""
-    return events.agg(F.max("event_pk")).first()[0]
-
-
-def new_facts(audit: DataFrame, events: DataFrame) -> DataFrame:
-    """The keyed fact rows to append to `events`. An id that is stored keeps its stored row.
-
-    Few audit ids are normally stored already. Finding those first, on the id columns alone, lets
-    Spark see that they are few and drop them without shuffling the payloads.
-    """
-    pending = audit.where(F.col("event_type").isNotNull())
-    last_key = last_event_key(events)
-    if last_key is not None:
-        repeated = materialize(events.select("event_id").join(pending, "event_id", "left_semi"))
-        pending = pending.join(repeated, "event_id", "left_anti")
-    return flatten_events(assign_event_keys(pending, max(last_key or 0, 0)))

@@ -5,13 +5,23 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inktrail.jobs import changes, refresh
+from inktrail.jobs import changes, fields, refresh
 from inktrail.operators import dimensions, facts
 from inktrail.schemas import CORE_TABLES, DOCUMENTS, EVENTS, RAW_EVENTS, UNKNOWN_OWNERS, USERS
 from inktrail.sources.exports import read_export, read_export_for_parsing, working_copy
 
 logger = logging.getLogger(__name__)
 
+# Top-level payload keys that the standard facts leave out, with their types.
+FURTHER_FIELDS = {
+    "device": "string",
+    "ip": "string",
+    "permission": "string",
+    "success": "boolean",
+    "edit_length": "bigint",
+    "comment_length": "bigint",
+}
+
 
 def build_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit rows flattened into facts, with parsed time, weekday and details from the payload."""
@@ -46,6 +56,17 @@ def append_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("event_pk", "event_id", "event_type", "event_ts", "user_id", "is_new")
 
 
+def backfill_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after six payload fields were added to them, and then the audit rows were loaded."""
+    store = working_copy(spark, data_dir, EVENTS)
+    added = [facts.PayloadField(key, key, kind) for key, kind in FURTHER_FIELDS.items()]
+    fields.add_event_fields(store, added)
+    with store.transaction() as transaction:
+        refresh.append_facts(transaction, read_export(spark, data_dir, RAW_EVENTS))
+    stored = changes.with_appended_flag(transaction.before, store.snapshot(), EVENTS)
+    return stored.select("event_pk", "event_id", "event_type", *FURTHER_FIELDS, "is_new")
+
+
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user table after the audit rows added newcomers and widened both time bounds."""
     store = working_copy(spark, data_dir, USERS)

@@ -11,7 +11,8 @@ class Table:
 
     A table with `month_of` is stored in one folder per month of that column, and is read back
     with the extra partition column `event_month`. `sort_by` orders the rows inside each file,
-    which lets Parquet statistics skip pages.
+    which lets Parquet statistics skip pages. Upserting a row whose column `withdrawn_if_null` is
+    null takes its key out of the table.
     """
 
     name: str
@@ -19,6 +20,7 @@ class Table:
     key: tuple[str, ...] = ()
     month_of: str | None = None
     sort_by: tuple[str, ...] = ()
+    withdrawn_if_null: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -69,6 +71,11 @@ EVENTS = Table(
 DERIVED_TABLES = (USERS, DOCUMENTS, EVENTS)
 CORE_TABLES = (RAW_EVENTS, *DERIVED_TABLES)
 
+# The ids of the two insert-only tables, sorted by hash, so that a load can look its own up
+
+AUDIT_IDS = Table("audit_ids", "id_hash int, event_id string", sort_by=("id_hash",))
+FACT_IDS = Table("fact_ids", AUDIT_IDS.ddl, sort_by=AUDIT_IDS.sort_by)
+
 # Records of what the loads did
 
 INGESTED_FILES = Table("ingested_files", "source_file string")
@@ -140,6 +147,7 @@ NEVER_EDITED = Table(
     "never_edited",
     "document_id string, share_events bigint, first_shared_ts timestamp",
     key=("document_id",),
+    withdrawn_if_null="share_events",
 )
 SHARE_BURSTS = Table(
     "share_bursts",
@@ -161,6 +169,9 @@ SHARE_EDIT_MATCHES = Table(
 
 STORED_TABLES = (
     *CORE_TABLES,
+    AUDIT_IDS,
+    FACT_IDS,
+    ACCOUNT_REVIEWS,
     FILE_STATS,
     QUARANTINE,
     UNKNOWN_OWNERS,

@@ -47,14 +47,21 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
-        """Create the file so that readers see all of it or nothing. Never overwrites."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+    def write_text(self, text: str) -> None:
+        """Set the file's content. A reader may meanwhile find it incomplete."""
+        self._write(self._path, text)
+
+    def _write(self, path, text: str) -> None:
+        stream = self._fs.create(path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create the file so that readers see all of it or nothing. Never overwrites."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        self._write(draft, text)
         if self.exists() or not self._fs.rename(draft, self._path):
             self._fs.delete(draft, False)
             raise FileExistsError(str(self))
@@ -67,6 +74,9 @@ class OwnFolder(Location):
         self.name = prefix + uuid.uuid4().hex
         super().__init__(spark, f"{parent}/{self.name}")
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def rename(self, name: str) -> None:
         if not self._fs.rename(self._path, self._path.getParent().suffix(f"/{name}")):
             raise OSError(f"Could not rename {self} to {name}")
@@ -75,5 +85,4 @@ class OwnFolder(Location):
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
-        self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)

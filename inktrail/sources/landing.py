@@ -26,6 +26,7 @@ FOLDERS_PER_TASK = 500
 FILES_PER_TASK = 100_000
 
 _BYTES_PER_BATCH = 16 * 2**20
+_NAMES_PER_BATCH = 10_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -84,8 +85,11 @@ def _walk(folders: DataFrame, filesystem: arrow_fs.FileSystem, prefix: str) -> D
                 elif entry.is_file and entry.base_name.endswith(EVENT_FILE_SUFFIX):
                     values = (name + entry.base_name, entry.size, entry.mtime_ns // 1000, False)
                     files.append(dict(zip(entry_schema.names, values)))
+                    files_left -= 1
+                if len(files) == _NAMES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(files, entry_schema)
+                    files = []
             folders_left -= 1
-            files_left -= len(files)
             yield pa.RecordBatch.from_pylist(files, entry_schema)
 
     return folders.mapInArrow(walk, f"{LISTING_SCHEMA}, is_folder boolean")

@@ -7,6 +7,8 @@ from inktrail.sources.filesystem import OwnFolder
 from inktrail.sources.landing import LISTING_SCHEMA
 from inktrail.sources.store import Store
 
+MAX_LISTS = 16
+
 
 class FileCheckpoint(Store):
     """The paths that batch loads are done with, kept as a table so that it can be joined.
@@ -26,12 +28,14 @@ class FileCheckpoint(Store):
         return location
 
     def is_done(self, file_list: str) -> bool:
-        """Whether a list has been added to the checkpoint."""
-        return any(added.folder == file_list for added in self.snapshot().segments(INGESTED_FILES))
+        """Whether the checkpoint has every path of a list."""
+        return self.unseen(read_list(self.spark, file_list)).isEmpty()
 
     def mark_done(self, file_list: str) -> None:
-        """Add every path of a list to the checkpoint. Doing so twice changes nothing."""
+        """Add every path of a list to the checkpoint, merging the earlier lists now and then."""
         with self.transaction() as transaction:
+            if transaction.version % MAX_LISTS == 0:
+                transaction.compact(INGESTED_FILES)
             transaction.adopt(INGESTED_FILES, file_list)
 
 

@@ -1,11 +1,16 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from inktrail.sources.filesystem import OwnFolder
 
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -19,12 +24,29 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new shared folder that lasts until the application ends."""
+    """A new shared folder that lasts until its `scratch_scope` ends, or else the application."""
     folder = OwnFolder(spark, _shared_root(spark), "inktrail-")
-    folder.remove_at_exit()
+    folder.create()
+    if (made := _scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        made.append(folder)
     return str(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space that a block takes when the block ends, so that loops leave none."""
+    made: list[OwnFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write `rows` to scratch space and read them back.
 
@@ -34,3 +56,13 @@ def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materializer(source: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A `materialize` for tables that are no larger than the stored table `source`.
+
+    It writes no more files than `source` has splits, or the cluster has cores, however many
+    partitions the session shuffles into.
+    """
+    n_files = max(source.rdd.getNumPartitions(), source.sparkSession.sparkContext.defaultParallelism)
+    return lambda rows: materialize(rows.coalesce(n_files))

@@ -8,12 +8,14 @@ JSON commit lists that folder, so a failed run leaves nothing behind that a read
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import reduce
+from itertools import groupby
 from posixpath import basename
 from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +27,18 @@ from inktrail.sources.filesystem import Location, OwnFolder
 MAX_UPSERT_SEGMENTS = 16
 SMALL_SEGMENT_BYTES = 2**30
 
+# Names a recent commit, so that finding the last one needs no listing. It may lag or be missing.
+_LATEST = "commits/latest"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed first. Nothing was changed, and the run can be repeated."""
 
 
+class NoStoreError(RuntimeError):
+    """Nothing was ever committed at a location that should hold a store."""
+
+
 class Segment(NamedTuple):
     """One folder of a table. `kind` is "rows", "upsert", or "adopted" for a folder elsewhere."""
 
@@ -42,6 +51,10 @@ def _segment_prefix(version: int) -> str:
     return f"segment={version:010d}-"
 
 
+def _commit_file(version: int) -> str:
+    return f"commits/{version:010d}.json"
+
+
 class Snapshot:
     """All tables of a store as of one commit, and the progress marks saved with them."""
 
@@ -61,13 +74,12 @@ class Snapshot:
 
     def read(self, table: Table, after: int = 0, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows: all, those written `after` a version, or those `matching` some keys."""
-        segments = self.segments(table, after)
-        rows = self._scan(table, segments)
-        if matching is not None:
-            rows = rows.join(matching, list(table.key), "left_semi")
-        if len(segments) > 1 and any(segment.kind == "upsert" for segment in segments):
-            rows = last_per_key(rows, table.key, ["segment"])
-        return rows.drop("segment")
+        rows = self._merge(table, self.segments(table, after), matching)
+        return rows.dropna(subset=table.withdrawn_if_null) if table.withdrawn_if_null else rows
+
+    def types(self, table: Table) -> dict[str, str]:
+        """The table's columns and their types, with those that were added to it in this store."""
+        return table.types | self.marks.get(f"columns added to {table.name}", {})
 
     def consumers(self, table: Table) -> dict[str, int]:
         """The version up to which each incremental job has taken the table's rows."""
@@ -87,11 +99,30 @@ class Snapshot:
     def _location(self, relative: str) -> Location:
         return Location(self.spark, f"{self.root}/{relative}")
 
+    def _merge(
+        self, table: Table, segments: list[Segment], matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of some segments. Upserts only mask the base, which is not regrouped for them."""
+
+        def scan(some: list[Segment]) -> DataFrame:
+            rows = self._scan(table, some)
+            return rows if matching is None else rows.join(matching, list(table.key), "left_semi")
+
+        upserts = [place for place, s in enumerate(segments) if place and s.kind == "upsert"]
+        if not upserts:
+            rows = scan(segments)
+        else:
+            base, changes = scan(segments[: upserts[0]]), scan(segments[upserts[0] :])
+            unchanged = base.join(changes, list(table.key), "left_anti")
+            rows = unchanged.unionByName(last_per_key(changes, table.key, ["segment"]))
+        return rows.drop("segment")
+
     def _scan(self, table: Table, segments: list[Segment]) -> DataFrame:
         home = f"{self.root}/{table.name}"
         own = [f"{home}/{s.folder}" for s in segments if s.kind != "adopted"]
         adopted = [s.folder for s in segments if s.kind == "adopted"]
-        schema = f"{table.ddl}, segment string" + (f", {MONTH} date" if table.month_of else "")
+        ddl = ", ".join(f"`{name}` {kind}" for name, kind in self.types(table).items())
+        schema = f"{ddl}, segment string" + (f", {MONTH} date" if table.month_of else "")
         scans = []
         if own:
             scans.append(self.spark.read.schema(schema).option("basePath", home).parquet(*own))
@@ -99,7 +130,7 @@ class Snapshot:
             derived = {"segment": F.lit("")}
             if table.month_of:
                 derived[MONTH] = F.trunc(table.month_of, "month")
-            scans.append(self.spark.read.schema(table.ddl).parquet(*adopted).withColumns(derived))
+            scans.append(self.spark.read.schema(ddl).parquet(*adopted).withColumns(derived))
         if not scans:
             return self.spark.createDataFrame([], schema).limit(0)
         return reduce(DataFrame.unionByName, scans)
@@ -142,6 +173,21 @@ class Transaction(Snapshot):
             adopted = Segment(folder, self.version, "adopted")
             self._segments[table.name] = [*self.segments(table), adopted]
 
+    def add_columns(
+        self, table: Table, types: Mapping[str, str], fill: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Rewrite an insert-only table with further columns. To its consumers no row becomes new."""
+        mark = f"columns added to {table.name}"
+        self.marks[mark] = self.marks.get(mark, {}) | dict(types)
+        taken = self.consumers(table).values()
+        runs = groupby(self.segments(table), lambda s: sum(s.version > seen for seen in taken))
+        self._segments[table.name] = [
+            self._write(table, fill(self._scan(table, run)), "rows")._replace(
+                version=max(segment.version for segment in run)
+            )
+            for run in [list(run) for _, run in runs]
+        ]
+
     def staged(self, table: Table) -> DataFrame:
         """The rows that this transaction has written to the table so far."""
         return self.read(table, after=self.before.version)
@@ -161,26 +207,46 @@ class Transaction(Snapshot):
         """Merge the table's small segments, except those that a consumer has yet to take."""
         segments = self.segments(table)
         if any(segment.kind == "upsert" for segment in segments):
-            self.replace(table, self.read(table))
+            self._fold_upserts(table)
             return
         consumed = min(self.consumers(table).values(), default=self.version)
         small = [
             segment
             for segment in segments
-            if segment.kind == "rows"
-            and segment.version <= consumed
-            and self._location(f"{table.name}/{segment.folder}").size() < SMALL_SEGMENT_BYTES
+            if segment.version <= consumed and self._size(table, segment) < SMALL_SEGMENT_BYTES
         ]
         if len(small) > 1:
             merged = self._write(table, self._scan(table, small), "rows")
             kept = [segment for segment in segments if segment not in small]
-            self._segments[table.name] = [merged._replace(version=small[-1].version), *kept]
+            version = max(segment.version for segment in small)
+            self._segments[table.name] = [merged._replace(version=version), *kept]
+
+    def _fold_upserts(self, table: Table) -> None:
+        """Merge the newest segments, back to the first that is much larger than all of them.
+
+        A large base is thus rewritten only once its changes amount to half its size.
+        """
+        kept, folded, size = self.segments(table), [], 0
+        while kept:
+            older = self._size(table, kept[-1])
+            if len(folded) > 1 and older > 2 * size:
+                break
+            folded.insert(0, kept.pop())
+            size += older
+        if len(folded) > 1:
+            rows, kind = (self._merge(table, folded), "upsert") if kept else (self.read(table), "rows")
+            self._segments[table.name] = [*kept, self._write(table, rows, kind)]
+
+    def _size(self, table: Table, segment: Segment) -> int:
+        if segment.kind == "adopted":
+            return Location(self.spark, segment.folder).size()
+        return self._location(f"{table.name}/{segment.folder}").size()
 
     def _write(self, table: Table, rows: DataFrame, kind: str) -> Segment:
         prefix = f"{_segment_prefix(self.version)}{len(self._written):04d}-"
         folder = OwnFolder(self.spark, f"{self.root}/{table.name}", prefix)
         self._written.append(folder)
-        rows = rows.selectExpr([f"CAST({name} AS {to})" for name, to in table.types.items()])
+        rows = rows.selectExpr([f"CAST(`{name}` AS {to})" for name, to in self.types(table).items()])
         partitions = [MONTH] if table.month_of else []
         if partitions:
             rows = rows.withColumn(MONTH, F.trunc(table.month_of, "month"))
@@ -197,10 +263,11 @@ class Transaction(Snapshot):
         tables = {name: [s._asdict() for s in found] for name, found in self._segments.items()}
         text = json.dumps({"version": self.version, "tables": tables, "marks": self.marks})
         try:
-            self._location(f"commits/{self.version:010d}.json").publish_text(text)
+            self._location(_commit_file(self.version)).publish_text(text)
         except FileExistsError as taken:
             self.roll_back()
             raise ConcurrentWriteError(f"{taken} was committed by another writer") from taken
+        self._location(_LATEST).write_text(str(self.version))
 
     def roll_back(self) -> None:
         """Remove the folders that this transaction wrote."""
@@ -215,6 +282,14 @@ class Store:
         self.spark = configure(spark)
         self.root = str(Location(spark, root))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "Store":
+        """The store at `root`. A mistyped location is refused rather than read as empty tables."""
+        store = cls(spark, root)
+        if not store.snapshot().version:
+            raise NoStoreError(f"There is no store at {store.root}")
+        return store
+
     def snapshot(self) -> Snapshot:
         """The latest committed state. It stays readable while later runs commit."""
         return Snapshot(self.spark, self.root, self._last_commit())
@@ -235,5 +310,16 @@ class Store:
         transaction.commit()
 
     def _last_commit(self) -> dict[str, Any]:
-        last = Location(self.spark, f"{self.root}/commits/*.json").last_match()
-        return json.loads(last.read_text()) if last else {"version": 0, "tables": {}, "marks": {}}
+        def at(relative: str) -> Location:
+            return Location(self.spark, f"{self.root}/{relative}")
+
+        try:
+            version = int(at(_LATEST).read_text() if at(_LATEST).exists() else "")
+        except (Py4JJavaError, ValueError):
+            last = at("commits/*.json").last_match()
+            version = json.loads(last.read_text())["version"] if last else 0
+        while at(_commit_file(version + 1)).exists():
+            version += 1
+        if not version:
+            return {"version": 0, "tables": {}, "marks": {}}
+        return json.loads(at(_commit_file(version)).read_text())

@@ -1,10 +1,13 @@
 """Continuous versions of the load: files to audit rows, and audit rows to users and documents."""
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from inktrail.jobs import ingest
+from inktrail.jobs.ids import index_new_ids
 from inktrail.jobs.refresh import apply_new_audit_rows
 from inktrail.operators import dimensions
 from inktrail.operators.records import landing_order
@@ -12,6 +15,7 @@ from inktrail.schemas import DOCUMENTS, STREAMED_DOCUMENTS, STREAMED_USERS, USER
 from inktrail.session import cached, concurrently
 from inktrail.sources.store import Store, Transaction
 from inktrail.streaming.sink import StoreSink
+from inktrail.streaming.sources import announce_new_files, stream_announced_files
 
 _DIMENSIONS = {
     USERS: (dimensions.summarize_users, dimensions.merge_users, STREAMED_USERS),
@@ -22,17 +26,33 @@ _DIMENSIONS = {
 def ingest_files(files: DataFrame, sink: StoreSink, transform: bool = False) -> StreamingQuery:
     """Store the first arrival of each event, and with `transform` update the other tables too.
 
-    Repeats are looked up in the audit table itself, so a copy is recognized however late it comes.
+    Repeats are looked up among all stored ids, so a copy is recognized however late it comes.
     """
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         ingest.ingest_files(transaction, batch, landing_order())
         if transform:
             apply_new_audit_rows(transaction)
+        index_new_ids(transaction)
 
     return sink.start("ingest_files", files, apply)
 
 
+def follow_folder(store: Store, folder: str, checkpoint: str, pause: float | None = None) -> None:
+    """Announce the folder's new files and stream them into all tables.
+
+    With a `pause` in seconds, this is repeated until the process is stopped.
+    """
+    announcements, sink = f"{checkpoint}/announcements", StoreSink(store, f"{checkpoint}/stream")
+    while True:
+        announce_new_files(store.spark, folder, announcements)
+        files = stream_announced_files(store.spark, folder, announcements)
+        ingest_files(files, sink, transform=True).awaitTermination()
+        if pause is None:
+            return
+        time.sleep(pause)
+
+
 def _upsert_dimension(audit: DataFrame, sink: StoreSink, table: Table) -> StreamingQuery:
     """Rewrite only the rows that a batch names, and count the streamed rows of each."""
     summarize, merge, tally = _DIMENSIONS[table]

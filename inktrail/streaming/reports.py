@@ -81,16 +81,9 @@ def shared_never_edited(events: DataFrame, sink: StoreSink) -> StreamingQuery:
     """Keep the shared but unedited documents in `never_edited`. An edit withdraws one for good."""
 
     def apply(transaction: Transaction, changed: DataFrame) -> None:
-        listed = (
-            changed.unionByName(transaction.read(NEVER_EDITED).withColumn("edit_events", F.lit(0)))
-            .groupBy("document_id")
-            .agg(
-                F.max("share_events").alias("share_events"),
-                F.max("edit_events").alias("edit_events"),
-                F.min("first_shared_ts").alias("first_shared_ts"),
-            )
-        )
-        transaction.replace(NEVER_EDITED, listed.where(F.col("edit_events") == 0))
+        shares = F.when(F.col("edit_events") == 0, F.col("share_events"))
+        shared = changed.where(F.col("share_events") > 0)
+        transaction.upsert(NEVER_EDITED, shared.withColumn("share_events", shares))
 
     counts = reports.shares_and_edits(events, "document_id")
     return sink.start(NEVER_EDITED.name, counts, apply, "update")

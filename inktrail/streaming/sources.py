@@ -1,26 +1,25 @@
 """Folders read as streams.
 
-Event files can be streamed in two ways. `stream_event_files` lets Spark watch the folder, which
-keeps every path in one process and suits up to some tens of thousands of files. Beyond that,
-`announce_new_files` lists the folder on the executors and `stream_announced_files` follows those
-listings, so that Spark only has to track one entry per listing.
+Event files are streamed through *announcements*: Parquet listings of the files that have landed.
+Spark then tracks one entry per listing instead of every path, and misses none of the files that its
+own file source takes for hidden. An announcement also states when each file arrived, so the order
+does not depend on what a file system makes of modification times.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from inktrail.operators.records import EVENT_FILE_SUFFIX
+from inktrail.operators.records import only_event_files
 from inktrail.schemas import Table
 from inktrail.session import configure
 from inktrail.sources.filesystem import Location, OwnFolder
 from inktrail.sources.landing import LISTING_SCHEMA, list_event_files, read_listed_files
+from inktrail.sources.scratch import scratch_scope
 
 # By default, Spark ignores a new file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def _reader(spark: SparkSession, schema: str) -> DataStreamReader:
     reader = configure(spark).readStream.schema(schema)
@@ -37,36 +36,30 @@ def stream_table(
     return reader.parquet(folder)
 
 
-def stream_event_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The event files that appear under `folder`, whole and under their relative paths.
+def announce(listing: DataFrame, announcements: str) -> None:
+    """Announce the event files of a listing, such as an uploader's, that were not announced yet.
 
-    Each batch takes everything that has landed. A cap on its size could separate files with equal
-    modification times and so change which copy of an event comes first. Spark treats names that
-    start with `_` or `.` as unfinished uploads and leaves them out.
+    The listing has each file's relative `source_file`, its `n_bytes`, and when it `landed_at`.
     """
-    prefix = str(Location(spark, folder)).rstrip("/") + "/"
-    files = (
-        _reader(spark, _BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", f"*{EVENT_FILE_SUFFIX}")
-        .load(folder, format="binaryFile")
-    )
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("source_file"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
-def announce_new_files(spark: SparkSession, folder: str, announcements: str) -> None:
-    """Add one listing to `announcements` with the event files that no earlier one names."""
-    listing = list_event_files(spark, folder)
+    spark = listing.sparkSession
+    reader = spark.read.schema(LISTING_SCHEMA)
+    new = only_event_files(listing).to(StructType.fromDDL(LISTING_SCHEMA))
     if Location(spark, announcements).exists():
-        known = spark.read.schema(LISTING_SCHEMA).parquet(announcements, recursiveFileLookup=True)
-        listing = listing.join(known, "source_file", "left_anti")
+        known = reader.parquet(announcements, recursiveFileLookup=True)
+        new = new.join(known, "source_file", "left_anti")
     # Streams ignore the folder until it loses its underscore, so they never see half a listing.
     draft = OwnFolder(spark, announcements, "_")
-    listing.write.parquet(str(draft))
-    draft.rename(draft.name.removeprefix("_"))
+    new.write.parquet(f"{draft}/files")
+    if reader.parquet(f"{draft}/files").isEmpty():
+        draft.remove()
+    else:
+        draft.rename(draft.name.removeprefix("_"))
+
+
+@scratch_scope()
+def announce_new_files(spark: SparkSession, folder: str, announcements: str) -> None:
+    """List `folder` on the executors, and announce its new files under their modification times."""
+    announce(list_event_files(spark, folder), announcements)
 
 
 def stream_announced_files(spark: SparkSession, folder: str, announcements: str) -> DataFrame:

@@ -50,11 +50,38 @@ def test_the_four_tasks_hand_on_a_file_list(command):
     assert "|0|2|2|1|2|" in command("run")
 
 
-@pytest.mark.parametrize("options", [[], ["--announced"]])
-def test_a_stream_fills_the_same_tables(command, options):
-    command("announce")
-    command("stream", *options)
-    assert "|2|" in command("sql", "SELECT count(*) FROM events JOIN users USING (user_id)")
+def test_a_stream_fills_the_same_tables_from_files_of_any_name(command, tmp_path):
+    names = ["_b.json", ".c.json", "_dir/d.json"]
+    write_files(tmp_path / "input", {n: {"event_id": n, "event_type": "t", "uid": 1} for n in names})
+    command("stream")
+    assert "|5|" in command("sql", "SELECT count(*) FROM events JOIN users USING (user_id)")
+
+
+def test_a_run_names_what_it_skipped_and_can_be_analysed_as_of_a_day(command, tmp_path):
+    write_files(tmp_path / "input", {"cut.json": "{", "lone.json": "7", "bare.json": "{}"})
+    printed = command("run")
+    assert "Skippedcut.json:invalid_json" in printed
+    assert "Skippedlone.json:not_object_or_array" in printed
+    assert "total_files|4" in printed and "skipped_missing_event_id|1" in printed
+
+    command("extend", "day:string:ts", "uid:bigint")
+    assert "|3|2024-06-01|" in command("sql", "SELECT sum(uid), max(day) FROM events")
+    assert "|2024-06-01|2|" in command("query", "daily_active_users", "--as-of", "2024-06-30")
+    assert "|2024-06-01|2|" not in command("query", "daily_active_users")
+    assert "|2024-06-17|" in command("query", "forecast_daily_active_users", "--as-of=2024-06-03")
+
+
+@pytest.mark.parametrize("words", [["report"], ["sql", "SELECT 1"], ["query", "check_keys"]])
+def test_a_location_without_a_store_is_refused(command, words):
+    assert command(*words, status=1) == ""
+
+
+def test_a_refusal_leaves_all_its_offenders_readable(command, tmp_path):
+    orphans = [{"event_id": -n, "event_type": "t", "doc_id": n, "ownerUserId": "x"} for n in range(200)]
+    write_files(tmp_path / "input", {"orphans.json": orphans})
+    command("run", "--strict", status=1)
+    (evidence,) = (tmp_path / "store" / "refusals").iterdir()
+    assert pq.read_table(evidence).num_rows == 200
 
 
 def test_a_refused_run_names_its_documents_and_changes_nothing(command, exports):
@@ -66,4 +93,4 @@ def test_a_refused_run_names_its_documents_and_changes_nothing(command, exports)
 
 
 def test_a_named_query_runs_over_an_export(command, exports):
-    assert "|handbook|" in command("query", "top_edited_documents", "--export", exports["awkward"])
+    assert "|handbook|" in command("replay", "top_edited_documents", "--export", exports["awkward"])

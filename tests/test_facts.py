@@ -27,6 +27,31 @@ def test_unseen_events_are_appended_above_all_stored_keys(spark, data_dir):
     assert all(keys[event_id] > highest for event_id in appended)
 
 
+def test_added_fields_take_only_values_of_their_own_type(spark, data_dir):
+    python_types = {"string": str, "boolean": bool, "bigint": int}
+
+    def extended(row, is_new):
+        payload = value if type(value := by_hand.json_value(row["raw_json"])) is dict else {}
+        return {**row, "is_new": is_new} | {
+            key: payload[key] if type(payload.get(key)) is python_types[kind] else None
+            for key, kind in tables.FURTHER_FIELDS.items()
+        }
+
+    typed = [row for row in exported(data_dir, RAW_EVENTS) if row["event_type"] is not None]
+    stored = {row["event_id"]: extended(row, False) for row in exported(data_dir, EVENTS)}
+    appended = {row["event_id"]: extended(row, True) for row in typed}
+    result = tables.backfill_event_fields(spark, data_dir)
+    assert_same_rows(result.drop("event_pk"), (appended | stored).values())
+    assert_same_rows(result.where("NOT is_new"), stored.values())
+
+
+def test_an_integer_field_refuses_fractions_exponents_quotes_and_overflow(spark):
+    sent = ["5", str(-(2**63)), str(2**63), "5.0", "5e0", '"5"', "true", "[5]"]
+    rows = spark.createDataFrame([(f'{{"n": {text}}}',) for text in sent], "raw_json string")
+    filled = facts.with_fields(rows, [facts.PayloadField("n", "n", "bigint")])
+    assert [n for (n,) in tuples(filled, "n")] == [5, -(2**63), *[None] * 6]
+
+
 def test_appending_the_same_rows_again_changes_nothing(spark, exports):
     store = working_copy(spark, exports["awkward"], EVENTS)
     states = []

@@ -1,21 +1,29 @@
 """The incremental load, end to end. The events and broken files are made up for the tests."""
 
+import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from inktrail.jobs import refresh, reporting, summaries
+from inktrail.jobs.fields import add_event_fields
 from inktrail.jobs.load import Load, TaskOrderError
+from inktrail.operators.facts import PayloadField
 from inktrail.schemas import (
     CORE_TABLES,
+    DAILY_USERS,
+    DOCUMENTS,
     EVENTS,
     FILE_STATS,
     INGESTED_FILES,
     QUARANTINE,
     RAW_EVENTS,
     UNKNOWN_OWNERS,
+    USERS,
 )
 from inktrail.sources.progress import FileCheckpoint
+from inktrail.sources.scratch import scratch_folder
 from inktrail.sources.store import Transaction
 from tests.helpers import at, tuples, write_files
 
@@ -63,9 +71,9 @@ def contents(load):
     return {table.name: sorted(tuples(load.store.read(table)), key=repr) for table in CORE_TABLES}
 
 
-def totals(load, file_list):
+def totals(report):
     """The new files of a run, and the audit, user, document and fact rows after it."""
-    return tuple(load.totals(file_list).first())
+    return tuple(report.totals().first())
 
 
 def stop(*_):
@@ -73,7 +81,13 @@ def stop(*_):
 
 
 def test_a_first_run_fills_every_table_and_feeds_the_reports(load):
-    assert totals(load, load.run()) == (5, 3, 2, 2, 3)
+    report = load.run()
+    assert totals(report) == (5, 3, 2, 2, 3)
+    assert tuples(report.summary()) == [("loaded", 5, 5, 1, 0, 0, 0, 1, 4, 3)]
+    assert dict(tuples(report.skipped_files())) == {
+        "cut-off.json": "invalid_json",
+        "empty.json": "empty",
+    }
 
     stored = load.store.snapshot()
     edited, shared = at("2024-06-03T09:05:30"), at("2024-06-04")
@@ -92,7 +106,7 @@ def test_a_first_run_fills_every_table_and_feeds_the_reports(load):
         ("plan", None, None, edited, edited),
     ]
     assert tuples(stored.read(QUARANTINE), "source_pos", "reason", "raw_json") == [
-        (2, "missing_event_type", '{"event_id":"untyped","note":"kept for resending"}')
+        (2, "missing_event_type", '{"event_id": "untyped", "note": "kept for resending"}')
     ]
     assert sorted(tuples(stored.read(FILE_STATS), "source_file", "status", "accepted")) == [
         ("a-b/c.json", "ok", 1),
@@ -117,23 +131,90 @@ def test_a_first_run_fills_every_table_and_feeds_the_reports(load):
 def test_clocks_at_the_ends_of_the_calendar_leave_the_store_readable(load, landing):
     times = ["0001-01-01T00:00+23:59", "9999-12-31T23:59-23:59", "1582-10-10"]
     write_files(landing, {"clocks.json": [event(t, "user_login", t, "cy") for t in times]})
-    assert totals(load, load.run()) == (6, 6, 3, 2, 6)
+    assert totals(load.run()) == (6, 6, 3, 2, 6)
     summaries.restate_daily_users(load.store)
     years = reporting.run_sql(load.store, "SELECT year(event_date) FROM daily_users ORDER BY 1")
     assert tuples(years) == [(0,), (1582,), (2024,), (2024,), (10000,)]
     assert reporting.standard_reports(load.store, date(2030, 1, 1))["dau"].count() == 1
 
 
-def test_a_missing_folder_is_no_input(spark, tmp_path):
+def test_a_missing_folder_is_no_input_but_is_named(spark, tmp_path, caplog):
     load = Load(spark, *(str(tmp_path / name) for name in ("missing", "store", "checkpoint")))
-    assert totals(load, load.run()) == totals(load, load.run_tasks()) == (0, 0, 0, 0, 0)
+    report = load.run()
+    assert (report.status, load.store.snapshot().version) == ("missing_folder", 0)
+    assert str(tmp_path / "missing") in caplog.text
+    assert totals(report) == totals(load.run_tasks()) == (0, 0, 0, 0, 0)
+
+
+def test_extreme_records_are_stored_exactly_and_hold_up_no_others(load, landing):
+    values = ["[" * 310 + "]" * 310, '{"a":' * 990 + "1" + "}" * 990, "7" * 10_010, "1e400"]
+    values += [r'"cut \ud83d"', f'{{"{"k" * 50_001}": 1}}']
+    sent = {
+        f"{'1' * 39}{n}": f'{{"x": {value}, "event_id": {"1" * 39}{n}, "event_type": "t", '
+        f'"doc_id": "odd{n}", "title": "Odd", "comment": {{"text": "hello"}}}}'
+        for n, value in enumerate(values)
+    }
+    good = [json.dumps(event(n, "user_login", None, "ada")) for n in range(100)]
+    bottomless = '{"event_id": "b", "event_type": "t", "x": %s}' % ("[" * 100_000 + "]" * 100_000)
+    files = {"odd.json": f"[{', '.join([*good, *sent.values()])}]", "deep.json": bottomless}
+    write_files(landing, files)
+
+    report = load.run()
+    assert totals(report) == (7, 109, 2, 8, 109)
+    odd = report.after.read(EVENTS).where("comment_text = 'hello'")
+    assert dict(tuples(odd, "event_id", "raw_json")) == sent
+    assert report.after.read(DOCUMENTS).where("title = 'Odd'").count() == len(sent)
+    assert ("deep.json", "too_deep") in tuples(report.skipped_files())
+    assert ("too_deep", bottomless) in tuples(report.after.read(QUARANTINE), "reason", "raw_json")
+
+
+def test_a_small_load_neither_reads_old_events_nor_rewrites_tables(spark, load, landing, tmp_path):
+    load.run()
+    # Deliberately corrupted, the old segments fail any load that opens them.
+    for table in (RAW_EVENTS, EVENTS):
+        for file in (tmp_path / "store" / table.name).rglob("*.parquet"):
+            file.write_bytes(b"not Parquet")
+    scratch = Path(scratch_folder(spark).removeprefix("file:")).parent
+    folders = set(scratch.iterdir())
+
+    arrivals = [event(id_, "document_edit", "2024-06-09", "bo", doc_id="plan") for id_ in ("new", "edit")]
+    write_files(landing, {"one.json": arrivals})
+    report = load.run()
+    written = {t: report.after.read(t, after=report.before.version) for t in CORE_TABLES}
+    assert [rows.count() for rows in written.values()] == [1, 1, 1, 1]
+    assert tuples(written[EVENTS], "event_pk", "event_id") == [(4, "new")]
+    assert set(scratch.iterdir()) == folders
+
+
+def test_added_fields_are_filled_for_history_and_by_later_loads(load, landing):
+    load.run()
+    summaries.restate_daily_users(load.store)
+    before = contents(load)["events"]
+    added = [PayloadField("heading", "document.title", "string"), PayloadField("n", "title", "string")]
+    add_event_fields(load.store, added)
+    version = load.store.snapshot().version
+    add_event_fields(load.store, added)
+    for refused in [("n", "other", "string"), ("user_id", "uid", "string"), ("m", "m", "date")]:
+        with pytest.raises(ValueError):
+            add_event_fields(load.store, [PayloadField(*refused)])
+    assert load.store.snapshot().version == version
+    assert sorted(tuples(load.store.read(EVENTS).drop("heading", "n")), key=repr) == before
+
+    write_files(landing, SECOND_DELIVERY)
+    filled = load.run().after.read(EVENTS).dropna("all", subset=["heading", "n"])
+    assert sorted(tuples(filled, "event_id", "heading", "n")) == [
+        ("create", "Plan", None),
+        ("share", None, "Memo"),
+    ]
+    summaries.restate_daily_users(load.store)
+    assert sum(n for (n,) in tuples(load.store.read(DAILY_USERS), "n_events")) == 5
 
 
 def test_a_loaded_path_is_not_read_again_even_if_it_changed(load, landing):
     load.run()
     version = load.store.snapshot().version
     write_files(landing, {"cut-off.json": event("mended", "user_login", None, "ada")})
-    assert totals(load, load.run()) == (0, 3, 2, 2, 3)
+    assert totals(load.run()) == (0, 3, 2, 2, 3)
     assert load.store.snapshot().version == version
 
 
@@ -141,7 +222,7 @@ def test_late_events_widen_users_but_leave_stored_facts_and_metadata_alone(load,
     load.run()
     stored_facts = set(contents(load)["events"])
     write_files(landing, SECOND_DELIVERY)
-    assert totals(load, load.run()) == (1, 5, 3, 2, 5)
+    assert totals(load.run()) == (1, 5, 3, 2, 5)
 
     created, edited, commented = at("2024-06-02T08"), at("2024-06-03T09:05:30"), at("2024-06-05T08")
     after = contents(load)
@@ -174,7 +255,7 @@ def test_a_run_that_fails_at_any_write_changes_nothing_and_can_be_repeated(
             patch.setattr(Transaction, "_write", write_then_stop)
             load.run()
         assert contents(load) == before
-    assert totals(load, load.run()) == (1, 5, 3, 2, 5)
+    assert totals(load.run()) == (1, 5, 3, 2, 5)
 
 
 def test_a_stop_between_data_and_checkpoint_doubles_nothing(load, monkeypatch):
@@ -184,7 +265,7 @@ def test_a_stop_between_data_and_checkpoint_doubles_nothing(load, monkeypatch):
     committed = contents(load)
     assert load.progress.read(INGESTED_FILES).isEmpty()
 
-    assert totals(load, load.run()) == (5, 3, 2, 2, 3)
+    assert totals(load.run()) == (5, 3, 2, 2, 3)
     assert contents(load) == committed
     assert [load.store.read(table).count() for table in (FILE_STATS, QUARANTINE)] == [5, 1]
     assert load.progress.read(INGESTED_FILES).count() == 5
@@ -203,18 +284,18 @@ def test_each_task_can_be_retried_and_the_checkpoint_waits_for_the_others(load):
     load.checkpoint(file_list)
     load.checkpoint(file_list)
     assert load.progress.read(INGESTED_FILES).count() == 5
-    assert totals(load, load.run_tasks()) == (0, 3, 2, 2, 3)
+    assert totals(load.run_tasks()) == (0, 3, 2, 2, 3)
     load.checkpoint(file_list)
 
 
 def test_ingesting_alone_leaves_the_transform_for_later(load):
-    assert totals(load, load.run(transform=False)) == (5, 3, 0, 0, 0)
-    assert totals(load, load.run_tasks()) == (0, 3, 2, 2, 3)
+    assert totals(load.run(transform=False)) == (5, 3, 0, 0, 0)
+    assert totals(load.run_tasks()) == (0, 3, 2, 2, 3)
 
 
 def test_an_unknown_owner_is_reported_and_stops_nothing(load, landing):
     write_files(landing, ORPHAN)
-    assert totals(load, load.run()) == (6, 4, 2, 3, 4)
+    assert totals(load.run()) == (6, 4, 2, 3, 4)
     assert tuples(load.store.read(UNKNOWN_OWNERS)) == [("x", "zed", "o")]
 
 
@@ -227,4 +308,4 @@ def test_a_strict_run_is_refused_until_the_owner_acts(load, landing):
     assert load.store.read(RAW_EVENTS).isEmpty() and load.progress.read(INGESTED_FILES).isEmpty()
 
     write_files(landing, {"zed.json": event("z", "user_login", None, "zed")})
-    assert totals(load, load.run()) == (7, 5, 3, 3, 5)
+    assert totals(load.run()) == (7, 5, 3, 3, 5)

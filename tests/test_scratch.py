@@ -3,7 +3,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from inktrail.sources.scratch import materialize, scratch_folder
+from inktrail.session import concurrently
+from inktrail.sources.filesystem import Location
+from inktrail.sources.scratch import materialize, scratch_folder, scratch_scope
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path, monkeypatch):
@@ -20,6 +22,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_scope_frees_what_its_threads_took_and_nothing_else(spark):
+    outside = scratch_folder(spark)
+    with scratch_scope():
+        inside = [scratch_folder(spark), *concurrently(spark, lambda: scratch_folder(spark))]
+    assert [Location(spark, path).exists() for path in (outside, *inside)] == [True, False, False]
+
+
 def test_materialized_rows_are_read_from_files(spark):
     rows = materialize(spark.range(10).withColumn("double", F.col("id") * 2))
     assert rows.inputFiles() and rows.agg(F.sum("double")).first()[0] == 90

@@ -1,8 +1,10 @@
 import pytest
 
 from inktrail import Store
-from inktrail.schemas import CORE_TABLES, EVENTS, MONTH, USERS
+from inktrail.schemas import CORE_TABLES, EVENTS, INGESTED_FILES, MONTH, USERS
 from inktrail.sources.exports import adopt_export, working_copy
+from inktrail.sources.filesystem import Location
+from inktrail.sources.progress import FileCheckpoint
 from inktrail.sources.store import MAX_UPSERT_SEGMENTS, ConcurrentWriteError
 from tests.helpers import at, exported, facts, frame, tuples
 
@@ -68,6 +70,41 @@ def test_the_newest_upsert_wins_also_after_the_segments_are_folded(spark, store)
     assert len(store.snapshot().segments(USERS)) == 2
 
 
+def test_small_upserts_are_folded_without_rewriting_a_large_base(spark, store):
+    with store.transaction() as transaction:
+        transaction.append(USERS, users(spark, *map(str, range(50_000))))
+        for day in ("2024-01-02", "2024-01-01"):
+            transaction.upsert(USERS, users(spark, "7", day, seen=at(day)))
+        base = transaction.segments(USERS)[0]
+        transaction.compact(USERS)
+    assert store.snapshot().segments(USERS)[:-1] == [base]
+    assert store.read(USERS).count() == 50_002
+    assert tuples(store.read(USERS).where("user_id = '7'")) == [("7", None, at("2024-01-01"))]
+
+
+def test_the_last_commit_is_found_whatever_became_of_its_pointer(store, tmp_path, monkeypatch):
+    for number in range(5):
+        with store.transaction() as transaction:
+            transaction.marks["number"] = number
+    pointer = tmp_path / "a store" / "commits" / "latest"
+    with monkeypatch.context() as patch:
+        patch.delattr(Location, "last_match")
+        Location(store.spark, str(pointer)).write_text("2")
+        assert store.snapshot().version == 5
+    pointer.write_text("half written")
+    assert store.snapshot().version == 5
+
+
+def test_the_file_checkpoint_merges_its_lists(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("inktrail.sources.progress.MAX_LISTS", 4)
+    progress = FileCheckpoint(spark, str(tmp_path))
+    lists = [progress.write_list(frame(spark, INGESTED_FILES, [{"source_file": n}])) for n in "abcd"]
+    for file_list in lists:
+        progress.mark_done(file_list)
+    assert len(progress.snapshot().segments(INGESTED_FILES)) == 2
+    assert progress.is_done(lists[0]) and progress.read(INGESTED_FILES).count() == 4
+
+
 def test_each_consumer_takes_new_rows_once(spark, store):
     def take(consumer):
         with store.transaction() as transaction:

@@ -13,12 +13,7 @@ from inktrail.schemas import DOCUMENTS, EVENTS, RAW_EVENTS, USERS
 from inktrail.sources.store import Transaction
 from inktrail.streaming import loads, reports
 from inktrail.streaming.sink import StoreSink
-from inktrail.streaming.sources import (
-    announce_new_files,
-    stream_announced_files,
-    stream_event_files,
-    stream_table,
-)
+from inktrail.streaming.sources import announce, stream_announced_files, stream_table
 from tests.helpers import arrow_table, at, facts, frame, numbered, tuples, write_files
 
 NOON = "2024-04-01T12:00"
@@ -172,25 +167,32 @@ def test_document_metadata_is_frozen_by_the_first_batch_that_names_it(spark, tmp
     assert feed.stored(schemas.STREAMED_DOCUMENTS) == [("d", 4)]
 
 
-def announced(spark, folder):
-    announce_new_files(spark, folder, f"{folder} announcements")
-    return stream_announced_files(spark, folder, f"{folder} announcements")
-
-
-@pytest.mark.parametrize("source", [stream_event_files, announced])
-def test_files_are_ingested_by_arrival_however_old_they_look(spark, tmp_path, source):
-    landing = tmp_path / "landing zone"
-    sink = StoreSink(Store(spark, str(tmp_path / "store")), str(tmp_path / "checkpoint"))
+def test_files_are_ingested_by_arrival_however_old_or_hidden_they_look(spark, tmp_path):
+    landing, store = tmp_path / "landing zone", Store(spark, str(tmp_path / "store"))
 
     def land(files):
         for name, (day, ids) in files.items():
             write_files(landing, {name: [{"event_id": id_, "event_type": EDIT} for id_ in ids]})
             os.utime(landing / name, (at(day).timestamp(),) * 2)
-        loads.ingest_files(source(spark, str(landing)), sink, transform=True).awaitTermination()
-
-    land({"a.json": ("2024-06-02", "12"), "b/c d.json": ("2024-06-01", "1")})
-    land({"old.json": ("2001-01-01", "23"), "skipped.txt": ("2024-06-03", "4")})
-    stored = tuples(sink.store.read(RAW_EVENTS), "event_id", "source_file")
-    assert sorted(stored) == [("1", "b/c d.json"), ("2", "a.json"), ("3", "old.json")]
-    assert sink.store.read(EVENTS).count() == 3
-    assert sink.store.read(schemas.FILE_STATS).count() == 3
+        loads.follow_folder(store, str(landing), str(tmp_path / "checkpoint"))
+
+    land({})
+    land({"_a.json": ("2024-06-02", "12"), "_b/c d.json": ("2024-06-01", "1")})
+    land({".old.json": ("2001-01-01", "23"), "skipped.txt": ("2024-06-03", "4")})
+    land({})
+    stored = tuples(store.read(RAW_EVENTS), "event_id", "source_file")
+    assert sorted(stored) == [("1", "_b/c d.json"), ("2", "_a.json"), ("3", ".old.json")]
+    assert store.read(EVENTS).count() == 3
+    assert store.read(schemas.FILE_STATS).count() == 3
+    assert store.snapshot().version == 2
+
+
+def test_the_announced_arrival_counts_and_not_the_modification_time(spark, tmp_path):
+    landing, announcements = str(tmp_path / "landing"), str(tmp_path / "announcements")
+    arrivals = {"a.json": at("2024-06-02"), "b.json": at("2024-06-01")}
+    write_files(tmp_path / "landing", dict.fromkeys(arrivals, {"event_id": 1, "event_type": EDIT}))
+    listing = spark.createDataFrame(arrivals.items(), ["source_file", "landed_at"])
+    announce(listing.selectExpr("*", "46 AS n_bytes"), announcements)
+    sink = StoreSink(Store(spark, str(tmp_path / "store")), str(tmp_path / "checkpoint"))
+    loads.ingest_files(stream_announced_files(spark, landing, announcements), sink).awaitTermination()
+    assert tuples(sink.store.read(RAW_EVENTS), "source_file") == [("b.json",)]
