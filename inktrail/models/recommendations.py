@@ -17,6 +17,7 @@ from inktrail.operators.ordered import scan_in_order
 from inktrail.sources.scratch import materialize
 
 HALF_LIFE_DAYS = 14
+TEAM_RESOLUTION = 0.03
 
 _PAIR = ["user_id", "document_id"]
 _EVERYONE = 0
@@ -29,20 +30,10 @@ def _node(column: str) -> Column:
 
 
 def _teams(history: DataFrame) -> DataFrame:
-    """Each user's `team`, and `n_used`, the number of documents in their history.
-
-    A link counts less the more links its ends have, so that service accounts and company-wide
-    documents do not glue teams together.
-    """
+    """Each user's `team`, and `n_used`, the number of documents in their history."""
     users = history.groupBy("user_id").agg(F.count("*").alias("n_used"))
-    documents = history.groupBy("document_id").agg(F.count("*").alias("n_users"))
-    counted = join_lookup(join_lookup(history, users, ["user_id"]), documents, ["document_id"])
-    links = counted.select(
-        _node("user_id").alias("user"),
-        _node("document_id").alias("document"),
-        F.ceil(_WEIGHT_UNITS / (F.sqrt("n_used") * F.sqrt("n_users"))).alias("weight"),
-    )
-    teams = find_communities(both_directions(links), moves_per_level=(3, 3)).toDF("node", "team")
+    links = history.select(*map(_node, _PAIR), F.lit(1)).toDF("user", "document", "uses")
+    teams = find_communities(both_directions(links), TEAM_RESOLUTION).toDF("node", "team")
     return users.withColumn("node", _node("user_id")).join(teams, "node").drop("node")
 
 
@@ -55,7 +46,7 @@ def _charts(history: DataFrame, memberships: DataFrame) -> DataFrame:
         .agg((-F.sum(interest)).alias("disinterest"))
     )
     order = ["disinterest", "document_id"]
-    return scan_in_order(materialize(entries), ["team"], order, totals={"position": F.lit(1)})
+    return scan_in_order(entries, ["team"], order, totals={"position": F.lit(1)})
 
 
 def _positions_to_try(memberships: DataFrame, k: int) -> DataFrame:

@@ -1,11 +1,15 @@
 """Communities: groups of nodes that are linked mostly among themselves.
 
-This is the Louvain method (Blondel et al., 2008) with all nodes moving at once. Nodes join the
-neighbouring community that raises modularity most; communities then become the nodes of a smaller
-graph, and the same is done there.
+The objective is the constant Potts model (Traag et al., 2011): the weight of the links inside
+communities, less a fixed price for every pair of nodes in one. It has no term for the graph as a
+whole, so a team is the same team however many other people there are.
+
+It is raised by the Louvain method (Blondel et al., 2008) with all nodes moving at once. Nodes join
+the neighbouring community that gains most; communities then become the nodes of a smaller graph.
+Both steps repeat until they gain nothing.
 """
 
-from collections.abc import Sequence
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +18,12 @@ from inktrail.operators.graph import share_steps
 from inktrail.operators.keyed import join_lookup
 from inktrail.sources.scratch import materialize
 
+# Weights are whole numbers of these units, so their sums do not depend on the order of the rows.
+_UNITS = 10_000
 
-def both_directions(links: DataFrame) -> DataFrame:
-    """Rows of two ends and a weight, as edges from each `node` to its `neighbour`.
 
-    Weights are whole numbers, so their sums, and with them the communities, do not depend on the
-    order of the rows.
-    """
+def both_directions(links: DataFrame) -> DataFrame:
+    """Rows of two ends and a count, as edges from each `node` to its `neighbour` with a `weight`."""
     one, other, weight = links.columns
     ends = [
         F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour"))
@@ -29,77 +32,95 @@ def both_directions(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(*ends)), F.col(weight).cast("bigint").alias("weight"))
 
 
-def _move(edges: DataFrame, nodes: DataFrame, crowding: float, upward: bool) -> DataFrame:
-    """Let every node join its best neighbouring community, if that beats staying.
+def _summed(edges: DataFrame) -> DataFrame:
+    between = edges.where(F.col("node") != F.col("neighbour"))
+    return materialize(between.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
 
-    A `volume` is the summed degree of a community. Nodes only move towards larger volumes, or only
-    towards smaller ones, so that two neighbours cannot swap places for ever.
+
+def _ties(edges: DataFrame) -> DataFrame:
+    """Weigh each edge as a tie: 1 between equals, and up to 2 if it is used often.
+
+    A tie counts less the more its ends differ in their numbers of contacts, so that a service
+    account or a company-wide document does not glue teams together.
     """
-    offered = nodes.select(
-        F.col("node").alias("neighbour"),
-        F.col("community").alias("offer"),
-        F.col("volume").alias("offer_volume"),
-    )
+    contacts = edges.groupBy("node").count()
+    for end in ("node", "neighbour"):
+        edges = join_lookup(edges, contacts.toDF(end, f"{end}_contacts"), [end])
+    both = ["node_contacts", "neighbour_contacts"]
+    strength = F.sqrt(F.least(*both) / F.greatest(*both)) * (2 - 1 / F.col("weight"))
+    return materialize(edges.select("node", "neighbour", F.ceil(_UNITS * strength).alias("weight")))
+
+
+def _weigh_moves(edges: DataFrame, nodes: DataFrame, price: int, upward: bool) -> DataFrame:
+    """Each node's `gain` from its community, whether it `could_gain` more, and its `chosen` one.
+
+    A `volume` is the summed `size` of a community's nodes. Nodes only choose larger volumes, or
+    only smaller ones, so that two neighbours cannot swap places for ever.
+    """
+    volumes = nodes.groupBy("community").agg(F.sum("size").alias("volume"))
+    nodes = join_lookup(nodes, volumes, ["community"])
+    offered = nodes.select("node", "community", "volume").toDF("neighbour", "offer", "offer_volume")
     pulls = (
         join_lookup(edges, offered, ["neighbour"])
         .groupBy("node", "offer", "offer_volume")
-        .agg(F.sum(F.when(F.col("node") != F.col("neighbour"), F.col("weight"))).alias("pull"))
+        .agg(F.sum("weight").alias("pull"))
     )
-    cost = F.col("degree") * crowding
+    cost = F.col("size") * price
     here, there = F.struct("volume", "community"), F.struct("offer_volume", "offer")
-    gain = (F.col("pull") - cost * F.col("offer_volume")).alias("gain")
-    best = F.max(F.when(there > here if upward else there < here, F.struct(gain, "offer")))
+    offer = F.struct((F.col("pull") - cost * F.col("offer_volume")).alias("gain"), "offer")
+    allowed = F.max(F.when(there > here if upward else there < here, offer))
     held = F.coalesce(F.sum(F.when(there == here, F.col("pull"))), F.lit(0))
-    gain_of_staying = held - cost * (F.col("volume") - F.col("degree"))
-    chosen = F.when(best["gain"] > gain_of_staying, best["offer"]).otherwise(F.col("community"))
-    moved = materialize(
+    gain = held - cost * (F.col("volume") - F.col("size"))
+    chosen = F.when(allowed["gain"] > gain, allowed["offer"]).otherwise(F.col("community"))
+    could_gain = F.max(F.when(there != here, offer["gain"])) > gain
+    return materialize(
         join_lookup(pulls, nodes, ["node"])
         .groupBy(nodes.columns)
-        .agg(chosen.alias("chosen"))
-        .select("node", "degree", F.col("chosen").alias("community"))
+        .agg(gain.alias("gain"), could_gain.alias("could_gain"), chosen.alias("chosen"))
     )
-    volumes = moved.groupBy("community").agg(F.sum("degree").alias("volume"))
-    return join_lookup(moved, volumes, ["community"])
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their communities."""
-    joined = join_lookup(rows, labels.toDF(column, "label"), [column])
-    return joined.withColumn(column, F.col("label")).select(rows.columns)
+def _settle(edges: DataFrame, sizes: DataFrame, price: int) -> DataFrame | None:
+    """Move nodes until neither direction raises the objective. None if they are best left alone."""
+    nodes = sizes.withColumn("community", F.col("node"))
+    best, highest, setbacks = None, 0, -1
+    for upward in cycle([True, False]):
+        moves = _weigh_moves(edges, nodes, price, upward)
+        objective, could_gain = moves.agg(F.sum("gain"), F.bool_or("could_gain")).first()
+        setbacks += 1
+        if (objective or 0) > highest:
+            best, highest, setbacks = nodes, objective, 0
+        if not could_gain or setbacks == 2:
+            return best
+        nodes = moves.select("node", "size", F.col("chosen").alias("community"))
 
 
-def _degrees(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.sum("weight").alias("degree"))
+def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in `column` by their communities, if they have one."""
+    joined = join_lookup(rows, labels.toDF(column, "label"), [column], "left")
+    return joined.withColumn(column, F.coalesce("label", column)).select(rows.columns)
 
 
-def find_communities(
-    edges: DataFrame, moves_per_level: Sequence[int] = (3, 3, 2), horizon: int = 400
-) -> DataFrame:
-    """The `community` of every `node` of a weighted graph whose edges come in both directions.
+def find_communities(edges: DataFrame, resolution: float) -> DataFrame:
+    """The `community` of every `node` of a graph whose counted edges come in both directions.
 
-    Plain modularity compares each link with chance in the whole graph, so in a huge one a single
-    link would merge two teams. Here chance is reckoned among at most `horizon` nodes, which keeps
-    the size of a community independent of the size of the graph.
+    Two groups form one community if the ties between them, per pair of their members, exceed the
+    `resolution`.
     """
-    edges = materialize(edges)
-    nearby_volume = F.sum("degree") / F.greatest(F.count("*") / horizon, F.lit(1))
-    crowding = 1 / (_degrees(edges).agg(nearby_volume).first()[0] or 1)
-    membership = labels = None
-    for moves in moves_per_level:
-        if labels is not None:
-            merged = _relabel(_relabel(edges, "node", labels), "neighbour", labels)
-            edges = materialize(
-                merged.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
-            )
-        nodes = _degrees(edges).withColumns({"community": F.col("node"), "volume": F.col("degree")})
-        for move in range(moves):
-            nodes = _move(edges, nodes, crowding, upward=move % 2 == 0)
-        labels = nodes.select("node", "community")
-        membership = labels if membership is None else _relabel(membership, "community", labels)
-    return membership
-
-
-def sharing_communities(events: DataFrame) -> DataFrame:
+    edges = _ties(_summed(edges))
+    membership = edges.select("node", F.col("node").alias("community")).distinct()
+    while True:
+        membership = materialize(membership)
+        sizes = membership.groupBy("community").count().toDF("node", "size")
+        settled = _settle(edges, sizes, round(resolution * _UNITS))
+        if settled is None:
+            return membership
+        labels = settled.select("node", "community")
+        membership = _relabel(membership, "community", labels)
+        edges = _summed(_relabel(_relabel(edges, "node", labels), "neighbour", labels))
+
+
+def sharing_communities(events: DataFrame, resolution: float = 0.05) -> DataFrame:
     """Working teams: each person's community in the sharing graph, weighted by share events.
 
     A community takes its smallest member's id. `inside_share` is the part of the person's sent and
@@ -109,7 +130,7 @@ def sharing_communities(events: DataFrame) -> DataFrame:
     edges = both_directions(links)
     # The search shuffles its nodes many times, so it runs on their hashes instead of their ids.
     hashed = edges.withColumns({end: F.xxhash64(end) for end in ("node", "neighbour")})
-    found = find_communities(hashed)
+    found = find_communities(hashed, resolution)
     people = edges.select("node", F.xxhash64("node").alias("community")).distinct()
     members = materialize(_relabel(people, "community", found))
     teams = members.groupBy("community").agg(
