@@ -1,13 +1,10 @@
 """How far each document travels from its owner through shares and reshares.
 
-Every document is its own small graph, so nearly all are searched inside a task, in one pass at any
-depth. Only those with too many shares for that are searched level by level with joins.
+All documents are searched at once, with joins. Most people get a document from a single sender, so
+steps first skip over them, doubling in length with every pass. The search itself then takes only one
+pass per junction on the longest chain, and each document leaves it as soon as it is finished.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,80 +12,70 @@ from inktrail.operators.graph import share_steps
 from inktrail.operators.keyed import join_lookup
 from inktrail.sources.scratch import materialize, scratch_folder
 
-_REACHED = "document_id string, user_id string, hops int, via_user_id string"
-
+_HOLDER = ["document_id", "user_id"]
+_SOURCE = ["document_id", "source"]
 
-def _search_in_tasks(steps: DataFrame, owners: DataFrame) -> DataFrame:
-    """A breadth-first search per document. The caller bounds the number of steps of each."""
-    text = pa.string()
-    schema = pa.schema(dict(document_id=text, user_id=text, hops=pa.int32(), via_user_id=text))
 
-    def reach(document_id: str, owner_user_id: str, links: list[list[str]]) -> Iterator[dict]:
-        sent_to = defaultdict(list)
-        for sender, recipient in links:
-            sent_to[sender].append(recipient)
-        seen, level, hops = {owner_user_id}, [owner_user_id], 0
-        while level:
-            senders, level, hops = sorted(level), [], hops + 1
-            for sender in senders:
-                for person in set(sent_to[sender]) - seen:
-                    seen.add(person)
-                    level.append(person)
-                    yield dict(zip(schema.names, (document_id, person, hops, sender)))
+def _skip_single_senders(steps: DataFrame) -> DataFrame:
+    """Lengthen each step backwards until its `source` is no `relay`, a person with one sender.
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [row for document in batch.to_pylist() for row in reach(**document)]
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return (
-        join_lookup(steps, owners, ["document_id"])
-        .groupBy("document_id", "owner_user_id")
-        .agg(F.collect_list(F.array("sender", "recipient")).alias("links"))
-        .mapInArrow(search, _REACHED)
-    )
-
-
-def _search_with_joins(steps: DataFrame, owners: DataFrame) -> DataFrame:
-    """One breadth-first search over all documents at once, until no chain grows any more."""
-    spark = steps.sparkSession
-    holder = ["document_id", "user_id"]
-    steps = materialize(join_lookup(steps, owners, ["document_id"], "left_semi"))
-    frontier = owners.select(
-        "document_id",
-        F.col("owner_user_id").alias("user_id"),
-        F.lit(0).alias("hops"),
-        F.lit(None).cast("string").alias("via_user_id"),
-    )
-    # Each level is appended to one table, so the plans stay the same size at any depth.
-    table, hops = scratch_folder(spark), 0
-    while True:
-        frontier.write.mode("append").parquet(table)
-        reached = spark.read.schema(_REACHED).parquet(table)
-        newest = reached.where(F.col("hops") == hops).select(holder).toDF("document_id", "sender")
-        if newest.isEmpty():
-            return reached.where(F.col("hops") > 0)
-        hops += 1
-        frontier = (
-            join_lookup(steps, newest, newest.columns, "left_semi")
-            .groupBy("document_id", F.col("recipient").alias("user_id"))
-            .agg(F.lit(hops).alias("hops"), F.min("sender").alias("via_user_id"))
-            .join(reached, holder, "left_anti")
-        )
+    Relays in a closed ring never get there, and are out of the owner's reach anyway.
+    """
+    senders = steps.groupBy(_HOLDER).agg((F.count("*") == 1).alias("to_relay"))
+    steps = join_lookup(steps, senders, _HOLDER)
+    steps = join_lookup(steps, senders.toDF(*_SOURCE, "from_relay"), _SOURCE, "left")
+    steps, waiting = materialize(steps), None
+    while (still_waiting := steps.where("from_relay").count()) not in (0, waiting):
+        earlier = F.struct("source", "hops", "from_relay").alias("earlier")
+        into_relays = steps.where("to_relay").select(*_HOLDER, earlier).toDF(*_SOURCE, "earlier")
+        longer = {
+            "source": F.coalesce("earlier.source", "source"),
+            "hops": F.col("hops") + F.coalesce("earlier.hops", F.lit(0)),
+            "from_relay": F.col("earlier.from_relay"),
+        }
+        joined = join_lookup(steps, into_relays, _SOURCE, "left")
+        steps, waiting = materialize(joined.withColumns(longer).drop("earlier")), still_waiting
+    return steps
 
 
-def share_chain_depth(
-    events: DataFrame, documents: DataFrame, max_steps_in_task: int = 20_000
-) -> DataFrame:
+def share_chain_depth(events: DataFrame, documents: DataFrame) -> DataFrame:
     """Everyone whom a document reached from its owner, with the fewest `hops` it took.
 
     `via_user_id` is the last sender on such a shortest chain; ties go to the smallest id.
     """
-    steps = materialize(share_steps(events).distinct())
-    owned = documents.select("document_id", "owner_user_id").dropna()
-    owners = steps.groupBy("document_id").count().join(owned, "document_id")
-    fits = F.col("count") <= max_steps_in_task
-    reached = _search_in_tasks(steps, owners.where(fits))
-    if owners.where(~fits).isEmpty():
-        return reached
-    return reached.unionByName(_search_with_joins(steps, owners.where(~fits)))
+    owners = documents.select("document_id", "owner_user_id").dropna()
+    steps = materialize(
+        join_lookup(share_steps(events).distinct(), owners, ["document_id"])
+        .where(F.col("recipient") != F.col("owner_user_id"))
+        .select(
+            "document_id",
+            "owner_user_id",
+            F.col("sender").alias("source"),
+            F.col("recipient").alias("user_id"),
+            F.lit(1).alias("hops"),
+            F.col("sender").alias("via_user_id"),
+        )
+    )
+    steps = _skip_single_senders(steps)
+
+    columns = [*_HOLDER, "hops", "via_user_id"]
+    reached = steps.where(F.col("source") == F.col("owner_user_id"))
+    reached = reached.select(*columns, F.lit(True).alias("is_new"))
+    finished = scratch_folder(events.sparkSession)
+    while not (frontier := reached.where("is_new")).isEmpty():
+        starts = frontier.select(*_HOLDER, "hops").toDF(*_SOURCE, "hops_before")
+        offers = join_lookup(steps, starts, _SOURCE).select(
+            *_HOLDER, F.col("hops") + F.col("hops_before"), "via_user_id", F.lit(True)
+        )
+        growing = frontier.select("document_id").distinct()
+        done, kept = (join_lookup(reached, growing, ["document_id"], how) for how in ("anti", "semi"))
+        done.write.mode("append").parquet(finished)
+        reached = materialize(
+            kept.select(*columns, F.lit(False).alias("is_new"))
+            .union(offers)
+            .groupBy(_HOLDER)
+            .agg(F.min(F.struct("hops", "via_user_id", "is_new")).alias("best"))
+            .select(*_HOLDER, "best.*")
+        )
+    earlier = events.sparkSession.read.schema(reached.schema).parquet(finished)
+    return earlier.union(reached).select(columns)
