@@ -49,11 +49,11 @@ def scan_in_order(
     """Walk each key's rows by ascending `order` and add the named columns.
 
     `totals` are sums of a non-null value up to and including the row. `previous` are the last
-    non-null value on an earlier row. Keys must not be null. `rows` is evaluated several times, so
-    materialize it if it is costly.
+    non-null value on an earlier row. Keys must not be null. `rows` is evaluated once and written to
+    scratch space, so it should have only the columns that are needed.
     """
     totals, previous = totals or {}, previous or {}
-    sliced = with_slices(rows, keys, order)
+    sliced = with_slices(materialize(rows), keys, order)
 
     summaries = (
         sliced.where("_is_cut")

@@ -135,7 +135,7 @@ def peak_concurrent_sessions(events: DataFrame) -> DataFrame:
     closing = F.struct(
         (F.unix_micros("session_end_ts") + 1).alias("micros"), F.lit(-1).alias("change")
     )
-    changes = materialize(
+    changes = (
         logged_sessions(events)
         .select(F.inline(F.array(opening, closing)))
         .groupBy("micros")
@@ -173,7 +173,7 @@ def session_duration_by_device(events: DataFrame) -> DataFrame:
         "session_duration_seconds",
     )
     timeline = scan_in_order(
-        materialize(logins.unionByName(sessions, allowMissingColumns=True)),
+        logins.unionByName(sessions, allowMissingColumns=True),
         ["user_id"],
         ["event_ts", "is_session", "tie_break"],
         previous={"last_device": F.col("login_device")},

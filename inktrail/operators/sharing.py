@@ -7,7 +7,9 @@ from inktrail.event_types import EDIT, SHARE
 from inktrail.functions.counts import only_for, share_recipient
 from inktrail.functions.times import MICROS_PER_SECOND, seconds_between, time_cell
 from inktrail.operators.filters import filter_events
+from inktrail.operators.keyed import join_lookup
 from inktrail.operators.ordered import scan_in_order
+from inktrail.sources.scratch import materialize
 
 
 def addressed_shares(events: DataFrame) -> DataFrame:
@@ -19,10 +21,11 @@ def share_response_time(events: DataFrame) -> DataFrame:
     """For each share, the type and delay of the recipient's first later action on the document.
 
     Shares and actions are merged into one timeline per document and person, which is walked from
-    the future to the past. The last action passed on the way to a share is its response.
+    the future to the past. The last action passed on the way to a share is its response. Timelines
+    without a share are dropped before anything is sorted.
     """
     is_action = F.col("role") == 1
-    entries = (
+    entries = materialize(
         filter_events(events, not_null=["document_id", "event_ts"])
         .select("*", F.posexplode(F.array(share_recipient(), "user_id")).alias("role", "person"))
         .where(F.col("person").isNotNull())
@@ -36,9 +39,10 @@ def share_response_time(events: DataFrame) -> DataFrame:
             F.when(is_action, F.struct("event_type", "event_ts")).alias("action"),
         )
     )
+    pair = ["document_id", "person"]
     timeline = scan_in_order(
-        entries,
-        ["document_id", "person"],
+        join_lookup(entries, entries.where(~is_action).select(pair).distinct(), pair, "left_semi"),
+        pair,
         ["time_left", "role", "keys_left"],
         previous={"response": F.col("action")},
     )

@@ -10,6 +10,12 @@ from inktrail.operators.keyed import join_lookup
 from inktrail.operators.ordered import scan_in_order
 from inktrail.sources.scratch import materialize
 
+# The numbers of parts that audiences are dealt into grow by this factor.
+_PARTS_GROWTH = 1.25
+
+# A signature of fewer users could be shared by unrelated teams, so it also names a rare user.
+_TELLING_USERS = 3
+
 
 def _at_least(part: Column, ratio: Fraction, whole: Column) -> Column:
     return part * ratio.denominator >= whole * ratio.numerator
@@ -18,17 +24,15 @@ def _at_least(part: Column, ratio: Fraction, whole: Column) -> Column:
 def _name_audiences(members: DataFrame, min_users: int) -> DataFrame:
     """Each document's `size` and `audience`: the first document that has exactly its users.
 
-    Equal sets are recognized by a 128-bit fingerprint. `bitmap` has one hashed bit per user.
+    Equal sets are recognized by a 128-bit fingerprint.
     """
     fingerprint = ["size", "low_hash", "high_hash"]
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash("user_id"))
     documents = (
         members.groupBy("document_id")
         .agg(
             F.count("*").alias("size"),
             F.bit_xor(F.xxhash64(F.lit(0), "user_id")).alias("low_hash"),
             F.bit_xor(F.xxhash64(F.lit(1), "user_id")).alias("high_hash"),
-            F.bit_or(bit).alias("bitmap"),
         )
         .where(F.col("size") >= min_users)
     )
@@ -36,38 +40,69 @@ def _name_audiences(members: DataFrame, min_users: int) -> DataFrame:
     return join_lookup(documents, names, fingerprint).drop("low_hash", "high_hash")
 
 
-def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of audiences that share one of their rarest users and could be similar enough.
+def _rarest_users(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """So many of each audience's users, rarest first, that similar audiences have one in common."""
+    reach = members.groupBy("user_id").agg(F.count("*").alias("reach"))
+    counted = join_lookup(members, reach, ["user_id"])
+    ranked = scan_in_order(counted, ["audience"], ["reach", "user_id"], {"position": F.lit(1)})
+    rest = F.col("size") - F.col("position") + 1
+    return ranked.where(_at_least(rest, threshold, F.col("size"))).select("audience", "user_id")
+
 
-    With users in one global order, two sets can only reach the threshold if their first few users
-    overlap (Xiao et al., 2008). Rare users come first, so an account that touches a third of all
-    documents pairs up none of them.
+def _signatures(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Hashes of each part of each audience: the part as it `is_whole`, and less each of its users.
+
+    Users are dealt by hash into so many parts that two similar audiences differ in one of them by
+    one user at most (Deng et al., 2015). The larger audience decides how many, so each is dealt
+    for every number that a partner could need.
     """
-    reach = members.groupBy("user_id").agg(F.count("*").alias("reach"))
-    ranked = scan_in_order(
-        materialize(join_lookup(members, reach, ["user_id"])),
-        ["audience"],
-        ["reach", "user_id"],
-        totals={"position": F.lit(1)},
+
+    def level(size: Column) -> Column:
+        differing = size * (threshold.denominator - threshold.numerator)
+        needed = F.floor(differing / (threshold.denominator + threshold.numerator)) + 1
+        return F.ceil(F.log(_PARTS_GROWTH, needed))
+
+    size, n_parts, user_hash = F.col("size"), F.col("n_parts"), F.xxhash64("user_id")
+    levels = F.sequence(level(size), level(size * threshold.denominator / threshold.numerator))
+    counts = F.array_distinct(F.transform(levels, lambda n: F.floor(F.pow(_PARTS_GROWTH, n))))
+    deal, part = ["audience", "size", "n_parts"], ["audience", "size", "n_parts", "part"]
+    dealt = members.withColumn("n_parts", F.explode(counts)).select(
+        *deal, F.pmod(user_hash, n_parts).alias("part"), user_hash.alias("user_hash")
     )
-    rest = F.col("size") - F.col("position") + 1
-    rarest = materialize(
-        ranked.withColumn("rest", rest).where(_at_least(rest, threshold, F.col("size")))
+    all_parts = dealt.select(deal).distinct()
+    all_parts = all_parts.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    whole = (
+        dealt.unionByName(all_parts, allowMissingColumns=True)
+        .groupBy(part)
+        .agg(F.coalesce(F.bit_xor("user_hash"), F.lit(0)), F.count("user_hash"), F.lit(True))
+        .toDF(*part, "hash", "n_users", "is_whole")
     )
+    less_one = dealt.join(whole, part).select(
+        *part, F.col("hash").bitwiseXOR(F.col("user_hash")), F.col("n_users") - 1, F.lit(False)
+    )
+
+    hashes, is_telling = materialize(whole.union(less_one)), F.col("n_users") >= _TELLING_USERS
+    narrowed = hashes.where(~is_telling).join(_rarest_users(members, threshold), "audience")
+    signature = F.xxhash64("n_parts", "part", "hash", "user_id").alias("signature")
+    signed = hashes.where(is_telling).unionByName(narrowed, allowMissingColumns=True)
+    return materialize(signed.select("audience", "size", "is_whole", signature))
+
+
+def signature_matches(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row for each signature that two audiences share. Every similar pair has at least one.
 
-    needed = threshold / (1 + threshold)
-    sizes = F.col("a.size") + F.col("b.size")
-    differing = F.bit_count(F.col("a.bitmap").bitwiseXOR(F.col("b.bitmap")))
-    smaller = rarest.where(_at_least(F.col("rest"), 2 * needed, F.col("size")))
+    A signature stands for several users together, so even within one small team, few dissimilar
+    audiences share one. `members` has the `audience`, its `size` and a `user_id`.
+    """
+    signatures = _signatures(members, threshold)
+    audiences, sizes = ["a.audience", "b.audience"], ["a.size", "b.size"]
     return (
-        smaller.alias("a")
-        .join(rarest.alias("b"), "user_id")
-        .where(F.struct("a.size", "a.audience") < F.struct("b.size", "b.audience"))
-        .where(_at_least(F.least("a.rest", "b.rest"), needed, sizes))
-        .where(_at_least(sizes - differing, 2 * needed, sizes))
-        .select(F.col("a.audience").alias("one"), F.col("b.audience").alias("other"), sizes)
-        .toDF("one", "other", "sizes")
-        .distinct()
+        signatures.where("is_whole")
+        .alias("a")
+        .join(signatures.alias("b"), "signature")
+        .where(F.col("a.audience") != F.col("b.audience"))
+        .select(F.least(*audiences), F.greatest(*audiences), F.least(*sizes), F.greatest(*sizes))
+        .toDF("one", "other", "smaller", "larger")
     )
 
 
@@ -83,10 +118,16 @@ def similar_audience_documents(
     everyone = materialize(filter_events(events, not_null=pair).select(pair).distinct())
     documents = materialize(_name_audiences(everyone, min_users))
     audiences = documents.where(F.col("document_id") == F.col("audience"))
-    members = join_lookup(everyone, audiences, ["document_id"]).drop("document_id")
+    members = materialize(join_lookup(everyone, audiences, ["document_id"]).drop("document_id"))
 
     users_of = members.select("audience", "user_id")
-    probes = join_lookup(_candidates(members, threshold), users_of.toDF("one", "user_id"), ["one"])
+    candidates = (
+        signature_matches(members, threshold)
+        .where(_at_least(F.col("smaller"), threshold, F.col("larger")))
+        .select("one", "other", (F.col("smaller") + F.col("larger")).alias("sizes"))
+        .distinct()
+    )
+    probes = join_lookup(candidates, users_of.toDF("one", "user_id"), ["one"])
     common, joint = F.col("common_users"), F.col("sizes") - F.col("common_users")
     similar = (
         join_lookup(probes, users_of.toDF("other", "user_id"), ["other", "user_id"], "left_semi")

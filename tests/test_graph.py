@@ -1,23 +1,15 @@
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations, pairwise
 
 import pytest
 
 from inktrail.event_types import SHARE
 from inktrail.operators import chains, communities, graph, similarity
-from inktrail.plans import sharing, sql
+from inktrail.plans import sharing
 from inktrail.schemas import DOCUMENTS, EVENTS
-from inktrail.sources.exports import read_export
-from tests.helpers import (
-    assert_matches_sql,
-    assert_same_rows,
-    dicts,
-    exported,
-    facts,
-    frame,
-    tuples,
-)
+from tests.helpers import assert_same_rows, dicts, exported, facts, frame, tuples
 
 
 def shares(spark, links, document="d"):
@@ -83,11 +75,34 @@ def test_a_chain_is_followed_to_any_depth(spark):
     assert tuples(found) == [("d", b, hops, a) for hops, (a, b) in enumerate(links, start=1)]
 
 
-@pytest.mark.parametrize("export, limit", [("sf0.01", 4), ("awkward", 0)])
-def test_documents_too_large_for_a_task_give_the_same_chains(spark, exports, export, limit):
-    events, documents = (read_export(spark, exports[export], t) for t in (EVENTS, DOCUMENTS))
-    found = chains.share_chain_depth(events, documents, max_steps_in_task=limit)
-    assert_matches_sql(found, exports[export], sql.statements()["share_chain_depth"])
+def test_tangled_chains_agree_with_a_breadth_first_search(spark):
+    rng = random.Random(5)
+    rows, expected = [], []
+    for document in map(str, range(40)):
+        links = {tuple(f"p{rng.randrange(25)}" for _ in "ab") for _ in range(rng.randrange(20, 50))}
+        rows += [
+            {"event_type": SHARE, "user_id": a, "shared_with_user_id": b, "document_id": document}
+            for a, b in links
+        ]
+        hops = {"p0": 0}
+        for depth in range(25):
+            for a, b in sorted(links):
+                if hops.get(a) == depth and b not in hops:
+                    hops[b] = depth + 1
+                    expected.append((document, b, depth + 1, a))
+    owners = [{"document_id": str(n), "owner_user_id": "p0"} for n in range(40)]
+    found = chains.share_chain_depth(facts(spark, rows), frame(spark, DOCUMENTS, owners))
+    assert sorted(tuples(found)) == sorted(expected)
+
+
+@pytest.mark.parametrize("n_pairs", [150, 2000])
+def test_teams_of_any_size_and_activity_stay_whole_beside_unrelated_pairs(spark, n_pairs):
+    shapes = [(40, 1), (120, 1), (12, 30), (4, 1), (4, 200), *[(2, 1)] * n_pairs]
+    teams = [[f"p{team}-{n:03}" for n in range(size)] for team, (size, _) in enumerate(shapes)]
+    links = [pair for team, (_, n) in zip(teams, shapes) for pair in [*combinations(team, 2)] * n]
+    links += [(one[0], other[1]) for one, other in pairwise(teams[:4])]
+    found = tuples(communities.sharing_communities(shares(spark, links)), "user_id", "community_id")
+    assert dict(found) == {person: team[0] for team in teams for person in team}
 
 
 def test_planted_teams_are_found_despite_a_service_account(spark):
@@ -132,6 +147,15 @@ def test_communities_describe_themselves_correctly(spark, exports, data_dir):
         assert inside.total() / len(edges) - by_chance > 0.7
 
 
+def test_within_one_team_only_similar_audiences_meet(spark):
+    rng = random.Random(4)
+    audiences = {frozenset(rng.sample(range(40), rng.choice([5, 6]))) for _ in range(10_000)}
+    n_similar = sum(users - {user} in audiences for users in audiences for user in users)
+    rows = [(n, len(users), str(user)) for n, users in enumerate(audiences) for user in users]
+    members = spark.createDataFrame(rows, ["audience", "size", "user_id"])
+    assert similarity.signature_matches(members, Fraction(4, 5)).count() == n_similar > 100
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.5])
 def test_every_similar_pair_is_found_among_overlapping_audiences(spark, threshold):
     rng = random.Random(3)
