@@ -9,8 +9,6 @@ from inktrail.models.classifier import fit_probability
 from inktrail.operators.filters import before, user_activity
 from inktrail.sources.scratch import materialize
 
-TRAINING_PERIODS = 2
-
 
 def _features() -> list[Column]:
     counts = ["active_days", "recent_days", "all_days", "recent_events", "days_away", "days_known"]
@@ -18,18 +16,23 @@ def _features() -> list[Column]:
 
 
 def predict_user_churn(
-    events: DataFrame, cutoff: date, lookback_days: int = 30, horizon_days: int = 14
+    events: DataFrame,
+    cutoff: date,
+    lookback_days: int = 30,
+    horizon_days: int = 14,
+    training_periods: int = 2,
 ) -> DataFrame:
     """For each user active shortly before `cutoff`, the chance of no event in the days after it.
 
-    Nothing from the cut-off on is read. The model learns from earlier cut-offs, one horizon apart,
-    whose outcomes are already known; one aggregation describes every user as of each of them.
+    Nothing from the cut-off on is read. The model learns from `training_periods` earlier cut-offs,
+    one horizon apart, whose outcomes are already known. That bounds the labelled rows at so many
+    per user. One aggregation describes every user as of each cut-off.
     """
     visits = (
         user_activity(before(events, cutoff))
         .groupBy("user_id", "event_date")
         .agg(F.count("*").alias("n_events"))
-        .withColumn("period", F.explode(F.lit(list(range(TRAINING_PERIODS + 1)))))
+        .withColumn("period", F.explode(F.lit(list(range(training_periods + 1)))))
     )
     age = F.datediff(F.lit(cutoff), "event_date") - F.col("period") * horizon_days
     in_lookback = age.between(1, lookback_days)
