@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from inktrail.operators.keyed import join_lookup
 from inktrail.operators.sharing import addressed_shares
-from inktrail.sources.scratch import materialize
+from inktrail.sources.scratch import materialize, materializer
 
 ITERATIONS_PER_WRITE = 5
 
@@ -44,15 +44,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` in the two columns of `links`, with the smallest node it reaches: `component_id`.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), so the number of
-    iterations grows with the logarithm of a chain's length. Links to oneself are ignored.
+    iterations grows with the logarithm of a chain's length. Links to oneself are ignored. `links` is
+    read several times, so it should be a stored table.
     """
     ends = links.columns
     ordered = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
+    edges, keep = ordered.where(F.col("high") != F.col("low")), materializer(links)
     while not _is_star_forest(edges):
         large = _with_lowest_neighbour(edges, "low").select("high", F.col("lowest").alias("low"))
         moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-        edges = materialize(
+        edges = keep(
             _with_lowest_neighbour(large.distinct(), "high").select(
                 moved.alias("high"), F.col("lowest").alias("low")
             )
@@ -67,7 +68,7 @@ def sharing_components(events: DataFrame) -> DataFrame:
 
     A circle takes its smallest id.
     """
-    links = share_steps(events).select("sender", "recipient")
+    links = materialize(share_steps(events).select("sender", "recipient").distinct())
     members = connected_components(links).withColumnRenamed("node", "user_id")
     sizes = members.groupBy("component_id").agg(F.count("*").alias("component_size"))
     return join_lookup(members, sizes, ["component_id"]).select(*members.columns, "component_size")
