@@ -22,7 +22,7 @@ from inktrail.llm.batches import Batches, as_lists, offsets_of
 from inktrail.llm.links import SUMMARY_SCHEMA, assign_classes, summarize_links
 from inktrail.llm.ranking import with_rank
 from inktrail.operators.keyed import join_lookup
-from inktrail.sources.scratch import materialize
+from inktrail.sources.scratch import materialize, materializer
 
 # Spark splits an interval into this many parts; a task halves it until it is this short.
 FAN_OUT = 16
@@ -184,7 +184,8 @@ def cosine_classes(
         .groupBy(F.col(key).cast("long").alias("id"))
         .agg(F.max(F.when(is_usable, F.struct(space, F.col(vector).alias("vector")))).alias("item"))
     )
-    distinct = materialize(
+    keep = materializer(embeddings)
+    distinct = keep(
         rows.where(F.col("item").isNotNull())
         .groupBy("item")
         .agg(F.min("id").alias("representative"), F.count("*").alias("copies"))
@@ -196,7 +197,7 @@ def cosine_classes(
     axes = _principal_axes(vectors, min(longest or 1, MAX_WIDTH), n_axes)
     ordered = _grid_order(vectors, axes, epsilon)
     content = F.sort_array(F.collect_list(F.struct("position", "id", "copies", "vector", "point")))
-    blocks = materialize(
+    blocks = keep(
         ordered.groupBy("space", F.expr(f"position div {block_size}").alias("block")).agg(
             *_box("point", "point", axes.shape[1]),
             F.transform(content, lambda entry: entry.dropFields("position")).alias("content"),
@@ -217,5 +218,5 @@ def cosine_classes(
         .select("ours", F.when(F.col("first") != F.col("second"), F.col("theirs")).alias("theirs"))
         .mapInArrow(join_pairs, SUMMARY_SCHEMA)
     )
-    classes = assign_classes(members, summaries)
+    classes = assign_classes(members, materialize(summaries))
     return classes.select(F.col("id").alias("vec_id"), "n_links", "component_id")
