@@ -1,6 +1,6 @@
 """An exact Jaccard self-join over word shingles, through a token-group matrix (Li et al., 2021).
 
-1. Documents with equal sets become one, and those with too many shingles of their own are set aside.
+1. Documents with equal sets become one, and those with many shingles of their own are set aside.
 2. The others are partitioned into bounded groups of similar sets, each stored with its token union.
 3. The matrix, which says what group has what token, yields the groups within reach of a document.
 4. A document's overlap with such a group's union bounds its overlap with every member. Only if that
@@ -33,12 +33,14 @@ from inktrail.llm.token_groups import (
 from inktrail.llm.words import spaced_words, window_hashes
 from inktrail.operators.keyed import join_lookup
 from inktrail.session import temporary_settings
-from inktrail.sources.scratch import materialize
+from inktrail.sources.scratch import materializer
 
-# Sets are brought together by their lowest tokens, which similar sets are likely to share.
-_SORTED_TOKENS = 4
+# Sets are brought together by so many of their lowest tokens, which similar sets likely share.
+_SORTED_TOKENS = 8
 
 _GROUPS_PER_BATCH = 64
+_OUTLINE = ["group_id", "smallest", "largest", "weight"]
+_OUTLINE_SCHEMA = ", ".join(f"{name} bigint" for name in _OUTLINE)
 
 # Every step writes its result, so its shuffle files can go as soon as it ends.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -86,7 +88,7 @@ def _sketch(texts: DataFrame, n: int, threshold: Fraction) -> DataFrame:
             )
 
     schema = "id bigint, size bigint, fingerprint binary, spare bigint, lowest array<bigint>"
-    return materialize(texts.mapInArrow(sketch, schema))
+    return texts.mapInArrow(sketch, schema)
 
 
 def _collapse_copies(sketches: DataFrame) -> DataFrame:
@@ -99,25 +101,31 @@ def _collapse_copies(sketches: DataFrame) -> DataFrame:
         .groupBy("fingerprint")
         .agg(F.min("id").alias("representative"), F.count("*").alias("copies"))
     )
-    return materialize(join_lookup(own, distinct, ["fingerprint"], "left"))
+    return join_lookup(own, distinct, ["fingerprint"], "left")
 
 
 def _screen(sketches: DataFrame, distinct: DataFrame) -> DataFrame:
     """The `distinct` sets that hold no more of their lowest tokens alone than they can spare.
 
     Counting the tokens that a set holds alone takes no join on tokens, however common some are.
+    Such tokens are also taken out of `leading`, where they would part a set from its like.
     """
     alone = (
         sketches.join(distinct, ["id", "fingerprint"], "left_semi")
-        .select("id", F.explode("lowest").alias("token"))
+        .select("id", F.posexplode("lowest").alias("place", "token"))
         .groupBy("token")
-        .agg(F.min("id").alias("id"), F.count("*").alias("holders"))
+        .agg(F.min("id").alias("id"), F.min("place").alias("place"), F.count("*").alias("holders"))
         .where(F.col("holders") == 1)
         .groupBy("id")
-        .agg(F.count("*").alias("n_alone"))
+        .agg(
+            F.count("*").alias("n_alone"),
+            F.bit_or(F.expr(f"shiftleft(1, least(place, {_SORTED_TOKENS}))")).alias("places"),
+        )
     )
-    may_link = F.coalesce("n_alone", F.lit(0)) <= F.col("spare")
-    return materialize(distinct.join(alone, "id", "left").where(may_link))
+    counted = distinct.join(alone, "id", "left").fillna(0, ["n_alone", "places"])
+    shared = F.filter("leading", lambda _, place: F.getbit("places", place) == 0)
+    suspects = counted.where(F.col("n_alone") <= F.col("spare"))
+    return suspects.select("id", "copies", "fingerprint", shared.alias("leading"))
 
 
 def _partition(suspects: DataFrame, n: int) -> DataFrame:
@@ -146,17 +154,16 @@ def _partition(suspects: DataFrame, n: int) -> DataFrame:
             )
 
     in_order = suspects.orderBy("leading", "id").select("id", "copies", "fingerprint", "text")
-    schema = f"group_id bigint, smallest bigint, largest bigint, weight bigint, group {GROUP_SCHEMA}"
-    return materialize(in_order.mapInArrow(gather, schema))
+    return in_order.mapInArrow(gather, f"{_OUTLINE_SCHEMA}, group {GROUP_SCHEMA}")
 
 
-def _groups_in_reach(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of different groups that the matrix does not rule out, the `lighter` one first."""
-    outline = ["group_id", "smallest", "largest", "weight"]
-    matrix = groups.select(*outline, F.explode("group.tokens").alias("token"))
+def _probes(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """The tokens under which each group looks for others: its members' rarest in the matrix."""
+    matrix = groups.select("group_id", F.explode("group.tokens").alias("token"))
     spreads = matrix.groupBy("token").agg(F.count("*").alias("spread")).where(F.col("spread") > 1)
-    shared = materialize(join_lookup(matrix, spreads, ["token"]))
-    lists = shared.groupBy("group_id").agg(F.collect_list(F.struct("token", "spread")).alias("shared"))
+    shared = join_lookup(matrix, spreads, ["token"])
+    entry = F.struct("token", "spread")
+    lists = shared.groupBy("group_id").agg(F.collect_list(entry).alias("shared"))
 
     def pick_probes(batches: Batches) -> Batches:
         for batch in batches:
@@ -167,29 +174,31 @@ def _groups_in_reach(groups: DataFrame, threshold: Fraction) -> DataFrame:
                 spread = np.ones(len(group.tokens), np.int64)
                 spread[group.tokens.searchsorted(tokens)] = counts
                 probes.append(group.probes(spread, threshold))
-            yield batch.select(outline).append_column("probes", pa.array(probes))
+            yield batch.select(_OUTLINE).append_column("probes", pa.array(probes))
+
+    schema = f"{_OUTLINE_SCHEMA}, probes array<bigint>"
+    return groups.join(lists, "group_id").mapInArrow(pick_probes, schema)
+
+
+def _groups_in_reach(probes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of different groups that the matrix does not rule out, the `lighter` one first.
 
-    schema = ", ".join(f"{name} bigint" for name in outline) + ", probes array<bigint>"
-    probes = groups.join(lists, "group_id").mapInArrow(pick_probes, schema)
-    asking = probes.select(*outline, F.explode("probes").alias("token")).alias("a")
+    All groups rank tokens alike, by how many groups have them. So the rarest token that two similar
+    sets have in common is among the probes of both, and a common passage pairs up nothing.
+    """
+    probes = probes.select(*_OUTLINE, F.explode("probes").alias("token"))
     sizes_fit = [
         F.col(f"{one}.largest") * threshold.denominator
         >= F.col(f"{other}.smallest") * threshold.numerator
         for one, other in ("ab", "ba")
     ]
-    meets = [F.col("a.token") == F.col("b.token"), F.col("a.group_id") != F.col("b.group_id")]
-    sides = [F.struct(f"{side}.weight", f"{side}.group_id") for side in "ab"]
-
-    # A link is within reach from both of its ends, so a pair that only one side finds has none.
     return (
-        asking.join(shared.alias("b"), meets + sizes_fit)
-        .groupBy(
-            F.least(*sides)["group_id"].alias("lighter"),
-            F.greatest(*sides)["group_id"].alias("heavier"),
-        )
-        .agg((F.min("a.group_id") != F.max("a.group_id")).alias("is_mutual"))
-        .where("is_mutual")
-        .drop("is_mutual")
+        probes.alias("a")
+        .join(probes.alias("b"), "token")
+        .where(F.struct("a.weight", "a.group_id") < F.struct("b.weight", "b.group_id"))
+        .where(sizes_fit[0] & sizes_fit[1])
+        .select(F.col("a.group_id").alias("lighter"), F.col("b.group_id").alias("heavier"))
+        .distinct()
     )
 
 
@@ -242,12 +251,14 @@ def jaccard_classes(
     texts = docs.select(F.col(key).cast("long").alias("id"), whole_text(text).alias("text"))
     texts = texts.where(F.col("id").isNotNull())
 
+    keep = materializer(texts)
     with temporary_settings(docs.sparkSession, _FREE_SHUFFLES):
-        sketches = _sketch(texts, shingle_words, ratio)
-        members = _collapse_copies(sketches)
-        suspects = _screen(sketches, members.where(F.col("id") == F.col("representative")))
-        groups = _partition(join_few(texts, suspects, "id"), shingle_words)
-        summaries = _compare(groups, _groups_in_reach(groups, ratio), ratio)
+        sketches = keep(_sketch(texts, shingle_words, ratio))
+        members = keep(_collapse_copies(sketches))
+        suspects = keep(_screen(sketches, members.where(F.col("id") == F.col("representative"))))
+        groups = keep(_partition(join_few(texts, suspects, "id"), shingle_words))
+        pairs = _groups_in_reach(keep(_probes(groups, ratio)), ratio)
+        summaries = keep(_compare(groups, pairs, ratio))
         classes = assign_classes(members, summaries)
     return classes.select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links"

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from inktrail.operators.graph import connected_components
 from inktrail.operators.keyed import join_lookup
-from inktrail.sources.scratch import materialize
 
 SUMMARY_SCHEMA = "representative bigint, reaches bigint, n_links bigint"
 
@@ -34,8 +33,8 @@ def summarize_links(
         first, second = roots[first[apart]], roots[second[apart]]
     smallest = ids.copy()
     np.minimum.at(smallest, roots, ids)
-    columns = {"representative": ids, "reaches": smallest[roots], "n_links": counts.astype(np.int64)}
-    return pa.record_batch({name: values[counts > 0] for name, values in columns.items()})
+    columns = [ids, smallest[roots], counts.astype(np.int64)]
+    return pa.record_batch(columns, ["representative", "reaches", "n_links"]).filter(counts > 0)
 
 
 def assign_classes(members: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -43,8 +42,8 @@ def assign_classes(members: DataFrame, summaries: DataFrame) -> DataFrame:
 
     Each member has an `id`, the smallest id of its exact copies as its `representative`, and their
     number as `copies`. Copies are linked to each other. Without a representative it stands alone.
+    `summaries` is a stored table.
     """
-    summaries = materialize(summaries)
     components = connected_components(summaries.select("representative", "reaches"))
     linked = (
         summaries.select("representative", "n_links")
