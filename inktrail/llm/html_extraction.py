@@ -8,8 +8,8 @@ of any size is spread over the cluster. Each node gets two importances between 0
 
 A template looks and reads alike on every page and scores low on both. Its branches are removed from
 each page. Entropy cannot see what varies like an article, such as reader comments, or the template
-of a site with one page. So what the markup itself declares to be furniture has no importance, and
-outside a declared article the text of links does not count as content.
+of a site with one page. So what the markup itself declares to be furniture has no importance, the
+headings of a declared article have all, and outside it the text of links does not count as content.
 """
 
 import numpy as np
@@ -29,7 +29,7 @@ from inktrail.sources.scratch import materialize
 # Entropies are taken as if a node had this many more, different pages: two pages prove little.
 UNSEEN_PAGES = 2
 
-# Each further arrangement of a branch shrinks by this factor the say of what lies below it.
+# Each further arrangement of a branch shrinks by this factor the doubt about its presentation.
 ATTENUATION = 0.9
 
 # A branch is removed whole only if it holds less than this share of a page's important text.
@@ -38,7 +38,7 @@ MINOR_SHARE = 0.1
 _OUTLINE_SCHEMA = """
     identity bigint,
     layout bigint,
-    nodes array<struct<node: bigint, parent: int, is_furniture: boolean>>,
+    nodes array<struct<node: bigint, parent: int, declared: double>>,
     sightings array<struct<
         node: bigint, style: bigint, n_chars: bigint, n_link_chars: bigint, texts: array<int>
     >>,
@@ -50,16 +50,23 @@ def _hash(text: str, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
-def _furniture(nodes: list[Node]) -> list[bool]:
-    """Which nodes the markup marks, other than wrappers around the title and most of the text."""
+def _declared_importances(nodes: list[Node]) -> list[float | None]:
+    """What the markup says of each node: 0 in furniture, 1 for an article's heading, or nothing.
+
+    A wrapper around the title and most of the text is no furniture, whatever it is called.
+    """
     n_chars, has_title = [node.n_chars for node in nodes], [node.has_title for node in nodes]
     for place in range(len(nodes) - 1, 0, -1):
         n_chars[nodes[place].parent] += n_chars[place]
         has_title[nodes[place].parent] |= has_title[place]
-    return [
-        node.is_furniture and not (titled and 2 * held > n_chars[0])
-        for node, titled, held in zip(nodes, has_title, n_chars)
-    ]
+    declared = [None] * len(nodes)
+    for place, node in enumerate(nodes[1:], start=1):
+        is_wrapper = has_title[place] and 2 * n_chars[place] > n_chars[0]
+        if declared[node.parent] == 0 or node.is_furniture and not is_wrapper:
+            declared[place] = 0.0
+        elif node.is_article and node.is_heading:
+            declared[place] = 1.0
+    return declared
 
 
 def _outline(host: str, html: str) -> dict:
@@ -72,16 +79,14 @@ def _outline(host: str, html: str) -> dict:
     for place, text in page.blocks:
         texts[place].add(_hash(without_numbers(text)) >> 32)
 
-    furniture = _furniture(page.nodes)
-    for place, node in enumerate(page.nodes[1:], start=1):
-        furniture[place] |= furniture[node.parent]
-    nodes = [(name, node.parent, flag) for name, node, flag in zip(names, page.nodes, furniture)]
+    declared = _declared_importances(page.nodes)
+    nodes = [(name, node.parent, said) for name, node, said in zip(names, page.nodes, declared)]
     sightings = [
         (name, _hash("\n".join(node.style)), node.n_chars, links, sorted(own))
         for name, node, own in zip(names, page.nodes, texts)
         for links in [0 if node.is_article else min(node.n_link_chars, node.n_chars)]
     ]
-    own_text = [sorted(own) for own, flag in zip(texts, furniture) if own and not flag]
+    own_text = [sorted(own) for own, said in zip(texts, declared) if own and said != 0]
     return {
         "identity": _hash(repr(own_text), names[0]),
         "layout": _hash(repr(nodes)),
@@ -155,14 +160,18 @@ def style_trees(outlines: DataFrame) -> DataFrame:
 
 
 def _noise(nodes: list[dict], threshold: float) -> list[int]:
-    """The places of the nodes of one layout whose text goes. Parents come before their children."""
-    n_chars = np.array([0 if node["is_furniture"] else node["mean_chars"] for node in nodes], float)
-    important_chars = n_chars * [node["content"] for node in nodes]
+    """The places of the nodes of one layout whose text goes. Parents come before their children.
+
+    A branch is as important as the text in it on average, and more so if its presentation varies.
+    """
+    content = np.array([node["content"] for node in nodes])
+    n_chars = np.array([node["mean_chars"] for node in nodes])
+    important_chars = n_chars * content
     below, composite = important_chars.copy(), np.zeros(len(nodes))
     for place, node in reversed(list(enumerate(nodes))):
-        say = 1 - ATTENUATION ** (node["n_styles"] - 1)
+        variety = node["presentation"] * (1 - ATTENUATION ** (node["n_styles"] - 1))
         inherited = below[place] / n_chars[place] if n_chars[place] else 0
-        composite[place] = say * node["presentation"] + (1 - say) * inherited
+        composite[place] = variety + (1 - variety) * inherited
         if place:
             below[node["parent"]] += composite[place] * n_chars[place]
             n_chars[node["parent"]] += n_chars[place]
@@ -170,8 +179,9 @@ def _noise(nodes: list[dict], threshold: float) -> list[int]:
 
     is_cut = (composite < threshold) & (important_chars <= MINOR_SHARE * important_chars[0])
     for place, node in enumerate(nodes[1:], start=1):
-        is_cut[place] |= node["is_furniture"] or is_cut[node["parent"]]
-    return [place for place, node in enumerate(nodes) if is_cut[place] or node["content"] < threshold]
+        is_cut[place] |= is_cut[node["parent"]]
+    is_cut &= [not node["declared"] for node in nodes]
+    return np.flatnonzero(is_cut | (content < threshold)).tolist()
 
 
 def extract_main_text(
@@ -201,8 +211,12 @@ def extract_main_text(
     nodes = join_lookup(
         layouts.select("layout", "place", "entry.*").distinct(), style_trees(outlines), ["node"]
     )
-    judged = ["place", "parent", "is_furniture", "n_styles", "mean_chars", "presentation", "content"]
-    trees = nodes.groupBy("layout").agg(F.sort_array(F.collect_list(F.struct(*judged))).alias("tree"))
+    judged = F.struct(
+        *["place", "parent", "declared", "n_styles", "presentation"],
+        F.when(F.col("declared") == 0, 0).otherwise(F.col("mean_chars")).alias("mean_chars"),
+        F.coalesce("declared", "content").alias("content"),
+    )
+    trees = nodes.groupBy("layout").agg(F.sort_array(F.collect_list(judged)).alias("tree"))
     noise = materialize(trees.select("layout", noise_of("tree").alias("noise")))
 
     kept = F.filter("blocks", lambda block: ~F.array_contains("noise", block["place"]))

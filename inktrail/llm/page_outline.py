@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 # Block elements that hold running text. Their repeats under one parent are one node of the outline.
-TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote address caption figcaption".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6 caption".split())
+TEXT_TAGS = HEADING_TAGS | frozenset("p li dt dd pre blockquote address figcaption".split())
 
 # Block elements that lay out a page. They are told apart by their place among their like.
 LAYOUT_TAGS = frozenset(
@@ -15,7 +16,7 @@ LAYOUT_TAGS = frozenset(
 )
 
 # Elements without an end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 # Elements whose content is not shown as text.
 UNSEEN_TAGS = frozenset(
@@ -41,9 +42,12 @@ FURNITURE_ROLES = frozenset(
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent"
     " cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice"
-    " pagination popup promo related replies share sidebar social sponsor sponsored subscribe".split()
+    " pagination popup promo related replies share sidebar social sponsor sponsored"
+    " subscribe".split()
 )
 
+ARTICLE_WORDS = frozenset("article entry post story".split())
+
 # Deeper elements share the node of their ancestor, so runaway nesting loses no text.
 MAX_DEPTH = 64
 
@@ -67,13 +71,17 @@ class Node:
     is_furniture: bool = False
     is_article: bool = False
     has_title: bool = False
+    is_heading: bool = False
     n_chars: int = 0
     n_link_chars: int = 0
     style: list[str] = field(default_factory=list)
 
 
 class PageOutline(HTMLParser):
-    """The `nodes` of a page, parents first, and its `blocks` as a node's index and its text."""
+    """The `nodes` of a page, parents first, and its `blocks` as a node's index and its text.
+
+    Inline elements are not tracked, so leaving one open does not disturb the blocks around it.
+    """
 
     def __init__(self, html: str):
         super().__init__()
@@ -83,7 +91,7 @@ class PageOutline(HTMLParser):
         self._siblings: Counter[tuple[int, str]] = Counter()
         self._open: list[tuple[str, int]] = [("", 0)]
         self._n_open: Counter[str] = Counter()
-        self._unseen_from = 0
+        self._unseen_from = self._link_from = 0
         self._text: list[str] = []
         # Browsers read marked sections as comments, where some Python versions raise an error.
         self.feed(html.replace("<![", "<! ["))
@@ -97,35 +105,40 @@ class PageOutline(HTMLParser):
             elif tag == "br":
                 self.handle_data(" ")
             return
-        is_block = not self._unseen_from and (tag in TEXT_TAGS or tag in LAYOUT_TAGS)
-        if is_block:
-            self._end_block()
-            self._close("p")
-            while self._open[-1][0] in IMPLIED_ENDS.get(tag, ()):
-                self._close(self._open[-1][0])
-        elif tag == "a":
-            self._close("a")
-
         marks = {name: value or "" for name, value in attrs}
-        node = self._open[-1][1]
-        if is_block and len(self._open) < MAX_DEPTH:
-            node = self._child(node, tag, marks)
-        elif not self._unseen_from and (tag in UNSEEN_TAGS or tag == "span" and _is_hidden(marks)):
-            self._unseen_from = len(self._open)
-        self._open.append((tag, node))
-        self._n_open[tag] += 1
+        if self._unseen_from or tag in UNSEEN_TAGS or tag == "span" and _is_hidden(marks):
+            self._unseen_from = self._unseen_from or len(self._open)
+            self._push(tag, self._open[-1][1])
+        elif tag in TEXT_TAGS or tag in LAYOUT_TAGS:
+            self._start_block(tag, marks)
+        elif tag == "a" and "href" in marks:
+            self._link_from = len(self._open)
 
     def handle_endtag(self, tag: str) -> None:
-        if not self._unseen_from and (tag in TEXT_TAGS or tag in LAYOUT_TAGS):
+        if tag == "a":
+            self._link_from = 0
+        elif not self._unseen_from and (tag in TEXT_TAGS or tag in LAYOUT_TAGS):
             self._end_block()
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
         if not self._unseen_from:
             self._text.append(data)
-            if self._n_open["a"]:
+            if self._link_from:
                 self.nodes[self._open[-1][1]].n_link_chars += len(data.strip())
 
+    def _start_block(self, tag: str, marks: dict[str, str]) -> None:
+        self._end_block()
+        self._close("p")
+        while self._open[-1][0] in IMPLIED_ENDS.get(tag, ()):
+            self._close(self._open[-1][0])
+        parent = self._open[-1][1]
+        self._push(tag, self._child(parent, tag, marks) if len(self._open) < MAX_DEPTH else parent)
+
+    def _push(self, tag: str, node: int) -> None:
+        self._open.append((tag, node))
+        self._n_open[tag] += 1
+
     def _close(self, tag: str) -> None:
         """End the innermost open element of this kind, if any, with all that is open in it."""
         while self._n_open[tag]:
@@ -135,6 +148,8 @@ class PageOutline(HTMLParser):
             self._n_open[closed] -= 1
             if len(self._open) == self._unseen_from:
                 self._unseen_from = 0
+            if len(self._open) < self._link_from:
+                self._link_from = 0
             if closed == tag:
                 return
 
@@ -159,7 +174,8 @@ class PageOutline(HTMLParser):
             is_main = tag == "main" or marks.get("role") == "main"
             is_article = above.is_article or is_main or tag == "article"
             is_furniture = not is_main and _is_furniture(tag, names, marks, above.is_article)
-            self.nodes.append(Node(label, parent, is_furniture, is_article, is_main or tag == "h1"))
+            has_title, is_heading = is_main or tag == "h1", tag in HEADING_TAGS or tag == "th"
+            self.nodes.append(Node(label, parent, is_furniture, is_article, has_title, is_heading))
         return self._by_label[parent, label]
 
 
@@ -171,6 +187,6 @@ def _is_furniture(tag: str, names: str, marks: dict[str, str], in_article: bool)
     """Whether the markup says so. The header of an article is its headline, and belongs to it."""
     words = {word.lower() for word in _NAME_WORDS.findall(_DESCRIBING_CLASS.sub("", names))}
     signs = (words & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS)
-    if in_article:
+    if in_article or words & ARTICLE_WORDS:
         signs -= {"header"}
     return bool(signs) or marks.get("role") in FURNITURE_ROLES or _is_hidden(marks)

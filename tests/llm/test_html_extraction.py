@@ -18,19 +18,21 @@ ALONE = {
     None: "",
     "": "",
     "just  text": "just text",
-    "<p>a &amp; b&#33;<b>bold<br>on<p>next\n line</b></p>tail": "a & b!bold on\n\nnext line\n\ntail",
+    "<p>a &amp; b&#33;<b>bold<br>on<p>next\n line</b></p>end": "a & b!bold on\n\nnext line\n\nend",
     '<title>t</title><script>x = "</p>"</script><style>p{}</style><!-- c --><p>x<i>y</i>': "xy",
     "<ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table>": "one\n\ntwo\n\na\n\nb\n\nc",
     "<header>site</header><article><header><h1>Title</h1></header><p><a href=x>link</a></p>"
-    "<footer>tags</footer></article><section id=comments><article>first!</article>": "Title\n\nlink",
+    "<footer>tags</footer></article><section id=comments><article>wow</article>": "Title\n\nlink",
     '<div class="cookieNotice">ok?</div><aside>more</aside><form>mail<button>go</button></form>'
-    "<div hidden>h</div><div role=navigation>n</div><div><a>Home</a> <a>About</a></div><p>x": "x",
-    '<form><div class="has-sidebar"><h1>Title</h1><p>wrapped text</div></form>': "Title\n\nwrapped text",
+    "<div hidden>h</div><div role=navigation>n</div><div><a href>Home</a></div><p>x": "x",
+    '<form><div class="has-sidebar"><h1>Title</h1><p>wrapped</div></form>': "Title\n\nwrapped",
     "<nav>only a menu</nav>": "",
+    "<b><a name=top><nav><a href=x>menu</b> entry</nav>text": "text",
     "<![if x]><![nonsense<p>lost</p><p>kept": "lost\n\nkept",
     "<div>" * 5000 + "deep": "deep",
     "<p>" + "long " * 500_000: "long " * 499_999 + "long",
 }
+SOUP = "<p> </p> <div> </div> <a> </a> <li> <b> <svg> </svg> <![ < & x".split()
 
 
 def sentence(chance: random.Random) -> str:
@@ -59,18 +61,33 @@ def test_pages_that_are_alone_on_their_site(spark):
 
 def test_unmarked_templates_are_learned_for_each_site(spark):
     chance = random.Random(0)
-    motto, legal, adverts = sentence(chance), sentence(chance) * 9, [sentence(chance) for _ in range(3)]
+    motto, legal = sentence(chance), sentence(chance) * 9
+    adverts = [sentence(chance) for _ in range(3)]
     rows, expected = [], []
     for number in range(60):
         paragraphs = [sentence(chance) for _ in range(chance.randint(3, 8))] + ["A favourite line."]
         page = (
             f"<div>{motto}</div><div>{chance.choice(adverts)}</div>"
             f"<div><p>{'<p>'.join(paragraphs)}<div>Send to a friend</div></div>"
-            f"<div><div>{legal}</div><div>Visitor {number}</div><div>{sentence(chance)[:5]}</div></div>"
+            f"<div><div>{legal}</div><div>Visitor {number}</div>"
+            f"<div>{sentence(chance)[:5]}</div></div>"
         )
         rows.append((f"https://one.test/{number}", page))
         expected.append("\n\n".join(paragraphs))
-    assert extracted(spark, [*rows, ("https://other.test/", f"<div>{motto}</div>")]) == [*expected, motto]
+    rows.append(("https://other.test/", f"<div>{motto}</div>"))
+    assert extracted(spark, rows) == [*expected, motto]
+
+
+def test_short_lists_and_customary_headings_of_an_article_stay(spark):
+    chance = random.Random(0)
+    rows, expected = [], []
+    for number in range(3000):
+        story = sentence(chance) * 30
+        items = [sentence(chance)[:9] for _ in range(number % 40 if number < 200 else 2)]
+        listing = "".join(f"<li>{item}" for item in items)
+        rows.append(("http://a.test/", f"<article><p>{story}<h2>Summary</h2><ul>{listing}</ul>"))
+        expected.append("\n\n".join([story, "Summary", *items]))
+    assert extracted(spark, rows) == expected
 
 
 def test_importance_is_low_where_pages_look_and_read_alike(spark):
@@ -89,7 +106,7 @@ def test_copies_are_no_template_and_other_columns_are_ignored(spark):
     assert extracted(spark, []) == []
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <b> <svg> </svg> <![ < & x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_a_tree(parts):
     page = PageOutline("".join(parts))
     assert all(node.parent < place for place, node in enumerate(page.nodes))
