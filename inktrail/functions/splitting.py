@@ -94,7 +94,8 @@ def split_files(files: DataFrame, keys: Sequence[str]) -> DataFrame:
                     yield as_batch(batch.drop_columns("file_text"), rows)
                     rows, held = [], 0
 
-    texts, quoted = (", ".join(f"`{key}`: {kind}" for key in keys) for kind in ("string", "boolean"))
+    texts = ", ".join(f"`{key}`: string" for key in keys)
+    quoted = ", ".join(f"`{key}`: boolean" for key in keys)
     added = StructType.fromDDL(
         "status string, opens_file boolean, source_pos int, n_keys int, raw_json string, "
         f"texts struct<{texts}>, quoted struct<{quoted}>"

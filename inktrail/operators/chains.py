@@ -1,8 +1,8 @@
 """How far each document travels from its owner through shares and reshares.
 
 All documents are searched at once, with joins. Most people get a document from a single sender, so
-steps first skip over them, doubling in length with every pass. The search itself then takes only one
-pass per junction on the longest chain, and each document leaves it as soon as it is finished.
+steps first skip over them, doubling in length with every pass. The search itself then takes only
+one pass per junction on the longest chain, and each document leaves it as soon as it is finished.
 """
 
 from pyspark.sql import DataFrame
@@ -68,10 +68,11 @@ def share_chain_depth(events: DataFrame, documents: DataFrame) -> DataFrame:
             *_HOLDER, F.col("hops") + F.col("hops_before"), "via_user_id", F.lit(True)
         )
         growing = frontier.select("document_id").distinct()
-        done, kept = (join_lookup(reached, growing, ["document_id"], how) for how in ("anti", "semi"))
+        done = join_lookup(reached, growing, ["document_id"], "left_anti")
         done.write.mode("append").parquet(finished)
         reached = materialize(
-            kept.select(*columns, F.lit(False).alias("is_new"))
+            join_lookup(reached, growing, ["document_id"], "left_semi")
+            .select(*columns, F.lit(False).alias("is_new"))
             .union(offers)
             .groupBy(_HOLDER)
             .agg(F.min(F.struct("hops", "via_user_id", "is_new")).alias("best"))

@@ -23,7 +23,7 @@ _UNITS = 10_000
 
 
 def both_directions(links: DataFrame) -> DataFrame:
-    """Rows of two ends and a count, as edges from each `node` to its `neighbour` with a `weight`."""
+    """Rows of two ends and a `weight`, as edges from each `node` to its `neighbour`."""
     one, other, weight = links.columns
     ends = [
         F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour"))

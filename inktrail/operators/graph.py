@@ -44,8 +44,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` in the two columns of `links`, with the smallest node it reaches: `component_id`.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), so the number of
-    iterations grows with the logarithm of a chain's length. Links to oneself are ignored. `links` is
-    read several times, so it should be a stored table.
+    iterations grows with the logarithm of a chain's length. Links to oneself are ignored. `links`
+    is read several times, so it should be a stored table.
     """
     ends = links.columns
     ordered = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))

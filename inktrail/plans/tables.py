@@ -57,7 +57,7 @@ def append_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts after six payload fields were added to them, and then the audit rows were loaded."""
+    """The facts after six payload fields were added, and then the audit rows were loaded."""
     store = working_copy(spark, data_dir, EVENTS)
     added = [facts.PayloadField(key, key, kind) for key, kind in FURTHER_FIELDS.items()]
     fields.add_event_fields(store, added)

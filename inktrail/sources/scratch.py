@@ -64,5 +64,6 @@ def materializer(source: DataFrame) -> Callable[[DataFrame], DataFrame]:
     It writes no more files than `source` has splits, or the cluster has cores, however many
     partitions the session shuffles into.
     """
-    n_files = max(source.rdd.getNumPartitions(), source.sparkSession.sparkContext.defaultParallelism)
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    n_files = max(source.rdd.getNumPartitions(), cores)
     return lambda rows: materialize(rows.coalesce(n_files))

@@ -102,7 +102,7 @@ class Snapshot:
     def _merge(
         self, table: Table, segments: list[Segment], matching: DataFrame | None = None
     ) -> DataFrame:
-        """The rows of some segments. Upserts only mask the base, which is not regrouped for them."""
+        """The rows of some segments. Upserts only mask the base, which is not regrouped."""
 
         def scan(some: list[Segment]) -> DataFrame:
             rows = self._scan(table, some)
@@ -176,7 +176,7 @@ class Transaction(Snapshot):
     def add_columns(
         self, table: Table, types: Mapping[str, str], fill: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Rewrite an insert-only table with further columns. To its consumers no row becomes new."""
+        """Rewrite an insert-only table with further columns. No row becomes new to a consumer."""
         mark = f"columns added to {table.name}"
         self.marks[mark] = self.marks.get(mark, {}) | dict(types)
         taken = self.consumers(table).values()
@@ -234,8 +234,8 @@ class Transaction(Snapshot):
             folded.insert(0, kept.pop())
             size += older
         if len(folded) > 1:
-            rows, kind = (self._merge(table, folded), "upsert") if kept else (self.read(table), "rows")
-            self._segments[table.name] = [*kept, self._write(table, rows, kind)]
+            rows = self._merge(table, folded) if kept else self.read(table)
+            self._segments[table.name] = [*kept, self._write(table, rows, "upsert")]
 
     def _size(self, table: Table, segment: Segment) -> int:
         if segment.kind == "adopted":
@@ -246,7 +246,8 @@ class Transaction(Snapshot):
         prefix = f"{_segment_prefix(self.version)}{len(self._written):04d}-"
         folder = OwnFolder(self.spark, f"{self.root}/{table.name}", prefix)
         self._written.append(folder)
-        rows = rows.selectExpr([f"CAST(`{name}` AS {to})" for name, to in self.types(table).items()])
+        types = self.types(table)
+        rows = rows.selectExpr([f"CAST(`{name}` AS {to})" for name, to in types.items()])
         partitions = [MONTH] if table.month_of else []
         if partitions:
             rows = rows.withColumn(MONTH, F.trunc(table.month_of, "month"))

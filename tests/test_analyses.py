@@ -31,7 +31,9 @@ def test_analyses_ask_only_for_stored_tables_and_the_day():
         assert {p.name for p in parameters if p.default is Parameter.empty} <= known
 
 
-@pytest.mark.parametrize("name", ["dau_spikes", "document_funnel", "check_foreign_keys", "table_counts"])
+@pytest.mark.parametrize(
+    "name", ["dau_spikes", "document_funnel", "check_foreign_keys", "table_counts"]
+)
 def test_a_store_answers_like_its_export(store, exports, name):
     found = run_analysis(name, store, date(2024, 4, 30))
     assert_matches_sql(found, exports["sf0.01"], sql.statements()[name])

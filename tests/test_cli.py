@@ -52,7 +52,8 @@ def test_the_four_tasks_hand_on_a_file_list(command):
 
 def test_a_stream_fills_the_same_tables_from_files_of_any_name(command, tmp_path):
     names = ["_b.json", ".c.json", "_dir/d.json"]
-    write_files(tmp_path / "input", {n: {"event_id": n, "event_type": "t", "uid": 1} for n in names})
+    files = {name: {"event_id": name, "event_type": "t", "uid": 1} for name in names}
+    write_files(tmp_path / "input", files)
     command("stream")
     assert "|5|" in command("sql", "SELECT count(*) FROM events JOIN users USING (user_id)")
 
@@ -77,7 +78,8 @@ def test_a_location_without_a_store_is_refused(command, words):
 
 
 def test_a_refusal_leaves_all_its_offenders_readable(command, tmp_path):
-    orphans = [{"event_id": -n, "event_type": "t", "doc_id": n, "ownerUserId": "x"} for n in range(200)]
+    orphan = {"event_type": "document_created", "ownerUserId": "nobody"}
+    orphans = [orphan | {"event_id": -n, "doc_id": n} for n in range(200)]
     write_files(tmp_path / "input", {"orphans.json": orphans})
     command("run", "--strict", status=1)
     (evidence,) = (tmp_path / "store" / "refusals").iterdir()

@@ -177,8 +177,8 @@ def test_a_small_load_neither_reads_old_events_nor_rewrites_tables(spark, load,
     scratch = Path(scratch_folder(spark).removeprefix("file:")).parent
     folders = set(scratch.iterdir())
 
-    arrivals = [event(id_, "document_edit", "2024-06-09", "bo", doc_id="plan") for id_ in ("new", "edit")]
-    write_files(landing, {"one.json": arrivals})
+    new = event("new", "document_edit", "2024-06-09", "bo", doc_id="plan")
+    write_files(landing, {"one.json": [new, new | {"event_id": "edit"}]})
     report = load.run()
     written = {t: report.after.read(t, after=report.before.version) for t in CORE_TABLES}
     assert [rows.count() for rows in written.values()] == [1, 1, 1, 1]
@@ -190,7 +190,10 @@ def test_added_fields_are_filled_for_history_and_by_later_loads(load, landing):
     load.run()
     summaries.restate_daily_users(load.store)
     before = contents(load)["events"]
-    added = [PayloadField("heading", "document.title", "string"), PayloadField("n", "title", "string")]
+    added = [
+        PayloadField("heading", "document.title", "string"),
+        PayloadField("n", "title", "string"),
+    ]
     add_event_fields(load.store, added)
     version = load.store.snapshot().version
     add_event_fields(load.store, added)

@@ -98,7 +98,8 @@ def test_the_last_commit_is_found_whatever_became_of_its_pointer(store, tmp_path
 def test_the_file_checkpoint_merges_its_lists(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("inktrail.sources.progress.MAX_LISTS", 4)
     progress = FileCheckpoint(spark, str(tmp_path))
-    lists = [progress.write_list(frame(spark, INGESTED_FILES, [{"source_file": n}])) for n in "abcd"]
+    listings = [frame(spark, INGESTED_FILES, [{"source_file": name}]) for name in "abcd"]
+    lists = [progress.write_list(listing) for listing in listings]
     for file_list in lists:
         progress.mark_done(file_list)
     assert len(progress.snapshot().segments(INGESTED_FILES)) == 2
