@@ -124,7 +124,7 @@ def find_overlaps(
 def drop_contaminated(docs: DataFrame, overlaps: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows of `docs`, with all their columns, whose key has no row in `overlaps`.
 
-    The keys are written out first. Spark then knows their size, and broadcasts them if they are few.
+    The keys are written out first. Knowing their size, Spark broadcasts them if they are few.
     """
     contaminated = materialize(overlaps.select("doc_id").distinct())
     return docs.join(contaminated, docs[key].eqNullSafe(contaminated["doc_id"]), "left_anti")

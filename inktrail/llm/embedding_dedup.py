@@ -2,7 +2,7 @@
 
 Unit vectors with a cosine of at least t lie within epsilon = sqrt(2 - 2t) of each other, and no
 projection moves them further apart. The vectors are sorted by their cells in a grid of that width
-over the leading principal axes. Intervals of this sequence are then joined recursively: a pair whose
+over the leading principal axes. Intervals of this sequence are joined recursively: a pair whose
 bounding boxes are more than epsilon apart is skipped, and any other pair is split. Spark runs the
 recursion down to blocks that fit a task, and the task continues it. No link is missed.
 

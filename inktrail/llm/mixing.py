@@ -1,9 +1,9 @@
 """Mixing sources to target weights by weighted fair queueing (Demers et al., 1989).
 
-Each source queues its documents in shuffled order. A document finishes at a virtual time: the tokens
-that its source has sent by its end, divided by the source's target. Sorting all documents by that
-time interleaves the sources so that every prefix of the mix has the target proportions, and the mix
-is cut where the budget is spent. All work stays in Spark's own functions, and moves no text.
+Each source queues its documents in shuffled order. A document finishes at a virtual time: the
+tokens that its source has sent by its end, divided by the source's target. Sorting all documents by
+that time interleaves the sources so that every prefix of the mix has the target proportions. The
+mix is cut where the budget is spent. All work stays in Spark's own functions, and moves no text.
 """
 
 from collections.abc import Sequence
@@ -117,7 +117,7 @@ def document_sizes(
 
     Rows that repeat a key within a source travel together, as one document of their summed size.
     """
-    rows = docs.select(F.col(key).alias("doc_id"), F.col(source).alias("source"), size.alias("size"))
+    rows = docs.select(key, source, size).toDF("doc_id", "source", "size")
     return materialize(rows.groupBy("doc_id", "source").agg(F.sum("size").alias("size")))
 
 

@@ -69,7 +69,8 @@ def standard_mix(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     budget = sizes.agg(F.sum("size")).first()[0] or 0
     sources = with_rank(sizes.select("source").distinct(), [F.asc_nulls_last("source")], "turn")
     weight = F.lit(list(SOURCE_WEIGHTS))[F.col("turn") % len(SOURCE_WEIGHTS)]
-    targets = mixing.source_targets(sizes, sources.withColumn("weight", weight), budget, MAX_REPEATS)
+    weights = sources.withColumn("weight", weight)
+    targets = mixing.source_targets(sizes, weights, budget, MAX_REPEATS)
     return sizes, targets, mixing.fair_queue(sizes, targets, budget)
 
 
@@ -139,7 +140,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot. Shards hold equally many rows; equal texts keep together."""
+    """Each document's shard and slot. Within a cell of the curve, equal texts adjoin."""
     text = F.coalesce("text", F.lit(""))
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id",
@@ -147,8 +148,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(text).alias("text_crc32"),
         *SHARD_DIMENSIONS,
     )
-    sharded = sharding.hilbert_shards(docs, SHARD_DIMENSIONS, N_SHARDS, ties=["text_crc32", "doc_id"])
-    return sharded.select(
+    ties = ["text_crc32", "doc_id"]
+    return sharding.hilbert_shards(docs, SHARD_DIMENSIONS, N_SHARDS, ties=ties).select(
         "doc_id",
         "size",
         "text_crc32",

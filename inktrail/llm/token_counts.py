@@ -93,9 +93,9 @@ class PieceMerger:
         symbols = self._symbols("".join(pre_tokens.to_numpy(zero_copy_only=False)))
         offsets = offsets_of(lengths)
         counts = np.diff(offsets_of(np.maximum(-symbols, 1))[offsets])
-        is_short = lengths <= LONGEST_IN_STEP
-        counts[is_short] -= self._merge_in_step(symbols[is_short.repeat(lengths)], lengths[is_short])
-        for index in np.flatnonzero(~is_short):
+        short = lengths <= LONGEST_IN_STEP
+        counts[short] -= self._merge_in_step(symbols[short.repeat(lengths)], lengths[short])
+        for index in np.flatnonzero(~short):
             counts[index] -= self._merge_by_heap(symbols[offsets[index] : offsets[index + 1]])
         return counts
 

@@ -73,7 +73,7 @@ class Group:
     def probes(self, spread: np.ndarray, threshold: Fraction) -> np.ndarray:
         """Tokens such that a union with none of them is out of every member's reach.
 
-        A member can do without `size - least_overlap` of its tokens, so it names one more than that.
+        A member can do without `size - least_overlap` of its tokens, so it names one more.
         It picks those whose `spread`, the number of groups that have them, is smallest. The ones
         that no other group has need not be looked up.
         """

@@ -9,6 +9,7 @@ A word counts by its presence, so one insult weighs as much in a book as in a se
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -104,9 +105,8 @@ def _telling_words(examples: DataFrame, n_categories: int, folds: int, limit: in
 
     There is one training set without each fold, and one with all of them.
     """
-    cases = [(category, fold) for category in range(n_categories) for fold in range(folds)]
     counts = []
-    for category, fold in cases:
+    for category, fold in product(range(n_categories), range(folds)):
         label = F.when(F.col("fold") == fold, F.col("labels")[category])
         counts.append(F.count_if(label == 1).alias(f"hits_{category}_{fold}"))
         counts.append(F.count(label).alias(f"seen_{category}_{fold}"))
@@ -123,7 +123,7 @@ def _telling_words(examples: DataFrame, n_categories: int, folds: int, limit: in
             ]
         )
 
-    tables = [table(category, fold) for category in range(n_categories) for fold in range(folds + 1)]
+    tables = [table(*case) for case in product(range(n_categories), range(folds + 1))]
     hits, seen, positives, total = (F.col("table")[cell] for cell in range(4))
     strongest = (
         by_word.select("word", F.explode(F.array(*tables)).alias("table"))

@@ -135,8 +135,9 @@ class UrlModel:
         if self.trees is None:
             return pages.withColumn("p_block", F.lit(self.base))
         features, scores = self.trees.getFeaturesCol(), self.trees.getProbabilityCol()
-        scored = self.trees.transform(_with_features(pages, url, self.suffixes, self.base, features))
-        return scored.withColumn("p_block", vector_to_array(F.col(scores))[1]).drop(features, scores)
+        described = _with_features(pages, url, self.suffixes, self.base, features)
+        p_block = vector_to_array(F.col(scores))[1]
+        return self.trees.transform(described).withColumn("p_block", p_block).drop(features, scores)
 
 
 def fit_url_model(

@@ -50,7 +50,10 @@ def test_edited_passages_are_found_as_by_brute_force(spark):
         before, after = (prose(chance, chance.choice([0, 12]), 30) for _ in range(2))
         docs.append(before + edited + after)
     expected = {
-        (d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if overlaps_by_hand(doc, item)
+        (doc_id, item_id)
+        for doc_id, doc in enumerate(docs)
+        for item_id, item in enumerate(items)
+        if overlaps_by_hand(doc, item)
     }
     benchmark = texts_frame(spark, map(" ".join, items), "item_id")
     found = find_overlaps(texts_frame(spark, map(" ".join, docs)), benchmark)
@@ -62,7 +65,7 @@ def test_spans_odd_rows_and_clashing_columns(spark):
     item = " ".join(f"t{n}" for n in range(20))
     long_text = "filler " * 500_000 + item.upper().replace(" ", ",\n").replace("T9", "x") + " end"
     rows = [(0, None), (1, ""), (2, item), (2, item), (3, long_text), (None, "clean text")]
-    docs = spark.createDataFrame([(*row, "s", 7) for row in rows], ["doc_id", "text", "seed", "item_id"])
+    docs = spark.createDataFrame(rows, ["doc_id", "text"]).selectExpr("*", "'s' seed", "7 item_id")
     overlaps = find_overlaps(docs, texts_frame(spark, [item, None, "", "clean text"], "item_id"))
     assert sorted(tuples(overlaps)) == [(2, 0, 0, 19, 16), (3, 0, 500_000, 500_019, 15)]
     kept = tuples(drop_contaminated(docs, overlaps))
@@ -87,7 +90,8 @@ def test_the_sample_is_flagged_exactly_where_it_quotes_an_item(spark, exports):
     def plain(row: dict) -> str:
         return " ".join(re.findall(r"\w+", row["text"].lower()))
 
-    openings = [" ".join(plain(row).split()[:13]) for row in sample_rows(exports["sf0.01"], "benchmark")]
+    items = sample_rows(exports["sf0.01"], "benchmark")
+    openings = [" ".join(plain(item).split()[:13]) for item in items]
     expected = {
         doc["doc_id"]: any(opening in text for opening in openings)
         for doc in sample_rows(exports["sf0.01"], "documents")

@@ -40,9 +40,10 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], 1)]
     alone = [(number, 0, number) for number, _, _ in rows]
-    rows += [(30, [1.0, 0.0], 1), (30, [1.0, 0.0], 1), (31, [1e300, 1e299], 1), (32, [1e-300, 0.0], 1)]
+    rows += [(30, [1.0, 0.0], 1)] * 2 + [(31, [1e300, 1e299], 1), (32, [1e-300, 0.0], 1)]
     table = spark.createDataFrame([*rows, (None, [1.0, 0.0], 1)], SCHEMA)
-    found = cosine_classes(table.selectExpr("*", "0 id", "0 vector", "0 space"), 0.93, within="label")
+    clashing = table.selectExpr("*", "0 id", "0 vector", "0 space")
+    found = cosine_classes(clashing, 0.93, within="label")
     assert sorted(tuples(found)) == [*alone, (30, 2, 30), (31, 2, 30), (32, 2, 30)]
 
 

@@ -95,4 +95,5 @@ def test_common_tokens_are_not_probed_while_rare_ones_suffice():
 
 def test_the_sample_agrees_with_brute_force(spark, exports):
     texts = {doc["doc_id"]: doc["text"] for doc in sample_rows(exports["sf0.01"], "documents")}
-    assert sorted(tuples(queries.shingle_classes(spark, exports["sf0.01"]))) == by_hand(texts, 3, 90)
+    found = queries.shingle_classes(spark, exports["sf0.01"])
+    assert sorted(tuples(found)) == by_hand(texts, 3, 90)

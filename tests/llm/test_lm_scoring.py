@@ -50,7 +50,8 @@ def test_the_next_symbol_has_a_proper_distribution(model):
     history = classes.tokens(spaced_words(pa.array(["n3 w1 n4 w299"]))).features[:, -1:]
     symbols = np.arange(classes.rare + 1)
     every_symbol = Tokens(symbols, history.repeat(len(symbols), axis=1), symbols * 0)
-    assert (10 ** model.maxent.log10_probabilities(every_symbol)).sum() == pytest.approx(1, abs=1e-4)
+    probabilities = 10 ** model.maxent.log10_probabilities(every_symbol)
+    assert probabilities.sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_skip_features_learn_what_word_counts_cannot(spark, model):
@@ -64,7 +65,8 @@ def test_skip_features_learn_what_word_counts_cannot(spark, model):
 
 
 def test_counts_are_exact_for_rare_words_and_odd_rows(spark, model):
-    texts = {0: None, 1: "", 2: "A É never-seen </s>", 3: " ".join(prose(random.Random(1), 300_000, 400))}
+    long_text = " ".join(prose(random.Random(1), 300_000, 400))
+    texts = {0: None, 1: "", 2: "A É never-seen </s>", 3: long_text}
     rows = [(number, text, "x", "x") for number, text in [*texts.items(), (2, texts[2])]]
     scored = score_texts(spark.createDataFrame(rows, ["doc_id", "text", "row", "score"]), model)
     expected = base_by_hand(TRAINING, texts)
@@ -84,7 +86,8 @@ def test_the_sample_model_beats_word_counts_on_held_out_texts(spark, exports):
     texts = {doc["doc_id"]: doc["text"] for doc in sample_rows(exports["sf0.01"], "documents")}
     held_out = {number for number in texts if zlib.crc32(str(number).encode()) % 7 == 2}
     training = [text for number, text in texts.items() if number not in held_out]
-    expected = [row | {"held_out": row["doc_id"] in held_out} for row in base_by_hand(training, texts)]
+    counted = base_by_hand(training, texts)
+    expected = [row | {"held_out": row["doc_id"] in held_out} for row in counted]
     scored = queries.language_model_scores(spark, exports["sf0.01"])
     assert_same_rows(scored.drop("score"), expected)
     better = [row["score"] > row["base_score"] for row in dicts(scored) if row["held_out"]]

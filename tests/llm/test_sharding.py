@@ -37,7 +37,8 @@ def test_the_curve_visits_every_cell_by_single_steps(spark, n_axes, bits):
 def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     chance = random.Random(0)
     rows = [(n, f"site{chance.randrange(100):02}", chance.expovariate(1)) for n in range(6400)]
-    sharded = hilbert_shards(spark.createDataFrame(rows, ["doc_id", "site", "x"]), ["site", "x"], 64)
+    docs = spark.createDataFrame(rows, ["doc_id", "site", "x"])
+    sharded = hilbert_shards(docs, ["site", "x"], 64)
     assert_even_runs(dicts(sharded), 64)
     bounds = dicts(shard_bounds(sharded, ["site", "x"]))
     for name, value in [("site", "site31"), ("x", 0.05), ("x", 3.0)]:
@@ -49,9 +50,11 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
 
 
 def test_a_crowded_cell_odd_rows_and_clashing_columns(spark):
-    rows = [(n // 2, "hot", 5) for n in range(200)] + [(None, None, None), (7, "", 2**62), (8, "é", None)]
+    rows = [(n // 2, "hot", 5) for n in range(200)]
+    rows += [(None, None, None), (7, "", 2**62), (8, "é", None)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, n long")
-    sharded = hilbert_shards(docs.selectExpr("*", "'x' shard", "'x' slot", "1 `a.b`"), ["source", "n"], 7)
+    clashing = docs.selectExpr("*", "'x' shard", "'x' slot", "1 `a.b`")
+    sharded = hilbert_shards(clashing, ["source", "n"], 7)
     assert_even_runs(dicts(sharded), 7)
     assert sorted(tuples(sharded, *docs.columns), key=repr) == sorted(rows, key=repr)
 

@@ -39,14 +39,15 @@ def test_runs_of_equally_ranked_pairs_merge_from_the_left(merger, library_count)
 
 
 def test_very_long_runs_without_a_space(merger, library_count):
-    chance = random.Random(0)
-    texts = [" " * 20_000, "a" * 20_001, "".join(chance.choices("etaoinshr梦\U0001f9ff\n", k=30_000))]
+    letters = random.Random(0).choices("etaoinshr梦\U0001f9ff\n", k=30_000)
+    texts = [" " * 20_000, "a" * 20_001, "".join(letters)]
     assert merger.count(pa.array(texts)).tolist() == list(map(library_count, texts))
 
 
 def test_odd_rows_and_clashing_columns(spark, library_count):
     texts = [None, "", " ", "<s>hello</s>", "same", "same", "word " * 800_000]
-    docs = spark.createDataFrame([(text, -1, "kept") for text in texts], ["text", "n_tokens", "a.b"])
+    rows = [(text, -1, "kept") for text in texts]
+    docs = spark.createDataFrame(rows, ["text", "n_tokens", "a.b"])
     expected = [(library_count(text), "kept") for text in texts]
     assert tuples(with_token_counts(docs, MODEL).drop("text")) == expected
     assert with_token_counts(texts_frame(spark, []), MODEL).collect() == []
@@ -58,4 +59,5 @@ def test_the_sample_is_counted_as_the_library_does(spark, exports, library_count
         for doc in sample_rows(exports["sf0.01"], "documents")
         for count in [library_count(doc["text"])]
     ]
-    assert sorted(tuples(queries.document_token_counts(spark, exports["sf0.01"]))) == sorted(expected)
+    counted = queries.document_token_counts(spark, exports["sf0.01"])
+    assert sorted(tuples(counted)) == sorted(expected)

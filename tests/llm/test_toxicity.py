@@ -25,7 +25,7 @@ def chain(spark):
         marks = [chance.choice(INSULTS)] * insult + [chance.choice(THREATS)] * threat
         texts.append(" ".join(prose(chance, 30) + marks))
         labels.append((number, insult, threat, (insult and threat) if number % 3 else None))
-    known = spark.createDataFrame(labels, "doc_id long, insult boolean, threat boolean, severe boolean")
+    known = spark.createDataFrame(labels, ["doc_id", *CATEGORIES])
     return fit_chain(texts_frame(spark, texts), known, CATEGORIES)
 
 

@@ -16,7 +16,7 @@ RULED = {
     "https://M.Example.COM/en/1#top": ("m.example.com", "/en/1", "example.com/en/", "block"),
     "https://example.com/EN/1": ("example.com", "/EN/1", "com/", "allow"),
     "https://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
-    "x://a.www.example.com/en/?u=y://b": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+    "x://www.example.com/en/?u=y://b": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
     "http://É.net/fr/\n": ("É.net", "/fr/\n", "net/fr/", "block"),
     "http://a.net\n/fr/": ("a.net\n", "/fr/", None, None),
     "http://a.net:80/fr/": ("a.net:80", "/fr/", None, None),
@@ -62,7 +62,7 @@ def test_trees_judge_unseen_urls_and_rules_overrule_them(spark):
     judged = dicts(judge_urls(spark.createDataFrame(rows[1500:], schema), [], model))
     assert sum((row["verdict"] == "block") == row["features"] for row in judged) >= 490
 
-    odd = [None, "", "https://x.win/", "https://tin.win/a", "https://tin.win/a", "a://b/" + "c" * 10**6]
+    odd = [None, "", "https://x.win/", *["https://tin.win/a"] * 2, "a://b/" + "c" * 10**6]
     pages = spark.createDataFrame([(url, None) for url in odd], schema)
     verdicts = tuples(judge_urls(pages, [Rule("allow", "x.win")], model), "url", "verdict")
     assert len(verdicts) == len(odd) and {verdict for _, verdict in verdicts} == {"allow", "block"}
@@ -82,4 +82,5 @@ def test_every_page_of_the_sample_gets_a_verdict(spark, exports):
     assert sorted(row["page_id"] for row in rows) == list(range(250))
     stated = {rule.host + rule.path: rule.verdict for rule in queries.URL_RULES}
     for row in rows:
-        assert row["verdict"] == stated.get(row["rule"], "block" if row["p_block"] > 0.5 else "allow")
+        learned = "block" if row["p_block"] > 0.5 else "allow"
+        assert row["verdict"] == stated.get(row["rule"], learned)

@@ -39,5 +39,5 @@ def test_window_hashes_depend_on_order_and_skip_the_gaps():
 def test_batches_are_cut_by_bytes_but_texts_stay_whole(monkeypatch):
     monkeypatch.setattr(batches, "BYTES_PER_PIECE", 10)
     texts = ["abcd", "", "efgh", "x" * 35, "ij", "klmnop"]
-    pieces = [piece["text"].to_pylist() for piece in batches.bounded([pa.record_batch({"text": texts})])]
-    assert pieces == [texts[:3], texts[3:5], texts[5:]]
+    pieces = batches.bounded([pa.record_batch({"text": texts})])
+    assert [piece["text"].to_pylist() for piece in pieces] == [texts[:3], texts[3:5], texts[5:]]
