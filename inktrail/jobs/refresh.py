@@ -11,7 +11,7 @@ from inktrail.operators import dimensions, facts
 from inktrail.schemas import DOCUMENTS, EVENTS, RAW_EVENTS, UNKNOWN_OWNERS, USERS
 from inktrail.session import cached, concurrently
 from inktrail.sources.filesystem import OwnFolder
-from inktrail.sources.scratch import materialize, scratch_scope
+from inktrail.sources.scratch import materialized
 from inktrail.sources.store import Store, Transaction
 
 logger = logging.getLogger(__name__)
@@ -53,7 +53,6 @@ def upsert_documents(transaction: Transaction, summary: DataFrame) -> None:
     transaction.upsert(DOCUMENTS, dimensions.merge_documents(stored, summary))
 
 
-@scratch_scope()
 def append_facts(transaction: Transaction, audit: DataFrame) -> None:
     """Append a flattened, keyed fact for each typed audit row whose id is not stored.
 
@@ -61,12 +60,11 @@ def append_facts(transaction: Transaction, audit: DataFrame) -> None:
     Spark see that they are few and drop them without shuffling the payloads.
     """
     pending = audit.where(F.col("event_type").isNotNull())
-    if transaction.segments(EVENTS):
-        known = ids.possible_repeats(transaction, EVENTS, pending)
-        repeated = materialize(known.join(pending, "event_id", "left_semi"))
-        pending = pending.join(repeated, "event_id", "left_anti")
-    keyed = facts.assign_event_keys(pending, ids.highest_event_key(transaction))
-    transaction.append(EVENTS, facts.flatten_events(keyed, added_fields(transaction)))
+    known = ids.possible_repeats(transaction, EVENTS, pending)
+    with materialized(known.join(pending, "event_id", "left_semi")) as repeated:
+        new = pending.join(repeated, "event_id", "left_anti")
+        keyed = facts.assign_event_keys(new, ids.highest_event_key(transaction))
+        transaction.append(EVENTS, facts.flatten_events(keyed, added_fields(transaction)))
 
 
 def _upsert_dimensions(transaction: Transaction, audit: DataFrame) -> int:

@@ -47,15 +47,28 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def _write_and_read(rows: DataFrame, folder: str, compression: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write `rows` to scratch space and read them back.
 
     This cuts lineage in a way that survives the loss of executors, fixes the outcome of anything
     non-deterministic, and tells the optimizer the real size.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession), compression)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the space is freed when the block ends."""
+    folder = OwnFolder(rows.sparkSession, _shared_root(rows.sparkSession), "inktrail-")
+    try:
+        yield _write_and_read(rows, str(folder), "snappy")
+    finally:
+        folder.remove()
 
 
 def materializer(source: DataFrame) -> Callable[[DataFrame], DataFrame]:
