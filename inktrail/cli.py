@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inktrail.jobs import refresh, reporting, summaries
 from inktrail.jobs.analyses import ANALYSES, run_analysis
-from inktrail.jobs.fields import add_event_fields
+from inktrail.jobs.fields import FieldError, add_event_fields
 from inktrail.jobs.ids import index_new_ids
 from inktrail.jobs.load import Load, TaskOrderError
 from inktrail.operators.facts import PayloadField
@@ -50,7 +50,13 @@ ARGUMENTS = {
     "reviews": {"help": "Parquet data with user_id, reviewed_at and verdict"},
 }
 LOCATIONS = ("--input", "--store", "--checkpoint")
-REFUSALS = (refresh.UnknownOwnersError, TaskOrderError, ConcurrentWriteError, NoStoreError)
+REFUSALS = (
+    refresh.UnknownOwnersError,
+    TaskOrderError,
+    ConcurrentWriteError,
+    NoStoreError,
+    FieldError,
+)
 
 
 def _load(spark: SparkSession, args: Namespace) -> Load:

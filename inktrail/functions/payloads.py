@@ -82,15 +82,16 @@ def _quote_long_integers(text: Column) -> Column:
 
 
 def _parse_object(text: Column, schema: str, options: dict[str, str]) -> Column:
-    """`text` as a struct or map that can hold `_seal`; null unless it is exactly one JSON object.
+    """`text` as a struct with a field `_seal`, or as a map; null unless it is one JSON object.
 
     Spark stops reading after the first JSON value and ignores whatever follows. So a seal is put
     behind the text, in an array around both. It is only in its place if the text ended properly.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), _blank_long_keys(text), F.lit(',{"_seal":'), seal, F.lit("}]"))
+    parsed = F.from_json(sealed, f"array<{schema}>", options)
     return _once(
-        F.from_json(sealed, f"array<{schema}>", options),
+        parsed.try_cast("array<map<string, variant>>") if schema == "variant" else parsed,
         lambda parts: F.when(F.get(parts, 1)["_seal"].try_cast("string") == seal, F.get(parts, 0)),
     )
 
@@ -128,7 +129,7 @@ def parse_fields(text: Column, paths: Sequence[str]) -> Column:
 
 
 def key_kinds(text: Column) -> Column:
-    """The JSON type under each top-level key; null unless `text` is exactly one JSON object."""
+    """Each top-level key with the JSON type of its last value; null unless `text` is an object."""
 
     def kind_of_text(_: Column, value: Column) -> Column:
         return (
@@ -139,11 +140,15 @@ def key_kinds(text: Column) -> Column:
             .otherwise(_value_kind(_from_text(value)))
         )
 
-    shallow = _parse_object(text, "map<string, variant>", _VARIANT_DEPTH)
+    def last_of_each_key(entries: Column) -> Column:
+        keys = F.reverse(entries["key"])
+        return F.filter(entries, lambda e, i: F.array_position(keys, e["key"]) + i == F.size(keys))
+
+    shallow = _parse_object(text, "variant", _VARIANT_DEPTH)
     deep = _parse_object(text, "map<string, string>", _ANY_DEPTH)
     return F.coalesce(
-        F.transform_values(shallow, lambda _, value: _value_kind(value)),
-        F.transform_values(deep, kind_of_text),
+        F.map_entries(F.transform_values(shallow, lambda _, value: _value_kind(value))),
+        _once(F.map_entries(F.transform_values(deep, kind_of_text)), last_of_each_key),
     )
 
 

@@ -55,7 +55,10 @@ def split_files(files: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def spelled(value: object) -> bytes | None:
         if isinstance(value, bool | list | dict):
-            value = json.dumps(value, default=bytes.decode)
+            try:
+                value = json.dumps(value, default=bytes.decode)
+            except RecursionError:
+                value = TOO_DEEP
         return value.encode(errors="backslashreplace") if isinstance(value, str) else value
 
     def as_texts(values: list) -> pa.Array:

@@ -12,6 +12,10 @@ _FIELDS = "payload fields of events"
 _RESERVED = {*EVENTS.columns, *RAW_EVENTS.columns, MONTH, "event_date", "payload", "segment"}
 
 
+class FieldError(ValueError):
+    """A field cannot be added as it was given. Nothing was changed."""
+
+
 def added_fields(stored: Snapshot) -> list[PayloadField]:
     """The fields that this store's facts have beyond the standard ones. Every load fills them."""
     return [PayloadField(*field) for field in stored.marks.get(_FIELDS, [])]
@@ -21,11 +25,11 @@ def _validate(fields: Sequence[PayloadField]) -> None:
     names = [field.name.lower() for field in fields]
     for name, path, kind in fields:
         if not re.fullmatch(r"[A-Za-z]\w*", name) or not re.fullmatch(r"[\w-]+(\.[\w-]+)*", path):
-            raise ValueError(f"{name}={path} is not a column name with a dotted path")
+            raise FieldError(f"{name}={path} is not a column name with a dotted path")
         if kind not in FIELD_TYPES:
-            raise ValueError(f"The type of {name} must be one of {', '.join(FIELD_TYPES)}")
+            raise FieldError(f"The type of {name} must be one of {', '.join(FIELD_TYPES)}")
         if name.lower() in _RESERVED or names.count(name.lower()) > 1:
-            raise ValueError(f"The name {name} is taken")
+            raise FieldError(f"The name {name} is taken")
 
 
 def add_event_fields(store: Store, fields: Sequence[PayloadField]) -> None:

@@ -160,7 +160,7 @@ def late_arrival_profile(entries: DataFrame) -> DataFrame:
 
 def payload_key_census(audit: DataFrame) -> DataFrame:
     """Which top-level keys and kinds of value each event type sends, how often, and since when."""
-    fields = F.explode(payloads.key_kinds(F.col("raw_json"))).alias("key_name", "value_kind")
+    fields = F.inline(payloads.key_kinds(F.col("raw_json"))).alias("key_name", "value_kind")
     return (
         with_instants(filter_events(audit, not_null=["event_type"]))
         .select("event_type", "event_ts", fields)

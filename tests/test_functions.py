@@ -117,10 +117,12 @@ def test_fields_are_read_beside_values_of_any_size_and_depth(evaluate):
 
 
 def test_kinds_are_told_beside_values_of_any_size_and_depth(evaluate):
-    records = [f'{{{m}, "s": "a", "n": 1.5, "b": false, "z": null}}' for m in EXTREME_MEMBERS]
+    rest = '"s": 1, "s": "a", "n": 1.5, "b": false, "z": null'
+    records = [f'{{{m}, {rest}}}' for m in EXTREME_MEMBERS]
     others = {"s": "string", "n": "number", "b": "boolean", "z": "null"}
     expected = [others | {"x": kind} for kind in ("array", "object", "number", "object")]
-    assert list(map(dict, evaluate(payloads.key_kinds, records))) == expected
+    kinds = evaluate(lambda record: F.map_from_entries(payloads.key_kinds(record)), records)
+    assert list(map(dict, kinds)) == expected
     failed = evaluate(lambda c: payloads.is_false_at(payloads.parse_fields(c, ["b"]), "b"), records)
     assert failed == [True] * 4
 
