@@ -49,11 +49,13 @@ def with_curve_index(rows: DataFrame, cells: Sequence[Column], bits: int, name:
     """Add the place of a point on the Hilbert curve, given its coordinates of `bits` bits each.
 
     This is Skilling's transform (2004). Each exchange is a projection of its own, because as one
-    expression it would double in size with every step.
+    expression it would double in size with every step. For the same reason the coordinates come
+    out of a generator: constant ones would otherwise be copied into that expression.
     """
     names = [private_name("axis") for _ in cells]
     axes = [F.col(axis) for axis in names]
-    rows = rows.withColumns({axis: cell.cast("long") for axis, cell in zip(names, cells)})
+    point = F.struct(*[cell.cast("long").alias(axis) for axis, cell in zip(names, cells)])
+    rows = rows.select("*", F.inline(F.array(point)))
     for level in range(bits - 1, 0, -1):
         low = 2**level - 1
         for axis_name, axis in zip(names, axes):

@@ -59,6 +59,11 @@ def test_a_crowded_cell_odd_rows_and_clashing_columns(spark):
     assert sorted(tuples(sharded, *docs.columns), key=repr) == sorted(rows, key=repr)
 
 
+def test_dimensions_that_never_vary(spark):
+    docs = spark.range(10).selectExpr("id doc_id", "'a' source", "string(NULL) lang", "7 n")
+    assert_even_runs(dicts(hilbert_shards(docs, ["source", "lang", "n"], 3)), 3)
+
+
 def test_fewer_rows_than_shards(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "b")], ["doc_id", "source"])
     assert_even_runs(dicts(hilbert_shards(docs, ["source"], 5)), 5)
