@@ -33,7 +33,7 @@ from inktrail.llm.token_groups import (
 from inktrail.llm.words import spaced_words, window_hashes
 from inktrail.operators.keyed import join_lookup
 from inktrail.session import temporary_settings
-from inktrail.sources.scratch import materializer
+from inktrail.sources.scratch import materialized, materializer
 
 # Sets are brought together by so many of their lowest tokens, which similar sets likely share.
 _SORTED_TOKENS = 8
@@ -88,18 +88,19 @@ def _sketch(texts: DataFrame, n: int, threshold: Fraction) -> DataFrame:
             )
 
     schema = "id bigint, size bigint, fingerprint binary, spare bigint, lowest array<bigint>"
-    return texts.mapInArrow(sketch, schema)
+    return texts.mapInArrow(sketch, schema).withColumn("row", F.monotonically_increasing_id())
 
 
 def _collapse_copies(sketches: DataFrame) -> DataFrame:
-    """Each id once, with the `representative` and number of `copies` of its set, if not empty."""
+    """Each id once. If its set is not empty, with its `representative`, `copies` and first row."""
     leading = F.slice("lowest", 1, _SORTED_TOKENS).alias("leading")
-    own = sketches.groupBy("id").agg(F.max(F.struct("size", "fingerprint", "spare", leading)))
-    own = own.toDF("id", "set").select("id", "set.*")
+    largest = F.max(F.struct("size", "fingerprint", "spare", leading, "row"))
+    own = sketches.groupBy("id").agg(largest.alias("set")).select("id", "set.*")
     distinct = (
         own.where(F.col("size") > 0)
         .groupBy("fingerprint")
-        .agg(F.min("id").alias("representative"), F.count("*").alias("copies"))
+        .agg(F.min("id"), F.count("*"), F.min("row"))
+        .toDF("fingerprint", "representative", "copies", "first_row")
     )
     return join_lookup(own, distinct, ["fingerprint"], "left")
 
@@ -107,22 +108,20 @@ def _collapse_copies(sketches: DataFrame) -> DataFrame:
 def _screen(sketches: DataFrame, distinct: DataFrame) -> DataFrame:
     """The `distinct` sets that hold no more of their lowest tokens alone than they can spare.
 
-    Counting the tokens that a set holds alone takes no join on tokens, however common some are.
-    Such tokens are also taken out of `leading`, where they would part a set from its like.
+    A set holds a token alone if no more rows have it than the set has copies. Counting those takes
+    no join on tokens, however common some are. They are also taken out of `leading`, where they
+    would part a set from its like.
     """
+    place = F.least("place", F.lit(_SORTED_TOKENS))
     alone = (
-        sketches.join(distinct, ["id", "fingerprint"], "left_semi")
-        .select("id", F.posexplode("lowest").alias("place", "token"))
+        sketches.select("row", F.posexplode("lowest").alias("place", "token"))
         .groupBy("token")
-        .agg(F.min("id").alias("id"), F.min("place").alias("place"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
-        .groupBy("id")
-        .agg(
-            F.count("*").alias("n_alone"),
-            F.bit_or(F.expr(f"shiftleft(1, least(place, {_SORTED_TOKENS}))")).alias("places"),
-        )
+        .agg(F.min("row"), F.count("*"), F.min(place))
+        .toDF("token", "first_row", "copies", "place")
+        .groupBy("first_row", "copies")
+        .agg(F.count("*").alias("n_alone"), F.bit_or(F.expr("shiftleft(1, place)")).alias("places"))
     )
-    counted = distinct.join(alone, "id", "left").fillna(0, ["n_alone", "places"])
+    counted = distinct.join(alone, ["first_row", "copies"], "left").fillna(0, ["n_alone", "places"])
     shared = F.filter("leading", lambda _, place: F.getbit("places", place) == 0)
     suspects = counted.where(F.col("n_alone") <= F.col("spare"))
     return suspects.select("id", "copies", "fingerprint", shared.alias("leading"))
@@ -161,7 +160,9 @@ def _probes(groups: DataFrame, threshold: Fraction) -> DataFrame:
     """The tokens under which each group looks for others: its members' rarest in the matrix."""
     matrix = groups.select("group_id", F.explode("group.tokens").alias("token"))
     spreads = matrix.groupBy("token").agg(F.count("*").alias("spread")).where(F.col("spread") > 1)
-    shared = join_lookup(matrix, spreads, ["token"])
+    # Joined on the flipped token, hot tokens can be split, as in `join_lookup` but in fewer bytes.
+    flipped = F.bitwise_not("token").alias("flipped")
+    shared = matrix.select("group_id", flipped).join(spreads.select("*", flipped), "flipped")
     entry = F.struct("token", "spread")
     lists = shared.groupBy("group_id").agg(F.collect_list(entry).alias("shared"))
 
@@ -243,7 +244,8 @@ def jaccard_classes(
     none and is linked with nothing.
 
     The `key` is an integer. Rows without one are left out. Of several rows with the same key, the
-    one with the most shingles stands for it. Other columns are ignored.
+    one with the most shingles stands for it. Other columns are ignored. `docs` is read more than
+    once, so it should be a stored table.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must lie in (0, 1], and a shingle needs at least one word")
@@ -253,9 +255,9 @@ def jaccard_classes(
 
     keep = materializer(texts)
     with temporary_settings(docs.sparkSession, _FREE_SHUFFLES):
-        sketches = keep(_sketch(texts, shingle_words, ratio))
-        members = keep(_collapse_copies(sketches))
-        suspects = keep(_screen(sketches, members.where(F.col("id") == F.col("representative"))))
+        with materialized(_sketch(texts, shingle_words, ratio)) as sketches:
+            members = keep(_collapse_copies(sketches))
+            suspects = keep(_screen(sketches, members.where("id = representative")))
         groups = keep(_partition(join_few(texts, suspects, "id"), shingle_words))
         pairs = _groups_in_reach(keep(_probes(groups, ratio)), ratio)
         summaries = keep(_compare(groups, pairs, ratio))
