@@ -27,6 +27,9 @@ from inktrail.llm.url_filter import ALLOW, BLOCK, Rule
 from inktrail.operators.keyed import join_lookup
 from inktrail.session import configure
 
+# Texts go to Python in batches of this size. Both sides hold several copies outside the heap.
+ARROW_BATCH_BYTES = "5m"
+
 TOXIC_ABOVE = 0.5
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -54,6 +57,7 @@ BYTES_PER_RECORD = 16
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
