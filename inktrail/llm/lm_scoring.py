@@ -4,11 +4,12 @@ Spark counts every training word exactly. The most frequent ones form the model'
 its hashed weights they are of a fixed number, so both can be broadcast. All other words share one
 symbol and divide its probability by their counts, which stay in a table and are joined when needed.
 
-Training mixes parameters (McDonald et al., 2010). In each round, every task follows the gradient
+Training mixes parameters (McDonald et al., 2010). In each stage, every task follows the gradient
 through its own texts, and the tasks' changes are averaged in a shuffle.
 """
 
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ END = ""
 # Tasks send their changes in blocks of this many rows, which are summed independently.
 _BLOCK_ROWS = 256
 
+_TALLIES_PER_SUM = 8
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -41,15 +44,16 @@ class LanguageModel:
 def _count_tokens(texts: DataFrame) -> DataFrame:
     """Every distinct `word` and the end, with its `count`."""
 
+    def tally(batch: pa.RecordBatch) -> pa.Table:
+        words = spaced_words(batch["text"])
+        counts = np.append(np.bincount(words.codes, minlength=len(words.vocabulary)), len(batch))
+        tokens = pa.concat_arrays([words.vocabulary, pa.array([END], words.vocabulary.type)])
+        return pa.table({"word": tokens, "count": counts}).filter(counts > 0)
+
     def count(batches: Batches) -> Batches:
-        for batch in batches:
-            tallies = [pa.table({"word": [END], "count": [len(batch)]})]
-            for piece in bounded([batch]):
-                words = spaced_words(piece["text"])
-                counts = np.bincount(words.codes, minlength=len(words.vocabulary))
-                tally = pa.table({"word": words.vocabulary, "count": counts})
-                tallies.append(tally.filter(counts > 0))
-            by_word = pa.concat_tables(tallies).group_by("word", use_threads=False)
+        tallies = map(tally, bounded(batches))
+        while some := list(islice(tallies, _TALLIES_PER_SUM)):
+            by_word = pa.concat_tables(some).group_by("word", use_threads=False)
             summed = by_word.aggregate([("count", "sum")])
             yield from summed.rename_columns({"count_sum": "count"}).to_batches()
 
@@ -57,18 +61,18 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     return materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
 
 
-def _train_round(texts: DataFrame, model: MaxEntModel, uses: np.ndarray) -> None:
+def _train_stage(texts: DataFrame, model: MaxEntModel, uses: np.ndarray) -> None:
     """Move each row of weights by the tasks' changes to it, averaged by how often they used it.
 
-    `uses` grows by the uses that the average change rests on, and so sets the next round's steps.
+    `uses` grows by the uses that the average change rests on, and so sets the next stage's steps.
     """
 
     def learn(batches: Batches) -> Batches:
         own, own_uses = MaxEntModel(model.classes, model.weights.copy()), uses.copy()
         for batch in bounded(batches):
             own.learn(model.classes.tokens(spaced_words(batch["text"])), own_uses)
-        changes = (own.weights - model.weights).astype(np.float16).reshape(-1, _BLOCK_ROWS * BRANCHES)
-        counts = (own_uses - uses).astype(np.float32).reshape(-1, _BLOCK_ROWS)
+        counts = (own_uses - uses).reshape(-1, _BLOCK_ROWS)
+        changes = (own.weights - model.weights).astype(np.float16).reshape(len(counts), -1)
         blocks = np.flatnonzero(counts.any(axis=1))
         yield _block_batch(blocks, changes[blocks], counts[blocks])
 
@@ -76,8 +80,8 @@ def _train_round(texts: DataFrame, model: MaxEntModel, uses: np.ndarray) -> None
         sums = {}
         for batch in batches:
             for block, changes, counts in _blocks(batch):
-                weighted = counts[:, None] * np.column_stack([changes, counts, np.ones(_BLOCK_ROWS)])
-                sums[block] = sums.get(block, 0) + weighted
+                terms = np.column_stack([changes, counts, np.ones(_BLOCK_ROWS)])
+                sums[block] = sums.get(block, 0) + counts[:, None] * terms
         means = [total[:, :-1] / np.maximum(total[:, -1:], 1) for total in sums.values()]
         changes = [mean[:, :-1].astype(np.float16) for mean in means]
         yield _block_batch(list(sums), changes, [mean[:, -1].astype(np.float32) for mean in means])
@@ -87,11 +91,11 @@ def _train_round(texts: DataFrame, model: MaxEntModel, uses: np.ndarray) -> None
     for block, changes, counts in _blocks(averaged.toArrow()):
         rows = slice(block * _BLOCK_ROWS, (block + 1) * _BLOCK_ROWS)
         model.weights[rows] += changes
-        uses[rows] += counts.round().astype(np.int64)
+        uses[rows] += counts
 
 
 def _block_batch(blocks, changes, counts) -> pa.RecordBatch:
-    packed = [pa.array([part.tobytes() for part in parts], pa.binary()) for parts in (changes, counts)]
+    packed = [pa.array([row.tobytes() for row in rows], pa.binary()) for rows in (changes, counts)]
     return pa.record_batch([pa.array(blocks, pa.int64()), *packed], ["block", "changes", "counts"])
 
 
@@ -111,10 +115,10 @@ def train_language_model(
     *,
     vocabulary_size: int = 2**17,
     hash_bits: int = 18,
-    rounds: int = 3,
+    stages: int = 3,
     text: str = "text",
 ) -> LanguageModel:
-    """Learn from every whole text once, in `rounds` disjoint parts, with `2**hash_bits` weight rows.
+    """Learn from every whole text once, in `stages` disjoint parts, into `2**hash_bits` rows.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. A
     null or empty text is just its end, and repeated rows count each time. Counts do not depend on
@@ -128,7 +132,8 @@ def train_language_model(
         F.count("*"),
         F.coalesce(F.sum(F.when(is_end, F.col("count"))), zero),
     ).first()
-    frequent = counts.where(~is_end).orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()
+    by_count = counts.where(~is_end).orderBy(F.desc("count"), "word")
+    frequent = by_count.limit(vocabulary_size).toArrow()
     symbol_counts = np.append(frequent["count"].to_numpy(), [n_ends, 0])
 
     masses = symbol_counts + 1
@@ -139,11 +144,11 @@ def train_language_model(
 
     # A task's changes are as large as the model, so each gets a whole split's worth of text.
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(texts.rdd.getNumPartitions() // rounds // cores, 1) * cores
-    uses = np.zeros(n_rows, np.int64)
-    for part in range(rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == part)
-        _train_round(share.coalesce(n_tasks), model, uses)
+    n_tasks = max(texts.rdd.getNumPartitions() // stages // cores, 1) * cores
+    uses = np.zeros(n_rows, np.float32)
+    for part in range(stages):
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(stages)) == part)
+        _train_stage(share.coalesce(n_tasks), model, uses)
     return LanguageModel(model, symbol_counts, counts, n_tokens, n_distinct)
 
 
@@ -195,7 +200,8 @@ def score_texts(
         scored.select("row", F.explode("rare_words").alias("word"))
         .join(model.counts, "word")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+        .agg(F.count("*"), F.sum(F.log10(F.col("count") + 1)))
+        .toDF("row", "rare_known", "rare_logs")
     )
     all_mass = F.log10(F.lit(model.n_tokens + model.n_distinct + 1))
     rare_mass = F.log10(F.lit(_rare_mass(symbol_counts, model.n_tokens, model.n_distinct)))

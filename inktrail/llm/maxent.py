@@ -8,18 +8,20 @@ one row of weights per feature of the history, found by hashing the feature toge
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from inktrail.llm.words import GOLDEN, Words
+from inktrail.llm.batches import offsets_of
+from inktrail.llm.words import Words, hash_spellings, window_hashes
 
 BRANCHES = 8
 
 # The distances back of the words that make each feature: bigram, trigram and skip-gram.
-FEATURES = ((1,), (1, 2), (2,))
+FEATURES = ((1,), (2, 1), (2,))
 _HISTORY = max(map(max, FEATURES))
 
 # A row that has been used n times moves by STEP / (PATIENCE + n) times its gradient.
@@ -27,10 +29,14 @@ STEP = 4.0
 PATIENCE = 25.0
 
 _TOKENS_PER_STEP = 4096
+_ONES = np.ones(BRANCHES, np.float32)
+
+# Keeps the odds within single precision.
+_MAX_WEIGHT = 12
 
 
 class Tokens(NamedTuple):
-    """Every text's words and its end: their `symbols`, feature hashes and the number of the text."""
+    """Every text's words and its end: their `symbols`, feature hashes and the text's number."""
 
     symbols: np.ndarray
     features: np.ndarray
@@ -38,41 +44,47 @@ class Tokens(NamedTuple):
 
 
 class Choices(NamedTuple):
-    """The softmaxes on the way to some tokens: whose, their weight `rows`, and what was `taken`."""
+    """The choices on the way to some tokens, as a matrix with one line of options per choice.
+
+    Each has its class and one of the weight `rows` per feature. `taken` has the chosen cells, and
+    `firsts` each token's first line.
+    """
 
-    tokens: np.ndarray
+    classes: np.ndarray
     rows: np.ndarray
-    probabilities: np.ndarray
-    taken: tuple[np.ndarray, np.ndarray]
+    taken: np.ndarray
+    firsts: np.ndarray
 
 
 @dataclass(frozen=True)
 class WordClasses:
     """Nested classes over the symbols: the `words`, then the end of a text, then any rare word.
 
-    Symbols and classes are numbered together, the outermost class last. Node `i` is option
-    `branches[i]` of class `parents[i]`. `priors` has each class's log shares of its options.
+    `shares` has each class's shares of its options, the most frequent class first. The way to
+    symbol `i` leads through the cells `paths[path_offsets[i] : path_offsets[i + 1]]` of that table.
     """
 
     words: pa.Array
-    parents: np.ndarray
-    branches: np.ndarray
-    priors: np.ndarray
+    shares: np.ndarray
+    paths: np.ndarray
+    path_offsets: np.ndarray
 
     @classmethod
     def by_frequency(cls, words: pa.Array, counts: np.ndarray) -> "WordClasses":
         """Group the rarest symbols first, as Huffman does, so that common ones take few choices."""
-        open_nodes = sorted(zip(counts.tolist(), range(len(counts))))
-        n_classes = -(-(len(counts) - 1) // (BRANCHES - 1))
-        parents, branches = np.zeros((2, len(counts) + n_classes), np.int64)
-        priors = np.full((n_classes, BRANCHES), -np.inf, np.float32)
-        for number in range(n_classes):
+        open_nodes = sorted((count, [symbol]) for symbol, count in enumerate(counts.tolist()))
+        shares = np.zeros((-(-(len(counts) - 1) // (BRANCHES - 1)), BRANCHES), np.float32)
+        paths = [[] for _ in counts]
+        for number in reversed(range(len(shares))):
             width = (len(open_nodes) - 2) % (BRANCHES - 1) + 2
-            masses, nodes = np.array([heapq.heappop(open_nodes) for _ in range(width)]).T
-            parents[nodes], branches[nodes] = len(counts) + number, np.arange(width)
-            priors[number, :width] = np.log(masses / masses.sum())
-            heapq.heappush(open_nodes, (int(masses.sum()), len(counts) + number))
-        return cls(words, parents, branches, priors)
+            masses, options = zip(*[heapq.heappop(open_nodes) for _ in range(width)])
+            shares[number, :width] = np.divide(masses, sum(masses))
+            for cell, symbols in enumerate(options, start=number * BRANCHES):
+                for symbol in symbols:
+                    paths[symbol].append(cell)
+            heapq.heappush(open_nodes, (sum(masses), list(chain(*options))))
+        cells = np.fromiter(chain(*paths), np.int32)
+        return cls(words, shares, cells, offsets_of(np.array([len(path) for path in paths])))
 
     @property
     def end(self) -> int:
@@ -84,72 +96,76 @@ class WordClasses:
 
     def tokens(self, words: Words) -> Tokens:
         """The tokens of a batch. As history, a rare word is known by its last two characters."""
-        places = words.places_in(self.words)
+        places = pc.index_in(words.vocabulary, self.words).fill_null(self.rare).to_numpy()
         endings = pc.utf8_slice_codeunits(words.vocabulary, -2).dictionary_encode()
-        shapes = Words(endings.dictionary, endings.indices.to_numpy()[words.codes], words.offsets)
-        remembered = np.where(places < 0, shapes.hashes(), (places + 1).astype(np.uint64))
-        history, _ = words.spread_out(remembered, _HISTORY, 0)
+        shapes = hash_spellings(endings.dictionary)[endings.indices.to_numpy()]
+        remembered = np.where(places == self.rare, shapes, (places + 1).astype(np.uint64))
+        history, _ = words.spread_out(remembered.take(words.codes), _HISTORY, 0)
 
-        symbols = np.insert(np.where(places < 0, self.rare, places), words.offsets[1:], self.end)
+        symbols = np.insert(places.take(words.codes), words.offsets[1:], self.end)
         owners = np.repeat(np.arange(len(words.lengths)), words.lengths + 1)
         here = np.arange(len(symbols)) + (_HISTORY - 1) * owners + _HISTORY
         features = np.empty((len(FEATURES), len(symbols)), np.uint64)
-        for number, (hashed, distances) in enumerate(zip(features, FEATURES)):
-            hashed[:] = number << 56
-            for distance in distances:
-                hashed += history[here - distance]
-                hashed *= GOLDEN
-                hashed ^= hashed >> np.uint64(29)
-        return Tokens(symbols, features, owners)
+        for number, distances in enumerate(FEATURES):
+            hashes = window_hashes(history + number * 2**32, [distances[0] - d for d in distances])
+            np.right_shift(hashes.take(here - distances[0]), 32, out=features[number])
+        return Tokens(symbols, features.view(np.int64), owners)
+
+    def choices(self, tokens: Tokens, n_rows: int) -> Iterator[Choices]:
+        """The choices of a few thousand tokens at a time.
+
+        A feature's hash gives its row for the first class, and the other classes follow in order.
+        The rows that a token needs most thus lie side by side in memory.
+        """
+        for start in range(0, len(tokens.symbols), _TOKENS_PER_STEP):
+            some = slice(start, start + _TOKENS_PER_STEP)
+            starts = self.path_offsets.take(tokens.symbols[some])
+            depths = self.path_offsets.take(tokens.symbols[some] + 1) - starts
+            firsts, token = depths.cumsum() - depths, np.arange(len(depths)).repeat(depths)
+            lines = np.arange(len(token))
+            cells = self.paths.take((starts - firsts).take(token) + lines).astype(np.int64)
+            classes = cells // BRANCHES
+            rows = tokens.features[:, some].take(token, axis=1)
+            rows += classes
+            rows &= n_rows - 1
+            yield Choices(classes, rows, (lines - classes) * BRANCHES + cells, firsts)
 
 
 @dataclass(frozen=True)
 class MaxEntModel:
-    """`weights` has a power of two of rows, of `BRANCHES` each. All zero, it is the unigram model."""
+    """`weights` has a power of two of rows, of `BRANCHES` each. All zero, it counts unigrams."""
 
     classes: WordClasses
     weights: np.ndarray
 
-    def _choices(self, tokens: Tokens) -> Iterator[Choices]:
-        """The choices of a few thousand tokens at a time, under the weights of that moment."""
-        classes = self.classes
-        outermost, first_class = len(classes.parents) - 1, classes.rare + 1
-        shift = np.uint64(65 - len(self.weights).bit_length())
-        for start in range(0, len(tokens.symbols), _TOKENS_PER_STEP):
-            node = tokens.symbols[start : start + _TOKENS_PER_STEP]
-            token, levels = np.arange(start, start + len(node)), []
-            while len(node):
-                levels.append((token, classes.parents[node], classes.branches[node]))
-                is_inner = levels[-1][1] != outermost
-                token, node = token[is_inner], levels[-1][1][is_inner]
-            token, parent, branch = map(np.concatenate, zip(*levels))
-
-            keyed = tokens.features.take(token, axis=1) + parent.view(np.uint64)
-            rows = (keyed * GOLDEN >> shift).view(np.int64)
-            scores = classes.priors.take(parent - first_class, axis=0)
-            for row in rows:
-                scores += self.weights.take(row, axis=0)
-            np.exp(scores.clip(-50, 30, out=scores), out=scores)
-            scores /= (scores @ np.ones(BRANCHES, np.float32))[:, None]
-            yield Choices(token, rows, scores, (np.arange(len(token)), branch))
-
     def log10_probabilities(self, tokens: Tokens) -> np.ndarray:
         """The log probability of each token's symbol, given its history."""
-        parts = [
-            np.bincount(step.tokens - step.tokens[0], np.log10(step.probabilities[step.taken]))
-            for step in self._choices(tokens)
-        ]
-        return np.concatenate(parts)
+        factors, parts = np.exp(self.weights.clip(-_MAX_WEIGHT, _MAX_WEIGHT)), []
+        for classes, rows, taken, firsts in self.classes.choices(tokens, len(factors)):
+            odds = self.classes.shares.take(classes, axis=0)
+            for of_feature in rows:
+                odds *= factors.take(of_feature, axis=0)
+            parts.append(np.add.reduceat(np.log(odds.take(taken) / (odds @ _ONES)), firsts))
+        return np.concatenate(parts) / np.log(10)
 
     def learn(self, tokens: Tokens, uses: np.ndarray) -> None:
         """Follow the gradient of the likelihood in small batches, counting each row's `uses`."""
-        # Scattered additions take most of the time. As complex numbers, weights go two at once.
-        paired = self.weights.view(np.complex64)
-        for _, rows, gradient, taken in self._choices(tokens):
-            gradient[taken] -= 1
-            np.add.at(uses, rows.ravel(), 1)
-            for row in rows:
-                step = -STEP / (PATIENCE + uses.take(row).astype(np.float32))
-                changes = (gradient * step[:, None]).view(np.complex64)
-                for column, change in zip(paired.T, changes.T):
-                    np.add.at(column, row, change)
+        # Scattered additions take most of the time. So each row is visited once, and its weights
+        # go two at a time, as complex numbers.
+        paired, n_pairs = self.weights.view(np.complex64).ravel(), BRANCHES // 2
+        for classes, rows, taken, _ in self.classes.choices(tokens, len(self.weights)):
+            scores = self.weights.take(rows[0], axis=0)
+            for of_feature in rows[1:]:
+                scores += self.weights.take(of_feature, axis=0)
+            gradient = np.exp(scores.clip(-_MAX_WEIGHT, _MAX_WEIGHT, out=scores), out=scores)
+            gradient *= self.classes.shares.take(classes, axis=0)
+            gradient *= 1 / (gradient @ _ONES)[:, None]
+            gradient.ravel()[taken] -= 1
+
+            np.add.at(uses, rows.ravel(), uses.dtype.type(1))
+            cells, changes = np.empty((len(gradient), n_pairs), np.int64), np.empty_like(gradient)
+            for first, step in zip(rows * n_pairs, -STEP / (PATIENCE + uses.take(rows))):
+                for pair in range(n_pairs):
+                    np.add(first, pair, out=cells[:, pair])
+                np.multiply(gradient, step[:, None], out=changes)
+                np.add.at(paired, cells.ravel(), changes.view(np.complex64).ravel())

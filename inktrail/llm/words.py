@@ -10,7 +10,13 @@ import xxhash
 from inktrail.llm.batches import offsets_of
 
 # An odd multiplier with well-spread bits: 2**64 divided by the golden ratio.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
+
+def hash_spellings(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    spellings = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
 
 @dataclass(frozen=True)
@@ -36,15 +42,15 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, which is the same in every batch."""
-        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        return hashed[self.codes]
+        return hash_spellings(self.vocabulary)[self.codes]
 
     def places_in(self, known: pa.Array) -> np.ndarray:
         """The index of each word among the `known` words, or -1."""
         return pc.index_in(self.vocabulary, known).fill_null(-1).to_numpy()[self.codes]
 
-    def spread_out(self, values: np.ndarray, gap: int, filler: int) -> tuple[np.ndarray, np.ndarray]:
+    def spread_out(
+        self, values: np.ndarray, gap: int, filler: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """One value per word with `gap` fillers around every text, and where each text starts.
 
         A window that slides over the result never sees two texts unless it is longer than the gap.
@@ -82,5 +88,5 @@ def window_hashes(hashes: np.ndarray, positions: list[int]) -> np.ndarray:
     for position in positions:
         combined ^= combined >> np.uint64(29)
         combined += hashes[position : position + count]
-        combined *= GOLDEN
+        combined *= _GOLDEN
     return combined

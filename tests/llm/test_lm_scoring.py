@@ -76,7 +76,7 @@ def test_counts_are_exact_for_rare_words_and_odd_rows(spark, model):
 
 def test_empty_tables(spark, model):
     assert score_texts(texts_frame(spark, []), model).collect() == []
-    untrained = train_language_model(texts_frame(spark, []), hash_bits=8, rounds=1)
+    untrained = train_language_model(texts_frame(spark, []), hash_bits=8, stages=1)
     (row,) = dicts(score_texts(texts_frame(spark, ["a b"]), untrained))
     assert (row["n_tokens"], row["n_known"], row["base_score"]) == (3, 0, 0)
     assert row["score"] == pytest.approx(3 * math.log10(0.5))
