@@ -188,12 +188,22 @@ def _first_present(payload: Column, paths: Sequence[str]) -> Column:
     return F.coalesce(*[text_at(payload, path) for path in paths])
 
 
+def _first_whole_number(payload: Column, paths: Sequence[str]) -> Column:
+    """The first value present, if it is an integer. `5.0` is none, though it reads as "5"."""
+    texts = [
+        F.when(F.schema_of_variant(_value_at(payload, path, "variant")).startswith("DECIMAL"), "")
+        .otherwise(text_at(payload, path))
+        for path in paths
+    ]
+    return whole_number(F.coalesce(*texts))
+
+
 def details(payload: Column) -> dict[str, Column]:
     """The comment, share recipient and edit size of an event of any type, untrimmed."""
     return {
         "comment_text": _first_present(payload, COMMENT_PATHS),
         "shared_with_user_id": _first_present(payload, RECIPIENT_PATHS),
-        "edit_chars_delta": whole_number(_first_present(payload, CHARS_DELTA_PATHS)),
+        "edit_chars_delta": _first_whole_number(payload, CHARS_DELTA_PATHS),
     }
 
 

@@ -128,7 +128,7 @@ def test_kinds_are_told_beside_values_of_any_size_and_depth(evaluate):
 
 
 def test_edit_size_is_a_64_bit_integer_or_nothing(evaluate):
-    sent = [0, -3, "54", 2**63 - 1, 2**63, 1.5, "many", " 5", "", True]
+    sent = [0, -3, "54", 2**63 - 1, 2**63, 1.5, 5.0, "many", " 5", "", True]
 
     def edit_size(text):
         payload = payloads.parse_fields(text, payloads.DETAIL_PATHS)
@@ -138,7 +138,7 @@ def test_edit_size_is_a_64_bit_integer_or_nothing(evaluate):
         edit_size,
         [json.dumps({"edit": {"chars_delta": value}, "edit_chars_delta": 9}) for value in sent],
     )
-    assert found == [0, -3, 54, 2**63 - 1, *[None] * 6]
+    assert found == [0, -3, 54, 2**63 - 1, *[None] * 7]
 
 
 def test_instants_agree_with_python_on_every_shape(evaluate):
