@@ -14,6 +14,7 @@ from inktrail.session import shuffle_partitions
 from inktrail.sources.scratch import materialize
 
 SLICES_PER_TASK = 32
+MIN_ROWS_PER_SLICE = 100
 
 # Bounds both broadcasts, and keeps the search short enough to be compiled as one stage.
 MAX_SLICES = 60_000
@@ -27,7 +28,7 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """
     slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
     position, passed = F.struct(*order), F.col("_slice")
-    chosen = rows.sample(fraction=slices / max(rows.count(), slices), seed=0)
+    chosen = rows.sample(fraction=slices / max(rows.count(), slices * MIN_ROWS_PER_SLICE), seed=0)
     in_order = F.sort_array(F.collect_set(position)).alias("_cuts")
     cuts = materialize(chosen.groupBy(*keys).agg(in_order))
 
