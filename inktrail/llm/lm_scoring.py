@@ -68,7 +68,9 @@ def _train_stage(texts: DataFrame, model: MaxEntModel, uses: np.ndarray) -> None
     """
 
     def learn(batches: Batches) -> Batches:
-        own, own_uses = MaxEntModel(model.classes, model.weights.copy()), uses.copy()
+        # A plain copy would keep the unpickled dtype, for which `np.add.at` has no fast loop.
+        own = MaxEntModel(model.classes, model.weights.astype(np.float32))
+        own_uses = uses.astype(np.float32)
         for batch in bounded(batches):
             own.learn(model.classes.tokens(spaced_words(batch["text"])), own_uses)
         counts = (own_uses - uses).reshape(-1, _BLOCK_ROWS)
