@@ -47,17 +47,18 @@ def highest_event_key(stored: Snapshot) -> int:
     return max(highest, _unindexed(stored, EVENTS).agg(F.max("event_pk")).first()[0] or 0)
 
 
-def index_new_ids(transaction: Transaction) -> None:
-    """Bring both indexes up to date. This comes after all of a transaction's appends."""
+def index_table(transaction: Transaction, table: Table) -> None:
+    """Bring one table's index up to date. This comes after the transaction's last append to it."""
+    if table == EVENTS and transaction.unconsumed(EVENTS, _INDEXING):
+        transaction.marks[_HIGHEST_KEY] = highest_event_key(transaction)
+    if (new := transaction.take_new(table, _INDEXING)) is not None:
+        ids = new.select(F.hash("event_id").alias("id_hash"), "event_id")
+        transaction.append(INDEXES[table], ids.repartitionByRange("id_hash"))
 
-    def index(table: Table) -> None:
-        if table == EVENTS and transaction.unconsumed(EVENTS, _INDEXING):
-            transaction.marks[_HIGHEST_KEY] = highest_event_key(transaction)
-        if (new := transaction.take_new(table, _INDEXING)) is not None:
-            ids = new.select(F.hash("event_id").alias("id_hash"), "event_id")
-            transaction.append(INDEXES[table], ids.repartitionByRange("id_hash"))
 
-    concurrently(transaction.spark, *[partial(index, table) for table in INDEXES])
+def index_new_ids(transaction: Transaction) -> None:
+    """Bring both indexes up to date, as far as they are not."""
+    concurrently(transaction.spark, *[partial(index_table, transaction, t) for t in INDEXES])
 
 
 def forget_facts(transaction: Transaction) -> None:

@@ -10,6 +10,7 @@ from inktrail.jobs.ingest import ingest_listed_files
 from inktrail.jobs.load_report import LOADED, MISSING_FOLDER, NO_NEW_FILES, LoadReport
 from inktrail.jobs.refresh import REFRESH, apply_new_audit_rows, refresh_tables
 from inktrail.schemas import RAW_EVENTS
+from inktrail.session import concurrently
 from inktrail.sources.filesystem import Location
 from inktrail.sources.landing import list_event_files
 from inktrail.sources.progress import FileCheckpoint, read_list
@@ -111,9 +112,12 @@ class Load:
     def _reported(self, load: Callable[[str, str], None]) -> LoadReport:
         """Discover the new files, call `load` with their list and the status, and report."""
         before, listing = self.store.snapshot(), self._listing()
-        file_list = self.progress.write_list(self.progress.unseen(listing))
+        unseen = self.progress.unseen(listing)
+        file_list, total_files = concurrently(
+            self.spark, lambda: self.progress.write_list(unseen), listing.count
+        )
         status = NO_NEW_FILES if self._has_input() else MISSING_FOLDER
         if not read_list(self.spark, file_list).isEmpty():
             status = LOADED
         load(file_list, status)
-        return LoadReport(status, listing.count(), file_list, before, self.store.snapshot())
+        return LoadReport(status, total_files, file_list, before, self.store.snapshot())

@@ -82,16 +82,19 @@ def _upsert_dimensions(transaction: Transaction, audit: DataFrame) -> int:
 
 
 def _apply(transaction: Transaction, audit: DataFrame, strict: bool) -> None:
+    def store_facts() -> None:
+        append_facts(transaction, audit)
+        ids.index_table(transaction, EVENTS)
+
+    writes = [store_facts, lambda: ids.index_table(transaction, RAW_EVENTS)]
     if strict:
         # The facts are by far the largest write, so they wait for the verdict.
         if offending := _upsert_dimensions(transaction, audit):
             raise _refusal(transaction, offending)
-        append_facts(transaction, audit)
+        concurrently(transaction.spark, *writes)
         return
-    offending, _ = concurrently(
-        transaction.spark,
-        lambda: _upsert_dimensions(transaction, audit),
-        lambda: append_facts(transaction, audit),
+    offending, *_ = concurrently(
+        transaction.spark, lambda: _upsert_dimensions(transaction, audit), *writes
     )
     if offending:
         logger.warning("%d new documents are listed in %s", offending, UNKNOWN_OWNERS.name)
@@ -113,7 +116,6 @@ def refresh_tables(store: Store, strict: bool = False) -> None:
     """Update users, documents and facts together or not at all. Needs no new files."""
     with store.transaction() as transaction:
         apply_new_audit_rows(transaction, strict)
-        ids.index_new_ids(transaction)
 
 
 def rebuild_tables(store: Store, strict: bool = False) -> None:
@@ -127,7 +129,6 @@ def rebuild_tables(store: Store, strict: bool = False) -> None:
         ids.forget_facts(transaction)
         transaction.take_new(RAW_EVENTS, REFRESH)
         _apply(transaction, transaction.read(RAW_EVENTS), strict)
-        ids.index_new_ids(transaction)
 
 
 def repair_document_metadata(store: Store) -> None:
