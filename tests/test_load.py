@@ -2,7 +2,6 @@
 
 import json
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -20,10 +19,8 @@ from inktrail.schemas import (
     QUARANTINE,
     RAW_EVENTS,
     UNKNOWN_OWNERS,
-    USERS,
 )
 from inktrail.sources.progress import FileCheckpoint
-from inktrail.sources.scratch import scratch_folder
 from inktrail.sources.store import Transaction
 from tests.helpers import at, tuples, write_files
 
@@ -168,14 +165,16 @@ def test_extreme_records_are_stored_exactly_and_hold_up_no_others(load, landing)
     assert ("too_deep", bottomless) in tuples(report.after.read(QUARANTINE), "reason", "raw_json")
 
 
-def test_a_small_load_neither_reads_old_events_nor_rewrites_tables(spark, load, landing, tmp_path):
+def test_a_small_load_neither_reads_old_events_nor_rewrites_tables(
+    load, landing, tmp_path, monkeypatch
+):
     load.run()
     # Deliberately corrupted, the old segments fail any load that opens them.
     for table in (RAW_EVENTS, EVENTS):
         for file in (tmp_path / "store" / table.name).rglob("*.parquet"):
             file.write_bytes(b"not Parquet")
-    scratch = Path(scratch_folder(spark).removeprefix("file:")).parent
-    folders = set(scratch.iterdir())
+    scratch = tmp_path / "scratch"
+    monkeypatch.setattr("inktrail.sources.scratch._shared_root", lambda _: str(scratch))
 
     new = event("new", "document_edit", "2024-06-09", "bo", doc_id="plan")
     write_files(landing, {"one.json": [new, new | {"event_id": "edit"}]})
@@ -183,7 +182,7 @@ def test_a_small_load_neither_reads_old_events_nor_rewrites_tables(spark, load,
     written = {t: report.after.read(t, after=report.before.version) for t in CORE_TABLES}
     assert [rows.count() for rows in written.values()] == [1, 1, 1, 1]
     assert tuples(written[EVENTS], "event_pk", "event_id") == [(4, "new")]
-    assert set(scratch.iterdir()) == folders
+    assert list(scratch.iterdir()) == []
 
 
 def test_added_fields_are_filled_for_history_and_by_later_loads(load, landing):
