@@ -47,13 +47,35 @@ def highest_event_key(stored: Snapshot) -> int:
     return max(highest, _unindexed(stored, EVENTS).agg(F.max("event_pk")).first()[0] or 0)
 
 
+def _add_to_index(transaction: Transaction, table: Table, rows: DataFrame) -> None:
+    ids = rows.select(F.hash("event_id").alias("id_hash"), "event_id")
+    transaction.append(INDEXES[table], ids.repartitionByRange("id_hash"))
+
+
+def append_indexed_facts(
+    transaction: Transaction, facts: DataFrame, their_ids: DataFrame, last_key: int
+) -> None:
+    """Append `facts`, whose keys lie above `last_key`, and index them while they are written.
+
+    `their_ids` has the same values of `event_id`, without the cost of parsing and sorting.
+    """
+    unindexed = _unindexed(transaction, EVENTS).select("event_id").union(their_ids)
+
+    def store() -> int:
+        transaction.append(EVENTS, facts)
+        return transaction.staged(EVENTS).agg(F.max("event_pk")).first()[0] or last_key
+
+    index = partial(_add_to_index, transaction, EVENTS, unindexed)
+    transaction.marks[_HIGHEST_KEY], _ = concurrently(transaction.spark, store, index)
+    transaction.mark_taken(EVENTS, _INDEXING)
+
+
 def index_table(transaction: Transaction, table: Table) -> None:
     """Bring one table's index up to date. This comes after the transaction's last append to it."""
     if table == EVENTS and transaction.unconsumed(EVENTS, _INDEXING):
         transaction.marks[_HIGHEST_KEY] = highest_event_key(transaction)
     if (new := transaction.take_new(table, _INDEXING)) is not None:
-        ids = new.select(F.hash("event_id").alias("id_hash"), "event_id")
-        transaction.append(INDEXES[table], ids.repartitionByRange("id_hash"))
+        _add_to_index(transaction, table, new)
 
 
 def index_new_ids(transaction: Transaction) -> None:

@@ -11,7 +11,7 @@ from inktrail.operators import dimensions, facts
 from inktrail.schemas import DOCUMENTS, EVENTS, RAW_EVENTS, UNKNOWN_OWNERS, USERS
 from inktrail.session import cached, concurrently
 from inktrail.sources.filesystem import OwnFolder
-from inktrail.sources.scratch import materialized
+from inktrail.sources.scratch import materialize, scratch_scope
 from inktrail.sources.store import Store, Transaction
 
 logger = logging.getLogger(__name__)
@@ -53,6 +53,7 @@ def upsert_documents(transaction: Transaction, summary: DataFrame) -> None:
     transaction.upsert(DOCUMENTS, dimensions.merge_documents(stored, summary))
 
 
+@scratch_scope()
 def append_facts(transaction: Transaction, audit: DataFrame) -> None:
     """Append a flattened, keyed fact for each typed audit row whose id is not stored.
 
@@ -61,10 +62,14 @@ def append_facts(transaction: Transaction, audit: DataFrame) -> None:
     """
     pending = audit.where(F.col("event_type").isNotNull())
     known = ids.possible_repeats(transaction, EVENTS, pending)
-    with materialized(known.join(pending, "event_id", "left_semi")) as repeated:
-        new = pending.join(repeated, "event_id", "left_anti")
-        keyed = facts.assign_event_keys(new, ids.highest_event_key(transaction))
-        transaction.append(EVENTS, facts.flatten_events(keyed, added_fields(transaction)))
+    repeated, last_key = concurrently(
+        transaction.spark,
+        lambda: materialize(known.join(pending, "event_id", "left_semi")),
+        lambda: ids.highest_event_key(transaction),
+    )
+    new = pending.join(repeated, "event_id", "left_anti")
+    rows = facts.flatten_events(facts.assign_event_keys(new, last_key), added_fields(transaction))
+    ids.append_indexed_facts(transaction, rows, new.select("event_id"), last_key)
 
 
 def _upsert_dimensions(transaction: Transaction, audit: DataFrame) -> int:
@@ -82,11 +87,10 @@ def _upsert_dimensions(transaction: Transaction, audit: DataFrame) -> int:
 
 
 def _apply(transaction: Transaction, audit: DataFrame, strict: bool) -> None:
-    def store_facts() -> None:
-        append_facts(transaction, audit)
-        ids.index_table(transaction, EVENTS)
-
-    writes = [store_facts, lambda: ids.index_table(transaction, RAW_EVENTS)]
+    writes = [
+        lambda: append_facts(transaction, audit),
+        lambda: ids.index_table(transaction, RAW_EVENTS),
+    ]
     if strict:
         # The facts are by far the largest write, so they wait for the verdict.
         if offending := _upsert_dimensions(transaction, audit):

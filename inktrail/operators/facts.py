@@ -30,6 +30,11 @@ def _payload(paths: tuple[str, ...]) -> Column:
     return F.explode_outer(F.array(payloads.parse_fields(F.col("raw_json"), paths)))
 
 
+@cache
+def _details() -> dict[str, Column]:
+    return payloads.details(F.col("payload"))
+
+
 def with_payload(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Add `payload`: the given paths of `raw_json`, or null if that is no JSON object.
 
@@ -52,7 +57,7 @@ def with_fields(rows: DataFrame, fields: Sequence[PayloadField]) -> DataFrame:
 def with_details(rows: DataFrame, fields: Sequence[PayloadField] = ()) -> DataFrame:
     """Add the comment, share recipient and edit size found in `raw_json`, and further `fields`."""
     parsed = with_payload(rows, [*payloads.DETAIL_PATHS, *(field.path for field in fields)])
-    return parsed.withColumns(payloads.details(F.col("payload")) | _values(fields)).drop("payload")
+    return parsed.withColumns(_details() | _values(fields)).drop("payload")
 
 
 def with_weekday(audit: DataFrame) -> DataFrame:

@@ -200,9 +200,13 @@ class Transaction(Snapshot):
         segments = self.unconsumed(table, consumer)
         if not segments:
             return None
-        self.marks[f"consumers of {table.name}"] = self.consumers(table) | {consumer: self.version}
+        self.mark_taken(table, consumer)
         return self._scan(table, segments).drop("segment")
 
+    def mark_taken(self, table: Table, consumer: str) -> None:
+        """Note that `consumer` has all rows of the table, up to and including this transaction."""
+        self.marks[f"consumers of {table.name}"] = self.consumers(table) | {consumer: self.version}
+
     def compact(self, table: Table) -> None:
         """Merge the table's small segments, except those that a consumer has yet to take."""
         segments = self.segments(table)
