@@ -6,7 +6,8 @@ whole, so a team is the same team however many other people there are.
 
 It is raised by the Louvain method (Blondel et al., 2008) with all nodes moving at once. Nodes join
 the neighbouring community that gains most; communities then become the nodes of a smaller graph.
-Both steps repeat until they gain nothing.
+The search goes on to that smaller graph once the gains have levelled off, so that a few undecided
+nodes do not cost pass after pass over all links. It ends only on a graph where no move gains.
 """
 
 from itertools import cycle
@@ -80,17 +81,21 @@ def _weigh_moves(edges: DataFrame, nodes: DataFrame, price: int, upward: bool) -
     )
 
 
-def _settle(edges: DataFrame, sizes: DataFrame, price: int) -> DataFrame | None:
-    """Move nodes until neither direction raises the objective. None if they are best left alone."""
+def _settle(edges: DataFrame, sizes: DataFrame, price: int, tolerance: float) -> DataFrame | None:
+    """Move nodes until neither direction raises the objective by the share `tolerance`.
+
+    Returns the best arrangement met, or None if the nodes are best left alone.
+    """
     nodes = sizes.withColumn("community", F.col("node"))
-    best, highest, setbacks = None, 0, -1
+    best, highest, idle_passes = None, 0, -1
     for upward in cycle([True, False]):
         moves = _weigh_moves(edges, nodes, price, upward)
         objective, could_gain = moves.agg(F.sum("gain"), F.bool_or("could_gain")).first()
-        setbacks += 1
-        if (objective or 0) > highest:
-            best, highest, setbacks = nodes, objective, 0
-        if not could_gain or setbacks == 2:
+        objective = objective or 0
+        idle_passes = 0 if objective > highest * (1 + tolerance) else idle_passes + 1
+        if objective > highest:
+            best, highest = nodes, objective
+        if not could_gain or idle_passes == 2:
             return best
         nodes = moves.select("node", "size", F.col("chosen").alias("community"))
 
@@ -101,18 +106,19 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("label", column)).select(rows.columns)
 
 
-def find_communities(edges: DataFrame, resolution: float) -> DataFrame:
+def find_communities(edges: DataFrame, resolution: float, tolerance: float = 0.01) -> DataFrame:
     """The `community` of every `node` of a graph whose counted edges come in both directions.
 
     Two groups form one community if the ties between them, per pair of their members, exceed the
-    `resolution`.
+    `resolution`. Gains count as levelled off when two passes in a row each add less than the share
+    `tolerance` to them; with 0, any gain keeps the nodes moving.
     """
     edges = _ties(_summed(edges))
     membership = edges.select("node", F.col("node").alias("community")).distinct()
     while True:
         membership = materialize(membership)
         sizes = membership.groupBy("community").count().toDF("node", "size")
-        settled = _settle(edges, sizes, round(resolution * _UNITS))
+        settled = _settle(edges, sizes, round(resolution * _UNITS), tolerance)
         if settled is None:
             return membership
         labels = settled.select("node", "community")
