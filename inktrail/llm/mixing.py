@@ -122,9 +122,20 @@ def document_sizes(
 
 
 def take_mix(
-    docs: DataFrame, mix: DataFrame, key: str = "doc_id", source: str = "source"
+    docs: DataFrame,
+    mix: DataFrame,
+    key: str = "doc_id",
+    source: str = "source",
+    offset: str | None = None,
 ) -> DataFrame:
-    """The rows of `docs` with all their columns, each as many times as the mix visits it."""
-    document = private_name("document")
-    visits = mix.select(_with_null("doc_id", "source").alias(document))
-    return docs.join(visits, _with_null(key, source) == F.col(document)).drop(document)
+    """The rows of `docs` with all their columns, each as many times as the mix visits it.
+
+    If `offset` names a column, it gets the tokens that come before each visit. Sorted by it, the
+    rows keep the target proportions from the first to the last.
+    """
+    document, place = private_name("document"), private_name("offset")
+    visits = mix.select(_with_null("doc_id", "source"), "offset").toDF(document, place)
+    taken = docs.join(visits, _with_null(key, source) == F.col(document))
+    if offset:
+        taken = taken.withColumn(offset, F.col(place))
+    return taken.drop(document, place)

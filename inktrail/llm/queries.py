@@ -96,15 +96,19 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix takes of each document, beside its source's size and target."""
+    """How many words the mix takes of each document, beside its source's size and target.
+
+    An id that occurs in several sources, null included, is one document in each.
+    """
     sizes, targets, visits = standard_mix(read_table(spark, data_dir, "documents"))
-    taken = visits.groupBy("doc_id").agg(
+    document = F.struct("doc_id", "source").alias("document")
+    taken = visits.groupBy(document).agg(
         F.sum("size").alias("taken"), F.min("offset").alias("first_offset")
     )
     queue = F.struct("source").alias("queue")
     shares = targets.select(queue, "source_size", "target")
-    documents = join_lookup(sizes.select("*", queue), shares, ["queue"])
-    return documents.join(taken, "doc_id", "left").select(
+    documents = join_lookup(sizes.select("*", queue, document), shares, ["queue"])
+    return documents.join(taken, "document", "left").select(
         "doc_id",
         "size",
         "source_size",
