@@ -38,7 +38,7 @@ MINOR_SHARE = 0.1
 _OUTLINE_SCHEMA = """
     identity bigint,
     layout bigint,
-    nodes array<struct<node: bigint, parent: int, declared: double>>,
+    nodes array<struct<node: bigint, parent: int, declared: double, in_article: boolean>>,
     sightings array<struct<
         node: bigint, style: bigint, n_chars: bigint, n_link_chars: bigint, texts: array<int>
     >>,
@@ -80,7 +80,10 @@ def _outline(host: str, html: str) -> dict:
         texts[place].add(_hash(without_numbers(text)) >> 32)
 
     declared = _declared_importances(page.nodes)
-    nodes = [(name, node.parent, said) for name, node, said in zip(names, page.nodes, declared)]
+    nodes = [
+        (name, node.parent, said, node.is_article)
+        for name, node, said in zip(names, page.nodes, declared)
+    ]
     sightings = [
         (name, _hash("\n".join(node.style)), node.n_chars, links, sorted(own))
         for name, node, own in zip(names, page.nodes, texts)
@@ -159,12 +162,26 @@ def style_trees(outlines: DataFrame) -> DataFrame:
     )
 
 
+def _content_importances(nodes: list[dict], threshold: float) -> np.ndarray:
+    """The content importance of each node of one layout.
+
+    If the pages of a site are revisions of one article, its body repeats like a template. The
+    longest node of a declared article therefore counts in full when next to nothing else would.
+    """
+    content = np.array([node["content"] for node in nodes])
+    n_chars = np.array([node["mean_chars"] * (node["declared"] is None) for node in nodes])
+    in_article = n_chars * [node["in_article"] for node in nodes]
+    if n_chars[content >= threshold].sum() < MINOR_SHARE * in_article.max():
+        content[in_article.argmax()] = 1
+    return content
+
+
 def _noise(nodes: list[dict], threshold: float) -> list[int]:
     """The places of the nodes of one layout whose text goes. Parents come before their children.
 
     A branch is as important as the text in it on average, and more so if its presentation varies.
     """
-    content = np.array([node["content"] for node in nodes])
+    content = _content_importances(nodes, threshold)
     n_chars = np.array([node["mean_chars"] for node in nodes])
     important_chars = n_chars * content
     below, composite = important_chars.copy(), np.zeros(len(nodes))
@@ -212,7 +229,7 @@ def extract_main_text(
         layouts.select("layout", "place", "entry.*").distinct(), style_trees(outlines), ["node"]
     )
     judged = F.struct(
-        *["place", "parent", "declared", "n_styles", "presentation"],
+        *["place", "parent", "declared", "in_article", "n_styles", "presentation"],
         F.when(F.col("declared") == 0, 0).otherwise(F.col("mean_chars")).alias("mean_chars"),
         F.coalesce("declared", "content").alias("content"),
     )

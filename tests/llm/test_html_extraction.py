@@ -59,6 +59,18 @@ def test_pages_that_are_alone_on_their_site(spark):
     assert extracted(spark, rows) == list(ALONE.values())
 
 
+def test_a_site_of_revisions_of_one_article_keeps_that_article(spark):
+    chance = random.Random(5)
+    motto, body = sentence(chance), [sentence(chance) for _ in range(30)]
+    revisions = [[*body, sentence(chance)] for _ in range(8)]
+    rows = [
+        ("https://one.test/", f"<div>{motto}</div><article><p>{'<p>'.join(own)}</article>")
+        for own in revisions
+    ]
+    rows.append(("https://one.test/blank", f"<div>{motto}</div><article></article>"))
+    assert extracted(spark, rows) == [*map("\n\n".join, revisions), ""]
+
+
 def test_unmarked_templates_are_learned_for_each_site(spark):
     chance = random.Random(0)
     motto, legal = sentence(chance), sentence(chance) * 9
