@@ -150,22 +150,22 @@ class MaxEntModel:
 
     def learn(self, tokens: Tokens, uses: np.ndarray) -> None:
         """Follow the gradient of the likelihood in small batches, counting each row's `uses`."""
-        # Scattered additions take most of the time. So each row is visited once, and its weights
-        # go two at a time, as complex numbers.
-        paired, n_pairs = self.weights.view(np.complex64).ravel(), BRANCHES // 2
+        # Scattered additions take most of the time, so weights go in twos, as complex numbers.
+        columns = self.weights.view(np.complex64).T
         for classes, rows, taken, _ in self.classes.choices(tokens, len(self.weights)):
             scores = self.weights.take(rows[0], axis=0)
             for of_feature in rows[1:]:
                 scores += self.weights.take(of_feature, axis=0)
-            gradient = np.exp(scores.clip(-_MAX_WEIGHT, _MAX_WEIGHT, out=scores), out=scores)
-            gradient *= self.classes.shares.take(classes, axis=0)
-            gradient *= 1 / (gradient @ _ONES)[:, None]
-            gradient.ravel()[taken] -= 1
+            odds = np.exp(scores.clip(-_MAX_WEIGHT, _MAX_WEIGHT, out=scores), out=scores)
+            odds *= self.classes.shares.take(classes, axis=0)
+
+            # This leaves the gradient times `totals`, which is cheaper to divide out of the steps.
+            totals = odds @ _ONES
+            odds.ravel()[taken] -= totals
+            gradients = np.ascontiguousarray(odds.view(np.complex64).T)
 
             np.add.at(uses, rows.ravel(), uses.dtype.type(1))
-            cells, changes = np.empty((len(gradient), n_pairs), np.int64), np.empty_like(gradient)
-            for first, step in zip(rows * n_pairs, -STEP / (PATIENCE + uses.take(rows))):
-                for pair in range(n_pairs):
-                    np.add(first, pair, out=cells[:, pair])
-                np.multiply(gradient, step[:, None], out=changes)
-                np.add.at(paired, cells.ravel(), changes.view(np.complex64).ravel())
+            steps = (-STEP / ((PATIENCE + uses.take(rows)) * totals)).astype(np.complex64)
+            for of_feature, step in zip(rows, steps):
+                for column, gradient in zip(columns, gradients):
+                    np.add.at(column, of_feature, gradient * step)
