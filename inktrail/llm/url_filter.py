@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inktrail.llm.ranking import private_name
@@ -23,6 +23,9 @@ ALLOW, BLOCK = "allow", "block"
 # A suffix's share of blocked URLs is drawn toward the overall share as if by this many URLs.
 SMOOTHING = 20
 
+# In training, a URL sees the suffix statistics of all but its own one of so many folds.
+FOLDS = 5
+
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 
 
@@ -106,10 +109,22 @@ def _suffixes(url: Column) -> list[Column]:
     ]
 
 
-def _with_features(pages: DataFrame, url: str, suffixes: DataFrame, base: float, name: str):
-    """Add the feature vector. A suffix that no labelled URL had gets the `base` share."""
+def _out_of_fold(by_fold: DataFrame) -> DataFrame:
+    """For each suffix and fold, the counts of the other folds, scaled up to stand for all."""
+    of_suffix, scale = Window.partitionBy("suffix"), FOLDS / (FOLDS - 1)
+    counts = [
+        ((F.sum(name).over(of_suffix) - F.col(name)) * scale).alias(name)
+        for name in ("seen", "blocked")
+    ]
+    return by_fold.select(F.struct("suffix", "fold").alias("suffix"), *counts)
+
+
+def _with_features(
+    pages: DataFrame, url: str, keys: list[Column], suffixes: DataFrame, base: float, name: str
+) -> DataFrame:
+    """Add the feature vector. Any of the `keys` that `suffixes` lacks gets the `base` share."""
     features, working = list(lexical_features(F.col(url)).values()), []
-    for suffix in _suffixes(F.col(url)):
+    for suffix in keys:
         key, seen, blocked = names = [private_name(column) for column in suffixes.columns]
         pages = pages.join(suffixes.toDF(*names), suffix == F.col(key), "left")
         share = (F.col(blocked) + SMOOTHING * base) / (F.col(seen) + SMOOTHING)
@@ -135,7 +150,8 @@ class UrlModel:
         if self.trees is None:
             return pages.withColumn("p_block", F.lit(self.base))
         features, scores = self.trees.getFeaturesCol(), self.trees.getProbabilityCol()
-        described = _with_features(pages, url, self.suffixes, self.base, features)
+        keys = _suffixes(F.col(url))
+        described = _with_features(pages, url, keys, self.suffixes, self.base, features)
         p_block = vector_to_array(F.col(scores))[1]
         return self.trees.transform(described).withColumn("p_block", p_block).drop(features, scores)
 
@@ -152,15 +168,19 @@ def fit_url_model(
     """Learn from the rows for which the boolean `blocked` is not null; repeats count once.
 
     Suffix statistics cover all of them. The trees are fitted to at most `max_examples`, chosen by a
-    hash of the URL. Without any labelled row, nothing is blocked.
+    hash of the URL. They learn from out-of-fold statistics, because those of a rare suffix would
+    otherwise give each example's own label away. Without any labelled row, nothing is blocked.
     """
     examples = labelled.select(F.col(url).alias("url"), blocked.cast("int").alias("label"))
     examples = materialize(examples.where(F.col("label").isNotNull()).distinct())
-    suffixes = materialize(
-        examples.select(F.explode(F.array(*_suffixes(F.col("url")))).alias("suffix"), "label")
-        .groupBy("suffix")
+    own, fold = _suffixes(F.col("url")), F.pmod(F.xxhash64("url"), F.lit(FOLDS)).alias("fold")
+    by_fold = materialize(
+        examples.select(F.explode(F.array(*own)).alias("suffix"), fold, "label")
+        .groupBy("suffix", "fold")
         .agg(F.count("*").alias("seen"), F.sum("label").alias("blocked"))
     )
+    totals = [F.sum(name).alias(name) for name in ("seen", "blocked")]
+    suffixes = materialize(by_fold.groupBy("suffix").agg(*totals))
     base = examples.agg(F.avg("label")).first()[0] or 0.0
     if base in (0, 1):
         return UrlModel(None, suffixes, base)
@@ -169,7 +189,9 @@ def fit_url_model(
     learner.setParams(maxIter=n_trees, maxDepth=depth, stepSize=0.2)
     learner.setProbabilityCol(private_name("scores")).setRawPredictionCol("")
     sample = examples.orderBy(F.xxhash64("url"), "url", "label").limit(max_examples)
-    table = _with_features(sample, "url", suffixes, base, learner.getFeaturesCol())
+    keys = [F.struct(suffix.alias("suffix"), fold) for suffix in own]
+    features = learner.getFeaturesCol()
+    table = _with_features(sample, "url", keys, _out_of_fold(by_fold), base, features)
     # One sorted partition makes the choice of split points, and so the trees, repeatable.
     in_order = materialize(table.repartition(1).sortWithinPartitions("url", "label").drop("url"))
     return UrlModel(learner.fit(in_order), suffixes, base)

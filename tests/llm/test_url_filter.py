@@ -84,3 +84,17 @@ def test_every_page_of_the_sample_gets_a_verdict(spark, exports):
     for row in rows:
         learned = "block" if row["p_block"] > 0.5 else "allow"
         assert row["verdict"] == stated.get(row["rule"], learned)
+
+
+def test_rare_suffixes_do_not_give_away_the_labels_in_training(spark):
+    # Made-up URLs: deep paths are blocked, apart from wrong labels, and no suffix occurs twice.
+    chance = random.Random(1)
+    rows = []
+    for number in range(1500):
+        is_deep = chance.random() < 0.5
+        url = f"http://site.test/{'a/' * (6 if is_deep else 1)}page.s{number:04}"
+        rows.append((url, is_deep, is_deep != (chance.random() < 0.1), number % 3 == 0))
+    urls = spark.createDataFrame(rows, ["url", "is_deep", "blocked", "held_out"])
+    model = fit_url_model(urls.where("NOT held_out"), F.col("blocked"), n_trees=4)
+    judged = tuples(model.with_scores(urls.where("held_out")), "is_deep", "p_block")
+    assert sum(is_deep == (p_block > 0.5) for is_deep, p_block in judged) / len(judged) > 0.95
