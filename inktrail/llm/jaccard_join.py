@@ -16,12 +16,13 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inktrail.llm.batches import Batches, as_lists, bounded, whole_text
 from inktrail.llm.bloom import join_few
 from inktrail.llm.links import SUMMARY_SCHEMA, assign_classes, summarize_links
+from inktrail.llm.ranking import private_name
 from inktrail.llm.token_groups import (
     GROUP_SCHEMA,
     GROUP_TYPE,
@@ -267,7 +268,20 @@ def jaccard_classes(
     )
 
 
-def keep_one_per_class(docs: DataFrame, classes: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One row of `docs`, with all its columns, for the smallest id of each class."""
+def keep_one_per_class(
+    docs: DataFrame, classes: DataFrame, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """One row of `docs`, with all its columns, for the smallest id of each class.
+
+    Of several rows with that id, the one with the longest text stays, or else the first by text.
+    Rows without an id belong to no class, and all stay.
+    """
     leaders = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(leaders.toDF(key), key, "left_semi").dropDuplicates([key]).to(docs.schema)
+    leader, place = private_name("leader"), private_name("place")
+    longest_first = Window.partitionBy(key).orderBy(F.octet_length(text).desc(), text)
+    kept = (
+        docs.join(leaders.toDF(leader), F.col(key) == F.col(leader), "left_semi")
+        .withColumn(place, F.row_number().over(longest_first))
+        .where(F.col(place) == 1)
+    )
+    return kept.drop(place).union(docs.where(F.col(key).isNull()))

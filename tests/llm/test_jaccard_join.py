@@ -74,7 +74,9 @@ def test_odd_rows_exact_threshold_and_clashing_columns(spark):
     assert sorted(tuples(classes)) == by_hand(dict(enumerate(texts)), 5, 80)
     kept = keep_one_per_class(docs, classes)
     assert kept.columns == docs.columns
-    assert sorted(n for (n,) in tuples(kept, "doc_id")) == [0, 1, 2, 3, 4, 6, 7, 8, 9, 11, 12]
+    ids = [number for (number,) in tuples(kept.orderBy("doc_id"), "doc_id")]
+    assert ids == [None, 0, 1, 2, 3, 4, 6, 7, 8, 9, 11, 12]
+    assert tuples(kept.where("doc_id = 9"), "text") == [(nine,)]
 
 
 def test_an_empty_table_has_no_classes(spark):
@@ -97,3 +99,15 @@ def test_the_sample_agrees_with_brute_force(spark, exports):
     texts = {doc["doc_id"]: doc["text"] for doc in sample_rows(exports["sf0.01"], "documents")}
     found = queries.shingle_classes(spark, exports["sf0.01"])
     assert sorted(tuples(found)) == by_hand(texts, 3, 90)
+
+
+def test_the_kept_rows_do_not_depend_on_their_order_and_none_goes_for_lack_of_an_id(spark):
+    longer, other = "a b c d e f g", "h i j k l m"
+    rows = [(1, "a b"), (1, None), (1, longer), (2, longer), (None, other), (None, None)]
+    classes = jaccard_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    for given in (rows, rows[::-1]):
+        docs = spark.createDataFrame(given, "doc_id long, text string").coalesce(1)
+        kept = keep_one_per_class(docs.selectExpr("map(1, 2) `a.b`", "*"), classes)
+        assert kept.columns == ["a.b", "doc_id", "text"]
+        expected = [(1, longer), (None, other), (None, None)]
+        assert sorted(tuples(kept, "doc_id", "text"), key=repr) == expected
