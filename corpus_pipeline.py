@@ -20,7 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that shares four fifths of its five-word shingles.
 
-    Texts without words all stay. A repeated id stays once, and a row without an id goes.
+    Texts without words and rows without an id all stay. A repeated id keeps its longest text.
     """
     return jaccard_join.keep_one_per_class(docs, jaccard_join.jaccard_classes(docs))
 
