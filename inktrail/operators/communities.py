@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.operators.graph import share_steps
-from inktrail.operators.keyed import join_lookup
+from inktrail.operators.keyed import join_shuffled
 from inktrail.sources.scratch import materialize
 
 # Weights are whole numbers of these units, so their sums do not depend on the order of the rows.
@@ -46,7 +46,7 @@ def _ties(edges: DataFrame) -> DataFrame:
     """
     contacts = edges.groupBy("node").count()
     for end in ("node", "neighbour"):
-        edges = join_lookup(edges, contacts.toDF(end, f"{end}_contacts"), [end])
+        edges = join_shuffled(edges, contacts.toDF(end, f"{end}_contacts"), [end])
     both = ["node_contacts", "neighbour_contacts"]
     strength = F.sqrt(F.least(*both) / F.greatest(*both)) * (2 - 1 / F.col("weight"))
     return materialize(edges.select("node", "neighbour", F.ceil(_UNITS * strength).alias("weight")))
@@ -59,10 +59,10 @@ def _weigh_moves(edges: DataFrame, nodes: DataFrame, price: int, upward: bool) -
     only smaller ones, so that two neighbours cannot swap places for ever.
     """
     volumes = nodes.groupBy("community").agg(F.sum("size").alias("volume"))
-    nodes = join_lookup(nodes, volumes, ["community"])
+    nodes = join_shuffled(nodes, volumes, ["community"])
     offered = nodes.select("node", "community", "volume").toDF("neighbour", "offer", "offer_volume")
     pulls = (
-        join_lookup(edges, offered, ["neighbour"])
+        join_shuffled(edges, offered, ["neighbour"])
         .groupBy("node", "offer", "offer_volume")
         .agg(F.sum("weight").alias("pull"))
     )
@@ -75,7 +75,7 @@ def _weigh_moves(edges: DataFrame, nodes: DataFrame, price: int, upward: bool) -
     chosen = F.when(allowed["gain"] > gain, allowed["offer"]).otherwise(F.col("community"))
     could_gain = F.max(F.when(there != here, offer["gain"])) > gain
     return materialize(
-        join_lookup(pulls, nodes, ["node"])
+        join_shuffled(pulls, nodes, ["node"])
         .groupBy(nodes.columns)
         .agg(gain.alias("gain"), could_gain.alias("could_gain"), chosen.alias("chosen"))
     )
@@ -102,7 +102,7 @@ def _settle(edges: DataFrame, sizes: DataFrame, price: int, tolerance: float) ->
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their communities, if they have one."""
-    joined = join_lookup(rows, labels.toDF(column, "label"), [column], "left")
+    joined = join_shuffled(rows, labels.toDF(column, "label"), [column], "left")
     return joined.withColumn(column, F.coalesce("label", column)).select(rows.columns)
 
 
@@ -144,10 +144,10 @@ def sharing_communities(events: DataFrame, resolution: float = 0.05) -> DataFram
     )
     inside = F.when(F.col("neighbour") == F.col("community"), F.col("weight")).otherwise(0)
     loyalties = (
-        join_lookup(_relabel(edges, "neighbour", members), members, ["node"])
+        join_shuffled(_relabel(edges, "neighbour", members), members, ["node"])
         .groupBy(F.col("node").alias("user_id"), "community")
         .agg((F.sum(inside) / F.sum("weight")).alias("inside_share"))
     )
-    return join_lookup(loyalties, teams, ["community"]).select(
+    return join_shuffled(loyalties, teams, ["community"]).select(
         "user_id", "community_id", "community_size", "inside_share"
     )

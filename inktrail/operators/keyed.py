@@ -51,6 +51,22 @@ def join_lookup(
     return hashed_rows.join(hashed_lookup, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def join_shuffled(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `join_lookup` that never broadcasts, for a `lookup` with few rows per key.
+
+    Every broadcast passes through the driver. Spark bounds the size of one, but not their number,
+    so an iterative job would send its whole state there again in every pass. The hash of the keys
+    stands only in the condition, so it adds nothing to the shuffled rows.
+    """
+    theirs = {key: f"_lookup_{key}" for key in keys}
+    same_hash = F.xxhash64(*keys) == F.xxhash64(*theirs.values())
+    same_keys = [F.col(key) == F.col(their) for key, their in theirs.items()]
+    renamed = lookup.withColumnsRenamed(theirs).hint("shuffle_hash")
+    return rows.join(renamed, [same_hash, *same_keys], how).drop(*theirs.values())
+
+
 def not_stored(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `incoming` rows whose unique key is absent from a much larger `stored` table.
 
