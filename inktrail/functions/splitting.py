@@ -19,7 +19,8 @@ INVALID = "invalid_json"
 SCALAR = "not_object_or_array"
 TOO_DEEP = "too_deep"
 
-_CHARS_PER_BATCH = 8 * 2**20
+# Decoded records take over ten times the memory of their text, in every task at once.
+_CHARS_PER_BATCH = 2**19
 
 _ARRAY_START = re.compile(r"\[[ \t\n\r]*(\]\Z)?")
 _NEXT_ELEMENT = re.compile(r"[ \t\n\r]*(?:,[ \t\n\r]*|(\]\Z))")
@@ -88,7 +89,8 @@ def split_files(files: DataFrame, keys: Sequence[str]) -> DataFrame:
         decoder = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=int)
         for batch in batches:
             rows, held = [], 0
-            for number, text in enumerate(batch["file_text"].to_pylist()):
+            for number, cell in enumerate(batch["file_text"]):
+                text = cell.as_py()
                 status, records = read(text, decoder)
                 entries = enumerate(records or [(None, {}, text if status == TOO_DEEP else None)])
                 rows += [(number, status, index == 0, *entry) for index, entry in entries]
