@@ -25,7 +25,8 @@ LISTING_SCHEMA = "source_file string, n_bytes bigint, landed_at timestamp"
 FOLDERS_PER_TASK = 500
 FILES_PER_TASK = 100_000
 
-_BYTES_PER_BATCH = 16 * 2**20
+# A batch of contents is copied several times on its way to the JVM.
+_BYTES_PER_BATCH = 2**20
 _NAMES_PER_BATCH = 10_000
 
 Batches = Iterator[pa.RecordBatch]

@@ -5,6 +5,7 @@ import json
 import pyarrow as pa
 
 from inktrail.functions.splitting import split_files
+from inktrail.sources import landing
 from tests import helpers, python_steps
 from tests.python_steps import MB
 
@@ -17,3 +18,14 @@ def test_records_are_decoded_a_few_files_at_a_time(spark, monkeypatch):
     n_rows, peak = python_steps.run_traced(steps[0], pa.record_batch({"file_text": [text] * 1000}))
     assert n_rows == 100_000
     assert peak < 20 * MB
+
+
+def test_landed_files_are_read_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    helpers.write_files(tmp_path, {f"{n}.json": b" " * 100_000 for n in range(120)})
+    listing = landing.list_event_files(spark, str(tmp_path))
+    steps = python_steps.record_steps(spark, monkeypatch)
+    landing.read_listed_files(listing, str(tmp_path))
+    (paths,) = listing.drop("n_bytes").toArrow().combine_chunks().to_batches()
+    n_rows, peak = python_steps.run_traced(steps[0], paths)
+    assert n_rows == 120
+    assert peak < 3 * MB
