@@ -64,6 +64,11 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def limit_file_batches(spark: SparkSession) -> None:
+    """Hand rows to Python a few megabytes at a time. Spark's own limits suit rows, not files."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a large shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

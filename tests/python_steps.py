@@ -25,3 +25,19 @@ def run_traced(step, batch) -> tuple[int, int]:
         return sum(map(len, step(iter([batch])))), tracemalloc.get_traced_memory()[1]
     finally:
         tracemalloc.stop()
+
+
+def refuse_batches_over(spark, monkeypatch, n_bytes: int) -> None:
+    """Make every `mapInArrow` fail if Spark hands it a larger batch."""
+    frames = type(spark.range(0))
+    original = frames.mapInArrow
+
+    def checked(batch):
+        if batch.nbytes > n_bytes:
+            raise ValueError(f"A batch of {batch.nbytes} bytes")
+        return batch
+
+    def guard(rows, step, schema):
+        return original(rows, lambda batches: step(map(checked, batches)), schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", guard)
