@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from inktrail.operators.communities import both_directions, find_communities
 from inktrail.operators.filters import before, filter_events
-from inktrail.operators.keyed import join_lookup, top_per_key
+from inktrail.operators.keyed import join_lookup, join_shuffled, top_per_key
 from inktrail.operators.ordered import scan_in_order
 from inktrail.sources.scratch import materialize
 
@@ -34,14 +34,14 @@ def _teams(history: DataFrame) -> DataFrame:
     users = history.groupBy("user_id").agg(F.count("*").alias("n_used"))
     links = history.select(*map(_node, _PAIR), F.lit(1)).toDF("user", "document", "uses")
     teams = find_communities(both_directions(links), TEAM_RESOLUTION).toDF("node", "team")
-    return users.withColumn("node", _node("user_id")).join(teams, "node").drop("node")
+    return join_shuffled(users.withColumn("node", _node("user_id")), teams, ["node"]).drop("node")
 
 
 def _charts(history: DataFrame, memberships: DataFrame) -> DataFrame:
     """The `position` of every document in the chart of each team that used it."""
     interest = F.ceil(_WEIGHT_UNITS * F.pow(0.5, F.col("days_ago") / HALF_LIFE_DAYS))
     entries = (
-        join_lookup(history, memberships, ["user_id"])
+        join_shuffled(history, memberships, ["user_id"])
         .groupBy("team", "document_id")
         .agg((-F.sum(interest)).alias("disinterest"))
     )
@@ -81,7 +81,7 @@ def recommend_documents(events: DataFrame, cutoff: date, k: int = 10) -> DataFra
     unused = (
         offers.groupBy(_PAIR)
         .agg(F.min(F.struct(F.col("team") == _EVERYONE, "position")).alias("priority"))
-        .join(history, _PAIR, "left_anti")
+        .join(history.hint("merge"), _PAIR, "left_anti")
     )
     best = top_per_key(unused, ["user_id"], ["priority"], k, "suggestion_rank")
     return best.select("user_id", "suggestion_rank", "document_id")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inktrail.event_types import SHARE
+from inktrail.models.recommendations import recommend_documents
 from inktrail.operators.communities import sharing_communities
 from inktrail.operators.keyed import join_shuffled
 from inktrail.session import temporary_settings
@@ -54,3 +55,9 @@ def test_the_team_search_broadcasts_nothing(two_pairs, steps):
     found = sharing_communities(two_pairs)
     assert dict(tuples(found, "user_id", "community_id")) == dict(zip("abxy", "aaxx"))
     assert broadcast_keys(*steps, found) == set()
+
+
+def test_suggestions_broadcast_only_the_cut_points_of_their_charts(two_pairs, steps):
+    found = recommend_documents(two_pairs, at("2024-02-01").date())
+    assert sorted(tuples(found)) == [("a", 1, "xy"), ("x", 1, "ab")]
+    assert broadcast_keys(*steps, found) <= {"team"}
