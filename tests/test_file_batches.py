@@ -3,8 +3,11 @@
 import json
 
 import pyarrow as pa
+import pytest
 
 from inktrail.functions.splitting import split_files
+from inktrail.jobs.load import Load
+from inktrail.session import temporary_settings
 from inktrail.sources import landing
 from tests import helpers, python_steps
 from tests.python_steps import MB
@@ -29,3 +32,34 @@ def test_landed_files_are_read_a_few_at_a_time(spark, tmp_path, monkeypatch):
     n_rows, peak = python_steps.run_traced(steps[0], paths)
     assert n_rows == 120
     assert peak < 3 * MB
+
+
+@pytest.fixture
+def one_task(spark):
+    """All files in one task, under Spark's own limit on the bytes of a batch."""
+    settings = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "64m",
+    }
+    with temporary_settings(spark, settings):
+        yield
+
+
+def test_a_load_in_tasks_holds_few_files_and_reads_none_again(
+    spark, tmp_path, monkeypatch, one_task
+):
+    event = {"event_type": "other", "note": "x" * 100_000}
+    files = {f"{n}.json": event | {"event_id": f"e{n}"} for n in range(120)}
+    helpers.write_files(tmp_path / "in", files)
+    folders = [str(tmp_path / name) for name in ("in", "store", "checkpoint")]
+    stopped, restarted = Load(spark, *folders), Load(spark, *folders)
+    file_list = stopped.discover()
+    steps = python_steps.record_steps(spark, monkeypatch)
+    stopped.ingest(file_list)
+    restarted.ingest(file_list)
+
+    inputs = [{"source_file": list(files)}, {"file_text": list(map(json.dumps, files.values()))}]
+    for step, columns in zip(steps, inputs, strict=True):
+        n_rows, peak = python_steps.run_traced(step, pa.record_batch(columns))
+        assert n_rows == 120
+        assert peak < 4 * MB
