@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.operators.filters import filter_events
-from inktrail.operators.keyed import join_lookup
+from inktrail.operators.keyed import join_lookup, join_shuffled
 from inktrail.operators.ordered import scan_in_order
 from inktrail.sources.scratch import materialize
 
@@ -16,6 +16,12 @@ _PARTS_GROWTH = 1.25
 # A signature of fewer users could be shared by unrelated teams, so it also names a rare user.
 _TELLING_USERS = 3
 
+# An audience that needs this many parts gets some to spare, so that it can do without thin ones.
+_SPARE_FROM_PARTS = 16
+
+# Beyond this many parts, all thin signatures of an audience count as one.
+_MAX_PARTS_TOLD_APART = 256
+
 
 def _at_least(part: Column, ratio: Fraction, whole: Column) -> Column:
     return part * ratio.denominator >= whole * ratio.numerator
@@ -37,18 +43,37 @@ def _name_audiences(members: DataFrame, min_users: int) -> DataFrame:
         .where(F.col("size") >= min_users)
     )
     names = documents.groupBy(fingerprint).agg(F.min("document_id").alias("audience"))
-    return join_lookup(documents, names, fingerprint).drop("low_hash", "high_hash")
+    return join_shuffled(documents, names, fingerprint).drop("low_hash", "high_hash")
 
 
 def _rarest_users(members: DataFrame, threshold: Fraction) -> DataFrame:
     """So many of each audience's users, rarest first, that similar audiences have one in common."""
     reach = members.groupBy("user_id").agg(F.count("*").alias("reach"))
-    counted = join_lookup(members, reach, ["user_id"])
+    counted = join_shuffled(members, reach, ["user_id"])
     ranked = scan_in_order(counted, ["audience"], ["reach", "user_id"], {"position": F.lit(1)})
     rest = F.col("size") - F.col("position") + 1
     return ranked.where(_at_least(rest, threshold, F.col("size"))).select("audience", "user_id")
 
 
+def _thin_signatures(hashes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The hashes of too few users that an audience needs in order to meet all its partners.
+
+    A partner spoils a part by differing in two of its users. An audience with more full parts, all
+    of whose hashes are telling, than any partner can spoil needs no thin ones. The others have a
+    bounded number, as each is repeated for every rare user of the audience.
+    """
+    deal, is_full = ["audience", "size", "n_parts"], F.col("n_users") > _TELLING_USERS
+    full_parts = hashes.where(F.col("is_whole") & is_full).groupBy(deal).count()
+    spoiling_all = F.col("size") + 2 * F.col("count")
+    covered = full_parts.where(~_at_least(F.col("size"), threshold, spoiling_all))
+    thin = hashes.where(F.col("n_users") < _TELLING_USERS)
+    needed = join_shuffled(thin, covered, deal, "left_anti")
+
+    has_many = F.col("n_parts") > _MAX_PARTS_TOLD_APART
+    as_one = needed.where(has_many).select(*deal, F.lit(True).alias("is_whole")).distinct()
+    return needed.where(~has_many).unionByName(as_one, allowMissingColumns=True)
+
+
 def _signatures(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Hashes of each part of each audience: the part as it `is_whole`, and less each of its users.
 
@@ -60,7 +85,7 @@ def _signatures(members: DataFrame, threshold: Fraction) -> DataFrame:
     def level(size: Column) -> Column:
         differing = size * (threshold.denominator - threshold.numerator)
         needed = F.floor(differing / (threshold.denominator + threshold.numerator)) + 1
-        return F.ceil(F.log(_PARTS_GROWTH, needed))
+        return F.ceil(F.log(_PARTS_GROWTH, needed)) + (needed >= _SPARE_FROM_PARTS).cast("int")
 
     size, n_parts, user_hash = F.col("size"), F.col("n_parts"), F.xxhash64("user_id")
     levels = F.sequence(level(size), level(size * threshold.denominator / threshold.numerator))
@@ -77,12 +102,13 @@ def _signatures(members: DataFrame, threshold: Fraction) -> DataFrame:
         .agg(F.coalesce(F.bit_xor("user_hash"), F.lit(0)), F.count("user_hash"), F.lit(True))
         .toDF(*part, "hash", "n_users", "is_whole")
     )
-    less_one = dealt.join(whole, part).select(
+    less_one = dealt.join(whole.hint("shuffle_hash"), part).select(
         *part, F.col("hash").bitwiseXOR(F.col("user_hash")), F.col("n_users") - 1, F.lit(False)
     )
 
     hashes, is_telling = materialize(whole.union(less_one)), F.col("n_users") >= _TELLING_USERS
-    narrowed = hashes.where(~is_telling).join(_rarest_users(members, threshold), "audience")
+    rarest = _rarest_users(members, threshold).hint("merge")
+    narrowed = _thin_signatures(hashes, threshold).join(rarest, "audience")
     signature = F.xxhash64("n_parts", "part", "hash", "user_id").alias("signature")
     signed = hashes.where(is_telling).unionByName(narrowed, allowMissingColumns=True)
     return materialize(signed.select("audience", "size", "is_whole", signature))
@@ -118,9 +144,10 @@ def similar_audience_documents(
     everyone = materialize(filter_events(events, not_null=pair).select(pair).distinct())
     documents = materialize(_name_audiences(everyone, min_users))
     audiences = documents.where(F.col("document_id") == F.col("audience"))
-    members = materialize(join_lookup(everyone, audiences, ["document_id"]).drop("document_id"))
+    members = materialize(join_shuffled(everyone, audiences, ["document_id"]).drop("document_id"))
 
-    users_of = members.select("audience", "user_id")
+    # Stored members look small enough to broadcast long after they no longer are.
+    users_of = members.select("audience", "user_id").hint("merge")
     candidates = (
         signature_matches(members, threshold)
         .where(_at_least(F.col("smaller"), threshold, F.col("larger")))

@@ -9,6 +9,7 @@ from inktrail.event_types import SHARE
 from inktrail.models.recommendations import recommend_documents
 from inktrail.operators.communities import sharing_communities
 from inktrail.operators.keyed import join_shuffled
+from inktrail.operators.similarity import similar_audience_documents
 from inktrail.session import temporary_settings
 from inktrail.sources import scratch
 from tests.helpers import at, facts, final_plan, tuples
@@ -61,3 +62,18 @@ def test_suggestions_broadcast_only_the_cut_points_of_their_charts(two_pairs, st
     found = recommend_documents(two_pairs, at("2024-02-01").date())
     assert sorted(tuples(found)) == [("a", 1, "xy"), ("x", 1, "ab")]
     assert broadcast_keys(*steps, found) <= {"team"}
+
+
+@pytest.mark.parametrize("threshold, overlap", [(0.8, 4000), (0.5, 3000)])
+def test_large_audiences_take_few_rows_per_user(spark, steps, threshold, overlap):
+    """The second audience is just similar enough to the first, and the third is one user short."""
+    size = 4500
+    starts = {"a": 0, "b": size - overlap, "c": overlap - size - 1}
+    rows = [
+        {"document_id": document, "user_id": str(user)}
+        for document, start in starts.items()
+        for user in range(start, start + size)
+    ]
+    found = similar_audience_documents(facts(spark, rows), threshold)
+    assert tuples(found) == [("a", "b", overlap, threshold)]
+    assert max(step.count() for step in steps) < 10 * len(rows)
