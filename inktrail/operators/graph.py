@@ -7,7 +7,7 @@ and intermediate results are written to shared scratch space to keep the lineage
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.operators.keyed import join_lookup
+from inktrail.operators.keyed import join_lookup, join_shuffled
 from inktrail.operators.sharing import addressed_shares
 from inktrail.sources.scratch import materialize, materializer
 
@@ -89,7 +89,8 @@ def _score_flows(links: DataFrame, people: DataFrame, n_people: int, damping: fl
     recipients = people.select(
         F.col("user_id").alias("recipient"), F.col("node").alias("target"), is_dead_end
     )
-    along_links = join_lookup(join_lookup(links, senders, ["sender"]), recipients, ["recipient"])
+    sent = join_shuffled(links, senders, ["sender"])
+    along_links = join_shuffled(sent, recipients, ["recipient"])
     from_pool = [F.lit(_POOL), F.lit(damping / n_people), F.lit((1 - damping) / n_people)]
     to_people = along_links.select(
         "target", "is_dead_end", "source", "weight", F.lit(0.0).alias("bonus")
@@ -121,11 +122,12 @@ def sharing_influence(events: DataFrame, damping: float = 0.85, iterations: int
     scores = scores.union(people.select(F.lit(_POOL), dead_ends / n_people))
     for iteration in range(1, iterations + 1):
         scores = (
-            join_lookup(flows, scores, ["source"])
+            join_shuffled(flows, scores, ["source"])
             .groupBy("target")
             .agg(F.sum(F.col("weight") * F.col("score") + F.col("bonus")))
             .toDF("source", "score")
         )
         if iteration % ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
-    return scores.toDF("node", "score").join(people, "node").select("user_id", "score", "n_senders")
+    ranked = join_shuffled(scores.toDF("node", "score"), people, ["node"])
+    return ranked.select("user_id", "score", "n_senders")

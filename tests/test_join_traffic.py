@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from inktrail.event_types import SHARE
 from inktrail.models.recommendations import recommend_documents
 from inktrail.operators.communities import sharing_communities
+from inktrail.operators.graph import sharing_influence
 from inktrail.operators.keyed import join_shuffled
 from inktrail.operators.similarity import similar_audience_documents
 from inktrail.session import temporary_settings
@@ -77,3 +78,9 @@ def test_large_audiences_take_few_rows_per_user(spark, steps, threshold, overlap
     found = similar_audience_documents(facts(spark, rows), threshold)
     assert tuples(found) == [("a", "b", overlap, threshold)]
     assert max(step.count() for step in steps) < 10 * len(rows)
+
+
+def test_influence_broadcasts_nothing(two_pairs, steps):
+    found = sharing_influence(two_pairs, iterations=2)
+    assert sum(score for (score,) in tuples(found, "score")) == pytest.approx(1)
+    assert broadcast_keys(*steps, found) == set()
