@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from inktrail.session import limit_file_batches
+
 OK = "ok"
 EMPTY = "empty"
 INVALID = "invalid_json"
@@ -105,4 +107,5 @@ def split_files(files: DataFrame, keys: Sequence[str]) -> DataFrame:
         "status string, opens_file boolean, source_pos int, n_keys int, raw_json string, "
         f"texts struct<{texts}>, quoted struct<{quoted}>"
     )
+    limit_file_batches(files.sparkSession)
     return files.mapInArrow(split, StructType([*files.drop("file_text").schema, *added]))

@@ -7,6 +7,7 @@ import pytest
 
 from inktrail.functions.splitting import split_files
 from inktrail.jobs.load import Load
+from inktrail.operators import quality, records
 from inktrail.session import temporary_settings
 from inktrail.sources import landing
 from tests import helpers, python_steps
@@ -63,3 +64,12 @@ def test_a_load_in_tasks_holds_few_files_and_reads_none_again(
         n_rows, peak = python_steps.run_traced(step, pa.record_batch(columns))
         assert n_rows == 120
         assert peak < 4 * MB
+
+
+def test_a_table_of_files_reaches_python_in_small_batches(spark, monkeypatch, one_task):
+    content = helpers.as_bytes({"event_id": "e", "event_type": "other", "note": "x" * 100_000})
+    rows = [(f"{n}.json", helpers.at("2024-01-01"), content) for n in range(120)]
+    files = spark.createDataFrame(rows, ["source_file", "landed_at", "file_bytes"]).repartition(1)
+    python_steps.refuse_batches_over(spark, monkeypatch, 3 * MB)
+    audit = quality.duplicate_delivery_audit(records.file_entries(files))
+    assert helpers.tuples(audit, "event_id", "deliveries", "n_versions") == [("e", 120, 1)]
