@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from inktrail.functions.text import WHITE_SPACE
 from inktrail.session import limit_file_batches
 
 OK = "ok"
@@ -29,7 +30,9 @@ _NEXT_ELEMENT = re.compile(r"[ \t\n\r]*(?:,[ \t\n\r]*|(\]\Z))")
 
 
 def split_files(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per record of each trimmed `file_text`, and one empty row for a file without any.
+    """One row per record of each `file_text`, and one empty row for a file without any.
+
+    Texts are trimmed here, as Spark walks a whole text to trim anything but blanks from its end.
 
     Rows keep the file's other columns, and get its `status` and whether they are its first,
     `opens_file`. A record has its `source_pos`, `n_keys` and `raw_json`. For each of the top-level
@@ -92,7 +95,7 @@ def split_files(files: DataFrame, keys: Sequence[str]) -> DataFrame:
         for batch in batches:
             rows, held = [], 0
             for number, cell in enumerate(batch["file_text"]):
-                text = cell.as_py()
+                text = cell.as_py().strip(WHITE_SPACE)
                 status, records = read(text, decoder)
                 entries = enumerate(records or [(None, {}, text if status == TOO_DEEP else None)])
                 rows += [(number, status, index == 0, *entry) for index, entry in entries]

@@ -8,10 +8,13 @@ from inktrail.jobs.ids import possible_repeats
 from inktrail.operators import records
 from inktrail.operators.keyed import not_stored
 from inktrail.schemas import FILE_STATS, QUARANTINE, RAW_EVENTS
-from inktrail.session import cached, concurrently
+from inktrail.session import cached, concurrently, temporary_settings
 from inktrail.sources.landing import read_listed_files
 from inktrail.sources.store import Transaction
 
+# Records hardly ever repeat, so the cache would build a dictionary of them only to discard it.
+_PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 def quarantine_rejects(transaction: Transaction, entries: DataFrame) -> None:
     """Store what cannot be loaded as it is, whole, so that it can be fixed and resent."""
@@ -24,7 +27,8 @@ def ingest_files(transaction: Transaction, files: DataFrame, order: Sequence[Col
     The files are parsed once. Rejected records go to the quarantine table and each file's counts
     to `file_stats`; no content stops the load.
     """
-    with cached(records.file_entries(files)) as entries:
+    entries = records.file_entries(files)
+    with temporary_settings(files.sparkSession, _PLAIN_CACHE), cached(entries):
         transaction.append(FILE_STATS, records.file_stats(entries))
         stored = possible_repeats(transaction, RAW_EVENTS, entries)
         unseen = not_stored(records.audit_rows(entries, order), stored, RAW_EVENTS.key)

@@ -25,18 +25,19 @@ def only_event_files(files: DataFrame) -> DataFrame:
 
 
 def decode_files(files: DataFrame) -> DataFrame:
-    """Each event file's size and whole trimmed text. Bad bytes become U+FFFD."""
+    """Each event file's size and whole text. Bad bytes become U+FFFD."""
     return only_event_files(files).select(
         "source_file",
         F.octet_length("file_bytes").cast("bigint").alias("n_bytes"),
         "landed_at",
-        trimmed(decoded(F.col("file_bytes"))).alias("file_text"),
+        decoded(F.col("file_bytes")).alias("file_text"),
     )
 
 
 def file_texts(files: DataFrame) -> DataFrame:
-    """The path, size and text of each event file that holds more than white space."""
-    return decode_files(files).where(F.col("file_text") != "").drop("landed_at")
+    """The path, size and trimmed text of each event file that holds more than white space."""
+    texts = decode_files(files).withColumn("file_text", trimmed(F.col("file_text")))
+    return texts.where(F.col("file_text") != "").drop("landed_at")
 
 
 def file_entries(files: DataFrame) -> DataFrame:
