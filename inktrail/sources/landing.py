@@ -5,8 +5,11 @@ listing in one process, could not restrict a scan to the paths in another table,
 empty files and names that start with `_` or `.`.
 """
 
+import os
 import re
 from collections.abc import Iterator
+from contextlib import suppress
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -69,6 +72,15 @@ def _walk(folders: DataFrame, filesystem: arrow_fs.FileSystem, prefix: str) -> D
         }
     )
 
+    def entries(folder: str) -> Iterator[arrow_fs.FileInfo]:
+        """What a folder holds. PyArrow only lists one whole, so a mounted one is read in parts."""
+        if not isinstance(filesystem, arrow_fs.LocalFileSystem):
+            yield from filesystem.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True))
+            return
+        with suppress(FileNotFoundError), os.scandir(folder) as found:
+            while paths := [entry.path for entry in islice(found, _NAMES_PER_BATCH)]:
+                yield from filesystem.get_file_info(paths)
+
     def walk(batches: Batches) -> Batches:
         folders_left, files_left = FOLDERS_PER_TASK, FILES_PER_TASK
         pending = [(name, True) for batch in batches for name in batch["source_file"].to_pylist()]
@@ -79,8 +91,7 @@ def _walk(folders: DataFrame, filesystem: arrow_fs.FileSystem, prefix: str) -> D
                 yield pa.RecordBatch.from_pylist(handed_back, entry_schema)
                 continue
             files = []
-            selector = arrow_fs.FileSelector(prefix + name, allow_not_found=True)
-            for entry in filesystem.get_file_info(selector):
+            for entry in entries(prefix + name):
                 if entry.type == arrow_fs.FileType.Directory:
                     pending.append((f"{name}{entry.base_name}/", False))
                 elif entry.is_file and entry.base_name.endswith(EVENT_FILE_SUFFIX):

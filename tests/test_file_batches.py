@@ -35,6 +35,17 @@ def test_landed_files_are_read_a_few_at_a_time(spark, tmp_path, monkeypatch):
     assert peak < 3 * MB
 
 
+def test_a_crowded_folder_is_listed_a_few_names_at_a_time(spark, tmp_path, monkeypatch):
+    for n in range(10_000):
+        (tmp_path / f"{n}.json").touch()
+    monkeypatch.setattr(landing, "_NAMES_PER_BATCH", 100)
+    steps = python_steps.record_steps(spark, monkeypatch)
+    assert landing.list_event_files(spark, str(tmp_path)).distinct().count() == 10_000
+    n_rows, peak = python_steps.run_traced(steps[0], pa.record_batch({"source_file": [""]}))
+    assert n_rows == 10_000
+    assert peak < MB / 4
+
+
 @pytest.fixture
 def one_task(spark):
     """All files in one task, under Spark's own limit on the bytes of a batch."""
