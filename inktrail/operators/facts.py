@@ -78,5 +78,7 @@ def assign_event_keys(audit: DataFrame, last_key: int) -> DataFrame:
     neither a global window nor a counting pass. The order is total, so a repeated task hands out
     the same keys again.
     """
-    in_order = audit.orderBy(*path_order(), "event_id")
+    # A sort evaluates its expressions anew in every comparison, so they become columns first.
+    order = {f"_order_{place}": key for place, key in enumerate(path_order())}
+    in_order = audit.withColumns(order).orderBy(*order, "event_id").drop(*order)
     return in_order.withColumn("event_pk", F.monotonically_increasing_id() + (last_key + 1))

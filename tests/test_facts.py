@@ -7,7 +7,7 @@ from inktrail.schemas import EVENTS, RAW_EVENTS
 from inktrail.session import temporary_settings
 from inktrail.sources.exports import read_export, working_copy
 from tests import by_hand
-from tests.helpers import assert_same_rows, exported, tuples
+from tests.helpers import assert_same_rows, exported, final_plan, tuples
 
 
 def test_unseen_events_are_appended_above_all_stored_keys(spark, data_dir):
@@ -73,3 +73,13 @@ def test_keys_rise_in_path_order_across_many_tasks(spark):
         keyed = sorted(tuples(facts.assign_event_keys(audit, 41), "event_pk", *audit.columns[1:]))
     assert keyed[0][0] == 42 and len({key for key, _, _ in keyed}) == 5000
     assert keyed == sorted(keyed, key=lambda row: (row[1].split("/"), row[2]))
+
+
+def test_paths_are_not_rewritten_in_every_comparison_of_the_sort(spark):
+    rows = [("late", "a-b/c.json", 0), ("early", "a/z.json", 1), ("unfiled", None, None)]
+    audit = spark.createDataFrame(rows, "event_id string, source_file string, source_pos int")
+    keyed = facts.assign_event_keys(audit, 0)
+    assert keyed.columns == [*audit.columns, "event_pk"]
+    assert [row[:3] for row in sorted(tuples(keyed), key=lambda row: row[3])] == rows[::-1]
+    (sort,) = [line for line in final_plan(keyed).splitlines() if "Sort [" in line]
+    assert "replace(" not in sort
